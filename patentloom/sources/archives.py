@@ -1,0 +1,61 @@
+"""Zipped, tab-separated source files as DataFrames."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from patentloom.model import text_schema
+from patentloom.sources import files, unzip
+from patentloom.sources.headers import conform_schema
+
+cloudpickle.register_pickle_by_value(unzip)
+
+
+def list_archives(spark: SparkSession, path: str) -> list[str]:
+    """The URI of the archive at ``path``, or of every archive in that folder."""
+    archives = [entry for entry in files.children(spark, path) if entry.lower().endswith(".zip")]
+    if not archives:
+        raise files.MissingInputError(f"There is no zip archive at {path}.")
+    return archives
+
+
+def archive_header(spark: SparkSession, path: str, member_suffix: str | None = None) -> list[str]:
+    """The lower-cased, stripped header of the first archive at ``path`` that has one."""
+    for archive in list_archives(spark, path):
+        with unzip.open_member(archive, member_suffix) as stream:
+            if header := unzip.take_header(stream):
+                return header
+    raise files.MissingInputError(f"The archives at {path} are empty.")
+
+
+def scan_zipped_tsv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    columns: Sequence[str] | None = None,
+    member_suffix: str | None = None,
+) -> DataFrame:
+    """Read a headed TSV member out of one archive or a folder of archives.
+
+    Each archive contributes its first member, or its first that ends in ``member_suffix``.
+    Columns are bound by header name in every archive, so their order may differ. Without a
+    ``schema`` all columns are text; ``columns`` narrows what is converted and passed on. Lines
+    with too many fields are skipped, short ones are padded, and only empty text becomes null.
+
+    Spark cannot unzip and a member cannot be split, so each archive is streamed by a task of its
+    own, in constant memory. Deliver large sources as many archives.
+    """
+    archives = list_archives(spark, path)
+    schema = schema or text_schema(*(columns or archive_header(spark, path, member_suffix)))
+    wanted = list(columns or schema.names)
+
+    def read(assignments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for assignment in assignments:
+            for index in assignment["id"].to_pylist():
+                yield from unzip.read_member(archives[index], member_suffix, wanted)
+
+    one_per_task = spark.range(len(archives), numPartitions=len(archives))
+    return conform_schema(one_per_task.mapInArrow(read, text_schema(*wanted)), schema, wanted)

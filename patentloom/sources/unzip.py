@@ -1,0 +1,107 @@
+"""Streaming one zipped TSV member into Arrow batches, inside a task.
+
+This module travels to the executors with the task, so it imports nothing from the package.
+"""
+
+import csv
+import io
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+from pyarrow import fs as arrow_fs
+
+# Text is parsed in blocks of this size. A record that is longer raises an error.
+BLOCK_BYTES = 16 * 1024 * 1024
+
+
+@contextmanager
+def open_member(uri: str, member_suffix: str | None) -> Iterator[zipfile.ZipExtFile]:
+    """Open an archive's first file, or its first whose name ends in ``member_suffix``."""
+    file_system, path = resolve(uri)
+    with file_system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+        for member in archive.infolist():
+            if not member.is_dir() and member.filename.endswith(member_suffix or ""):
+                with archive.open(member) as stream:
+                    yield stream
+                return
+    raise ValueError(f"{uri} holds no {member_suffix or 'data'} file.")
+
+
+def resolve(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Hadoop spells it: unescaped, and S3 as ``s3a``."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups()
+    scheme = "s3" if scheme == "s3a" else scheme
+    file_system, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
+    return file_system, root.rstrip("/") + path
+
+
+def take_header(stream: zipfile.ZipExtFile) -> list[str]:
+    """Consume the header and return its names, lower-cased and stripped."""
+    lines = (line.decode("utf-8-sig") for line in stream)
+    return [name.strip().lower() for name in next(csv.reader(lines, delimiter="\t"), [])]
+
+
+def read_member(
+    uri: str, member_suffix: str | None, columns: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Yield ``columns`` as text, skipping overlong lines and padding short ones."""
+    with open_member(uri, member_suffix) as stream:
+        header = take_header(stream)
+        if not stream.peek(1):
+            return
+        if absent := [column for column in columns if column not in header]:
+            raise ValueError(f"{uri} lacks the columns {absent}; its header is {header}.")
+        padded: list[str] = []
+
+        def on_uneven_line(line: arrow_csv.InvalidRow) -> str:
+            if line.actual_columns < line.expected_columns:
+                padded.append(line.text + "\t" * (line.expected_columns - line.actual_columns))
+            return "skip"
+
+        options = (
+            arrow_csv.ReadOptions(column_names=header, block_size=BLOCK_BYTES, use_threads=False),
+            arrow_csv.ParseOptions(
+                delimiter="\t", newlines_in_values=True, invalid_row_handler=on_uneven_line
+            ),
+            arrow_csv.ConvertOptions(
+                column_types=dict.fromkeys(columns, pa.string()),
+                include_columns=list(columns),
+                null_values=[""],
+                strings_can_be_null=True,
+            ),
+        )
+
+        def padded_batches() -> list[pa.RecordBatch]:
+            text = io.BytesIO("\n".join(["", *padded, ""]).encode())
+            padded.clear()
+            return arrow_csv.read_csv(_Blocks(text), *options).to_batches()
+
+        for batch in arrow_csv.open_csv(_Blocks(stream), *options):
+            yield batch
+            yield from padded_batches()
+        yield from padded_batches()
+
+
+class _Blocks(io.RawIOBase):
+    """Hands Arrow blocks that it parses without dropping a character of a value.
+
+    Arrow drops a byte-order mark that starts the first block, and the line feed of a quoted
+    CR LF that straddles two blocks. So the first block starts with an empty line, and a carriage
+    return at the end of a block is held back for the next.
+    """
+
+    def __init__(self, stream: io.BufferedIOBase):
+        self._stream = stream
+        self._held = b"\n"
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        block = self._held + self._stream.read(size - len(self._held))
+        self._held = b"\r" if len(block) == size and block.endswith(b"\r") else b""
+        return block.removesuffix(self._held)
