@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions import empty_as_null, full_name, parse_date
 from patentloom.model import LINK_COLUMNS
-from patentloom.operators.filters import drop_incomplete, filter_prefix
+from patentloom.operators.filters import drop_incomplete, empties_to_null, filter_prefix
 from patentloom.operators.joins import filter_by_keys, linked_entities, skew_join
 
 
@@ -34,6 +34,13 @@ TOPICS = {"chemistry": Topic.of_class("C"), "lighting": Topic.of_class("F21")}
 TRIAL_SIZE = 5_000
 
 
+def topic_named(name: str) -> Topic:
+    """One of :data:`TOPICS`; any other name is refused."""
+    if name not in TOPICS:
+        raise ValueError(f"Unknown topic {name!r}; choose one of {sorted(TOPICS)}.")
+    return TOPICS[name]
+
+
 def topic_patent_ids(cpc: DataFrame, topic: Topic, cap: int | None = None) -> DataFrame:
     """The distinct ``patent_id`` of a topic.
 
@@ -110,16 +117,18 @@ def extract_inventors(
     )
 
 
-def extract_companies(assignees: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """The raw companies table: organizations named in ``links``, or all if none are given.
+def company_names(assignees: DataFrame) -> DataFrame:
+    """``company_id, name`` of the assignees that are organizations rather than people."""
+    return drop_incomplete(assignees, ["organization"]).select(
+        F.col("assignee_id").alias("company_id"), F.col("organization").alias("name")
+    )
 
-    Assignees who are people have no organization and are left out.
-    """
+
+def extract_companies(assignees: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """The raw companies table: organizations named in ``links``, or all if none are given."""
     if links is not None:
         assignees = linked_entities(assignees, links, "assignee_id")
-    return drop_incomplete(assignees, ["organization"]).select(
-        empty_as_null("assignee_id").alias("company_id"), F.col("organization").alias("name")
-    )
+    return empties_to_null(company_names(assignees))
 
 
 def inventor_side(inventor_links: DataFrame) -> DataFrame:

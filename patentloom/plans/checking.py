@@ -1,10 +1,9 @@
 """The gate between extraction and cleaning: are the raw files there, and do they hold rows?"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.model import TABLE_NAMES
-from patentloom.operators.ordering import stack_named
 from patentloom.plans.outputs import csv_path
 from patentloom.session import for_each
 from patentloom.sources import files
@@ -12,6 +11,17 @@ from patentloom.sources.delimited import scan_as_written
 
 RAW_INPUTS = tuple(f"raw_{name}" for name in TABLE_NAMES)
 
+_FINDINGS = pa.schema(
+    {
+        "input_name": pa.string(),
+        "status": pa.string(),
+        "row_count": pa.int64(),
+        "column_names": pa.string(),
+        "size_bytes": pa.int64(),
+        "all_good": pa.bool_(),
+    }
+)
+
 
 def check_inputs(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Say of each raw file whether it is ``missing``, ``empty`` or ``good``, without failing.
@@ -19,34 +29,28 @@ def check_inputs(spark: SparkSession, raw_dir: str) -> DataFrame:
     Present files are listed with their records, header and bytes. ``all_good`` is the verdict.
     """
 
-    def describe(name: str) -> DataFrame:
+    def describe(name: str) -> dict[str, object]:
         path = csv_path(raw_dir, name)
-        records = header = size = None
-        if files.exists(spark, path):
-            table = scan_as_written(spark, path)
-            records = table.agg(F.count("*")).scalar()
-            header, size = ",".join(table.columns), files.size_in_bytes(spark, path)
-        return spark.range(1, numPartitions=1).select(
-            F.lit(records).cast("bigint").alias("row_count"),
-            F.lit(header).cast("string").alias("column_names"),
-            F.lit(size).cast("bigint").alias("size_bytes"),
-        )
-
-    records = F.col("row_count")
-    status = F.when(records > 0, "good").when(records == 0, "empty").otherwise("missing")
-    return stack_named("input_name", for_each(spark, RAW_INPUTS, describe)).select(
-        "input_name",
-        status.alias("status"),
-        "row_count",
-        "column_names",
-        "size_bytes",
-        F.bool_and(status == "good").over(Window.partitionBy()).alias("all_good"),
-    )
-
-
-def require_good_inputs(spark: SparkSession, raw_dir: str) -> None:
-    """Raise :class:`MissingInputError` unless all four raw files hold rows."""
-    faulty = check_inputs(spark, raw_dir).where(F.col("status") != "good").take(len(RAW_INPUTS))
-    if faulty:
+        if not files.exists(spark, path):
+            return {"input_name": name, "status": "missing"}
+        table = scan_as_written(spark, path)
+        records = table.count()
+        return {
+            "input_name": name,
+            "status": "good" if records else "empty",
+            "row_count": records,
+            "column_names": ",".join(table.columns),
+            "size_bytes": files.size_in_bytes(spark, path),
+        }
+
+    findings = for_each(spark, RAW_INPUTS, describe).values()
+    all_good = all(finding["status"] == "good" for finding in findings)
+    rows = [{**finding, "all_good": all_good} for finding in findings]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _FINDINGS))
+
+
+def require_all_good(findings: DataFrame) -> None:
+    """Raise :class:`MissingInputError` unless :func:`check_inputs` found all four files good."""
+    if faulty := findings.where("status != 'good'").take(len(RAW_INPUTS)):
         faults = ", ".join(f"{row.input_name} is {row.status}" for row in faulty)
-        raise files.MissingInputError(f"In {raw_dir}, {faults}. Run the extract job again.")
+        raise files.MissingInputError(f"{faults}. Run the extract job again.")

@@ -45,10 +45,8 @@ def extract_named_topic(
 
     Each archive's first ``.tsv`` member is read, so archives may start with other files.
     """
-    if name not in TOPICS:
-        raise ValueError(f"Unknown topic {name!r}; choose one of {sorted(TOPICS)}.")
+    topic = Topic(extract.topic_named(name).prefix, "cpc_group")
     sources = open_sources(spark, source_dir, member_suffix=".tsv")
-    topic = Topic(TOPICS[name].prefix, "cpc_group")
     tables = _raw_tables(spark, sources, topic, cap, keep_unassigned, linked_only=False)
     return _save(spark, tables, output_dir)
 

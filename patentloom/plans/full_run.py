@@ -10,7 +10,7 @@ from patentloom.operators.extract import TOPICS
 from patentloom.plans import reports
 from patentloom.plans.aggregates import OpenStore
 from patentloom.plans.charts import chart_datasets
-from patentloom.plans.checking import require_good_inputs
+from patentloom.plans.checking import check_inputs, require_all_good
 from patentloom.plans.cleaning import clean_files
 from patentloom.plans.extraction import extract_by_class
 from patentloom.plans.loading import load_tables
@@ -109,7 +109,7 @@ class ProjectRun:
             case "extract":
                 extract_by_class(spark, output_dir=raw, **self.selection)
             case "clean":
-                require_good_inputs(spark, raw)
+                require_all_good(check_inputs(spark, raw))
                 clean_files(spark, raw, clean, self.selection["keep_unassigned"])
             case "load":
                 load_tables(spark, clean, self.folder("store"), before_table=self._announce_table)

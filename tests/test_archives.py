@@ -1,0 +1,99 @@
+"""Zipped TSV sources and the headers they come with."""
+
+import pyarrow as pa
+import pytest
+
+from patentloom import MissingInputError
+from patentloom.sources import unzip
+from patentloom.sources.archives import scan_zipped_tsv
+from patentloom.sources.bulk import HEADER_RULES
+from patentloom.sources.headers import normalize_headers, resolve_columns, resolve_headers
+from tests.compare import assert_rows
+from tests.tables import delimited_text, frame, write_zip
+from tests.test_delimited import (
+    ABC,
+    DAMAGED_TSV,
+    SURVIVORS,
+    TYPED_ABC,
+    hostile_rows,
+    without_empties,
+)
+
+
+def test_free_text_survives(spark, tmp_path):
+    path = write_zip(tmp_path / "50% odd name.zip", {"x.tsv": delimited_text("abc", hostile_rows())})
+    assert_rows(scan_zipped_tsv(spark, path), without_empties(hostile_rows()))
+
+
+def test_no_character_is_lost_where_blocks_meet(tmp_path, monkeypatch):
+    monkeypatch.setattr(unzip, "BLOCK_BYTES", 101)
+    rows = [("﻿first", "", ""), *hostile_rows()[:-1]]
+    path = write_zip(tmp_path / "x.zip", {"x.tsv": delimited_text("abc", rows)})
+    table = pa.Table.from_batches(unzip.read_member(f"file:{path}", None, ABC.names))
+    assert [tuple(row.values()) for row in table.to_pylist()] == without_empties(rows)
+
+
+def test_long_lines_are_skipped_and_short_ones_padded_whatever_is_selected(spark, tmp_path):
+    path = write_zip(tmp_path / "x.zip", {"x.tsv": DAMAGED_TSV})
+    assert_rows(scan_zipped_tsv(spark, path, TYPED_ABC), SURVIVORS)
+    assert_rows(scan_zipped_tsv(spark, path, TYPED_ABC, ["b"]), [(b,) for _, b, _ in SURVIVORS])
+
+
+def test_every_archive_is_bound_by_its_own_header(spark, tmp_path):
+    write_zip(tmp_path / "0.zip", {"x.tsv": ""})
+    write_zip(tmp_path / "1.zip", {"x.tsv": '﻿"a"\t"b"\t"c"\r\n1\t2\t3\r\n'})
+    write_zip(tmp_path / "2.zip", {"x.tsv": " C \textra\tB\ta\n6\t-\t5\t4"})
+    write_zip(tmp_path / "3.zip", {"x.tsv": "a\tb\tc\n"})
+    write_zip(tmp_path / "4.zip", {"x.tsv": "a\tb\tc\n7\n8\n"})
+    expected = [("1", "2", "3"), ("4", "5", "6"), ("7", None, None), ("8", None, None)]
+    assert_rows(scan_zipped_tsv(spark, str(tmp_path)), expected)
+
+
+def test_first_member_or_first_tsv_member(spark, tmp_path):
+    members = {"folder/": "", "notes.txt": "a\nnote\n", "one.tsv": "a\n1\n", "two.tsv": "a\n2\n"}
+    path = write_zip(tmp_path / "x.zip", members)
+    assert_rows(scan_zipped_tsv(spark, path), [("note",)])
+    assert_rows(scan_zipped_tsv(spark, path, member_suffix=".tsv"), [("1",)])
+    with pytest.raises(ValueError, match="holds no .csv file"):
+        scan_zipped_tsv(spark, path, member_suffix=".csv")
+
+
+def test_missing_archives_and_columns_are_errors(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        scan_zipped_tsv(spark, str(tmp_path))
+    path = write_zip(tmp_path / "x.zip", {"x.tsv": "a\tb\n1\t2\n"})
+    with pytest.raises(Exception, match=r"lacks the columns \['c'\]"):
+        scan_zipped_tsv(spark, path, ABC).collect()
+
+
+@pytest.mark.parametrize(
+    "headers, id_header, name_header",
+    [
+        (["Name_First", " X_Assignee_ID ", "RAW_ORGANIZATION"], " X_Assignee_ID ", "RAW_ORGANIZATION"),
+        (["assignee_id", "name_first", "name_last"], "assignee_id", "name_first"),
+        (["kind", "assignee_id"], "assignee_id", "assignee_id"),
+        (["key", "kind"], "key", "key"),
+    ],
+)
+def test_assignee_columns_are_found_by_keyword(headers, id_header, name_header):
+    found = resolve_headers(headers, HEADER_RULES["assignees"])
+    assert found == {"assignee_id": id_header, "organization": name_header}
+
+
+@pytest.mark.parametrize(
+    "headers, code_header",
+    [
+        (["patent_id", "cpc_sequence", "cpc_section", "cpc_group"], "cpc_group"),
+        (["patent_id", "kind", "Code_CPC", "cpc_group"], "Code_CPC"),
+        (["patent_id", "symbol", "kind"], "symbol"),
+        (["patent_id"], None),
+    ],
+)
+def test_class_code_column_is_found_by_keyword_or_position(headers, code_header):
+    assert resolve_headers(headers, HEADER_RULES["cpc"]).get("cpc_group") == code_header
+
+
+def test_odd_headers_can_be_resolved_and_normalized(spark):
+    table = frame(spark, "a string, b string", [("1", "Acme")]).toDF("v2.Assignee_ID", " `Name` ")
+    assert_rows(resolve_columns(table, HEADER_RULES["assignees"]), [("1", "Acme")])
+    assert normalize_headers(table).columns == ["v2.assignee_id", "`name`"]
