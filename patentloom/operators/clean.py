@@ -54,15 +54,19 @@ def tidy_patents(distinct: DataFrame) -> DataFrame:
     )
 
 
-def tidy_inventors(distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """:func:`clean_inventors` for rows whose repeats are already gone."""
-    kept = keep_linked_or_all(distinct.where(is_complete("inventors")), links, "inventor_id")
+def kept_entities(rows: DataFrame, table: str, links: DataFrame) -> DataFrame:
+    """The complete inventor or company rows that are on a link, or all of them if none is."""
+    complete = rows.where(is_complete(table))
+    return keep_linked_or_all(complete, _as_text(links, "relationships"), ID_COLUMNS[table])
+
+
+def tidy_inventors(kept: DataFrame) -> DataFrame:
+    """Inventors with title-cased names and normalized countries."""
     return kept.select("inventor_id", _tidy("name"), normalize_country("country").alias("country"))
 
 
-def tidy_companies(distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """:func:`clean_companies` for rows whose repeats are already gone."""
-    kept = keep_linked_or_all(distinct.where(is_complete("companies")), links, "company_id")
+def tidy_companies(kept: DataFrame) -> DataFrame:
+    """Companies with title-cased names."""
     return kept.select("company_id", _tidy("name"))
 
 
@@ -76,14 +80,14 @@ def clean_patents(raw: DataFrame) -> DataFrame:
 
 def clean_inventors(raw: DataFrame, raw_links: DataFrame) -> DataFrame:
     """Distinct named inventors who are on a link, with tidy names and countries."""
-    distinct = drop_duplicate_rows(_as_text(raw, "inventors"))
-    return tidy_inventors(distinct, _as_text(raw_links, "relationships"))
+    kept = kept_entities(_as_text(raw, "inventors"), "inventors", raw_links)
+    return tidy_inventors(drop_duplicate_rows(kept))
 
 
 def clean_companies(raw: DataFrame, raw_links: DataFrame) -> DataFrame:
     """Distinct named companies that are on a link, with tidy names."""
-    distinct = drop_duplicate_rows(_as_text(raw, "companies"))
-    return tidy_companies(distinct, _as_text(raw_links, "relationships"))
+    kept = kept_entities(_as_text(raw, "companies"), "companies", raw_links)
+    return tidy_companies(drop_duplicate_rows(kept))
 
 
 def surviving_ids(

@@ -3,15 +3,19 @@
 Ids match as exact text and nulls never match.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many rows of ids and numbers, a few tens of megabytes, may go to every executor.
-BROADCAST_ROWS = 500_000
+log = logging.getLogger(__name__)
+
+# Up to this many rows of an id and a few numbers, under 100 MB, may go to every executor.
+BROADCAST_ROWS = 1_000_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+_LINKS_TRIED_FIRST = 1_000
 
 
 def skew_join(
@@ -72,11 +76,15 @@ def linked_entities(entities: DataFrame, links: DataFrame, on: str) -> DataFrame
 
 
 def keep_linked_or_all(entities: DataFrame, links: DataFrame, on: str) -> DataFrame:
-    """The entities that ``links`` name, or all of them if not one is named.
+    """The entities that ``links`` name, or all of them, with a warning, if not one is named.
 
     No match at all means that the two tables use different id schemes, which is no reason to throw
-    the entities away.
+    the entities away. A few links nearly always prove a match without a shuffle; only if they do
+    not are all of them tried.
     """
-    any_linked = filter_by_keys(entities.select(on), links, on).exists()
-    flagged = flag_matches(entities, links, on, "linked")
-    return flagged.where(F.col("linked") | ~any_linked).drop("linked")
+    linked = filter_by_keys(entities, links, on)
+    some_ids = F.broadcast(links.select(on).where(F.isnotnull(on)).limit(_LINKS_TRIED_FIRST))
+    if entities.join(some_ids, on, "left_semi").isEmpty() and linked.isEmpty():
+        log.warning("No %s is on a link, so all rows are kept.", on)
+        return entities
+    return linked

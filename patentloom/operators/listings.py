@@ -12,14 +12,14 @@ from patentloom.model import LINK_COLUMNS, PatentTables
 from patentloom.operators.filters import year_range
 from patentloom.operators.joins import counted_join, filter_by_keys, skew_join
 from patentloom.operators.ordering import ascending, first_rows, numbered, stack_named
-from patentloom.scratch import checkpoint
+from patentloom.scratch import checkpoint, counted_checkpoint
 
 # The listing that the dashboard offers for browsing.
 BROWSE_SINCE = 2015
 BROWSE_ROWS = 100
 
-# A first attempt looks at this many of the newest patent rows for each row that is wanted.
-_PATENTS_PER_WANTED_ROW = 20
+# A first attempt looks at this many of the newest patents and links for each row that is wanted.
+_TRIED_PER_WANTED_ROW = 20
 
 _COLUMNS = ("patent_id", "title", "year", "inventor", "country", "company")
 _DETAIL_NAMES = {
@@ -65,6 +65,11 @@ def recent_patents(tables: PatentTables, since: int = 2020, limit: int = 20) ->
     return newest_listing(tables, limit, since).drop("position")
 
 
+def browsable_listing(tables: PatentTables) -> DataFrame:
+    """The recent links that the dashboard offers for filtering, with their ``position``."""
+    return newest_listing(tables, BROWSE_ROWS, BROWSE_SINCE)
+
+
 def newest_listing(
     tables: PatentTables, limit: int, since: int | None, company_required: bool = False
 ) -> DataFrame:
@@ -107,24 +112,33 @@ def _newest_links(
 ) -> DataFrame:
     """The first ``limit`` usable links.
 
-    They nearly always belong to the very newest patents, which are found without shuffling
-    patents or links. Only if those have too few usable links are the whole tables joined.
+    They are nearly always among the first few links of the very newest patents, which are found and
+    checked by scans alone. Only if too few of those are usable are the whole tables joined.
     """
+    required = {"inventor_id": tables.inventors}
+    if company_required:
+        required["company_id"] = tables.companies
+    order = _newest_first(*LINK_COLUMNS)
 
-    def first_usable(links: DataFrame) -> DataFrame:
-        links = filter_by_keys(links, tables.inventors, "inventor_id")
-        if company_required:
-            links = filter_by_keys(links, tables.companies, "company_id")
-        first = first_rows(links, _newest_first(*LINK_COLUMNS), limit)
-        return checkpoint(first.select("*", _dated_patent()))
+    def first_usable(links: DataFrame, entities: dict[str, DataFrame]) -> tuple[DataFrame, int]:
+        for id_column, known in entities.items():
+            links = filter_by_keys(links, known, id_column)
+        return counted_checkpoint(first_rows(links, order, limit).select("*", _dated_patent()))
 
     dated = year_range(tables.patents, since).select("patent_id", "year")
-    candidates = limit * _PATENTS_PER_WANTED_ROW
-    newest = first_rows(dated, _newest_first("patent_id"), candidates).distinct()
-    links = first_usable(counted_join(tables.relationships, newest, candidates, "patent_id"))
-    if links.count() == limit:
-        return links
-    return first_usable(skew_join(tables.relationships, dated.distinct(), "patent_id"))
+    tried = limit * _TRIED_PER_WANTED_ROW
+    newest = first_rows(dated, _newest_first("patent_id"), tried).distinct()
+    their_links = counted_join(tables.relationships, newest, tried, "patent_id")
+    candidates = checkpoint(first_rows(their_links, order, tried))
+    named = {
+        id_column: counted_join(known, candidates, tried, id_column, "left_semi")
+        for id_column, known in required.items()
+    }
+    links, found = first_usable(candidates, named)
+    if found < limit:
+        all_links = skew_join(tables.relationships, dated.distinct(), "patent_id")
+        links, _ = first_usable(all_links, required)
+    return links
 
 
 def browse_recent(

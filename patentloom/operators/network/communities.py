@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import counted_join, skew_join
 from patentloom.operators.network.graph import CoInventorGraph, build_graph, name_groups
 from patentloom.operators.pairs import LARGE_TEAM
 from patentloom.scratch import materialize
@@ -25,13 +25,13 @@ def research_communities(
     """
     graph = build_graph(relationships, large_team)
     units, ties = _units_and_ties(graph)
-    strengths = ties.groupBy(F.col("source").alias("unit")).agg(F.sum("weight").alias("strength"))
-    state = materialize(strengths.withColumn("group", F.col("unit")))
-    unit_count, total_strength = state.agg(F.count("*"), F.sum("strength")).first()
+    strengths = materialize(ties.groupBy("target").agg(F.sum("weight").alias("strength")))
+    unit_count, total_strength = strengths.agg(F.count("*"), F.sum("strength")).first()
+    ties = materialize(counted_join(ties, strengths, unit_count, "target"))
 
-    between_units = ties.where(F.col("source") != F.col("target"))
+    state = strengths.toDF("unit", "strength").withColumn("group", F.col("unit"))
     for _ in range(max_passes if unit_count else 0):
-        state = materialize(_choose_groups(state, between_units, total_strength))
+        state = materialize(_choose_groups(state, ties, unit_count, total_strength))
         if state.where("moved").count() < settled * unit_count:
             break
     return name_groups(skew_join(units, state, "unit"), "community_id", "community_size")
@@ -61,25 +61,24 @@ def _units_and_ties(graph: CoInventorGraph) -> tuple[DataFrame, DataFrame]:
     return by_unit(graph.nodes, "node").withColumnRenamed("node", "unit"), materialize(ties)
 
 
-def _choose_groups(state: DataFrame, ties: DataFrame, total_strength: float) -> DataFrame:
+def _choose_groups(
+    state: DataFrame, ties: DataFrame, unit_count: int, total_strength: float
+) -> DataFrame:
     """One pass. A unit also votes once for its own group, or two neighbours would swap forever."""
     volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
-    placed = skew_join(state, volumes, "group")
-    offers = skew_join(ties, placed.withColumnRenamed("unit", "source"), "source").select(
-        F.col("target").alias("unit"), "group", "volume", "weight"
-    )
-    own_votes = placed.select("unit", "group", "volume", F.lit(1.0).alias("weight"))
-    votes = (
-        offers.unionByName(own_votes)
-        .groupBy("unit", "group", "volume")
-        .agg(F.sum("weight").alias("weight"))
+    placed = counted_join(state, volumes, unit_count, "group")
+    sources = placed.select(F.col("unit").alias("source"), "group", "volume")
+    offers = counted_join(ties, sources, unit_count, "source").select(
+        F.col("target").alias("unit"), "strength", "group", "volume", "weight"
     )
-    voters = state.select("unit", "strength", F.col("group").alias("current"))
-    gain = F.col("weight") - F.col("strength") * F.col("volume") / total_strength
-    best = F.min(F.struct(-gain, "group"))["group"]
+    own_votes = placed.select("unit", "strength", "group", "volume", F.lit(1.0).alias("weight"))
+    gain = F.sum("weight") - F.col("strength") * F.col("volume") / total_strength
     return (
-        skew_join(votes, voters, "unit")
-        .groupBy("unit", "strength", "current")
-        .agg(best.alias("group"))
-        .select("unit", "strength", "group", (F.col("group") != F.col("current")).alias("moved"))
+        offers.withColumn("moved", F.lit(True))
+        .unionByName(own_votes.withColumn("moved", F.lit(False)))
+        .groupBy("unit", "strength", "group", "volume")
+        .agg(gain.alias("gain"), F.bool_and("moved").alias("moved"))
+        .groupBy("unit", "strength")
+        .agg(F.min(F.struct(-F.col("gain"), "group", "moved")).alias("best"))
+        .select("unit", "strength", "best.group", "best.moved")
     )

@@ -1,18 +1,26 @@
 """Networks of inventors joined by chains of shared patents."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import distinct_keys, skew_join
-from patentloom.operators.network.graph import both_ways, name_groups
+from patentloom.operators.network.graph import name_groups
 from patentloom.scratch import materialize
 
+# A task merges this many Arrow batches of pairs at a time, which bounds its memory.
+BATCHES_PER_CHUNK = 100
+
 
 def inventor_networks(relationships: DataFrame) -> DataFrame:
     """Each inventor's ``network_id``, the smallest id in their network, and ``network_size``.
 
     An inventor without co-inventors is a network of one. Tying every member of a team to one of
-    them connects the same people as all pairs would, with one edge per member.
+    them connects the same people as all pairs would, with one pair per member.
     """
     links = relationships.select("patent_id", "inventor_id").where(F.isnotnull("patent_id"))
     inventors = distinct_keys(links, "inventor_id")
@@ -29,23 +37,19 @@ def inventor_networks(relationships: DataFrame) -> DataFrame:
 
 
 def connected_components(pairs: DataFrame, level: int = 0) -> DataFrame:
-    """A ``component`` label for each ``node`` that the integer pairs ``a, b`` join to another.
+    """A ``component`` label for each ``node`` that the 64-bit pairs ``a, b`` join to another.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the lowest hash
-    among itself and its neighbours, and the smaller graph that results is solved the same way. A
-    constant fraction of the nodes goes at each level, so even a long chain takes only
+    that it is seen to be connected to, and the smaller graph that results is solved the same way.
+    A constant fraction of the nodes goes at each level, so even a long chain takes only
     logarithmically many. ``xxhash64`` is one-to-one on 64-bit integers, so hashes never collide.
     """
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = materialize(pairs.where(F.col("a") != F.col("b")).select(*ends).distinct())
     if pairs.isEmpty():
-        return pairs.select(F.col("a").alias("node"), _label(level, "a").alias("component"))
+        return pairs.limit(0).select(F.col("a").alias("node"), _label(level, "a").alias("component"))
 
-    merges = materialize(
-        both_ways(pairs)
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.min(F.least(F.xxhash64("source"), F.xxhash64("target"))).alias("merged"))
-    )
+    merges = materialize(_lowest_hash_seen(pairs).groupBy("node").agg(F.min("hash").alias("merged")))
     for end in ("a", "b"):
         pairs = skew_join(pairs, merges.toDF(end, "merged"), end)
         pairs = pairs.drop(end).withColumnRenamed("merged", end)
@@ -59,3 +63,28 @@ def connected_components(pairs: DataFrame, level: int = 0) -> DataFrame:
 def _label(level: int, node: str) -> Column:
     """A component is named by the level at which it became a single node, and by that node."""
     return F.struct(F.lit(level).alias("level"), F.col(node).alias("node"))
+
+
+def _lowest_hash_seen(pairs: DataFrame) -> DataFrame:
+    """For each chunk of pairs, its nodes with the lowest ``hash`` that the chunk connects them to.
+
+    Direct neighbours would be enough. Following chains as far as a task happens to hold them costs
+    no shuffle and saves most of the levels.
+    """
+    chunk_size = BATCHES_PER_CHUNK
+
+    def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, chunk_size):
+            a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+            hashes, first, ends = np.unique([hash_a, hash_b], return_index=True, return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(hashes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch({"node": np.concatenate([a, b])[first], "hash": hashes[root]})
+
+    hashed = pairs.select("a", "b", F.xxhash64("a"), F.xxhash64("b"))
+    return hashed.mapInArrow(follow_chains, "node bigint, hash bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patentloom.operators.joins import counted_join
 from patentloom.operators.ordering import stack
 from patentloom.operators.teams import memberships
-from patentloom.scratch import checkpoint
+from patentloom.scratch import checkpoint, counted_checkpoint
 
 # Finished layers are merged into one table this often, so that the result's plan stays small.
 _LAYERS_PER_MERGE = 32
@@ -47,8 +47,7 @@ class _Layer:
     """The inventors, or the patents, first reached by one step of the search."""
 
     def __init__(self, ids: DataFrame):
-        self.ids = checkpoint(ids)
-        self.size = self.ids.count()
+        self.ids, self.size = counted_checkpoint(ids)
         self.column = ids.columns[0]
 
     def step(self, members: DataFrame, previous: "_Layer | None") -> "_Layer":

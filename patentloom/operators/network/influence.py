@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from patentloom.operators.joins import counted_join, skew_join
 from patentloom.operators.network.graph import CoInventorGraph, build_graph
 from patentloom.operators.pairs import LARGE_TEAM
-from patentloom.scratch import checkpoint, materialize
+from patentloom.scratch import checkpoint, counted_checkpoint, materialize
 
-# Iterations planned together share one shuffle of the edges; then the lineage is cut.
+# Iterations planned together share one shuffle of the graph; then the lineage is cut.
 _ITERATIONS_PER_PLAN = 5
 
+# An inventor's co-inventors are held in lists of about this length, so a hub has many lists.
+_LIST_LENGTH = 1_000
+
 
 def inventor_influence(
     relationships: DataFrame,
@@ -23,27 +26,31 @@ def inventor_influence(
     Everyone starts equal, and the values sum to 1 after every iteration.
     """
     graph = build_graph(relationships, large_team)
-    degrees = materialize(_degrees(graph))
-    population = degrees.count()
+    degrees, population = counted_checkpoint(_degrees(graph))
     even_share = 1 / max(population, 1)
+    list_number = F.pmod(F.xxhash64("target"), F.ceil(F.col("co_inventors") / _LIST_LENGTH))
+    lists = materialize(
+        counted_join(graph.edges.withColumnRenamed("source", "node"), degrees, population, "node")
+        .groupBy("node", "co_inventors", list_number.alias("list_number"))
+        .agg(F.collect_list("target").alias("targets"))
+    )
 
-    edges = graph.edges.withColumnRenamed("target", "node")
-    edges = materialize(counted_join(edges, degrees, population, "node"))
-    ranks = degrees.withColumn("influence", F.lit(even_share))
+    share = (F.col("influence") / F.col("co_inventors")).alias("share")
+    influence = ((1 - damping) * even_share + damping * F.sum("share")).alias("influence")
+    ranks = degrees.select("node", F.lit(even_share).alias("influence"))
     for iteration in range(1, iterations + 1):
-        shares = ranks.withColumn("share", F.col("influence") / F.col("co_inventors"))
-        sent = shares.select(F.col("node").alias("source"), "share")
-        received = counted_join(edges, sent, population, "source").drop("source")
+        senders = counted_join(lists, ranks, population, "node")
+        received = senders.select(F.explode("targets").alias("node"), share)
         if graph.cohorts is not None:
+            shares = ranks.join(degrees, "node").select("node", share)
             received = received.unionByName(_shares_through_cohorts(graph, shares))
-        ranks = received.groupBy("node", "co_inventors").agg(
-            ((1 - damping) * even_share + damping * F.sum("share")).alias("influence")
-        )
+        ranks = received.groupBy("node").agg(influence)
         if graph.cohorts is not None:
             ranks = materialize(ranks)
         elif iteration % _ITERATIONS_PER_PLAN == 0:
             ranks = checkpoint(ranks)
-    return graph.nodes.join(ranks, "node").select("inventor_id", "co_inventors", "influence")
+    named = graph.nodes.join(degrees, "node").join(ranks, "node")
+    return named.select("inventor_id", "co_inventors", "influence")
 
 
 def _degrees(graph: CoInventorGraph) -> DataFrame:
@@ -56,7 +63,7 @@ def _degrees(graph: CoInventorGraph) -> DataFrame:
 
 def _shares_through_cohorts(graph: CoInventorGraph, shares: DataFrame) -> DataFrame:
     members = _sum_around_cohorts(graph, graph.cohorts.join(shares, "node"))
-    return members.select("node", "co_inventors", (F.col("around") - F.col("share")).alias("share"))
+    return members.select("node", (F.col("around") - F.col("share")).alias("share"))
 
 
 def _sum_around_cohorts(graph: CoInventorGraph, members: DataFrame) -> DataFrame:

@@ -1,15 +1,8 @@
-"""Models over the words of titles and abstracts.
+"""Models over the words of titles and abstracts, each of which is used whole."""
 
-Texts are used whole. They are never gathered per patent: each is scored or hashed on its own,
-and only sums or sets of hash buckets are combined.
-"""
-
-import math
-from typing import NamedTuple
-
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +11,34 @@ from patentloom.functions import words
 from patentloom.operators.extract import Topic, patent_records, topic_patent_ids
 from patentloom.operators.joins import filter_by_keys, skew_join
 from patentloom.operators.technology import MAIN_SECTIONS
-from patentloom.scratch import checkpoint, materialize
+from patentloom.scratch import materialize
+
+# Words are hashed to this many terms, which bounds the set that any one patent can have.
+_TERMS = 2**20
+
+# A patent with more titles and abstracts than this has its terms gathered one at a time.
+_FEW_TEXTS = 32
 
 
-def patent_texts(patents: DataFrame, abstracts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The distinct titles and abstracts, as ``words``, of the ``chosen`` patents, one row each.
+def patent_terms(patents: DataFrame, abstracts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``terms`` to the ``chosen`` patents: the set of hashed words in all their texts.
 
-    A patent without text has a row without words. The columns of ``chosen`` are carried along.
+    The few texts of an ordinary patent are merged as arrays. Those of a patent with very many are
+    broken into single terms first, so that what is gathered never outgrows the vocabulary.
     """
     titles = patents.select("patent_id", F.col("patent_title").alias("text"))
     texts = titles.union(abstracts.select("patent_id", "patent_abstract"))
-    distinct = skew_join(texts, chosen, "patent_id").distinct()
-    return distinct.select(*chosen.columns, words("text").alias("words"))
+    counted = chosen.join(texts.groupBy("patent_id").count(), "patent_id")
+    terms = F.transform(words("text"), lambda word: F.pmod(F.hash(word), F.lit(_TERMS)))
+    pieces = F.when(F.col("count") <= _FEW_TEXTS, F.array(terms)).otherwise(
+        F.transform(terms, lambda term: F.array(term))
+    )
+    return (
+        skew_join(texts, counted, "patent_id")
+        .select(*chosen.columns, F.explode_outer(pieces).alias("piece"))
+        .groupBy(chosen.columns)
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("piece")))).alias("terms"))
+    )
 
 
 def main_codes(cpc: DataFrame, column: str, name: str) -> DataFrame:
@@ -38,82 +47,47 @@ def main_codes(cpc: DataFrame, column: str, name: str) -> DataFrame:
     return main.groupBy("patent_id").agg(F.min(column).alias(name))
 
 
-class SectionModel(NamedTuple):
-    """Multinomial naive Bayes from hashed words to one of ``sections``."""
-
-    sections: list[str]
-    log_priors: list[float]
-    hashing: HashingTF
-    bayes: NaiveBayesModel
-
-    def predict(self, texts: DataFrame) -> DataFrame:
-        """Each patent's ``predicted_section``, with its posterior probability as ``confidence``.
-
-        Log likelihoods add up, so summing over a patent's texts equals scoring them joined.
-        """
-        scored = self.bayes.transform(self.hashing.transform(texts))
-        scored = scored.select("patent_id", vector_to_array("rawPrediction").alias("score"))
-        totals = [
-            F.sum(F.col("score")[index] - float(text_prior)) + patent_prior
-            for index, (text_prior, patent_prior) in enumerate(zip(self.bayes.pi, self.log_priors))
-        ]
-        patents = scored.groupBy("patent_id").agg(F.array(totals).alias("scores"))
-        patents = patents.withColumn("best", F.array_max("scores"))
-        winner = F.array_position("scores", F.col("best")).cast("int")
-        odds = F.aggregate("scores", F.lit(0.0), lambda sum, x: sum + F.exp(x - F.col("best")))
-        return patents.select(
-            "patent_id",
-            F.element_at(F.lit(self.sections), winner).alias("predicted_section"),
-            (1 / odds).alias("confidence"),
-        )
-
-
-def fit_section_model(
+def predict_patent_section(
     patents: DataFrame,
     abstracts: DataFrame,
-    labelled: DataFrame,
-    hash_buckets: int = 2**17,
-    smoothing: float = 0.05,
-) -> SectionModel | None:
-    """Learn from the ``labelled`` patents and their ``actual_section``; None if there are none."""
-    counts = labelled.agg(*[F.count_if(F.col("actual_section") == s) for s in MAIN_SECTIONS])
-    seen = {section: count for section, count in zip(MAIN_SECTIONS, counts.first()) if count}
-    if not seen:
-        return None
-    sections = list(seen)
-    label = F.array_position(F.lit(sections), F.col("actual_section")) - 1
-    examples = patent_texts(patents, abstracts, labelled.select("patent_id", label.alias("label")))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=hash_buckets)
-    bayes = NaiveBayes(smoothing=smoothing).fit(hashing.transform(examples))
-    return SectionModel(sections, [math.log(count) for count in seen.values()], hashing, bayes)
-
-
-def predict_patent_section(
-    patents: DataFrame, abstracts: DataFrame, cpc: DataFrame, train_before: int = 2020
+    cpc: DataFrame,
+    train_before: int = 2020,
+    features: int = 2**16,
+    smoothing: float = 0.03,
 ) -> DataFrame:
     """Predict the main section of newer and of unclassified patents from their words alone.
 
-    Classified patents dated before the year ``train_before`` train the model. All others are
-    returned, with their ``actual_section`` if they have one, so accuracy is measured out of time.
+    Classified patents dated before the year ``train_before`` train a naive Bayes model, in a single
+    pass. All others are returned with their ``actual_section``, if they have one, so accuracy is
+    measured out of time. ``confidence`` is the prediction's posterior probability.
     """
     labels = cpc.where(F.col("cpc_section").isin(*MAIN_SECTIONS))
-    is_training = F.isnotnull("actual_section") & (F.col("year") < train_before)
-    roster = materialize(
+    trains = F.isnotnull("actual_section") & (F.col("year") < train_before)
+    roster = (
         patent_records(patents)
         .groupBy("patent_id")
         .agg(F.min("year").alias("year"))
         .join(main_codes(labels, "cpc_section", "actual_section"), "patent_id", "left")
-        .select("patent_id", "actual_section", is_training.eqNullSafe(True).alias("trains"))
+        .select("patent_id", "actual_section", trains.eqNullSafe(True).alias("trains"))
+    )
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features)
+    examples = hashing.transform(materialize(patent_terms(patents, abstracts, roster)))
+    training, others = examples.where("trains"), examples.where("not trains")
+
+    section, confidence = F.lit(None), F.lit(None)
+    if seen := training.agg(F.sort_array(F.collect_set("actual_section"))).first()[0]:
+        sections = F.lit(seen)
+        label = F.array_position(sections, F.col("actual_section")) - 1
+        model = NaiveBayes(smoothing=smoothing).fit(training.withColumn("label", label))
+        others = model.transform(others)
+        section = sections[F.col("prediction").cast("int")]
+        confidence = F.array_max(vector_to_array("probability"))
+    return others.select(
+        "patent_id",
+        "actual_section",
+        section.cast("string").alias("predicted_section"),
+        confidence.cast("double").alias("confidence"),
     )
-    others = roster.where(~F.col("trains")).drop("trains")
-    model = fit_section_model(patents, abstracts, roster.where("trains"))
-    if model is None:
-        nothing = F.lit(None)
-        return others.withColumns(
-            {"predicted_section": nothing.cast("string"), "confidence": nothing.cast("double")}
-        )
-    texts = patent_texts(patents, abstracts, others.select("patent_id"))
-    return others.join(model.predict(texts), "patent_id")
 
 
 def patent_themes(
@@ -122,29 +96,31 @@ def patent_themes(
     cpc: DataFrame,
     topic: Topic,
     themes: int = 20,
-    hash_buckets: int = 2**14,
+    features: int = 2**13,
     seed: int = 1,
 ) -> DataFrame:
-    """Group a topic's patents into ``themes`` by k-means on their TF-IDF weighted words.
+    """Group a topic's patents into ``themes`` by spherical k-means on TF-IDF weighted words.
 
-    A ``theme`` depends only on the set of words in the patent's texts. Class codes play no part;
+    A ``theme`` depends only on the set of words in the patent's texts. Patents without a telling
+    word have no direction to compare and go to theme 0. Class codes play no part;
     ``main_subclass`` is returned to help in reading the themes.
     """
     members = filter_by_keys(topic_patent_ids(cpc, topic), patents, "patent_id")
-    bucket = F.when(F.isnotnull("word"), F.pmod(F.xxhash64("word"), F.lit(hash_buckets * 16)))
-    vocabularies = checkpoint(
-        patent_texts(patents, abstracts, members)
-        .select("patent_id", F.explode_outer("words").alias("word"))
-        .groupBy("patent_id")
-        .agg(F.collect_set(bucket).alias("terms"))
-    )
-    hashing = HashingTF(inputCol="terms", outputCol="used", numFeatures=hash_buckets, binary=True)
-    used = hashing.transform(vocabularies)
-    if vocabularies.isEmpty():
-        themed = used.withColumn("theme", F.lit(0))
-    else:
-        weighted = IDF(inputCol="used", outputCol="weights", minDocFreq=2).fit(used).transform(used)
-        vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-        themed = KMeans(k=themes, seed=seed, predictionCol="theme").fit(vectors).transform(vectors)
-    subclasses = main_codes(cpc, "cpc_subclass", "main_subclass")
-    return themed.select("patent_id", "theme").join(subclasses, "patent_id", "left")
+    hashing = HashingTF(inputCol="terms", outputCol="used", numFeatures=features, binary=True)
+    used = hashing.transform(materialize(patent_terms(patents, abstracts, members)))
+    themed = used.select("patent_id", F.lit(0).alias("theme"))
+    if _differ(used, "terms"):
+        weighting = IDF(inputCol="used", outputCol="features", minDocFreq=2).fit(used)
+        vectors = weighting.transform(used).select("patent_id", "features")
+        is_telling = (F.array_max(F.unwrap_udt("features")["values"]) > 0).eqNullSafe(True)
+        telling = materialize(vectors.where(is_telling))
+        if _differ(telling, "features"):
+            k_means = KMeans(k=themes, distanceMeasure="cosine", seed=seed, predictionCol="theme")
+            others = vectors.where(~is_telling).withColumn("theme", F.lit(0))
+            themed = k_means.fit(telling).transform(telling).unionByName(others).drop("features")
+    return themed.join(main_codes(cpc, "cpc_subclass", "main_subclass"), "patent_id", "left")
+
+
+def _differ(df: DataFrame, column: str) -> bool:
+    """Whether there are two different values, without which nothing can be fitted."""
+    return bool(df.agg(F.min(F.xxhash64(column)) < F.max(F.xxhash64(column))).first()[0])

@@ -3,51 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.model import PatentTables
-from patentloom.operators.companies import company_patent_counts
-from patentloom.operators.countries import country_totals, country_year_counts
-from patentloom.operators.inventors import inventor_patent_counts
-from patentloom.operators.quality import table_counts
-from patentloom.operators.trends import count_per_year
+from patentloom.operators import companies, countries, inventors, listings, quality, trends
 from patentloom.scratch import checkpoint
 from patentloom.session import for_each
 from patentloom.sources.store import open_store
 
-_COUNTS = {
-    "table": lambda tables: table_counts(tables._asdict()),
-    "inventor": lambda tables: inventor_patent_counts(tables.inventors, tables.relationships),
-    "company": lambda tables: company_patent_counts(tables.companies, tables.relationships),
-    "country": lambda tables: country_totals(tables.inventors, tables.relationships),
-    "year": lambda tables: count_per_year(tables.patents),
-    "country_year": lambda tables: country_year_counts(
-        tables.patents, tables.inventors, tables.relationships
+_AGGREGATES = {
+    "sizes": lambda t: quality.table_counts(t._asdict()),
+    "by_inventor": lambda t: inventors.inventor_patent_counts(t.inventors, t.relationships),
+    "by_company": lambda t: companies.company_patent_counts(t.companies, t.relationships),
+    "by_country": lambda t: countries.country_totals(t.inventors, t.relationships),
+    "by_year": lambda t: trends.count_per_year(t.patents),
+    "by_country_year": lambda t: countries.country_year_counts(
+        t.patents, t.inventors, t.relationships
     ),
+    "ownership": lambda t: companies.corporate_vs_independent(t.relationships),
+    "details": listings.patent_details,
+    "recent": listings.recent_patents,
+    "browsable": listings.browsable_listing,
 }
 
 
 class OpenStore:
-    """A store's ``tables``, with its counts per table, inventor, company, country and year.
+    """A store's ``tables``, with the counts and listings that the reporting jobs start from.
 
-    Each count takes a pass over the links or patents, so it is computed once and kept. Hand one
-    instance to several jobs in place of the store's location, and they share that work.
+    Each takes a pass over the links or patents, so it is computed once and kept. Hand one instance
+    to several jobs in place of the store's location, and they share that work.
     """
 
     def __init__(self, tables: PatentTables):
         self.tables = tables
-        self._counts: dict[str, DataFrame] = {}
+        self._kept: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, store: "Store") -> "OpenStore":
         """Open the store at a location; pass through one that is open already."""
         return store if isinstance(store, cls) else cls(open_store(spark, store))
 
-    def counts_per(self, *subjects: str) -> list[DataFrame]:
-        """The counts for each of ``subjects``; those not known yet are computed side by side."""
-        self._counts |= for_each(
+    def aggregates(self, *names: str) -> list[DataFrame]:
+        """The named aggregates; those not known yet are computed side by side."""
+        self._kept |= for_each(
             self.tables.patents.sparkSession,
-            [subject for subject in subjects if subject not in self._counts],
-            lambda subject: checkpoint(_COUNTS[subject](self.tables)),
+            [name for name in names if name not in self._kept],
+            lambda name: checkpoint(_AGGREGATES[name](self.tables)),
         )
-        return [self._counts[subject] for subject in subjects]
+        return [self._kept[name] for name in names]
 
 
 Store = str | OpenStore

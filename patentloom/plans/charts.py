@@ -23,8 +23,8 @@ def chart_datasets(spark: SparkSession, store: Store, output_dir: str) -> DataFr
 
     Each has ``position, label, country, patent_count``. Equal labels stay separate bars.
     """
-    by_inventor, by_company, by_country, by_year = OpenStore.of(spark, store).counts_per(
-        "inventor", "company", "country", "year"
+    by_inventor, by_company, by_country, by_year = OpenStore.of(spark, store).aggregates(
+        "by_inventor", "by_company", "by_country", "by_year"
     )
     by_name = by_inventor.drop("country").distinct()
     charts = {

@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.model import ID_COLUMNS, RAW_SCHEMAS, TABLE_NAMES, PatentTables
+from patentloom.model import RAW_SCHEMAS, TABLE_NAMES, PatentTables
 from patentloom.operators import clean
 from patentloom.operators.filters import count_copies
-from patentloom.operators.joins import filter_by_keys
 from patentloom.operators.ordering import ascending, stack_named, top_list
 from patentloom.operators.quality import cleaning_audit, profile_table
 from patentloom.plans.outputs import csv_path
@@ -45,8 +44,8 @@ def clean_files(
     ids = clean.surviving_ids(distinct.patents, distinct.inventors, distinct.companies)
     cleaned = PatentTables(
         patents=clean.tidy_patents(distinct.patents),
-        inventors=clean.tidy_inventors(distinct.inventors, links),
-        companies=clean.tidy_companies(distinct.companies, links),
+        inventors=clean.tidy_inventors(clean.kept_entities(distinct.inventors, "inventors", links)),
+        companies=clean.tidy_companies(clean.kept_entities(distinct.companies, "companies", links)),
         relationships=clean.enforce_references(links, *ids, keep_unassigned),
     )
 
@@ -57,8 +56,6 @@ def clean_files(
 
     clean_rows = for_each(spark, TABLE_NAMES, save)
     log.info("Clean rows in %s: %s", output_dir, clean_rows)
-    if keep_unassigned or not clean_rows["relationships"]:
-        _warn_of_unlinked_tables(cleaned, links)
 
     def audit(name: str) -> DataFrame:
         written = F.lit(clean_rows[name]).cast("bigint")
@@ -80,10 +77,3 @@ def write_profile(table: DataFrame, path: str) -> int:
         sample=ordered_list(sample, F.struct(*table.columns)),
     )
     return columns[0].row_count
-
-
-def _warn_of_unlinked_tables(cleaned: PatentTables, raw_links: DataFrame) -> None:
-    """One complete clean link would prove that both tables match, making this check needless."""
-    for name in ("inventors", "companies"):
-        if filter_by_keys(getattr(cleaned, name), raw_links, ID_COLUMNS[name]).isEmpty():
-            log.warning("None of the %s is on a link, so all of them were kept.", name)

@@ -23,8 +23,8 @@ _PARTS = ("totals", "inventors", "companies", "countries", "years", "decades", "
 def take_snapshot(spark: SparkSession, store: Store, snapshot_dir: str) -> "Dashboard":
     """Compute all that the pages need, replacing an earlier snapshot, and open the result."""
     store = OpenStore.of(spark, store)
-    sizes, by_inventor, by_company, by_country, by_year = store.counts_per(
-        "table", "inventor", "company", "country", "year"
+    sizes, by_inventor, by_company, by_country, by_year, recent = store.aggregates(
+        "sizes", "by_inventor", "by_company", "by_country", "by_year", "browsable"
     )
     place = F.array_position(F.lit(list(ID_COLUMNS)), F.col("table_name")).cast("int")
     parts = {
@@ -34,7 +34,7 @@ def take_snapshot(spark: SparkSession, store: Store, snapshot_dir: str) -> "Dash
         "countries": top_list(by_country, countries.country_order(), MOST_LEADERS),
         "years": numbered(by_year, ["year"]),
         "decades": numbered(trends.decade_analysis(by_year), ["decade"]),
-        "recent": listings.newest_listing(store.tables, listings.BROWSE_ROWS, listings.BROWSE_SINCE),
+        "recent": recent,
     }
     for_each(
         spark, _PARTS, lambda part: parts[part].write.parquet(_path(snapshot_dir, part), "overwrite")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.model import TABLE_NAMES
-from patentloom.operators import companies, countries, inventors, listings
+from patentloom.operators import companies, countries, inventors
 from patentloom.operators.ordering import stack_named
 from patentloom.plans.aggregates import OpenStore, Store
 from patentloom.plans.outputs import save_csvs
@@ -34,8 +34,8 @@ def run_query_suite(spark: SparkSession, store: Store, output_dir: str) -> DataF
     Returns each output's header, rows and sum of ``patent_count``, found by reading it back.
     """
     store = OpenStore.of(spark, store)
-    sizes, by_inventor, by_company, by_country, by_year = store.counts_per(
-        "table", "inventor", "company", "country", "year"
+    sizes, by_inventor, by_company, by_country, by_year, details = store.aggregates(
+        "sizes", "by_inventor", "by_company", "by_country", "by_year", "details"
     )
     log.info("Rows in the store: %s", dict(sizes.take(len(TABLE_NAMES))))
     answers = {
@@ -43,7 +43,7 @@ def run_query_suite(spark: SparkSession, store: Store, output_dir: str) -> DataF
         "top_companies": companies.top_companies(by_company),
         "country_trends": countries.top_countries(by_country),
         "yearly_trends": by_year.orderBy("year"),
-        "patents_full_join": listings.patent_details(store.tables),
+        "patents_full_join": details,
         "top_inventor_per_country": inventors.top_inventor_per_country(by_inventor),
         "inventor_rankings": inventors.inventor_rankings(by_inventor),
     }

@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.model import ID_COLUMNS
-from patentloom.operators import companies, countries, inventors, listings, trends
+from patentloom.operators import companies, countries, inventors, trends
 from patentloom.operators.ordering import numbered, stack_named, top_list
 from patentloom.plans.aggregates import OpenStore, Store
 from patentloom.plans.outputs import save_csvs
-from patentloom.scratch import checkpoint
 from patentloom.sources import files
 from patentloom.sources.documents import ordered_list, write_document
 
@@ -33,8 +32,8 @@ def summary_report(
     report goes to the subfolder ``summary`` and both jobs can be given one output folder.
     """
     folder = files.join(output_dir, "summary")
-    sizes, by_inventor, by_company, by_country, by_year = OpenStore.of(spark, store).counts_per(
-        "table", "inventor", "company", "country", "year"
+    sizes, by_inventor, by_company, by_country, by_year = OpenStore.of(spark, store).aggregates(
+        "sizes", "by_inventor", "by_company", "by_country", "by_year"
     )
     as_patents = {"patent_count": "patents"}
     people = top_list(by_inventor, inventors.inventor_order(), LEADERS)
@@ -78,16 +77,17 @@ def analysis_report(
     """
     folder = files.join(output_dir, "analysis")
     store = OpenStore.of(spark, store)
-    by_inventor, by_year, by_country_year = store.counts_per("inventor", "year", "country_year")
+    by_inventor, by_year, by_country_year, ownership, recent = store.aggregates(
+        "by_inventor", "by_year", "by_country_year", "ownership", "recent"
+    )
     decades = trends.decade_analysis(by_year)
     outputs = {
         "decade_analysis": decades,
         "inventor_productivity": inventors.inventor_productivity(by_inventor),
         "innovation_trends": countries.innovation_trends(by_country_year),
-        "recent_patents": listings.recent_patents(store.tables),
+        "recent_patents": recent,
     }
-    saved = save_csvs(spark, outputs, folder)
-    ownership = companies.corporate_vs_independent(store.tables.relationships)
+    save_csvs(spark, outputs, folder)
     return write_document(
         spark,
         files.join(folder, "advanced_analysis.json"),
@@ -96,7 +96,7 @@ def analysis_report(
         inventor_tiers=_records(numbered(inventors.tier_summary(by_inventor), ["tier"])),
         top5_countries=ordered_list(countries.leading_countries(by_country_year), F.col("country")),
         corporate_vs_independent=_records(numbered(ownership, ["inventor_type"])),
-        recent_patents_count=saved["recent_patents"].agg(F.count("*")).scalar(),
+        recent_patents_count=recent.agg(F.count("*")).scalar(),
     )
 
 

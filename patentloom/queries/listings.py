@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.operators import listings
-from patentloom.operators.listings import BROWSE_ROWS, BROWSE_SINCE
 from patentloom.operators.ordering import stack_named
 from patentloom.plans.exports import export_patent_details
 from patentloom.queries.sql_parts import INVENTORS, PATENTS
@@ -25,8 +24,7 @@ def _recent_sql(since: int, limit: int) -> str:
 
 
 def _browsable_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = open_store(spark, data_dir)
-    return checkpoint(listings.newest_listing(tables, BROWSE_ROWS, BROWSE_SINCE))
+    return checkpoint(listings.browsable_listing(open_store(spark, data_dir)))
 
 
 def patent_details_export(spark: SparkSession, data_dir: str) -> DataFrame:

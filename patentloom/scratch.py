@@ -4,7 +4,8 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.sources import files
 
@@ -54,6 +55,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and its number of rows, counted while they are written."""
+    written = Observation()
+    return checkpoint(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a written Parquet table.
 

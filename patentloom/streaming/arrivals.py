@@ -1,5 +1,8 @@
 """The source and the sinks that the streaming jobs share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -8,6 +11,9 @@ from patentloom.sources.keyed import KeyedTable
 
 BYTES_PER_BATCH = 8 * 1024**3
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
@@ -48,6 +54,22 @@ def upsert_into(
     return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), progress, every)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let queries started in this block keep their state in RocksDB instead of the JVM's heap.
+
+    A provider that the session names itself is respected, and the session is left as it was.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None):
+        yield
+        return
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_PROVIDER)
+
+
 def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Poll at an interval such as ``10 minutes``; without one, catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,7 +1,7 @@
 """Streaming jobs over arriving links.
 
 A repeat must be recognised however late it comes, so these jobs remember every distinct link.
-The state is keyed by whole links, never by one id alone, and so spreads evenly over executors.
+That state lives on disk, and is keyed by whole links so that it spreads evenly over executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from patentloom.operators.inventors import patents_per
 from patentloom.scratch import materialize
 from patentloom.session import for_each
 from patentloom.sources.keyed import KeyedTable
-from patentloom.streaming.arrivals import append_to, upsert_into
+from patentloom.streaming.arrivals import append_to, state_on_disk, upsert_into
 
 
 def start_link_validation(
@@ -37,7 +37,8 @@ def start_link_validation(
     known = for_each(links.sparkSession, ids, lambda column: materialize(ids[column].distinct()))
     for column, valid_ids in known.items():
         links = links.join(valid_ids, column, "left_semi")
-    return append_to(links.select(*LINK_COLUMNS).distinct(), table, progress, every)
+    with state_on_disk(links.sparkSession):
+        return append_to(links.select(*LINK_COLUMNS).distinct(), table, progress, every)
 
 
 def start_bridge(
@@ -58,7 +59,8 @@ def start_bridge(
     owners = company_side(assignee_links).distinct()
     owners = owners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     bridge = people.join(owners, ["patent_id", "salt"]).select(*LINK_COLUMNS)
-    return append_to(bridge, table, progress, every)
+    with state_on_disk(bridge.sparkSession):
+        return append_to(bridge, table, progress, every)
 
 
 def inventor_tiers_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -72,4 +74,5 @@ def start_inventor_tiers(
 ) -> StreamingQuery:
     """Upsert the distinct patents and tier of each inventor whom a batch gave a new patent."""
     tiers = patents_per(links, "inventor_id").withColumn("tier", productivity_tier("patent_count"))
-    return upsert_into(tiers, inventor_tiers_table(links.sparkSession, table), progress, every)
+    with state_on_disk(links.sparkSession):
+        return upsert_into(tiers, inventor_tiers_table(links.sparkSession, table), progress, every)

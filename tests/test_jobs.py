@@ -138,7 +138,7 @@ def test_cleaning_warns_if_no_inventor_is_on_a_link(spark, tmp_path, caplog):
     raw = write_csvs(tmp_path / "raw", **RAW | {"raw_relationships": [("1", "other", "x")]})
     clean_files(spark, raw, str(tmp_path))
     warnings = [record.message for record in caplog.records if record.levelno == logging.WARNING]
-    assert warnings == ["None of the inventors is on a link, so all of them were kept."]
+    assert warnings == ["No inventor_id is on a link, so all rows are kept."]
 
 
 def test_loading_types_keeps_every_row_and_replaces(spark, tmp_path):
