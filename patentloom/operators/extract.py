@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patentloom.functions import empty_as_null, full_name, parse_date
 from patentloom.model import LINK_COLUMNS
 from patentloom.operators.filters import drop_incomplete, empties_to_null, filter_prefix
-from patentloom.operators.joins import filter_by_keys, linked_entities, skew_join
+from patentloom.operators.joins import attach_all, filter_by_keys, linked_entities, skew_join
 
 
 class Topic(NamedTuple):
@@ -72,7 +72,7 @@ def attach_abstracts(patents: DataFrame, abstracts: DataFrame) -> DataFrame:
     if not _has(abstracts, "patent_id", "patent_abstract"):
         return patents.withColumn("abstract", F.lit(""))
     texts = abstracts.select("patent_id", empty_as_null("patent_abstract").alias("abstract"))
-    return _attach(patents, texts, "patent_id")
+    return attach_all(patents, drop_incomplete(texts, ["patent_id"]), "patent_id")
 
 
 def attach_country(inventors: DataFrame, locations: DataFrame) -> DataFrame:
@@ -83,11 +83,7 @@ def attach_country(inventors: DataFrame, locations: DataFrame) -> DataFrame:
     if not (_has(inventors, "location_id") and _has(locations, "location_id", "country")):
         return inventors.withColumn("country", F.lit("Unknown"))
     countries = locations.select("location_id", empty_as_null("country").alias("country"))
-    return _attach(inventors, countries, "location_id")
-
-
-def _attach(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
-    return skew_join(rows, drop_incomplete(details, [on]), on, "left")
+    return skew_join(inventors, drop_incomplete(countries, ["location_id"]), "location_id", "left")
 
 
 def topic_rows(source: DataFrame, ids: DataFrame) -> DataFrame:

@@ -60,6 +60,15 @@ def filter_by_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return skew_join(df, distinct_keys(keys, on), on, "left_semi").select(df.columns)
 
 
+def attach_all(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """A left join in which ``details`` may have hot keys too.
+
+    Spark cannot split the right side of a left join, but it can split both sides of an inner one.
+    """
+    unmatched = skew_join(rows, distinct_keys(details, on), on, "left_anti")
+    return skew_join(rows, details, on).unionByName(unmatched, allowMissingColumns=True)
+
+
 def flag_matches(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's id occurs in ``keys``."""
     matches = distinct_keys(keys, on).withColumn(flag, F.lit(True))
@@ -70,9 +79,10 @@ def linked_entities(entities: DataFrame, links: DataFrame, on: str) -> DataFrame
     """The entities that ``links`` name, or all of them if the links name no id at all."""
     if on not in links.columns:
         return entities
-    names_an_id = links.where(F.col(on) != "").exists()
-    flagged = flag_matches(entities, links.where(F.col(on) != ""), on, "linked")
-    return flagged.where(F.col("linked") | ~names_an_id).drop("linked")
+    links = links.where(F.col(on) != "")
+    named_ids = distinct_keys(links, on).agg(F.count("*")).scalar()
+    flagged = flag_matches(entities, links, on, "linked")
+    return flagged.where(F.col("linked") | (named_ids == 0)).drop("linked")
 
 
 def keep_linked_or_all(entities: DataFrame, links: DataFrame, on: str) -> DataFrame:

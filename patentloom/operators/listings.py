@@ -12,14 +12,14 @@ from patentloom.model import LINK_COLUMNS, PatentTables
 from patentloom.operators.filters import year_range
 from patentloom.operators.joins import counted_join, filter_by_keys, skew_join
 from patentloom.operators.ordering import ascending, first_rows, numbered, stack_named
-from patentloom.scratch import checkpoint, counted_checkpoint
+from patentloom.scratch import checkpoint
 
 # The listing that the dashboard offers for browsing.
 BROWSE_SINCE = 2015
 BROWSE_ROWS = 100
 
 # A first attempt looks at this many of the newest patents and links for each row that is wanted.
-_TRIED_PER_WANTED_ROW = 20
+_TRIED_PER_WANTED_ROW = 5
 
 _COLUMNS = ("patent_id", "title", "year", "inventor", "country", "company")
 _DETAIL_NAMES = {
@@ -29,10 +29,6 @@ _DETAIL_NAMES = {
 }
 
 
-def _titles(tables: PatentTables) -> DataFrame:
-    return tables.patents.select("patent_id", "year", "title")
-
-
 def _people(tables: PatentTables) -> DataFrame:
     return tables.inventors.select(
         "inventor_id", F.col("name").alias("inventor"), tidy_country("country").alias("country")
@@ -50,7 +46,7 @@ def all_patent_details(tables: PatentTables) -> DataFrame:
     """
     rows = skew_join(tables.relationships, _owners(tables), "company_id")
     rows = skew_join(rows, _people(tables), "inventor_id")
-    rows = skew_join(rows, _titles(tables), "patent_id")
+    rows = skew_join(rows, tables.patents, "patent_id")
     return rows.select(*_COLUMNS).withColumnsRenamed(_DETAIL_NAMES)
 
 
@@ -75,70 +71,57 @@ def newest_listing(
 ) -> DataFrame:
     """The first ``limit`` rows of the listing with their ``position``, without building the rest.
 
-    The links are chosen on ids and years alone. Each gives at least one row, so the first
-    ``limit`` links suffice, and texts are looked up for just those.
+    They nearly always come from the first few links of the very newest patents, which are found by
+    scans alone. Only if those give too few rows are the whole tables joined, and then by id only.
     """
-    links = _newest_links(tables, limit, since, company_required)
-    lookups = {
-        "dated_patent": _titles(tables).select(_dated_patent(), "title"),
-        "inventor_id": _people(tables),
-        "company_id": _owners(tables),
-    }
-    rows, order = links, _newest_first(*LINK_COLUMNS)
-    for key, lookup in lookups.items():
-        by_text = ascending(*lookup.drop(key).columns)
-        versions = (
-            counted_join(lookup, links.select(key), limit, key, "left_semi")
-            .withColumn("version", F.row_number().over(Window.partitionBy(key).orderBy(*by_text)))
-            .where(F.col("version") <= limit)
-            .drop("version")
-        )
-        order = order + by_text
-        rows = first_rows(counted_join(rows, versions, limit * limit, key, "left"), order, limit)
-    return numbered(rows, order).select("position", *_COLUMNS)
+    dated = year_range(tables.patents, since).select("patent_id", "year")
+    tried = limit * _TRIED_PER_WANTED_ROW
+    newest = first_rows(dated, _newest_first("patent_id"), tried).distinct()
+    links = counted_join(tables.relationships, newest, tried, "patent_id")
+    listing = _first_rows_of(links, tables, company_required, tried)
+
+    # A cut may have taken rows from the last link only, so all rows before that link are certain.
+    certain_rows = listing.agg(F.max("rows_before_link")).first()[0] or 0
+    if certain_rows < limit:
+        links = skew_join(tables.relationships, dated.distinct(), "patent_id")
+        links = filter_by_keys(links, tables.inventors, "inventor_id")
+        if company_required:
+            links = filter_by_keys(links, tables.companies, "company_id")
+        listing = _first_rows_of(links, tables, company_required, limit)
+    return first_rows(listing, ["position"], limit).select("position", *_COLUMNS)
 
 
 def _newest_first(*ids: str) -> list[Column]:
     return [F.desc_nulls_last("year"), *ascending(*ids)]
 
 
-def _dated_patent() -> Column:
-    """A patent and one of its years as a single key, under which null years match too."""
-    return F.struct("patent_id", "year").alias("dated_patent")
-
-
-def _newest_links(
-    tables: PatentTables, limit: int, since: int | None, company_required: bool
+def _first_rows_of(
+    links: DataFrame, tables: PatentTables, company_required: bool, kept: int
 ) -> DataFrame:
-    """The first ``limit`` usable links.
+    """Look up the texts of the first ``kept`` links, cutting to ``kept`` rows after every join.
 
-    They are nearly always among the first few links of the very newest patents, which are found and
-    checked by scans alone. Only if too few of those are usable are the whole tables joined.
+    The cuts keep repeats in several tables from multiplying out.
     """
-    required = {"inventor_id": tables.inventors}
-    if company_required:
-        required["company_id"] = tables.companies
     order = _newest_first(*LINK_COLUMNS)
-
-    def first_usable(links: DataFrame, entities: dict[str, DataFrame]) -> tuple[DataFrame, int]:
-        for id_column, known in entities.items():
-            links = filter_by_keys(links, known, id_column)
-        return counted_checkpoint(first_rows(links, order, limit).select("*", _dated_patent()))
-
-    dated = year_range(tables.patents, since).select("patent_id", "year")
-    tried = limit * _TRIED_PER_WANTED_ROW
-    newest = first_rows(dated, _newest_first("patent_id"), tried).distinct()
-    their_links = counted_join(tables.relationships, newest, tried, "patent_id")
-    candidates = checkpoint(first_rows(their_links, order, tried))
-    named = {
-        id_column: counted_join(known, candidates, tried, id_column, "left_semi")
-        for id_column, known in required.items()
-    }
-    links, found = first_usable(candidates, named)
-    if found < limit:
-        all_links = skew_join(tables.relationships, dated.distinct(), "patent_id")
-        links, _ = first_usable(all_links, required)
-    return links
+    rows_before_link = F.rank().over(Window.orderBy(*order)) - 1
+    # A patent and one of its years as a single key, under which null years match too.
+    dated_patent = F.struct("patent_id", "year").alias("dated_patent")
+    rows = links = checkpoint(first_rows(links, order, kept).select("*", dated_patent))
+    for key, lookup, how in [
+        ("dated_patent", tables.patents.select(dated_patent, "title"), "inner"),
+        ("inventor_id", _people(tables), "inner"),
+        ("company_id", _owners(tables), "inner" if company_required else "left"),
+    ]:
+        by_text = ascending(*lookup.columns[1:])
+        versions = (
+            counted_join(lookup, links, kept, key, "left_semi")
+            .withColumn("version", F.row_number().over(Window.partitionBy(key).orderBy(*by_text)))
+            .where(F.col("version") <= kept)
+            .drop("version")
+        )
+        order = order + by_text
+        rows = first_rows(counted_join(rows, versions, kept * kept, key, how), order, kept)
+    return checkpoint(numbered(rows, order).withColumn("rows_before_link", rows_before_link))
 
 
 def browse_recent(

@@ -59,16 +59,16 @@ def _raw_tables(
     keep_unassigned: bool,
     linked_only: bool,
 ) -> PatentTables:
-    """What several outputs need is written down first, so each archive is unzipped only once."""
+    """The topic's rows are written down first, so that each archive is unzipped only once."""
     ids = materialize(extract.topic_patent_ids(sources.cpc, topic, cap))
 
-    def topic_links(source: str) -> DataFrame:
-        links = extract.topic_rows(getattr(sources, source), ids)
-        return materialize(links) if linked_only else links
+    def topic_rows(source: str) -> DataFrame:
+        return materialize(extract.topic_rows(getattr(sources, source), ids))
 
-    people, owners = for_each(spark, ["patent_inventors", "patent_assignees"], topic_links).values()
+    by_patent = ["patents", "abstracts", "patent_inventors", "patent_assignees"]
+    patents, abstracts, people, owners = for_each(spark, by_patent, topic_rows).values()
     return PatentTables(
-        patents=extract.extract_patents(sources.patents, sources.abstracts, ids),
+        patents=extract.attach_abstracts(extract.patent_records(patents), abstracts),
         inventors=extract.extract_inventors(
             sources.inventors, sources.locations, people if linked_only else None
         ),

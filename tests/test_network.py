@@ -10,6 +10,7 @@ from patentloom.operators import joins, network, teams
 from patentloom.queries import collaboration
 from patentloom.sources.store import read_raw_table
 from tests.compare import assert_rows, rows_of
+from tests.settings import using_settings
 from tests.tables import frame
 
 
@@ -98,10 +99,12 @@ def test_networks(spark):
     assert_rows(found, BruteForce(odd_links()).networks())
 
 
-def test_a_long_chain_is_one_network(spark):
-    links = [(f"p{n}", f"i{n + end:04}") for n in range(2000) for end in (0, 1)]
-    found = network.inventor_networks(relationships(spark, links))
-    assert_rows(found, [(f"i{n:04}", "i0000", 2001) for n in range(2001)])
+def test_networks_when_a_task_sees_only_a_few_pairs_of_a_long_chain(spark, monkeypatch):
+    monkeypatch.setattr(network.components, "BATCHES_PER_CHUNK", 2)
+    links = odd_links() + [(f"q{n}", f"k{n + end:04}") for n in range(2000) for end in (0, 1)]
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        found = network.inventor_networks(relationships(spark, links))
+    assert_rows(found, BruteForce(links).networks())
 
 
 @pytest.mark.parametrize("origin", [None, "", "loner"])
