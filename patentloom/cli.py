@@ -85,7 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("load-classes", load_classifications, "source_dir", "store")
 
     command("query", run_query_suite, "store", "output_dir")
-    command("sql", run_sql, "store", "sql").add_argument("--output", help="save the result as CSV")
+    sql = command("sql", run_sql, "store", "sql")
+    sql.add_argument("--output-dir", help="save the result there as CSV")
+    sql.add_argument("--name", help="what to call the saved result")
     summary = command("summary", _summary_report, "store", "output_dir")
     summary.add_argument("--title")
     summary.add_argument("--topic")
@@ -98,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     for number in ("--top", "--start", "--end", "--year"):
         page.add_argument(number, type=int)
 
-    command("export", exports.export_patent_details, "store", "path")
+    command("export", exports.export_patent_details, "store", "output_dir")
     by_class(command("categories", exports.export_category_analysis, "source_dir", "output_dir"))
     command("questions", _questions)
     command("ask", _ask, "name", "data_dir").add_argument("--output", help="save as Parquet")
@@ -112,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream-bridge", _stream_bridge, "inventor_inbox", "assignee_inbox"),
         ("stream-tiers", _stream_tiers, "inbox"),
     ]:
-        stream = command(name, job, *inputs, "table", "progress")
+        stream = command(name, job, *inputs, "folder")
         stream.add_argument("--every", help="keep polling, for example every '10 minutes'")
     return parser
 
@@ -174,7 +176,9 @@ def _merge(spark: SparkSession, delivery: str, table: str) -> None:
     print(f"{deliveries.merge_delivery(spark, records, table)} patents inserted or updated")
 
 
-def _stream_topic(spark: SparkSession, topic: str, inbox: str, source_dir: str, **sink: str) -> None:
+def _stream_topic(
+    spark: SparkSession, topic: str, inbox: str, source_dir: str, **sink: str
+) -> None:
     """Append a named topic's patents as their records arrive."""
     records = streaming.read_arrivals(spark, inbox, SOURCE_SCHEMAS["patents"])
     cpc = read_source(spark, source_dir, "cpc")

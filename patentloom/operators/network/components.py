@@ -47,9 +47,12 @@ def connected_components(pairs: DataFrame, level: int = 0) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = materialize(pairs.where(F.col("a") != F.col("b")).select(*ends).distinct())
     if pairs.isEmpty():
-        return pairs.limit(0).select(F.col("a").alias("node"), _label(level, "a").alias("component"))
+        return pairs.limit(0).select(
+            F.col("a").alias("node"), _label(level, "a").alias("component")
+        )
 
-    merges = materialize(_lowest_hash_seen(pairs).groupBy("node").agg(F.min("hash").alias("merged")))
+    sightings = _lowest_hash_seen(pairs)
+    merges = materialize(sightings.groupBy("node").agg(F.min("hash").alias("merged")))
     for end in ("a", "b"):
         pairs = skew_join(pairs, merges.toDF(end, "merged"), end)
         pairs = pairs.drop(end).withColumnRenamed("merged", end)
@@ -76,7 +79,9 @@ def _lowest_hash_seen(pairs: DataFrame) -> DataFrame:
     def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, chunk_size):
             a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
-            hashes, first, ends = np.unique([hash_a, hash_b], return_index=True, return_inverse=True)
+            hashes, first, ends = np.unique(
+                [hash_a, hash_b], return_index=True, return_inverse=True
+            )
             ends, root = ends.reshape(2, -1), np.arange(len(hashes))
             while ends.size:
                 np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

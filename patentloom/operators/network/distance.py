@@ -55,5 +55,7 @@ class _Layer:
         adjacent = counted_join(members, self.ids, self.size, self.column, "left_semi")
         reached = adjacent.drop(self.column).distinct()
         if previous is not None:
-            reached = counted_join(reached, previous.ids, previous.size, previous.column, "left_anti")
+            reached = counted_join(
+                reached, previous.ids, previous.size, previous.column, "left_anti"
+            )
         return _Layer(reached)

@@ -32,8 +32,9 @@ class CoInventorGraph(NamedTuple):
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """``source, target`` in both directions for each pair ``a, b``."""
-    directions = [F.struct(F.col(x).alias("source"), F.col(y).alias("target")) for x, y in ("ab", "ba")]
-    return pairs.select(F.inline(F.array(directions)))
+    forth = F.struct(F.col("a").alias("source"), F.col("b").alias("target"))
+    back = F.struct(F.col("b").alias("source"), F.col("a").alias("target"))
+    return pairs.select(F.inline(F.array(forth, back)))
 
 
 def build_graph(relationships: DataFrame, large_team: int = LARGE_TEAM) -> CoInventorGraph:
@@ -41,7 +42,9 @@ def build_graph(relationships: DataFrame, large_team: int = LARGE_TEAM) -> CoInv
     links = relationships.select("patent_id", "inventor_id").where(F.isnotnull("patent_id"))
     in_id_order = distinct_keys(links, "inventor_id").orderBy("inventor_id")
     nodes = materialize(in_id_order.withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(distinct_keys(skew_join(links, nodes, "inventor_id"), "patent_id", "node"))
+    members = materialize(
+        distinct_keys(skew_join(links, nodes, "inventor_id"), "patent_id", "node")
+    )
 
     large = team_sizes(members).where(F.col("team_size") > large_team)
     if large.isEmpty():

@@ -5,9 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.model import ID_COLUMNS, NOT_NULL_COLUMNS, PatentTables
+from patentloom.functions import full_name
+from patentloom.model import ID_COLUMNS, NOT_NULL_COLUMNS, BulkSources, PatentTables
 from patentloom.operators.clean import is_complete
-from patentloom.operators.joins import distinct_keys
+from patentloom.operators.extract import (
+    Topic,
+    company_names,
+    company_side,
+    inventor_side,
+    patent_records,
+    topic_patent_ids,
+)
+from patentloom.operators.filters import drop_incomplete
+from patentloom.operators.joins import distinct_keys, filter_by_keys
 from patentloom.operators.ordering import stack, stack_named
 
 _DIGEST_LENGTH = 64
@@ -88,6 +98,60 @@ def cleaning_audit(counted: DataFrame, table: str) -> DataFrame:
     )
 
 
+def conflicting_versions(table: DataFrame, id_column: str) -> DataFrame:
+    """The ids whose rows disagree, with their number of rows and the ``columns`` that differ.
+
+    Such an id appears once per version in rankings and listings. Values are compared by a 64-bit
+    hash, so no text is shuffled; null and empty text are different values.
+    """
+
+    def if_differing(name: str) -> Column:
+        return F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name)
+
+    differing = F.concat_ws(",", *map(if_differing, table.drop(id_column).columns))
+    return (
+        table.groupBy(F.col(id_column).alias("id"))
+        .agg(F.count("*").alias("row_count"), differing.alias("columns"))
+        .where(F.isnotnull("id") & (F.col("columns") != ""))
+    )
+
+
+def topic_funnel(sources: BulkSources, topic: Topic) -> DataFrame:
+    """How many of a topic's patents clear each hurdle on the way into the rankings.
+
+    A patent needs a record, a title and a real date on it, a named inventor, and an owner that is
+    an organization. Each step counts the patents that clear it and all steps before.
+    """
+    records = patent_records(sources.patents)
+    people = sources.inventors.where(full_name("name_first", "name_last").isNotNull())
+    owners = company_names(sources.assignees)
+    invented = inventor_side(sources.patent_inventors)
+    owned = company_side(sources.patent_assignees)
+    hurdles = {
+        "classified": topic_patent_ids(sources.cpc, topic),
+        "has_record": records,
+        "has_title_and_date": drop_incomplete(records),
+        "has_inventor": filter_by_keys(invented, people, "inventor_id"),
+        "has_company": filter_by_keys(owned, owners, "company_id"),
+    }
+    cleared = (
+        stack(
+            rows.select("patent_id", F.lit(1 << step).alias("bit"))
+            for step, rows in enumerate(hurdles.values())
+        )
+        .groupBy("patent_id")
+        .agg(F.bit_or("bit").alias("cleared"))
+    )
+
+    def survivors(step: int, hurdle: str) -> Column:
+        so_far = (1 << step) - 1
+        patents = F.count_if(F.col("cleared").bitwiseAND(so_far) == so_far)
+        return F.struct(F.lit(step), F.lit(hurdle), patents)
+
+    steps = [survivors(step, hurdle) for step, hurdle in enumerate(hurdles, start=1)]
+    return _one_row_each(cleared, steps).toDF("step", "hurdle", "patents")
+
+
 def declared_key_check(tables: PatentTables) -> DataFrame:
     """The rows that breach each declared ``not_null``, ``unique`` and ``foreign_key`` rule.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.operators.countries import country_links
-from patentloom.operators.extract import Topic, patent_records
+from patentloom.operators.extract import Topic, company_side, patent_records
 from patentloom.operators.filters import drop_incomplete, filter_prefix, known_countries
 from patentloom.operators.joins import distinct_keys, filter_by_keys, skew_join
 from patentloom.operators.ordering import most_patents_first, rank_table
@@ -122,6 +122,49 @@ def top_companies_per_section(
     )
 
 
+def ownership_concentration(cpc: DataFrame, assignee_links: DataFrame) -> DataFrame:
+    """How far each section is in few hands: its owners, the largest share and the Herfindahl index.
+
+    Shares are of ``holdings``, in which a co-owned patent counts once for each owner. The index is
+    the sum of the squared shares: 1 for a monopoly, 1/n for n equal owners.
+    """
+    held = (
+        skew_join(company_side(assignee_links), patent_sections(cpc), "patent_id")
+        .groupBy("cpc_section", "company_id")
+        .agg(F.count_distinct("patent_id").alias("held"))
+    )
+    holdings = F.sum("held")
+    return held.groupBy("cpc_section").agg(
+        F.count("*").alias("owners"),
+        holdings.alias("holdings"),
+        (F.max("held") / holdings).alias("largest_share"),
+        (F.sum(F.pow("held", 2)) / F.pow(holdings, 2)).alias("herfindahl"),
+    )
+
+
+def emerging_subclasses(
+    cpc: DataFrame, patents: DataFrame, end: int = LAST_YEAR, span: int = 5
+) -> DataFrame:
+    """Each subclass's patents in the ``span`` years up to ``end`` and in the span before.
+
+    ``momentum`` is its growth over the growth of all subclasses together, so above 1 means gaining
+    ground. It is null for a subclass that had no patent in the earlier span.
+    """
+    years = patent_years(patent_records(patents), end - 2 * span + 1, end)
+    spans = years.groupBy("patent_id").agg(
+        (F.min("year") <= end - span).alias("earlier"), (F.max("year") > end - span).alias("recent")
+    )
+    counts = (
+        distinct_keys(cpc, "patent_id", "cpc_subclass")
+        .join(spans, "patent_id")
+        .groupBy("cpc_subclass")
+        .agg(F.count_if("earlier").alias("earlier"), F.count_if("recent").alias("recent"))
+    )
+    everything = Window.partitionBy()
+    overall = F.try_divide(F.sum("recent").over(everything), F.sum("earlier").over(everything))
+    return counts.withColumn("momentum", F.try_divide(F.try_divide("recent", "earlier"), overall))
+
+
 def country_specialization(
     cpc: DataFrame, inventor_links: DataFrame, inventors: DataFrame, locations: DataFrame
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions import words
@@ -20,14 +20,18 @@ _TERMS = 2**20
 _FEW_TEXTS = 32
 
 
+def _texts(patents: DataFrame, abstracts: DataFrame) -> DataFrame:
+    titles = patents.select("patent_id", F.col("patent_title").alias("text"))
+    return titles.union(abstracts.select("patent_id", "patent_abstract"))
+
+
 def patent_terms(patents: DataFrame, abstracts: DataFrame, chosen: DataFrame) -> DataFrame:
     """Add ``terms`` to the ``chosen`` patents: the set of hashed words in all their texts.
 
     The few texts of an ordinary patent are merged as arrays. Those of a patent with very many are
     broken into single terms first, so that what is gathered never outgrows the vocabulary.
     """
-    titles = patents.select("patent_id", F.col("patent_title").alias("text"))
-    texts = titles.union(abstracts.select("patent_id", "patent_abstract"))
+    texts = _texts(patents, abstracts)
     counted = chosen.join(texts.groupBy("patent_id").count(), "patent_id")
     terms = F.transform(words("text"), lambda word: F.pmod(F.hash(word), F.lit(_TERMS)))
     pieces = F.when(F.col("count") <= _FEW_TEXTS, F.array(terms)).otherwise(
@@ -121,6 +125,29 @@ def patent_themes(
     return themed.join(main_codes(cpc, "cpc_subclass", "main_subclass"), "patent_id", "left")
 
 
+def theme_keywords(
+    patents: DataFrame, abstracts: DataFrame, themed: DataFrame, n: int = 10
+) -> DataFrame:
+    """The ``n`` words that best name each theme of :func:`patent_themes`, by ``position``.
+
+    A word's ``score`` is its ``patents`` in the theme times the fraction of its patents that lie
+    there, so it must be both common in the theme and rare elsewhere.
+    """
+    uses = (
+        skew_join(_texts(patents, abstracts), themed, "patent_id")
+        .select("theme", "patent_id", F.explode(F.array_distinct(words("text"))).alias("word"))
+        .groupBy("theme", "word")
+        .agg(F.count_distinct("patent_id").alias("patents"))
+    )
+    fraction = F.col("patents") / F.sum("patents").over(Window.partitionBy("word"))
+    position = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("score"), "word"))
+    return (
+        uses.withColumn("score", F.col("patents") * fraction)
+        .select("theme", position.alias("position"), "word", "patents", "score")
+        .where(F.col("position") <= n)
+    )
+
+
 def _differ(df: DataFrame, column: str) -> bool:
     """Whether there are two different values, without which nothing can be fitted."""
     return bool(df.agg(F.min(F.xxhash64(column)) < F.max(F.xxhash64(column))).first()[0])

@@ -36,14 +36,16 @@ def take_snapshot(spark: SparkSession, store: Store, snapshot_dir: str) -> "Dash
         "decades": numbered(trends.decade_analysis(by_year), ["decade"]),
         "recent": recent,
     }
-    for_each(
-        spark, _PARTS, lambda part: parts[part].write.parquet(_path(snapshot_dir, part), "overwrite")
-    )
+
+    def save(part: str) -> None:
+        parts[part].write.parquet(_path(snapshot_dir, part), "overwrite")
+
+    for_each(spark, _PARTS, save)
     return Dashboard(spark, snapshot_dir)
 
 
 def _path(snapshot_dir: str, part: str) -> str:
-    return files.join(snapshot_dir, f"{part}.parquet")
+    return files.join(snapshot_dir, f"dashboard_{part}.parquet")
 
 
 class Dashboard:
@@ -97,7 +99,9 @@ class Dashboard:
         """Patents per year within a range."""
         return year_range(self._parts["years"], start, end).orderBy("year").drop("position")
 
-    def trend_summary(self, start: int = trends.FIRST_YEAR, end: int = trends.LAST_YEAR) -> DataFrame:
+    def trend_summary(
+        self, start: int = trends.FIRST_YEAR, end: int = trends.LAST_YEAR
+    ) -> DataFrame:
         """Peak, mean and years covered within a range."""
         return trends.trend_summary(self._parts["years"], start, end)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.model import SOURCE_SCHEMAS
-from patentloom.scratch import checkpoint
+from patentloom.scratch import counted_checkpoint
 from patentloom.sources.keyed import KeyedTable
 
 # The greatest version of a patent by these columns is current; a null is lower than any value.
@@ -26,12 +26,11 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, location: str) -> i
     version = F.struct(*_PRECEDENCE)
     offered = delivery.groupBy("patent_id").agg(F.max(version).alias("offered"))
     stored = table.read().join(offered, "patent_id", "left_semi")
-    changes = checkpoint(
+    changes, changed_rows = counted_checkpoint(
         offered.join(stored.select("patent_id", version.alias("stored")), "patent_id", "left")
         .where(F.isnull("stored") | (F.col("offered") > F.col("stored")))
         .select("patent_id", "offered.*")
     )
-    changed_rows = changes.count()
     if changed_rows:
         table.upsert(changes)
     return changed_rows

@@ -9,25 +9,28 @@ from patentloom.operators.listings import all_patent_details
 from patentloom.operators.technology import category_analysis
 from patentloom.plans.outputs import csv_path
 from patentloom.scratch import checkpoint
+from patentloom.sources import files
 from patentloom.sources.bulk import read_sources
 from patentloom.sources.delimited import sink_csv
 from patentloom.sources.store import open_store
 
 
-def export_patent_details(spark: SparkSession, store: str, path: str) -> DataFrame:
-    """Publish the whole listing as Parquet divided by year, and return it read back.
+def export_patent_details(spark: SparkSession, store: str, output_dir: str) -> DataFrame:
+    """Publish the whole listing, divided by year, as ``patent_details.parquet``; read it back.
 
     Rebalancing gives every year a few well-sized files and splits large years over many tasks. The
     overwrite is static, so a year that has lost all its rows does not linger.
     """
+    path = files.join(output_dir, "patent_details.parquet")
     details = all_patent_details(open_store(spark, store))
     writer = details.hint("rebalance", "year").write.option("partitionOverwriteMode", "static")
     writer.parquet(path, "overwrite", partitionBy="year")
     return spark.read.schema(details.schema).parquet(path).select(details.columns)
 
 
-def quarantine_links(spark: SparkSession, raw: PatentTables, path: str) -> DataFrame:
-    """Set aside the links that cleaning drops, with their reasons, and return them read back."""
+def quarantine_links(spark: SparkSession, raw: PatentTables, output_dir: str) -> DataFrame:
+    """Set aside the links that cleaning drops as ``quarantined_links.parquet``; read them back."""
+    path = files.join(output_dir, "quarantined_links.parquet")
     rejected = rejected_links(raw)
     rejected.write.parquet(path, "overwrite")
     return spark.read.schema(rejected.schema).parquet(path)

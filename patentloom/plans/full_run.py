@@ -38,8 +38,8 @@ class ProjectRun:
     """One topic's way from ``source_dir`` to the subfolders of ``output_dir``.
 
     Every stage leaves its output in storage (``raw``, ``clean``, ``store``, ``queries``,
-    ``summary``, ``charts``, ``analysis``) and is then entered in ``progress.json``. Starting a stage
-    strikes it and all that depends on it from that record, so stale or half-written output is
+    ``summary``, ``charts``, ``analysis``) and is then entered in ``progress.json``. Starting a
+    stage strikes it and all that depends on it from that record, so stale or half-written output is
     never taken for finished. ``on_step`` hears of each stage, and of each table of the load as
     ``load:<table>``, before it starts, and may raise to stop the run.
     """
@@ -155,4 +155,5 @@ def run_project(
     project = ProjectRun(spark, source_dir, output_dir, prefix, cap, keep_unassigned)
     project.run(resume=resume)
     ranking = project.answer("country_trends")
-    return ranking.select("country", *[ranking[name].cast("bigint") for name in ranking.columns[1:]])
+    counts = [ranking[name].cast("bigint") for name in ("patent_count", "inventor_count")]
+    return ranking.select("country", *counts)

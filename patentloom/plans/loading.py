@@ -34,11 +34,13 @@ def load_tables(
     to be replaced and may raise to stop the load, which leaves the store marked as half loaded.
     Returns the position, type, rows, nulls and distinct values of each stored column.
     """
-    inputs = {
-        name: files.require(spark, csv_path(csv_dir, file_prefix + name), "Run the clean job first.")
-        for name in TABLE_NAMES
-    }
-    tables = for_each(spark, inputs, lambda name: scan_csv(spark, inputs[name], STORE_SCHEMAS[name]))
+
+    def read(name: str) -> DataFrame:
+        path = csv_path(csv_dir, file_prefix + name)
+        files.require(spark, path, "Run the clean job first.")
+        return scan_csv(spark, path, STORE_SCHEMAS[name])
+
+    tables = for_each(spark, TABLE_NAMES, read)
 
     def load(name: str) -> None:
         if before_table:

@@ -9,22 +9,23 @@ from patentloom.model import TABLE_NAMES
 from patentloom.operators import companies, countries, inventors
 from patentloom.operators.ordering import stack_named
 from patentloom.plans.aggregates import OpenStore, Store
-from patentloom.plans.outputs import save_csvs
-from patentloom.sources.delimited import sink_csv
+from patentloom.plans.outputs import save_csv, save_csvs
 from patentloom.sources.store import register_views
 
 log = logging.getLogger(__name__)
 
 
-def run_sql(spark: SparkSession, store: Store, sql: str, output: str | None = None) -> DataFrame:
+def run_sql(
+    spark: SparkSession, store: Store, sql: str, output_dir: str | None = None, name: str = "result"
+) -> DataFrame:
     """Run Spark SQL over ``patents``, ``inventors``, ``companies`` and ``relationships``.
 
-    With an ``output`` path the result is also saved there as CSV.
+    With an ``output_dir`` the result is also saved there as ``<name>.csv``.
     """
     register_views(OpenStore.of(spark, store).tables)
     result = spark.sql(sql)
-    if output:
-        sink_csv(result, output)
+    if output_dir:
+        save_csv(result, output_dir, name)
     return result
 
 
@@ -34,10 +35,11 @@ def run_query_suite(spark: SparkSession, store: Store, output_dir: str) -> DataF
     Returns each output's header, rows and sum of ``patent_count``, found by reading it back.
     """
     store = OpenStore.of(spark, store)
-    sizes, by_inventor, by_company, by_country, by_year, details = store.aggregates(
-        "sizes", "by_inventor", "by_company", "by_country", "by_year", "details"
-    )
+    [sizes] = store.aggregates("sizes")
     log.info("Rows in the store: %s", dict(sizes.take(len(TABLE_NAMES))))
+    by_inventor, by_company, by_country, by_year, details = store.aggregates(
+        "by_inventor", "by_company", "by_country", "by_year", "details"
+    )
     answers = {
         "top_inventors": inventors.top_inventors(by_inventor),
         "top_companies": companies.top_companies(by_company),

@@ -54,7 +54,8 @@ def inventor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 _PAGE_RANK_STEPS = ", ".join(
     f"""step{step + 1} AS MATERIALIZED (
         SELECT other AS inventor_id, count(*) AS co_inventors,
-               0.15::DOUBLE / (FROM population) + 0.85 * sum(s.influence / s.co_inventors) AS influence
+               0.15::DOUBLE / (FROM population)
+               + 0.85 * sum(s.influence / s.co_inventors) AS influence
         FROM edges JOIN step{step} s USING (inventor_id) GROUP BY other)"""
     for step in range(20)
 )

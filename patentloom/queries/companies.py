@@ -59,7 +59,9 @@ GROUP BY company_id
 
 def company_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's yearly output without gaps, with its change and running total."""
-    return companies.company_yearly_growth(*read_tables(spark, data_dir, "patents", "relationships"))
+    return companies.company_yearly_growth(
+        *read_tables(spark, data_dir, "patents", "relationships")
+    )
 
 
 COMPANY_YEARLY_GROWTH_SQL = f"""

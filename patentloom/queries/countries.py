@@ -78,7 +78,8 @@ WITH placed AS (
 slices AS (
     SELECT country, patent_count FROM placed WHERE place <= 8
     UNION ALL
-    SELECT 'Other', sum(patent_count)::BIGINT FROM placed WHERE place IN (9, 10) HAVING count(*) > 0)
+    SELECT 'Other', sum(patent_count)::BIGINT FROM placed
+    WHERE place IN (9, 10) HAVING count(*) > 0)
 SELECT country, patent_count, {rounded("fraction * 100", 1)} AS pct
 FROM (SELECT *, patent_count / sum(patent_count) OVER () AS fraction FROM slices)
 ORDER BY country = 'Other', {COUNTRY_ORDER}
@@ -125,7 +126,8 @@ def forecast_country_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's yearly output three years ahead, from the line through its last ten."""
     tables = read_tables(spark, data_dir, "patents", "inventors", "relationships")
     decade = (LAST_YEAR - 9, LAST_YEAR)
-    return countries.forecast_country_output(countries.country_year_counts(*tables, *decade), *decade)
+    by_year = countries.country_year_counts(*tables, *decade)
+    return countries.forecast_country_output(by_year, *decade)
 
 
 FORECAST_COUNTRY_OUTPUT_SQL = f"""

@@ -13,7 +13,7 @@ def approx_country_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_productivity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of patents per inventor in each country, to judge where the tiers cut."""
+    """The spread of patents per inventor in each country, to see where the tiers cut."""
     tables = read_tables(spark, data_dir, "inventors", "relationships")
     return estimates.approx_productivity_quantiles(*tables)
 

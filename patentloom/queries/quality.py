@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.model import NOT_NULL_COLUMNS, RAW_SCHEMAS, TABLE_NAMES
+from patentloom.model import ID_COLUMNS, NOT_NULL_COLUMNS, RAW_SCHEMAS, TABLE_NAMES
 from patentloom.operators import quality
+from patentloom.operators.extract import TOPICS
 from patentloom.operators.ordering import preview_rows, stack_named
 from patentloom.plans.cleaning import SAMPLE_ROWS
 from patentloom.plans.query_suite import run_sql
-from patentloom.queries.sql_parts import PATENTS
+from patentloom.queries.sql_parts import PATENTS, date_of, stripped
+from patentloom.sources.bulk import open_sources
 from patentloom.sources.store import open_store, read_raw_table, read_raw_tables
 
 
@@ -57,9 +59,11 @@ DECLARED_KEY_CHECK_SQL = " UNION ALL ".join(
     f"""SELECT 'raw_{table}' AS table_name, '{key}' AS column_name, 'not_null' AS rule,
                count(*) - count({key}) AS violations FROM raw_{table}
         UNION ALL
-        SELECT 'raw_{table}', '{required}', 'not_null', count(*) - count({required}) FROM raw_{table}
+        SELECT 'raw_{table}', '{required}', 'not_null', count(*) - count({required})
+        FROM raw_{table}
         UNION ALL
-        SELECT 'raw_{table}', '{key}', 'unique', count({key}) - count(DISTINCT {key}) FROM raw_{table}
+        SELECT 'raw_{table}', '{key}', 'unique', count({key}) - count(DISTINCT {key})
+        FROM raw_{table}
         UNION ALL
         SELECT 'raw_relationships', '{key}', 'foreign_key', count({key})
         FROM raw_relationships ANTI JOIN raw_{table} USING ({key})"""
@@ -67,6 +71,61 @@ DECLARED_KEY_CHECK_SQL = " UNION ALL ".join(
 )
 
 
+def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patents, inventors and companies whose raw rows disagree, and on which columns."""
+    conflicts = {
+        f"raw_{name}": quality.conflicting_versions(read_raw_table(spark, data_dir, name), key)
+        for name, key in ID_COLUMNS.items()
+    }
+    return stack_named("table_name", conflicts)
+
+
+def _conflicts_sql(table: str, key: str) -> str:
+    differing = ", ".join(
+        f"if(count(DISTINCT [{column}]) > 1, '{column}', NULL)"
+        for column in RAW_SCHEMAS[table].names
+    )
+    return f"""
+    SELECT 'raw_{table}' AS table_name, {key} AS id, count(*) AS row_count,
+           concat_ws(',', {differing}) AS "columns"
+    FROM raw_{table} WHERE id IS NOT NULL GROUP BY id HAVING "columns" <> ''
+    """
+
+
+CONFLICTING_VERSIONS_SQL = " UNION ALL ".join(
+    _conflicts_sql(*table) for table in ID_COLUMNS.items()
+)
+
+
+def chemistry_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where chemistry patents are lost between their class code and the rankings."""
+    return quality.topic_funnel(open_sources(spark, data_dir), TOPICS["chemistry"])
+
+
+CHEMISTRY_FUNNEL_SQL = f"""
+WITH classified AS (
+    SELECT DISTINCT patent_id FROM bulk_cpc
+    WHERE starts_with(cpc_section, 'C') AND patent_id IS NOT NULL),
+recorded AS (FROM classified INTERSECT SELECT patent_id FROM bulk_patents),
+complete AS (
+    FROM recorded INTERSECT SELECT patent_id FROM bulk_patents
+    WHERE patent_id <> '' AND patent_title <> '' AND {date_of("patent_date")} IS NOT NULL),
+invented AS (
+    FROM complete INTERSECT
+    SELECT patent_id FROM bulk_patent_inventors JOIN bulk_inventors USING (inventor_id)
+    WHERE inventor_id <> '' AND {stripped("concat(name_first, name_last)")} <> ''),
+owned AS (
+    FROM invented INTERSECT
+    SELECT patent_id FROM bulk_patent_assignees JOIN bulk_assignees USING (assignee_id)
+    WHERE assignee_id <> '' AND organization <> '')
+SELECT 1 AS step, 'classified' AS hurdle, count(*) AS patents FROM classified
+UNION ALL SELECT 2, 'has_record', count(*) FROM recorded
+UNION ALL SELECT 3, 'has_title_and_date', count(*) FROM complete
+UNION ALL SELECT 4, 'has_inventor', count(*) FROM invented
+UNION ALL SELECT 5, 'has_company', count(*) FROM owned
+"""
+
+
 _UNLINKED_PATENTS = """
 SELECT year, count(DISTINCT patent_id) AS unlinked_patents
 FROM patents ANTI JOIN (SELECT DISTINCT patent_id FROM relationships) USING (patent_id)

@@ -77,7 +77,9 @@ YEAR_SPELLINGS_SQL = _rule_effect_sql("raw_patents", "year", year_of("year"))
 def company_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company name with its chart label, which shows companies that would look alike."""
     companies = read_raw_table(spark, data_dir, "companies")
-    return rule_effect(companies, "name", lambda name: functions.short_label(name, COMPANY_LABEL_WIDTH))
+    return rule_effect(
+        companies, "name", lambda name: functions.short_label(name, COMPANY_LABEL_WIDTH)
+    )
 
 
 COMPANY_LABELS_SQL = _rule_effect_sql("raw_companies", "name", "left(name, 30)")

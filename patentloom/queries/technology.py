@@ -71,11 +71,46 @@ TOP_COMPANIES_PER_SECTION_SQL = f"""
 SELECT cpc_section, assignee_id AS company_id, min(organization) AS company_name,
        count(DISTINCT patent_id) AS patent_count,
        (rank() OVER (PARTITION BY cpc_section ORDER BY patent_count DESC))::INTEGER AS section_rank
-FROM {_SECTIONS} JOIN bulk_patent_assignees USING (patent_id) JOIN bulk_assignees USING (assignee_id)
+FROM {_SECTIONS} JOIN bulk_patent_assignees USING (patent_id)
+JOIN bulk_assignees USING (assignee_id)
 WHERE organization <> '' GROUP BY cpc_section, assignee_id QUALIFY section_rank <= 10
 """
 
 
+def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each section's patents are in the hands of few owners."""
+    sources = read_sources(spark, data_dir, "cpc", "patent_assignees")
+    return technology.ownership_concentration(*sources)
+
+
+OWNERSHIP_CONCENTRATION_SQL = f"""
+WITH shares AS (
+    SELECT cpc_section, count(DISTINCT patent_id) AS held,
+           held / sum(held) OVER (PARTITION BY cpc_section) AS share
+    FROM {_SECTIONS} JOIN bulk_patent_assignees USING (patent_id)
+    WHERE patent_id <> '' AND assignee_id <> '' GROUP BY cpc_section, assignee_id)
+SELECT cpc_section, count(*) AS owners, sum(held)::BIGINT AS holdings,
+       max(share) AS largest_share, fsum(share * share) AS herfindahl
+FROM shares GROUP BY cpc_section
+"""
+
+
+def emerging_subclasses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subclasses that gained or lost ground from 2016-2020 to 2021-2025."""
+    return technology.emerging_subclasses(*read_sources(spark, data_dir, "cpc", "patents"))
+
+
+EMERGING_SUBCLASSES_SQL = f"""
+WITH counts AS (
+    SELECT cpc_subclass, count(DISTINCT patent_id) FILTER (year <= 2020) AS earlier,
+           count(DISTINCT patent_id) FILTER (year > 2020) AS recent
+    FROM bulk_cpc JOIN {_GRANT_YEARS} USING (patent_id)
+    WHERE cpc_subclass IS NOT NULL AND year BETWEEN 2016 AND 2025 GROUP BY cpc_subclass),
+overall AS (SELECT nullif(sum(recent), 0) / nullif(sum(earlier), 0) FROM counts)
+SELECT *, recent / nullif(earlier, 0) / (FROM overall) AS momentum FROM counts
+"""
+
+
 def country_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections in which each country is relatively strong."""
     sources = read_sources(spark, data_dir, "cpc", "patent_inventors", "inventors", "locations")

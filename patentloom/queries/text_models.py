@@ -17,3 +17,9 @@ def chemistry_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chemistry patents grouped into 20 themes by their words."""
     sources = read_sources(spark, data_dir, "patents", "abstracts", "cpc")
     return text_models.patent_themes(*sources, TOPICS["chemistry"])
+
+
+def chemistry_theme_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best name each chemistry theme, as a legend for the map."""
+    texts = read_sources(spark, data_dir, "patents", "abstracts")
+    return text_models.theme_keywords(*texts, chemistry_themes(spark, data_dir))

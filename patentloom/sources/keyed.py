@@ -18,7 +18,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, key: str, max_changes: int = 32
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        key: str,
+        max_changes: int = 32,
     ):
         self.spark = spark
         self.location = location

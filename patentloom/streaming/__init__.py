@@ -1,12 +1,12 @@
 """Jobs that keep a table current as files arrive.
 
-Each ``start_*`` function takes streams from :func:`read_arrivals`, the location of its table and
-a folder for its progress, and returns the running query. Started again with the same folders, it
-goes on where it stopped, losing and doubling nothing. Corrections come years late and must still
-count, so no job sets a watermark.
+Each ``start_*`` function takes streams from :func:`read_arrivals` and a folder, in which it keeps
+its ``table`` and its ``progress``, and returns the running query. Started again in the same folder,
+it goes on where it stopped, losing and doubling nothing. Corrections come years late and must
+still count, so no job sets a watermark.
 """
 
-from patentloom.streaming.arrivals import read_arrivals
+from patentloom.streaming.arrivals import read_arrivals, table_path
 from patentloom.streaming.links import (
     inventor_tiers_table,
     start_bridge,
@@ -28,4 +28,5 @@ __all__ = [
     "start_topic_extract",
     "start_weekly_delivery_check",
     "start_yearly_trends",
+    "table_path",
 ]

@@ -1,76 +1,86 @@
 """The source and the sinks that the streaming jobs share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from patentloom.sources.keyed import KeyedTable
+from patentloom.sources import files
 
 BYTES_PER_BATCH = 8 * 1024**3
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, inbox: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream.
+    """The Parquet files that appear anywhere below ``inbox``, as a stream.
 
     A backlog is worked off in batches of ``bytes_per_batch``, but of one file at least.
     """
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(schema)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
+        .parquet(inbox)
+    )
 
 
-def append_to(rows: DataFrame, table: str, progress: str, every: str | None) -> StreamingQuery:
-    """Append each row to a Parquet table exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", table), progress, every)
+def table_path(folder: str) -> str:
+    """Where the job that works in ``folder`` keeps its table."""
+    return files.join(folder, "table")
 
 
-def replace_in(totals: DataFrame, table: str, progress: str, every: str | None) -> StreamingQuery:
+def append_rows(rows: DataFrame, folder: str, every: str | None) -> StreamingQuery:
+    """Append each row to the Parquet table exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", table_path(folder))
+    return _start(writer, folder, every)
+
+
+def rewrite_totals(totals: DataFrame, folder: str, every: str | None) -> StreamingQuery:
     """Rewrite a small aggregate, such as one row per week, after each batch."""
 
-    def rewrite(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.parquet(table, "overwrite")
+    def rewrite(batch: DataFrame, _number: int) -> None:
+        batch.write.parquet(table_path(folder), "overwrite")
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(rewrite), progress, every)
+    return write_batches(totals, "complete", rewrite, folder, every)
 
 
-def upsert_into(
-    totals: DataFrame, table: KeyedTable, progress: str, every: str | None
+def write_batches(
+    rows: DataFrame,
+    output_mode: str,
+    write: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Upsert the changed rows of a large aggregate after each batch.
-
-    They hold totals rather than increments, so a batch that is replayed does no harm.
-    """
+    """Hand each numbered batch to ``write``, which must not mind getting one again after a stop."""
+    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(write), folder, every)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch)
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), progress, every)
+def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Poll at an interval such as ``10 minutes``; without one, catch up and stop."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=files.join(folder, "progress"))
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started in this block keep their state in RocksDB instead of the JVM's heap.
 
-    A provider that the session names itself is respected, and the session is left as it was.
+    Choices that the session has made itself are respected, and it is left as it was.
     """
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    open_choices = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
-
-
-def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
-    """Poll at an interval such as ``10 minutes``; without one, catch up and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        for name in open_choices:
+            spark.conf.unset(name)

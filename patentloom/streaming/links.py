@@ -13,11 +13,14 @@ from patentloom.functions import productivity_tier
 from patentloom.model import LINK_COLUMNS, text_schema
 from patentloom.operators.clean import surviving_ids
 from patentloom.operators.extract import company_side, inventor_side
+from patentloom.operators.filters import drop_incomplete
 from patentloom.operators.inventors import patents_per
-from patentloom.scratch import materialize
+from patentloom.operators.joins import skew_join
+from patentloom.scratch import checkpoint, materialize
 from patentloom.session import for_each
+from patentloom.sources import files
 from patentloom.sources.keyed import KeyedTable
-from patentloom.streaming.arrivals import append_to, state_on_disk, upsert_into
+from patentloom.streaming.arrivals import append_rows, state_on_disk, table_path, write_batches
 
 
 def start_link_validation(
@@ -25,27 +28,34 @@ def start_link_validation(
     patents: DataFrame,
     inventors: DataFrame,
     companies: DataFrame,
-    table: str,
-    progress: str,
+    folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each arriving link once, if it points to complete rows of the three raw tables.
+    """Append each arriving link once, if it points to complete rows of three fixed raw tables.
 
-    The valid ids are worked out once at the start. Invalid links never enter the state.
+    New links are checked as a plain batch, since Spark splits hot ids only in joins outside a
+    stateful query. Each batch has its own ``batch`` partition, which a replay overwrites.
     """
     ids = dict(zip(LINK_COLUMNS, surviving_ids(patents, inventors, companies)))
     known = for_each(links.sparkSession, ids, lambda column: materialize(ids[column].distinct()))
-    for column, valid_ids in known.items():
-        links = links.join(valid_ids, column, "left_semi")
+
+    def append_valid(batch: DataFrame, number: int) -> None:
+        # Reading every partition commits its state, which a join that Spark prunes would skip.
+        batch = checkpoint(batch)
+        for column, valid_ids in known.items():
+            batch = skew_join(batch, valid_ids, column, "left_semi")
+        partition = files.join(table_path(folder), f"batch={number}")
+        batch.select(*LINK_COLUMNS).write.parquet(partition, "overwrite")
+
+    new_links = drop_incomplete(links.select(*LINK_COLUMNS)).distinct()
     with state_on_disk(links.sparkSession):
-        return append_to(links.select(*LINK_COLUMNS).distinct(), table, progress, every)
+        return write_batches(new_links, "append", append_valid, folder, every)
 
 
 def start_bridge(
     inventor_links: DataFrame,
     assignee_links: DataFrame,
-    table: str,
-    progress: str,
+    folder: str,
     every: str | None = None,
     salts: int = 4,
 ) -> StreamingQuery:
@@ -60,19 +70,21 @@ def start_bridge(
     owners = owners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     bridge = people.join(owners, ["patent_id", "salt"]).select(*LINK_COLUMNS)
     with state_on_disk(bridge.sparkSession):
-        return append_to(bridge, table, progress, every)
+        return append_rows(bridge, folder, every)
 
 
-def inventor_tiers_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The table that :func:`start_inventor_tiers` keeps current."""
+def inventor_tiers_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that :func:`start_inventor_tiers` keeps current in ``folder``."""
     schema = text_schema("inventor_id", "patent_count", "tier", patent_count=LongType())
-    return KeyedTable(spark, location, schema, "inventor_id")
+    return KeyedTable(spark, table_path(folder), schema, "inventor_id")
 
 
-def start_inventor_tiers(
-    links: DataFrame, table: str, progress: str, every: str | None = None
-) -> StreamingQuery:
-    """Upsert the distinct patents and tier of each inventor whom a batch gave a new patent."""
+def start_inventor_tiers(links: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Upsert the distinct patents and tier of each inventor whom a batch gave a new patent.
+
+    The rows hold totals rather than increments, so a batch that is replayed does no harm.
+    """
+    table = inventor_tiers_table(links.sparkSession, folder)
     tiers = patents_per(links, "inventor_id").withColumn("tier", productivity_tier("patent_count"))
     with state_on_disk(links.sparkSession):
-        return upsert_into(tiers, inventor_tiers_table(links.sparkSession, table), progress, every)
+        return write_batches(tiers, "update", lambda batch, _: table.upsert(batch), folder, every)

@@ -10,31 +10,27 @@ from patentloom.operators.extract import Topic, patent_records, topic_patent_ids
 from patentloom.operators.trends import count_per_year
 from patentloom.scratch import materialize
 from patentloom.sources.headers import conform_schema
-from patentloom.streaming.arrivals import append_to, replace_in
+from patentloom.streaming.arrivals import append_rows, rewrite_totals
 
 
 def start_topic_extract(
-    records: DataFrame,
-    cpc: DataFrame,
-    topic: Topic,
-    table: str,
-    progress: str,
-    every: str | None = None,
+    records: DataFrame, cpc: DataFrame, topic: Topic, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the arriving source records that belong to a topic, repeats included.
 
-    The topic's ids are worked out once from ``cpc``; a restart picks up new classifications.
+    The topic's ids are worked out once from ``cpc``; a restart picks up new classifications. The
+    query has no state, so Spark adapts its join to hot ids as it would in a batch job.
     """
     in_topic = records.join(materialize(topic_patent_ids(cpc, topic)), "patent_id", "left_semi")
-    return append_to(patent_records(in_topic, "delivered_at"), table, progress, every)
+    return append_rows(patent_records(in_topic, "delivered_at"), folder, every)
 
 
 def start_yearly_trends(
-    patents: DataFrame, table: str, progress: str, every: str | None = None
+    patents: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the patents per year current as raw or clean patent rows arrive."""
     typed = conform_schema(patents, STORE_SCHEMAS["patents"], ["patent_id", "year"])
-    return replace_in(count_per_year(typed), table, progress, every)
+    return rewrite_totals(count_per_year(typed), folder, every)
 
 
 def weekly_deliveries(records: DataFrame) -> DataFrame:
@@ -55,7 +51,7 @@ def weekly_deliveries(records: DataFrame) -> DataFrame:
 
 
 def start_weekly_delivery_check(
-    records: DataFrame, table: str, progress: str, every: str | None = None
+    records: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`weekly_deliveries` current as source records arrive."""
-    return replace_in(weekly_deliveries(records), table, progress, every)
+    return rewrite_totals(weekly_deliveries(records), folder, every)

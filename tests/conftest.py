@@ -38,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """The supplied tables at a scale large enough to judge estimates and models."""
+    """The supplied tables at a scale large enough to assess estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

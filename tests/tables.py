@@ -40,7 +40,9 @@ SMALL_SOURCES = {
     "bulk_abstracts": [("1", "Sour"), ("4", "Bright")],
     "bulk_patent_inventors": [("1", "a"), ("2", "a"), ("2", "b"), ("3", "b"), ("4", "c")],
     "bulk_patent_assignees": [("1", "x"), ("2", "x"), ("4", "y")],
-    "bulk_inventors": [("a", "ada", "king", "l1"), ("b", "Bo", None, "l2"), ("c", "Cy", "Ng", "l1")],
+    "bulk_inventors": [
+        ("a", "ada", "king", "l1"), ("b", "Bo", None, "l2"), ("c", "Cy", "Ng", "l1")
+    ],
     "bulk_assignees": [("x", None, None, "ACME llc"), ("y", None, None, "Lamps Ltd")],
     "bulk_locations": [("l1", "Northtown", " us"), ("l2", "Southtown", "NA")],
 }
@@ -127,9 +129,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     people = ["", "É", "é", "𝛼", "～", *[f"i{n}" for n in range(36)]]
     owners = ["", "C1", *[f"c{n}" for n in range(24)]]
     places = ["", *[f"l{n}" for n in range(30)]]
-    texts = [None, "", " ", " \t", "NA", "null", "ACME llc", "acme LLC", " it's h2o\n", "#1"]
-    texts += ['say "hi", \\ then\tgo\r\nhome', "2,4-diOL 𝛼BC", "東京 école　", "x" * 70, "\\"]
-    countries = [None, "", " ", "Unknown", "us", " US\t", "US", "US", "NA", " de"]
+    texts = [None, "", " ", "\u00a0\t", "NA", "null", "ACME llc", "acme LLC", " it's h2o\n", "#1"]
+    texts += ['say "hi", \\ then\tgo\r\nhome', "2,4-diOL 𝛼BC", "東京 école\u3000", "x" * 70, "\\"]
+    countries = [None, "", " ", "Unknown", "us", " US\t", "US", "US", "NA", "\u00a0de"]
     countries += [first + second for first in "ABCD" for second in "ABCDEF"]
     dates = [None, "", "1999-02-30", "2020-1-5", "05.01.2020", " 2020-01-05", "0000-01-01", "soon"]
     dates += [f"{year}-03-09" for year in (1975, 1976, 1989, 1990, *range(2014, 2027))] * 2

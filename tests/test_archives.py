@@ -21,13 +21,15 @@ from tests.test_delimited import (
 
 
 def test_free_text_survives(spark, tmp_path):
-    path = write_zip(tmp_path / "50% odd name.zip", {"x.tsv": delimited_text("abc", hostile_rows())})
+    path = write_zip(
+        tmp_path / "50% odd name.zip", {"x.tsv": delimited_text("abc", hostile_rows())}
+    )
     assert_rows(scan_zipped_tsv(spark, path), without_empties(hostile_rows()))
 
 
 def test_no_character_is_lost_where_blocks_meet(tmp_path, monkeypatch):
     monkeypatch.setattr(unzip, "BLOCK_BYTES", 101)
-    rows = [("﻿first", "", ""), *hostile_rows()[:-1]]
+    rows = [("\ufefffirst", "", ""), *hostile_rows()[:-1]]
     path = write_zip(tmp_path / "x.zip", {"x.tsv": delimited_text("abc", rows)})
     table = pa.Table.from_batches(unzip.read_member(f"file:{path}", None, ABC.names))
     assert [tuple(row.values()) for row in table.to_pylist()] == without_empties(rows)
@@ -41,7 +43,7 @@ def test_long_lines_are_skipped_and_short_ones_padded_whatever_is_selected(spark
 
 def test_every_archive_is_bound_by_its_own_header(spark, tmp_path):
     write_zip(tmp_path / "0.zip", {"x.tsv": ""})
-    write_zip(tmp_path / "1.zip", {"x.tsv": '﻿"a"\t"b"\t"c"\r\n1\t2\t3\r\n'})
+    write_zip(tmp_path / "1.zip", {"x.tsv": '\ufeff"a"\t"b"\t"c"\r\n1\t2\t3\r\n'})
     write_zip(tmp_path / "2.zip", {"x.tsv": " C \textra\tB\ta\n6\t-\t5\t4"})
     write_zip(tmp_path / "3.zip", {"x.tsv": "a\tb\tc\n"})
     write_zip(tmp_path / "4.zip", {"x.tsv": "a\tb\tc\n7\n8\n"})
@@ -69,7 +71,11 @@ def test_missing_archives_and_columns_are_errors(spark, tmp_path):
 @pytest.mark.parametrize(
     "headers, id_header, name_header",
     [
-        (["Name_First", " X_Assignee_ID ", "RAW_ORGANIZATION"], " X_Assignee_ID ", "RAW_ORGANIZATION"),
+        (
+            ["Name_First", " X_Assignee_ID ", "RAW_ORGANIZATION"],
+            " X_Assignee_ID ",
+            "RAW_ORGANIZATION",
+        ),
         (["assignee_id", "name_first", "name_last"], "assignee_id", "name_first"),
         (["kind", "assignee_id"], "assignee_id", "assignee_id"),
         (["key", "kind"], "key", "key"),

@@ -90,7 +90,9 @@ def test_key_check_takes_empty_text_as_a_value(spark):
 
 def test_long_texts_that_differ_only_at_the_end_are_distinct(spark):
     long = "𝛼" * 5000
-    table = frame(spark, "text string, n int", [(long + "a", 1), (long + "b", 1), (long + "b",), ()])
+    table = frame(
+        spark, "text string, n int", [(long + "a", 1), (long + "b", 1), (long + "b",), ()]
+    )
     assert_rows(
         quality.measure_columns(table).drop("char_count"),
         [("text", 1, "string", 4, 1, 2), ("n", 2, "int", 4, 2, 1)],

@@ -16,7 +16,9 @@ ABC = text_schema("a", "b", "c")
 
 def hostile_rows(count=4000):
     draw = random.Random(2)
-    pieces = ['"', '""', ",", "\t", "\n", "\r", "\r\n", "\\", " ", "#", "'", "NA", "0", "𝛼", "﻿"]
+    pieces = [
+        '"', '""', ",", "\t", "\n", "\r", "\r\n", "\\", " ", "#", "'", "NA", "0", "𝛼", "\ufeff"
+    ]
     rows = [
         tuple("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in ABC) for _ in range(count)
     ]
@@ -47,7 +49,8 @@ def test_writing_replaces_and_an_empty_table_keeps_its_header(spark, tmp_path):
 
 
 def test_columns_are_bound_by_tidied_name_and_typed(spark, tmp_path):
-    text = "﻿ YEAR ,Abstract,x.y,Patent_ID,filing_date,title\r\n2020.0,A,-,007,2020-02-03,T\r\n"
+    text = "\ufeff YEAR ,Abstract,x.y,Patent_ID,filing_date,title\r\n"
+    text += "2020.0,A,-,007,2020-02-03,T\r\n"
     (tmp_path / "in.csv").write_bytes(text.encode())
     patents = scan_csv(spark, str(tmp_path / "in.csv"), STORE_SCHEMAS["patents"])
     assert_rows(patents, [("007", "T", "A", date(2020, 2, 3), 2020)])
@@ -101,5 +104,7 @@ def test_long_lines_are_skipped_and_short_ones_padded_whatever_is_selected(spark
     path = tmp_path / "in.tsv"
     path.write_text(DAMAGED_TSV)
     assert_rows(scan_tsv_tolerant(spark, str(path), TYPED_ABC), SURVIVORS)
-    assert_rows(scan_tsv_tolerant(spark, str(path), TYPED_ABC, ["b"]), [(b,) for _, b, _ in SURVIVORS])
+    assert_rows(
+        scan_tsv_tolerant(spark, str(path), TYPED_ABC, ["b"]), [(b,) for _, b, _ in SURVIVORS]
+    )
     assert scan_tsv_tolerant(spark, str(path), TYPED_ABC).count() == len(SURVIVORS)

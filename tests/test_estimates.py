@@ -13,7 +13,8 @@ from tests.compare import assert_rows, duckdb_over
 from tests.tables import frame
 
 EXACT_COUNTS = f"""
-SELECT country, coalesce(year::VARCHAR, 'all'), count(DISTINCT patent_id), count(DISTINCT inventor_id)
+SELECT country, coalesce(year::VARCHAR, 'all'),
+       count(DISTINCT patent_id), count(DISTINCT inventor_id)
 FROM {COUNTRY_LINKS} JOIN {PATENTS} USING (patent_id)
 WHERE year BETWEEN 1990 AND 2025 GROUP BY country, ROLLUP (year)
 """
@@ -24,7 +25,9 @@ def test_distinct_counts_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     with duckdb_over(data_dir) as duck:
         exact = {row[:2]: row[2:] for row in duck.sql(EXACT_COUNTS).fetchall()}
-    found = {row[:2]: row[2:] for row in queries.approx_country_year_counts(spark, data_dir).collect()}
+    found = {
+        row[:2]: row[2:] for row in queries.approx_country_year_counts(spark, data_dir).collect()
+    }
     assert found.keys() == exact.keys()
     for key in exact:
         assert found[key] == pytest.approx(exact[key], rel=0.03, abs=1)
@@ -32,7 +35,9 @@ def test_distinct_counts_are_close(spark, request, tables):
 
 def test_distinct_counts_stay_close_once_the_sketches_are_full(spark):
     ids = spark.range(200_000).select(F.col("id").cast("string").alias("id"))
-    patents = ids.select(F.col("id").alias("patent_id"), F.explode(F.lit([2000, 2001])).alias("year"))
+    patents = ids.select(
+        F.col("id").alias("patent_id"), F.explode(F.lit([2000, 2001])).alias("year")
+    )
     inventors = ids.select(F.col("id").alias("inventor_id"), F.lit("US").alias("country"))
     links = ids.select(F.col("id").alias("patent_id"), F.col("id").alias("inventor_id"))
     found = estimates.approx_country_year_counts(patents, inventors, links).collect()
@@ -59,6 +64,8 @@ def test_quantiles_hold_nearly_their_positions(spark, request, tables):
 def test_a_company_exactly_on_the_threshold_is_found_in_a_long_tail(spark):
     owners = ["giant"] * 3000 + ["on"] * 100 + ["under"] * 99 + [f"c{n}" for n in range(6801)]
     random.Random(6).shuffle(owners)
-    links = frame(spark, "raw_relationships", [("p", "i", owner) for owner in owners + [None] * 500])
+    links = frame(
+        spark, "raw_relationships", [("p", "i", owner) for owner in owners + [None] * 500]
+    )
     dominant = estimates.approx_dominant_companies(links.repartition(5))
     assert_rows(dominant, [("giant", 3000, 10_000), ("on", 100, 10_000)])

@@ -58,7 +58,10 @@ def test_inventors_get_every_country_of_their_location_and_nulls_never_match(spa
 def test_bridge_pairs_inventors_with_owners(spark):
     people = [("1", "a"), ("1", "b"), ("1", None), ("2", "c"), ("3", "d")]
     owners = [("1", "x"), ("1", "y"), ("1", "y"), ("1", None), ("2", ""), ("4", "z")]
-    links = frame(spark, "bulk_patent_inventors", people), frame(spark, "bulk_patent_assignees", owners)
+    links = (
+        frame(spark, "bulk_patent_inventors", people),
+        frame(spark, "bulk_patent_assignees", owners),
+    )
     owned = [("1", person, owner) for person in "ab" for owner in "xyy"]
     assert_rows(extract.build_relationships(*links), owned)
     assert_rows(

@@ -34,7 +34,7 @@ def test_title_case_agrees_with_python(spark):
 
 def test_strip_agrees_with_python(spark):
     spaces = "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
-    texts = random_texts(spaces + "a𝛼東​﻿")
+    texts = random_texts(spaces + "a𝛼東\u200b\ufeff")
     assert apply(spark, fn.strip_whitespace, texts) == [text.strip() for text in texts]
 
 
@@ -51,7 +51,8 @@ def test_full_name_keeps_case_and_inner_white_space(spark):
 
 
 def test_labels_are_cut_by_code_point(spark):
-    assert apply(spark, lambda name: fn.short_label(name, 2), ["𝛼𝛼𝛼", "a", None]) == ["𝛼𝛼", "a", None]
+    labels = apply(spark, lambda name: fn.short_label(name, 2), ["𝛼𝛼𝛼", "a", None])
+    assert labels == ["𝛼𝛼", "a", None]
 
 
 def test_only_real_iso_dates_are_read(spark):

@@ -47,8 +47,12 @@ def records(path):
 def test_staging_loses_nothing_and_replaces_an_earlier_run(spark, awkward_dir, tmp_path):
     staged = str(tmp_path / "staged")
     narrow = {"locations": ["country"]}
-    measures = stage_archives(spark, write_archives(tmp_path / "a", **SMALL_SOURCES), staged, None, narrow)
-    assert_rows(measures.where("source = 'bulk_locations'"), [("bulk_locations", "country", 2, 0, 2, 5)])
+    measures = stage_archives(
+        spark, write_archives(tmp_path / "a", **SMALL_SOURCES), staged, None, narrow
+    )
+    assert_rows(
+        measures.where("source = 'bulk_locations'"), [("bulk_locations", "country", 2, 0, 2, 5)]
+    )
 
     stage_archives(spark, write_archives(tmp_path / "b", **awkward_rows()), staged)
     for source in ("cpc", "patents", "locations"):
@@ -63,9 +67,11 @@ def test_extraction_writes_the_four_raw_files(spark, tmp_path, staged):
         stage_archives(spark, sources, sources := str(tmp_path / "staged"))
     summary = extract_by_class(spark, sources, str(tmp_path))
     assert_rows(
-        summary, [("patents", 3, 3), ("inventors", 2, 2), ("companies", 1, 1), ("relationships", 3, 2)]
+        summary,
+        [("patents", 3, 3), ("inventors", 2, 2), ("companies", 1, 1), ("relationships", 3, 2)],
     )
-    assert records(tmp_path / "raw_patents.csv")[0] == ["1", "an acid", "2021-02-03", "2021", "Sour"]
+    first_patent = records(tmp_path / "raw_patents.csv")[0]
+    assert first_patent == ["1", "an acid", "2021-02-03", "2021", "Sour"]
     assert records(tmp_path / "raw_inventors.csv") == [["a", "ada king", " us"], ["b", "Bo", "NA"]]
 
 
@@ -75,7 +81,8 @@ def test_named_topic_keeps_everyone_and_skips_other_members(spark, tmp_path):
     write_zip(tmp_path / "sources" / "bulk_cpc.tsv.zip", members)
     summary = extract_named_topic(spark, sources, str(tmp_path), "lighting")
     assert_rows(
-        summary, [("patents", 1, 1), ("inventors", 3, 3), ("companies", 2, 2), ("relationships", 1, 1)]
+        summary,
+        [("patents", 1, 1), ("inventors", 3, 3), ("companies", 2, 2), ("relationships", 1, 1)],
     )
     with pytest.raises(ValueError, match="Unknown topic"):
         extract_named_topic(spark, sources, str(tmp_path), "optics")
@@ -165,8 +172,8 @@ def test_jobs_refuse_to_start_without_their_input(spark, tmp_path, job):
 
 
 def test_free_sql_can_be_saved(spark, tmp_path):
-    sql = "SELECT name, count(*) AS n FROM relationships JOIN inventors USING (inventor_id) GROUP BY 1"
-    run_sql(spark, write_tables(tmp_path, **RAW), sql, str(tmp_path / "answer.csv"))
+    sql = "SELECT name, count(*) FROM relationships JOIN inventors USING (inventor_id) GROUP BY 1"
+    run_sql(spark, write_tables(tmp_path, **RAW), sql, str(tmp_path), "answer")
     assert records(tmp_path / "answer.csv") == [["BO LI", "2"], ["ada king", "2"]]
 
 
@@ -232,9 +239,9 @@ def test_dashboard_pages_come_from_the_snapshot_alone(spark, tmp_path):
 
 def test_export_is_divided_by_year_and_leaves_no_stale_year(spark, awkward_dir, tmp_path):
     with using_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        export_patent_details(spark, awkward_dir, str(tmp_path / "export"))
-        export_patent_details(spark, write_tables(tmp_path, **RAW), str(tmp_path / "export"))
-    years = sorted(path.name for path in (tmp_path / "export").glob("year=*"))
+        export_patent_details(spark, awkward_dir, str(tmp_path))
+        export_patent_details(spark, write_tables(tmp_path, **RAW), str(tmp_path))
+    years = sorted(path.name for path in (tmp_path / "patent_details.parquet").glob("year=*"))
     assert years == ["year=1999", "year=2021", "year=__HIVE_DEFAULT_PARTITION__"]
 
 

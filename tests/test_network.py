@@ -23,7 +23,9 @@ class BruteForce:
             if patent is not None and inventor is not None:
                 self.teams[patent].add(inventor)
         self.patents = Counter(inventor for team in self.teams.values() for inventor in team)
-        self.pairs = Counter(p for team in self.teams.values() for p in combinations(sorted(team), 2))
+        self.pairs = Counter(
+            p for team in self.teams.values() for p in combinations(sorted(team), 2)
+        )
         self.neighbours = defaultdict(set)
         for a, b in self.pairs:
             self.neighbours[a].add(b)
@@ -52,7 +54,8 @@ class BruteForce:
         rank = dict.fromkeys(near, 1 / len(near))
         for _ in range(iterations):
             rank = {
-                a: 0.15 / len(near) + 0.85 * sum(rank[b] / len(near[b]) for b in near[a]) for a in near
+                a: 0.15 / len(near) + 0.85 * sum(rank[b] / len(near[b]) for b in near[a])
+                for a in near
             }
         return [(inventor, len(near[inventor]), value) for inventor, value in rank.items()]
 
@@ -142,7 +145,11 @@ def test_cliques_joined_in_a_ring_become_one_community_each(spark, large_team):
 
 
 def test_a_hub_does_not_swallow_the_communities(spark):
-    links = [(f"clique{c}", member) for c in range(30) for member in ["a hub", *(f"i{c}-{n}" for n in range(6))]]
+    links = [
+        (f"clique{c}", member)
+        for c in range(30)
+        for member in ["a hub", *(f"i{c}-{n}" for n in range(6))]
+    ]
     found = rows_of(network.research_communities(relationships(spark, links)))
     assert BruteForce(links).modularity_of(found) > 0.6
 
@@ -156,10 +163,16 @@ def test_a_huge_team_is_handled_without_listing_its_pairs(spark):
     size = 30_000
     links = [("huge", f"i{n:05}") for n in range(size)] + [("p", "i00000"), ("p", "outsider")]
     table = relationships(spark, links)
-    assert_rows(network.inventor_networks(table).drop("inventor_id").distinct(), [("i00000", size + 1)])
-    assert_rows(network.collaboration_distance(table).groupBy("distance").count(), [(0, 1), (1, size)])
+    assert_rows(
+        network.inventor_networks(table).drop("inventor_id").distinct(), [("i00000", size + 1)]
+    )
+    assert_rows(
+        network.collaboration_distance(table).groupBy("distance").count(), [(0, 1), (1, size)]
+    )
     influence = network.inventor_influence(table, iterations=2)
-    assert_rows(influence.groupBy("co_inventors").count(), [(1, 1), (size, 1), (size - 1, size - 1)])
+    assert_rows(
+        influence.groupBy("co_inventors").count(), [(1, 1), (size, 1), (size - 1, size - 1)]
+    )
     assert influence.groupBy().sum("influence").first()[0] == pytest.approx(1)
     assert network.research_communities(table).where("community_id = 'i00000'").count() >= size
 

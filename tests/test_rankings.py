@@ -30,7 +30,8 @@ def test_patents_count_once_per_inventor_and_fully_under_each_of_their_countries
 def test_ties_share_a_rank_but_are_listed_by_id(spark):
     counts = frame(spark, COUNTS, [("b", "B", "US", 3), ("a", "A", "US", 3), ("c", "C", "DE", 2)])
     standings = [("A", "US", 3, 1, 1, 1, 37.5), ("B", "US", 3, 1, 1, 2, 37.5)]
-    assert rows_of(inventors.inventor_rankings(counts)) == [*standings, ("C", "DE", 2, 3, 2, 3, 25.0)]
+    standings.append(("C", "DE", 2, 3, 2, 3, 25.0))
+    assert rows_of(inventors.inventor_rankings(counts)) == standings
     assert rows_of(inventors.inventor_rankings(counts, limit=1)) == standings[:1]
     leaders = [("US", "A", 3, 1), ("US", "B", 3, 1), ("DE", "C", 2, 1)]
     assert rows_of(inventors.top_inventor_per_country(counts)) == leaders
@@ -38,7 +39,8 @@ def test_ties_share_a_rank_but_are_listed_by_id(spark):
 
 def test_an_exact_half_of_a_percentage_goes_up(spark):
     counts = frame(spark, COUNTS, [("a", "A", "US", 19_799), ("b", "B", "US", 201)])
-    assert [row.pct_of_total for row in inventors.inventor_rankings(counts).collect()] == [99.0, 1.01]
+    rankings = inventors.inventor_rankings(counts).collect()
+    assert [row.pct_of_total for row in rankings] == [99.0, 1.01]
 
 
 @pytest.mark.parametrize("tiles", [1, 4, 7])
@@ -76,7 +78,9 @@ def test_shares_are_of_the_listed_countries_only(spark):
     assert shares == [(f"C{n:02}", 10, 1, 0.05, 5.0) for n in range(20, 0, -1)]
 
 
-@pytest.mark.parametrize("count, limit, other", [(8, 10, []), (9, 10, [10]), (12, 10, [20]), (12, None, [40])])
+@pytest.mark.parametrize(
+    "count, limit, other", [(8, 10, []), (9, 10, [10]), (12, 10, [20]), (12, None, [40])]
+)
 def test_the_other_slice(spark, count, limit, other):
     slices = countries.country_distribution(country_totals(spark, count), limit=limit).collect()
     assert [(row.country, row.patent_count) for row in slices[8:]] == [("Other", n) for n in other]
@@ -95,4 +99,5 @@ def test_an_inventor_in_two_countries_splits_credit_but_is_no_collaboration(spar
 
 def test_a_patent_can_be_both_corporate_and_independent(spark):
     links = frame(spark, "raw_relationships", [("1", "a", "x"), ("1", "b"), ("2", "a", "")])
-    assert rows_of(companies.corporate_vs_independent(links)) == [("Corporate", 2), ("Independent", 1)]
+    ownership = companies.corporate_vs_independent(links)
+    assert rows_of(ownership) == [("Corporate", 2), ("Independent", 1)]

@@ -24,6 +24,7 @@ RUN_WHEN_CALLED = {
     "analysis_report",
     "category_analysis",
     "chart_datasets",
+    "chemistry_theme_keywords",
     "chemistry_themes",
     "collaboration_distance",
     "dashboard_snapshot",
@@ -86,7 +87,9 @@ def test_every_join_of_the_bridge_splits_its_hot_key(skewed):
 
 
 def test_a_patent_with_a_third_of_all_abstracts_is_split(skewed):
-    abstracts = skewed.relationships.select("patent_id", F.col("company_id").alias("patent_abstract"))
+    abstracts = skewed.relationships.select(
+        "patent_id", F.col("company_id").alias("patent_abstract")
+    )
     assert split_joins(extract.attach_abstracts(skewed.patents, abstracts)) == 1
 
 
@@ -109,6 +112,10 @@ def test_class_prefixes_and_years_are_pushed_into_the_scan(spark, sample_dir, tm
         assert "ReadSchema: struct<patent_id:string,year:int>" in plan
 
 
-@pytest.mark.parametrize("name", ["clean_relationships", "company_portfolios", "country_year_counts"])
+@pytest.mark.parametrize(
+    "name", ["clean_relationships", "company_portfolios", "country_year_counts"]
+)
 def test_abstracts_are_read_only_where_they_are_needed(spark, sample_dir, name):
-    assert "abstract" not in re.sub(r"Location: .*?\]", "", plan_of(all_queries()[name](spark, sample_dir)))
+    assert "abstract" not in re.sub(
+        r"Location: .*?\]", "", plan_of(all_queries()[name](spark, sample_dir))
+    )

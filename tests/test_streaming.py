@@ -1,6 +1,7 @@
 """Streaming jobs and merges across stops, restarts and replayed batches."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 from itertools import permutations
 from pathlib import Path
 
@@ -24,11 +25,10 @@ class Job:
 
     def __init__(self, spark, folder: Path, start, tables, *fixed):
         self.spark, self.folder, self.tables = spark, folder, tables
-        self.table = str(folder / "table")
         for table in tables:
             (folder / table).mkdir()
         streams = [streaming.read_arrivals(spark, str(folder / t), SCHEMAS[t]) for t in tables]
-        self.start = lambda **how: start(*streams, *fixed, self.table, str(folder / "progress"), **how)
+        self.start = partial(start, *streams, *fixed, str(folder))
 
     def deliver(self, *rows_per_table):
         for table, rows in zip(self.tables, rows_per_table):
@@ -50,12 +50,14 @@ class Job:
         (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
     def result(self):
-        return self.spark.read.parquet(self.table)
+        return self.spark.read.parquet(streaming.table_path(str(self.folder)))
 
 
 def test_topic_extract_keeps_repeats_but_not_replays(spark, tmp_path):
     cpc = frame(spark, "bulk_cpc", [("1", 0, "C"), ("1", 1, "C"), ("2", 0, "c"), ("3", 0, "C")])
-    job = Job(spark, tmp_path, streaming.start_topic_extract, ["bulk_patents"], cpc, TOPICS["chemistry"])
+    job = Job(
+        spark, tmp_path, streaming.start_topic_extract, ["bulk_patents"], cpc, TOPICS["chemistry"]
+    )
     job.run([("1", None, "2020-02-03", "T", MONDAY), ("2", None, "2020-02-03", "U", MONDAY)])
     job.lose_last_commit()
     job.run([("1", None, "2020-02-03", "T", SUNDAY_NIGHT), ("3", None, "soon", "", MONDAY)])
@@ -82,7 +84,9 @@ def test_yearly_trend_is_stored_after_every_batch(spark, tmp_path):
 
 def test_no_delivery_is_too_late_for_its_week(spark, tmp_path):
     job = Job(spark, tmp_path, streaming.start_weekly_delivery_check, ["bulk_patents"])
-    job.run([("1", None, "2021-03-10", "T", MONDAY), ("2", None, None, "T", MONDAY.replace(year=2027))])
+    job.run(
+        [("1", None, "2021-03-10", "T", MONDAY), ("2", None, None, "T", MONDAY.replace(year=2027))]
+    )
     job.lose_last_commit()
     job.run([("3", None, "2021-03-01", "", SUNDAY_NIGHT), ("4", None, "soon", "T", MONDAY)])
     assert_rows(
@@ -102,11 +106,21 @@ def test_each_valid_link_is_appended_once(spark, tmp_path):
     job.run([("1", "a", "x"), ("1", "a", "x"), ("2", "a", "x"), ("1", "c", "x"), ("1", "a", None)])
     job.lose_last_commit()
     job.run([("1", "a", "x"), ("1", "b", "x")])
-    assert_rows(job.result(), [("1", "a", "x"), ("1", "b", "x")])
+    assert_rows(job.result(), [("1", "a", "x", 0), ("1", "b", "x", 1)])
+
+
+def test_validation_goes_on_when_no_link_can_be_valid(spark, tmp_path):
+    *entities, _ = raw_tables(spark)
+    job = Job(spark, tmp_path, streaming.start_link_validation, ["raw_relationships"], *entities)
+    job.run([("1", "a", "x")])
+    job.run([("2", "a", "x")])
+    assert job.result().isEmpty()
 
 
 def test_either_side_of_the_bridge_may_come_first(spark, tmp_path):
-    job = Job(spark, tmp_path, streaming.start_bridge, ["bulk_patent_inventors", "bulk_patent_assignees"])
+    job = Job(
+        spark, tmp_path, streaming.start_bridge, ["bulk_patent_inventors", "bulk_patent_assignees"]
+    )
     team = [f"i{n}" for n in range(20)]
     job.run([("1", person) for person in team] + [("3", "c"), ("2", "")], [("2", "y"), ("1", None)])
     job.run([("2", "b"), ("1", "i0")], [("1", "x"), ("1", "x"), ("4", "z")])
@@ -118,7 +132,7 @@ def test_either_side_of_the_bridge_may_come_first(spark, tmp_path):
 
 def test_a_returning_patent_counts_once_towards_a_tier(spark, tmp_path):
     job = Job(spark, tmp_path, streaming.start_inventor_tiers, ["raw_relationships"])
-    tiers = streaming.inventor_tiers_table(spark, job.table)
+    tiers = streaming.inventor_tiers_table(spark, str(tmp_path))
     job.run([("1", "a", "x"), ("1", "a", "y"), ("1", "b", "x"), (None, "c"), ("2", None)])
     assert_rows(tiers.read(), [("a", 1, "Single (1)"), ("b", 1, "Single (1)")])
     job.run([("1", "a", "z"), ("2", "a"), ("1", "b", "z")])
@@ -129,7 +143,11 @@ def test_a_returning_patent_counts_once_towards_a_tier(spark, tmp_path):
 
 DELIVERIES = [
     [("1", "utility", "2020-02-03", "Z", SUNDAY_NIGHT), ("2", "design", None, None, MONDAY)],
-    [("1", None, "soon", None, MONDAY), ("2", "design", None, "～", MONDAY), ("01", None, None, "T", MONDAY)],
+    [
+        ("1", None, "soon", None, MONDAY),
+        ("2", "design", None, "～", MONDAY),
+        ("01", None, None, "T", MONDAY),
+    ],
     [("2", None, None, "𝛼", MONDAY), ("2", "plant", None, "𝛼", MONDAY)],
 ]
 

@@ -1,4 +1,4 @@
-"""Text models, judged on patents they have not learned from. All texts are made up."""
+"""Text models, measured on patents they have not learned from. All texts are made up."""
 
 import random
 from collections import Counter, defaultdict
@@ -54,7 +54,9 @@ def test_only_old_labelled_patents_train_and_all_others_are_predicted(spark):
 
 
 def test_without_training_patents_nothing_is_predicted(spark):
-    found = text_models.predict_patent_section(*sources(spark, [("1", NEW, "acid")], [], [("1", 0, "C")]))
+    found = text_models.predict_patent_section(
+        *sources(spark, [("1", NEW, "acid")], [], [("1", 0, "C")])
+    )
     assert_rows(found, [("1", "C", None, None)])
 
 
@@ -80,7 +82,8 @@ def test_themes_follow_words_and_equal_texts_share_one(spark):
     assert len(rows) == 43 and set(theme.values()) <= {0, 1, 2}
     assert theme["twin"] == theme["C0"] and theme["none"] == theme["blank"]
     assert not {theme[f"C{n}"] for n in range(20)} & {theme[f"H{n}"] for n in range(20)}
-    assert [(row.patent_id, row.main_subclass) for row in rows if row.main_subclass] == [("twin", "B01J")]
+    classified = {row.patent_id: row.main_subclass for row in rows if row.main_subclass}
+    assert classified == {"twin": "B01J"}
 
 
 def test_themes_of_no_patent_and_of_one_without_words(spark):
@@ -95,3 +98,25 @@ def test_themes_of_the_supplied_patents_line_up_with_their_subclasses(spark, lar
         subclasses[row.theme][row.main_subclass] += 1
     commonest = sum(max(counts.values()) for counts in subclasses.values())
     assert commonest / sum(counts.total() for counts in subclasses.values()) >= 0.45
+
+
+def test_keywords_are_common_in_their_theme_and_rare_elsewhere(spark):
+    patents = [("1", NEW, "the Acid acid"), ("1", NEW, "the acid"), ("2", NEW, "the acid")]
+    patents += [("3", NEW, "the diode"), ("4", NEW, None), ("other topic", NEW, "diode")]
+    texts = sources(spark, patents, [("2", "ester")])[:2]
+    themed = frame(spark, "patent_id string, theme int", [("1", 0), ("2", 0), ("3", 1), ("4", 2)])
+    assert_rows(
+        text_models.theme_keywords(*texts, themed, n=2),
+        [
+            (0, 1, "acid", 2, 2.0),
+            (0, 2, "the", 2, 4 / 3),
+            (1, 1, "diode", 1, 1.0),
+            (1, 2, "the", 1, 1 / 3),
+        ],
+    )
+
+
+def test_no_filler_word_names_a_theme_of_the_supplied_patents(spark, larger_sample_dir):
+    names = queries.chemistry_theme_keywords(spark, larger_sample_dir).where("position = 1")
+    best_words = [row.word for row in names.collect()]
+    assert len(best_words) == 20 and not {"a", "is", "the", "to"} & set(best_words)

@@ -13,7 +13,9 @@ BY_COUNTRY = "year int, country string, patents bigint"
 
 def test_both_bounds_are_included_and_repeats_count(spark):
     years = [1975, 1976, 1976, 2025, 2026, None]
-    patents = stored_tables(spark, [("1", "T", year) for year in years] + [(None, "T", 2000)]).patents
+    patents = stored_tables(
+        spark, [("1", "T", year) for year in years] + [(None, "T", 2000)]
+    ).patents
     yearly = trends.yearly_trends(patents)
     assert rows_of(yearly) == [(1976, 2), (2025, 1)]
     assert rows_of(trends.decade_analysis(yearly)) == [(1970, 2, 1, 2.0), (2020, 1, 1, 1.0)]
@@ -84,7 +86,9 @@ def test_median_team_is_the_mean_of_the_two_middle_sizes(spark):
     tables = stored_tables(
         spark,
         [(patent, "T", 2000) for patent in sizes] * 2,
-        relationships=[(patent, f"i{n}") for patent, size in sizes.items() for n in range(size)] * 2,
+        relationships=[
+            (patent, f"i{n}") for patent, size in sizes.items() for n in range(size)
+        ] * 2,
     )
     assert_rows(
         teams.team_size_trends(tables.patents, tables.relationships), [(2000, 4, 1, 10, 4.0, 2.5)]
