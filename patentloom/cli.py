@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom import streaming
@@ -35,8 +36,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("patentloom").setLevel(logging.INFO)
     try:
         result = job(spark or build_session(), **options)
-    except (MissingInputError, ValueError) as problem:
-        print(f"patentloom: {problem}", file=sys.stderr)
+    except (AnalysisException, MissingInputError, ValueError) as problem:
+        print(f"patentloom: {str(problem).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     if result is not None:
         result.show(rows, truncate=60)

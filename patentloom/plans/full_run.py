@@ -34,6 +34,10 @@ STAGE_INPUTS = {
 STAGES = tuple(STAGE_INPUTS)
 
 
+def _log_step(step: str) -> None:
+    log.info("Starting %s", step)
+
+
 class ProjectRun:
     """One topic's way from ``source_dir`` to the subfolders of ``output_dir``.
 
@@ -52,7 +56,7 @@ class ProjectRun:
         prefix: str = TOPICS["chemistry"].prefix,
         cap: int | None = None,
         keep_unassigned: bool = False,
-        on_step: Callable[[str], None] = log.info,
+        on_step: Callable[[str], None] = _log_step,
     ):
         self.spark = spark
         self.output_dir = output_dir

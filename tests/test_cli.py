@@ -24,6 +24,7 @@ def test_stage_by_stage_from_archives_to_a_page(run, tmp_path):
     run("clean", "@raw", "@clean")
     run("load", "@clean", "@store")
     assert "An Acid" in run("sql", "@store", "SELECT title FROM patents")
+    assert "PARSE_SYNTAX_ERROR" in run("sql", "@store", "SELEKT 1", status=1)
     assert "Acme Llc" in run("ask", "top_companies", "@store")
     run("snapshot", "@store", "@snapshot")
     assert "Ada King" in run("page", "@snapshot", "inventors", "--top", "5")
