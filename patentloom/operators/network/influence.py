@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patentloom.operators.joins import counted_join, skew_join
 from patentloom.operators.network.graph import CoInventorGraph, build_graph
 from patentloom.operators.pairs import LARGE_TEAM
-from patentloom.scratch import checkpoint, counted_checkpoint, materialize
+from patentloom.scratch import checkpoint, materialize
 
 # Iterations planned together share one shuffle of the graph; then the lineage is cut.
 _ITERATIONS_PER_PLAN = 5
@@ -14,6 +14,10 @@ _ITERATIONS_PER_PLAN = 5
 # An inventor's co-inventors are held in lists of about this length, so a hub has many lists.
 _LIST_LENGTH = 1_000
 
+# Unless someone has more co-inventors than this, no key is hot. The join can then keep the
+# partitioning that the sums before it left, and an iteration takes a single shuffle.
+HUB = 100_000
+
 
 def inventor_influence(
     relationships: DataFrame,
@@ -26,7 +30,8 @@ def inventor_influence(
     Everyone starts equal, and the values sum to 1 after every iteration.
     """
     graph = build_graph(relationships, large_team)
-    degrees, population = counted_checkpoint(_degrees(graph))
+    degrees = materialize(_degrees(graph))
+    population, hubs = degrees.agg(F.count("*"), F.count_if(F.col("co_inventors") > HUB)).first()
     even_share = 1 / max(population, 1)
     list_number = F.pmod(F.xxhash64("target"), F.ceil(F.col("co_inventors") / _LIST_LENGTH))
     lists = materialize(
@@ -39,7 +44,7 @@ def inventor_influence(
     influence = ((1 - damping) * even_share + damping * F.sum("share")).alias("influence")
     ranks = degrees.select("node", F.lit(even_share).alias("influence"))
     for iteration in range(1, iterations + 1):
-        senders = counted_join(lists, ranks, population, "node")
+        senders = skew_join(lists, ranks, "node") if hubs else lists.join(ranks, "node")
         received = senders.select(F.explode("targets").alias("node"), share)
         if graph.cohorts is not None:
             shares = ranks.join(degrees, "node").select("node", share)

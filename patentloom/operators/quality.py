@@ -68,22 +68,24 @@ def measure_columns(df: DataFrame) -> DataFrame:
     values = cells.groupBy("index", identity.alias("value")).agg(
         F.count("*").alias("rows"), F.sum("length").alias("characters")
     )
-
-    def measures(index: int, name: str, kind: str) -> Column:
-        def total(amount: Column) -> Column:
-            return F.coalesce(F.sum(F.when(F.col("index") == index, amount)), F.lit(0))
-
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(index + 1).alias("position"),
-            F.lit(kind).alias("data_type"),
-            total(F.col("rows")).alias("row_count"),
-            total(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
-            total(F.isnotnull("value").cast("int")).alias("distinct_count"),
-            total(F.col("characters")).alias("char_count"),
+    # A row of no weight for each column keeps the columns of an empty table in the result.
+    every_column = df.sparkSession.range(len(df.columns), numPartitions=1).toDF("index")
+    names, kinds = (F.lit(list(labels)) for labels in zip(*df.dtypes))
+    return (
+        stack([values, every_column])
+        .groupBy(
+            names[F.col("index")].alias("column_name"),
+            (F.col("index") + 1).cast("int").alias("position"),
+            kinds[F.col("index")].alias("data_type"),
         )
-
-    return _one_row_each(values, [measures(i, *column) for i, column in enumerate(df.dtypes)])
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.sum("characters").alias("char_count"),
+        )
+        .fillna(0)
+    )
 
 
 def cleaning_audit(counted: DataFrame, table: str) -> DataFrame:

@@ -110,44 +110,59 @@ def patent_themes(
     ``main_subclass`` is returned to help in reading the themes.
     """
     members = filter_by_keys(topic_patent_ids(cpc, topic), patents, "patent_id")
+    terms = materialize(patent_terms(patents, abstracts, members))
     hashing = HashingTF(inputCol="terms", outputCol="used", numFeatures=features, binary=True)
-    used = hashing.transform(materialize(patent_terms(patents, abstracts, members)))
-    themed = used.select("patent_id", F.lit(0).alias("theme"))
-    if _differ(used, "terms"):
-        weighting = IDF(inputCol="used", outputCol="features", minDocFreq=2).fit(used)
-        vectors = weighting.transform(used).select("patent_id", "features")
-        is_telling = (F.array_max(F.unwrap_udt("features")["values"]) > 0).eqNullSafe(True)
-        telling = materialize(vectors.where(is_telling))
-        if _differ(telling, "features"):
-            k_means = KMeans(k=themes, distanceMeasure="cosine", seed=seed, predictionCol="theme")
-            others = vectors.where(~is_telling).withColumn("theme", F.lit(0))
-            themed = k_means.fit(telling).transform(telling).unionByName(others).drop("features")
+    k_means = KMeans(k=themes, distanceMeasure="cosine", seed=seed, predictionCol="theme")
+    themed = _cluster(hashing.transform(terms), k_means).select("patent_id", "theme")
     return themed.join(main_codes(cpc, "cpc_subclass", "main_subclass"), "patent_id", "left")
 
 
+def _cluster(used: DataFrame, k_means: KMeans) -> DataFrame:
+    """Weigh the ``used`` terms and add ``theme``. A word in one patent, or in all, weighs 0."""
+    if not _differ(used, "terms"):
+        return _in_theme_zero(used)
+    weighting = IDF(inputCol="used", outputCol="features", minDocFreq=2).fit(used)
+    vectors = weighting.transform(used).select("patent_id", "features")
+    is_telling = (F.array_max(F.unwrap_udt("features")["values"]) > 0).eqNullSafe(True)
+    vectors = materialize(vectors.withColumn("is_telling", is_telling))
+    telling = vectors.where("is_telling")
+    if not _differ(telling, "features"):
+        return _in_theme_zero(vectors)
+    clustered = k_means.fit(telling).transform(telling)
+    return clustered.unionByName(_in_theme_zero(vectors.where("not is_telling")))
+
+
+def _in_theme_zero(patents: DataFrame) -> DataFrame:
+    return patents.withColumn("theme", F.lit(0))
+
+
+def _differ(df: DataFrame, column: str) -> bool:
+    """Whether there are two different values, without which nothing can be fitted."""
+    return bool(df.agg(F.min(F.xxhash64(column)) < F.max(F.xxhash64(column))).first()[0])
+
+
 def theme_keywords(
     patents: DataFrame, abstracts: DataFrame, themed: DataFrame, n: int = 10
 ) -> DataFrame:
     """The ``n`` words that best name each theme of :func:`patent_themes`, by ``position``.
 
-    A word's ``score`` is its ``patents`` in the theme times the fraction of its patents that lie
-    there, so it must be both common in the theme and rare elsewhere.
+    If a fraction p of the theme's patents use a word, and q of all patents, its ``score`` is
+    p ln(p / q). It must be common in the theme and rarer elsewhere, so filler words score near 0.
     """
+    sizes = themed.groupBy("theme").agg(F.count("*").alias("size"))
+    sizes = sizes.withColumn("everyone", F.sum("size").over(Window.partitionBy()))
     uses = (
         skew_join(_texts(patents, abstracts), themed, "patent_id")
         .select("theme", "patent_id", F.explode(F.array_distinct(words("text"))).alias("word"))
         .groupBy("theme", "word")
         .agg(F.count_distinct("patent_id").alias("patents"))
+        .join(F.broadcast(sizes), "theme")
     )
-    fraction = F.col("patents") / F.sum("patents").over(Window.partitionBy("word"))
+    in_theme = F.col("patents") / F.col("size")
+    overall = F.sum("patents").over(Window.partitionBy("word")) / F.col("everyone")
     position = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("score"), "word"))
     return (
-        uses.withColumn("score", F.col("patents") * fraction)
+        uses.withColumn("score", in_theme * F.ln(in_theme / overall))
         .select("theme", position.alias("position"), "word", "patents", "score")
         .where(F.col("position") <= n)
     )
-
-
-def _differ(df: DataFrame, column: str) -> bool:
-    """Whether there are two different values, without which nothing can be fitted."""
-    return bool(df.agg(F.min(F.xxhash64(column)) < F.max(F.xxhash64(column))).first()[0])

@@ -11,7 +11,7 @@ from patentloom.operators.filters import count_copies
 from patentloom.operators.ordering import ascending, stack_named, top_list
 from patentloom.operators.quality import cleaning_audit, profile_table
 from patentloom.plans.outputs import csv_path
-from patentloom.scratch import materialize
+from patentloom.scratch import checkpoint, materialize, working_folder
 from patentloom.session import for_each
 from patentloom.sources import files
 from patentloom.sources.delimited import scan_csv, sink_csv
@@ -35,34 +35,36 @@ def clean_files(
         name: files.require(spark, csv_path(raw_dir, f"raw_{name}"), "Run the extract job first.")
         for name in TABLE_NAMES
     }
+    with working_folder(spark, "clean") as work:
 
-    def distinct_rows(name: str) -> DataFrame:
-        return materialize(count_copies(scan_csv(spark, inputs[name], RAW_SCHEMAS[name])))
+        def distinct_rows(name: str) -> DataFrame:
+            return materialize(count_copies(scan_csv(spark, inputs[name], RAW_SCHEMAS[name])), work)
 
-    distinct = PatentTables(**for_each(spark, TABLE_NAMES, distinct_rows))
+        distinct = PatentTables(**for_each(spark, TABLE_NAMES, distinct_rows))
+        cleaned = _clean_tables(distinct, keep_unassigned)
+
+        def save(name: str) -> DataFrame:
+            path = csv_path(output_dir, f"clean_{name}")
+            sink_csv(getattr(cleaned, name), path)
+            profile_path = files.join(output_dir, f"{name}_profile.json")
+            clean_rows = write_profile(scan_csv(spark, path), profile_path)
+            log.info("%s: %d rows", path, clean_rows)
+            audit = cleaning_audit(getattr(distinct, name), name)
+            return checkpoint(audit.withColumn("clean_rows", F.lit(clean_rows).cast("bigint")))
+
+        return stack_named("table_name", for_each(spark, TABLE_NAMES, save))
+
+
+def _clean_tables(distinct: PatentTables, keep_unassigned: bool) -> PatentTables:
     links = distinct.relationships.drop("copies")
     ids = clean.surviving_ids(distinct.patents, distinct.inventors, distinct.companies)
-    cleaned = PatentTables(
+    return PatentTables(
         patents=clean.tidy_patents(distinct.patents),
         inventors=clean.tidy_inventors(clean.kept_entities(distinct.inventors, "inventors", links)),
         companies=clean.tidy_companies(clean.kept_entities(distinct.companies, "companies", links)),
         relationships=clean.enforce_references(links, *ids, keep_unassigned),
     )
 
-    def save(name: str) -> int:
-        path = csv_path(output_dir, f"clean_{name}")
-        sink_csv(getattr(cleaned, name), path)
-        return write_profile(scan_csv(spark, path), files.join(output_dir, f"{name}_profile.json"))
-
-    clean_rows = for_each(spark, TABLE_NAMES, save)
-    log.info("Clean rows in %s: %s", output_dir, clean_rows)
-
-    def audit(name: str) -> DataFrame:
-        written = F.lit(clean_rows[name]).cast("bigint")
-        return cleaning_audit(getattr(distinct, name), name).withColumn("clean_rows", written)
-
-    return stack_named("table_name", {name: audit(name) for name in TABLE_NAMES})
-
 
 def write_profile(table: DataFrame, path: str) -> int:
     """Write a table's rows, columns, nulls per column and a sample as JSON; return its rows."""

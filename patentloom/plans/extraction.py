@@ -8,7 +8,7 @@ from patentloom.operators import extract
 from patentloom.operators.extract import TOPICS, Topic
 from patentloom.operators.ordering import stack_named
 from patentloom.plans.outputs import save_csv
-from patentloom.scratch import materialize
+from patentloom.scratch import materialize, working_folder
 from patentloom.session import for_each
 from patentloom.sources.bulk import open_sources
 
@@ -26,11 +26,8 @@ def extract_by_class(
     ``cap`` makes a trial extract of that many patents. Returns each written table's rows and
     distinct ids, read back.
     """
-    sources = open_sources(spark, source_dir)
-    tables = _raw_tables(
-        spark, sources, Topic.of_class(prefix), cap, keep_unassigned, linked_only=True
-    )
-    return _save(spark, tables, output_dir)
+    sources, topic = open_sources(spark, source_dir), Topic.of_class(prefix)
+    return _extract(spark, sources, topic, output_dir, cap, keep_unassigned, linked_only=True)
 
 
 def extract_named_topic(
@@ -47,42 +44,47 @@ def extract_named_topic(
     """
     topic = Topic(extract.topic_named(name).prefix, "cpc_group")
     sources = open_sources(spark, source_dir, member_suffix=".tsv")
-    tables = _raw_tables(spark, sources, topic, cap, keep_unassigned, linked_only=False)
-    return _save(spark, tables, output_dir)
+    return _extract(spark, sources, topic, output_dir, cap, keep_unassigned, linked_only=False)
 
 
-def _raw_tables(
+def _extract(
     spark: SparkSession,
     sources: BulkSources,
     topic: Topic,
+    output_dir: str,
     cap: int | None,
     keep_unassigned: bool,
     linked_only: bool,
-) -> PatentTables:
-    """The topic's rows are written down first, so that each archive is unzipped only once."""
-    ids = materialize(extract.topic_patent_ids(sources.cpc, topic, cap))
+) -> DataFrame:
+    with working_folder(spark, "extract") as work:
+        patents, abstracts, people, owners = _topic_rows(spark, sources, topic, cap, work)
+        tables = PatentTables(
+            patents=extract.attach_abstracts(extract.patent_records(patents), abstracts),
+            inventors=extract.extract_inventors(
+                sources.inventors, sources.locations, people if linked_only else None
+            ),
+            companies=extract.extract_companies(sources.assignees, owners if linked_only else None),
+            relationships=extract.build_relationships(people, owners, keep_unassigned),
+        )
 
-    def topic_rows(source: str) -> DataFrame:
-        return materialize(extract.topic_rows(getattr(sources, source), ids))
+        def save(name: str) -> DataFrame:
+            written = save_csv(getattr(tables, name), output_dir, f"raw_{name}")
+            return written.agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct(written.columns[0]).alias("distinct_ids"),
+            )
 
-    by_patent = ["patents", "abstracts", "patent_inventors", "patent_assignees"]
-    patents, abstracts, people, owners = for_each(spark, by_patent, topic_rows).values()
-    return PatentTables(
-        patents=extract.attach_abstracts(extract.patent_records(patents), abstracts),
-        inventors=extract.extract_inventors(
-            sources.inventors, sources.locations, people if linked_only else None
-        ),
-        companies=extract.extract_companies(sources.assignees, owners if linked_only else None),
-        relationships=extract.build_relationships(people, owners, keep_unassigned),
-    )
-
-
-def _save(spark: SparkSession, tables: PatentTables, output_dir: str) -> DataFrame:
-    def save(name: str) -> DataFrame:
-        written = save_csv(getattr(tables, name), output_dir, f"raw_{name}")
-        return written.agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(written.columns[0]).alias("distinct_ids"),
-        )
+        return stack_named("table_name", for_each(spark, TABLE_NAMES, save))
 
-    return stack_named("table_name", for_each(spark, TABLE_NAMES, save))
+
+def _topic_rows(
+    spark: SparkSession, sources: BulkSources, topic: Topic, cap: int | None, work: str
+) -> list[DataFrame]:
+    """The topic's part of the sources keyed by patent, written down to unzip them only once."""
+    ids = materialize(extract.topic_patent_ids(sources.cpc, topic, cap), work)
+
+    def narrow(source: str) -> DataFrame:
+        return materialize(extract.topic_rows(getattr(sources, source), ids), work)
+
+    by_patent = ["patents", "abstracts", "patent_inventors", "patent_assignees"]
+    return list(for_each(spark, by_patent, narrow).values())

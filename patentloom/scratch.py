@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return _make_folder_in(spark, shared_folder(spark), purpose)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that lasts only for the block, for large intermediate tables."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, path = files.locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, for reuse and to cut its lineage."""
     shared_folder(df.sparkSession)
@@ -61,12 +74,13 @@ def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint(df.observe(written, F.count("*").alias("rows"))), written.get["rows"]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as a written Parquet table.
+def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as a written Parquet table, optionally ``within`` a folder.
 
     Writing costs a little more. In return later reads skip unused columns, and Spark plans joins
     on the table's true size instead of an estimate inherited from its lineage.
     """
-    folder = new_folder(df.sparkSession, "table")
+    spark = df.sparkSession
+    folder = _make_folder_in(spark, within or shared_folder(spark), "table")
     df.write.parquet(folder, "append")
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -94,8 +94,7 @@ def test_long_texts_that_differ_only_at_the_end_are_distinct(spark):
         spark, "text string, n int", [(long + "a", 1), (long + "b", 1), (long + "b",), ()]
     )
     assert_rows(
-        quality.measure_columns(table).drop("char_count"),
-        [("text", 1, "string", 4, 1, 2), ("n", 2, "int", 4, 2, 1)],
+        quality.measure_columns(table),
+        [("text", 1, "string", 4, 1, 2, 3 * 5001), ("n", 2, "int", 4, 2, 1, 2)],
     )
-    assert quality.measure_columns(table).first().char_count == 3 * 5001
     assert_rows(quality.profile_table(table), [("text", 4, 2, 1), ("n", 4, 2, 2)])

@@ -1,4 +1,4 @@
-"""CSV and TSV text. The damaged lines are made up for these tests."""
+"""CSV and TSV text."""
 
 import random
 from datetime import date
@@ -15,6 +15,7 @@ ABC = text_schema("a", "b", "c")
 
 
 def hostile_rows(count=4000):
+    """Made-up text full of quotes, separators and line breaks."""
     draw = random.Random(2)
     pieces = [
         '"', '""', ",", "\t", "\n", "\r", "\r\n", "\\", " ", "#", "'", "NA", "0", "𝛼", "\ufeff"
@@ -71,6 +72,7 @@ def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp
         scan_csv(spark, str(tmp_path), ABC).collect()
 
 
+# Lines damaged on purpose for the test.
 DAMAGED_TSV = (
     "a\tb\tc\n"
     "whole\t1\tx\n"

@@ -128,7 +128,8 @@ def test_influence_is_the_same_whichever_teams_count_as_large(spark, large_team)
     assert_rows(found, BruteForce(odd_links()).influence(6))
 
 
-def test_results_are_the_same_when_nothing_may_be_broadcast(spark, monkeypatch):
+def test_results_are_the_same_with_hubs_and_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(network.influence, "HUB", 3)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     links, expected = relationships(spark, odd_links()), BruteForce(odd_links())
     assert_rows(network.inventor_influence(links, 3), expected.influence(3))

@@ -1,5 +1,6 @@
 """Where intermediate results go, and running jobs side by side."""
 
+import os
 import time
 from unittest.mock import Mock
 
@@ -17,6 +18,14 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_working_folder_goes_with_its_block_and_takes_nothing_else(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.working_folder(spark, "trial") as folder:
+        assert scratch.materialize(spark.range(2), folder).count() == 2
+    assert not os.path.exists(folder)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = None

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from math import log
 
 from patentloom.operators import text_models
 from patentloom.operators.extract import TOPICS
@@ -108,10 +109,10 @@ def test_keywords_are_common_in_their_theme_and_rare_elsewhere(spark):
     assert_rows(
         text_models.theme_keywords(*texts, themed, n=2),
         [
-            (0, 1, "acid", 2, 2.0),
-            (0, 2, "the", 2, 4 / 3),
-            (1, 1, "diode", 1, 1.0),
-            (1, 2, "the", 1, 1 / 3),
+            (0, 1, "acid", 2, log(2)),
+            (0, 2, "ester", 1, log(2) / 2),
+            (1, 1, "diode", 1, log(4)),
+            (1, 2, "the", 1, log(4 / 3)),
         ],
     )
 
