@@ -1,14 +1,12 @@
 """Co-inventor steps from one inventor to everyone they can reach."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import counted_join
-from patentloom.operators.ordering import stack
+from patentloom.operators.ordering import first_rows, stack
 from patentloom.operators.teams import memberships
-from patentloom.scratch import checkpoint, counted_checkpoint
+from patentloom.scratch import checkpoint, counted_checkpoint, materialize
 
 # Finished layers are merged into one table this often, so that the result's plan stays small.
 _LAYERS_PER_MERGE = 32
@@ -20,27 +18,22 @@ def collaboration_distance(relationships: DataFrame, origin: str | None = None)
     The default origin has the most patents; ties go to the smallest id. The search has no depth
     limit. It alternates between inventors and their patents, so a team costs one row per member.
     """
-    members = memberships(relationships).persist()
-    try:
-        candidates = members if origin is None else members.where(F.col("inventor_id") == origin)
-        most_prolific = candidates.groupBy("inventor_id").count()
-        most_prolific = most_prolific.orderBy(F.desc("count"), "inventor_id").limit(1)
-        people = _Layer(most_prolific.select("inventor_id"))
-        patents = None
-        layers = []
-        for distance in count():
-            layers.append(people.ids.withColumn("distance", F.lit(distance)))
-            if len(layers) == _LAYERS_PER_MERGE:
-                layers = [checkpoint(stack(layers))]
-            patents = people.step(members, patents)
-            if not patents.size:
-                break
-            people = patents.step(members, people)
-            if not people.size:
-                break
-        return stack(layers)
-    finally:
-        members.unpersist()
+    members = materialize(memberships(relationships))
+    candidates = members if origin is None else members.where(F.col("inventor_id") == origin)
+    start = first_rows(
+        candidates.groupBy("inventor_id").count(), [F.desc("count"), "inventor_id"], 1
+    )
+
+    people, patents, distance = _Layer(start.select("inventor_id")), None, 0
+    layers = [people.at(distance)]
+    while people.size:
+        patents = people.step(members, previous=patents)
+        people = patents.step(members, previous=people)
+        distance += 1
+        layers.append(people.at(distance))
+        if len(layers) == _LAYERS_PER_MERGE:
+            layers = [checkpoint(stack(layers))]
+    return stack(layers)
 
 
 class _Layer:
@@ -50,12 +43,14 @@ class _Layer:
         self.ids, self.size = counted_checkpoint(ids)
         self.column = ids.columns[0]
 
+    def at(self, distance: int) -> DataFrame:
+        """The ids with their ``distance``."""
+        return self.ids.withColumn("distance", F.lit(distance))
+
     def step(self, members: DataFrame, previous: "_Layer | None") -> "_Layer":
         """The next layer. Whatever is adjacent and not new lies in the previous layer."""
-        adjacent = counted_join(members, self.ids, self.size, self.column, "left_semi")
-        reached = adjacent.drop(self.column).distinct()
-        if previous is not None:
-            reached = counted_join(
-                reached, previous.ids, previous.size, previous.column, "left_anti"
-            )
-        return _Layer(reached)
+        reached = self._join(members, "left_semi").drop(self.column).distinct()
+        return _Layer(previous._join(reached, "left_anti") if previous else reached)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return counted_join(rows, self.ids, self.size, self.column, how)

@@ -1,12 +1,13 @@
 """The source and the sinks that the streaming jobs share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from patentloom.session import defaults_applied, is_local
 from patentloom.sources import files
 
 BYTES_PER_BATCH = 8 * 1024**3
@@ -41,7 +42,7 @@ def table_path(folder: str) -> str:
 def append_rows(rows: DataFrame, folder: str, every: str | None) -> StreamingQuery:
     """Append each row to the Parquet table exactly once."""
     writer = rows.writeStream.format("parquet").option("path", table_path(folder))
-    return _start(writer, folder, every)
+    return _start(rows.sparkSession, writer, folder, every)
 
 
 def rewrite_totals(totals: DataFrame, folder: str, every: str | None) -> StreamingQuery:
@@ -61,26 +62,24 @@ def write_batches(
     every: str | None,
 ) -> StreamingQuery:
     """Hand each numbered batch to ``write``, which must not mind getting one again after a stop."""
-    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(write), folder, every)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write)
+    return _start(rows.sparkSession, writer, folder, every)
 
 
-def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Poll at an interval such as ``10 minutes``; without one, catch up and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=files.join(folder, "progress"))
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+) -> StreamingQuery:
+    """Poll at an interval such as ``10 minutes``; without one, catch up and stop.
 
+    Spark cannot adapt the number of state partitions, and on one machine its default of 200 would
+    make every batch take a minute. There the default is one per core.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaults_applied(spark, one_per_core if is_local(spark) else {}):
+        return writer.trigger(**trigger).start(checkpointLocation=files.join(folder, "progress"))
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in this block keep their state in RocksDB instead of the JVM's heap.
 
-    Choices that the session has made itself are respected, and it is left as it was.
-    """
-    open_choices = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in open_choices:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in open_choices:
-            spark.conf.unset(name)
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let queries started in this block keep their state in RocksDB instead of the JVM's heap."""
+    return defaults_applied(spark, _STATE_ON_DISK)
