@@ -4,6 +4,9 @@ A repeat must be recognised however late it comes, so these jobs remember every
 That state lives on disk, and is keyed by whole links so that it spreads evenly over executors.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +17,6 @@ from patentloom.model import LINK_COLUMNS, text_schema
 from patentloom.operators.clean import surviving_ids
 from patentloom.operators.extract import company_side, inventor_side
 from patentloom.operators.filters import drop_incomplete
-from patentloom.operators.inventors import patents_per
 from patentloom.operators.joins import skew_join
 from patentloom.scratch import checkpoint, materialize
 from patentloom.session import for_each
@@ -23,6 +25,21 @@ from patentloom.sources.keyed import KeyedTable
 from patentloom.streaming.arrivals import append_rows, state_on_disk, table_path, write_batches
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first appears.
+
+    Unlike a batch ``distinct``, the stateful one has no step before its shuffle and would send all
+    copies of a row to one task. So copies are thinned out within each Arrow batch first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).distinct()
+
+
 def start_link_validation(
     links: DataFrame,
     patents: DataFrame,
@@ -47,7 +64,7 @@ def start_link_validation(
         partition = files.join(table_path(folder), f"batch={number}")
         batch.select(*LINK_COLUMNS).write.parquet(partition, "overwrite")
 
-    new_links = drop_incomplete(links.select(*LINK_COLUMNS)).distinct()
+    new_links = first_sightings(drop_incomplete(links.select(*LINK_COLUMNS)))
     with state_on_disk(links.sparkSession):
         return write_batches(new_links, "append", append_valid, folder, every)
 
@@ -64,9 +81,9 @@ def start_bridge(
     A patent's inventors are spread over ``salts`` state keys and its few owners are repeated under
     each, so a huge team does not land in one partition. Keep ``salts`` fixed across restarts.
     """
-    people = inventor_side(inventor_links).distinct()
+    people = first_sightings(inventor_side(inventor_links))
     people = people.withColumn("salt", F.pmod(F.hash("inventor_id"), F.lit(salts)))
-    owners = company_side(assignee_links).distinct()
+    owners = first_sightings(company_side(assignee_links))
     owners = owners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     bridge = people.join(owners, ["patent_id", "salt"]).select(*LINK_COLUMNS)
     with state_on_disk(bridge.sparkSession):
@@ -85,6 +102,11 @@ def start_inventor_tiers(links: DataFrame, folder: str, every: str | None = None
     The rows hold totals rather than increments, so a batch that is replayed does no harm.
     """
     table = inventor_tiers_table(links.sparkSession, folder)
-    tiers = patents_per(links, "inventor_id").withColumn("tier", productivity_tier("patent_count"))
+    tiers = (
+        first_sightings(links.select("patent_id", "inventor_id").dropna())
+        .groupBy("inventor_id")
+        .agg(F.count("*").alias("patent_count"))
+        .withColumn("tier", productivity_tier("patent_count"))
+    )
     with state_on_disk(links.sparkSession):
         return write_batches(tiers, "update", lambda batch, _: table.upsert(batch), folder, every)
