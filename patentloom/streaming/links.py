@@ -18,7 +18,7 @@ from patentloom.operators.clean import surviving_ids
 from patentloom.operators.extract import company_side, inventor_side
 from patentloom.operators.filters import drop_incomplete
 from patentloom.operators.joins import skew_join
-from patentloom.scratch import checkpoint, materialize
+from patentloom.scratch import materialize, working_folder
 from patentloom.session import for_each
 from patentloom.sources import files
 from patentloom.sources.keyed import KeyedTable
@@ -57,12 +57,13 @@ def start_link_validation(
     known = for_each(links.sparkSession, ids, lambda column: materialize(ids[column].distinct()))
 
     def append_valid(batch: DataFrame, number: int) -> None:
-        # Reading every partition commits its state, which a join that Spark prunes would skip.
-        batch = checkpoint(batch)
-        for column, valid_ids in known.items():
-            batch = skew_join(batch, valid_ids, column, "left_semi")
-        partition = files.join(table_path(folder), f"batch={number}")
-        batch.select(*LINK_COLUMNS).write.parquet(partition, "overwrite")
+        with working_folder(batch.sparkSession, "links") as work:
+            # Reading every partition commits its state, which a join that Spark prunes would skip.
+            batch = materialize(batch, work)
+            for column, valid_ids in known.items():
+                batch = skew_join(batch, valid_ids, column, "left_semi")
+            partition = files.join(table_path(folder), f"batch={number}")
+            batch.select(*LINK_COLUMNS).write.parquet(partition, "overwrite")
 
     new_links = first_sightings(drop_incomplete(links.select(*LINK_COLUMNS)))
     with state_on_disk(links.sparkSession):
