@@ -64,7 +64,11 @@ def _units_and_ties(graph: CoInventorGraph) -> tuple[DataFrame, DataFrame]:
 def _choose_groups(
     state: DataFrame, ties: DataFrame, unit_count: int, total_strength: float
 ) -> DataFrame:
-    """One pass. A unit also votes once for its own group, or two neighbours would swap forever."""
+    """One pass. A unit also votes once for its own group, or two neighbours would swap forever.
+
+    Ties expected by chance are counted in whole numbers. Equal votes then go to the lowest label
+    for everyone alike, where tiny differences would send teammates different ways.
+    """
     volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
     placed = counted_join(state, volumes, unit_count, "group")
     sources = placed.select(F.col("unit").alias("source"), "group", "volume")
@@ -72,7 +76,7 @@ def _choose_groups(
         F.col("target").alias("unit"), "strength", "group", "volume", "weight"
     )
     own_votes = placed.select("unit", "strength", "group", "volume", F.lit(1.0).alias("weight"))
-    gain = F.sum("weight") - F.col("strength") * F.col("volume") / total_strength
+    gain = F.sum("weight") - F.rint(F.col("strength") * F.col("volume") / total_strength)
     return (
         offers.withColumn("moved", F.lit(True))
         .unionByName(own_votes.withColumn("moved", F.lit(False)))

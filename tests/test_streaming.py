@@ -141,6 +141,15 @@ def test_a_returning_patent_counts_once_towards_a_tier(spark, tmp_path):
     assert_rows(tiers.read(), [("a", 2, "Active (2-4)"), ("b", 1, "Single (1)")])
 
 
+def test_copies_of_a_link_are_gone_before_they_reach_the_state(spark, tmp_path):
+    job = Job(spark, tmp_path, streaming.start_inventor_tiers, ["raw_relationships"])
+    job.deliver([("1", "a", "x")] * 5000 + [("2", "a", "x")])
+    query = job.start()
+    query.awaitTermination()
+    [dedupe] = [step for step in query.lastProgress.stateOperators if step.operatorName == "dedupe"]
+    assert (dedupe.numRowsUpdated, dedupe.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 DELIVERIES = [
     [("1", "utility", "2020-02-03", "Z", SUNDAY_NIGHT), ("2", "design", None, None, MONDAY)],
     [
