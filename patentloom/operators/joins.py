@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.scratch import counted_checkpoint
+
 log = logging.getLogger(__name__)
 
 # Up to this many rows of an id and a few numbers, under 100 MB, may go to every executor.
@@ -79,10 +81,10 @@ def linked_entities(entities: DataFrame, links: DataFrame, on: str) -> DataFrame
     """The entities that ``links`` name, or all of them if the links name no id at all."""
     if on not in links.columns:
         return entities
-    links = links.where(F.col(on) != "")
-    named_ids = distinct_keys(links, on).agg(F.count("*")).scalar()
-    flagged = flag_matches(entities, links, on, "linked")
-    return flagged.where(F.col("linked") | (named_ids == 0)).drop("linked")
+    named_ids, count = counted_checkpoint(distinct_keys(links.where(F.col(on) != ""), on))
+    if not count:
+        return entities
+    return counted_join(entities, named_ids, count, on, "left_semi").select(entities.columns)
 
 
 def keep_linked_or_all(entities: DataFrame, links: DataFrame, on: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from patentloom.cli import main
-from tests.tables import SMALL_SOURCES, write_archives
+from tests.tables import SMALL_SOURCES, write_archives, write_tables
 
 
 @pytest.fixture
@@ -31,6 +31,39 @@ def test_stage_by_stage_from_archives_to_a_page(run, tmp_path):
     assert "no filter year" in run("page", "@snapshot", "inventors", "--year", "2020", status=1)
 
 
+@pytest.mark.parametrize(
+    "command, shown",
+    [
+        ("load-classes @tables @output", "cpc_section"),
+        ("categories @tables @output --prefix F21", "F21V"),
+        ("summary @tables @output --title T", "total_patents"),
+        ("merge @tables/bulk_patents.parquet @output", "4 patents inserted"),
+    ],
+)
+def test_commands_on_staged_tables(run, tmp_path, command, shown):
+    (tmp_path / "tables").mkdir()
+    write_tables(tmp_path / "tables", **SMALL_SOURCES)
+    assert shown in run(*command.split())
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "stream-topic chemistry @inbox @",
+        "stream-trends @inbox",
+        "stream-deliveries @inbox",
+        "stream-links @inbox @",
+        "stream-bridge @inbox @inbox",
+        "stream-tiers @inbox",
+    ],
+)
+def test_a_stream_with_nothing_to_catch_up_on_starts_and_stops(run, tmp_path, command):
+    write_tables(tmp_path, **SMALL_SOURCES)
+    (tmp_path / "inbox").mkdir()
+    run(*command.split(), "@job")
+    assert (tmp_path / "job" / "progress").is_dir()
+
+
 def test_mistakes_are_reported_in_one_line(run):
     assert "Run the load job first" in run("query", "@store", "@queries", status=1)
     assert "Unknown topic" in run("extract-topic", "optics", "@sources", "@raw", status=1)
