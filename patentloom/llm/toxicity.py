@@ -22,13 +22,14 @@ from patentloom.scratch import materialize
 
 # Besides whole words, their first so many bytes are features, which covers inflected forms.
 _STEM_LENGTHS = (4, 5, 6, 7)
-# A feature is kept if its likelihood-ratio statistic exceeds this, as 1 in 2,000 would by chance.
+# A feature is kept if its likelihood-ratio statistic exceeds this, as 1 in 2,000 does by chance.
 _SIGNIFICANT = 10.8
 _FILTER_BITS = 18
 
-_STEPS = 600
+_STEPS = 400
 _RATE = 0.1
-_SPARSITY = 0.1
+# A unit of weight costs this share of the loss of missing one confirmed example.
+_SPARSITY = 0.02
 
 
 class ToxicityModel(NamedTuple):
@@ -48,7 +49,7 @@ def fit_toxicity(
     max_features: int = 2_048,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the documents whose ``doc_id`` is ``confirmed`` toxic, and from all as unlabelled.
+    """Learn from the documents whose ``doc_id`` is ``confirmed`` toxic, and all as unlabelled.
 
     ``prior`` is the share of ``docs`` that is believed toxic. Fitting sees a sample of at most
     ``max_toxic`` and ``max_unlabelled`` whole documents, and keeps the ``max_features`` words and
@@ -104,17 +105,17 @@ def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(texts, SPLIT_AT_PUNCTUATION)
     places, hashes = zip(*(stems(words, length) for length in _STEM_LENGTHS))
     rows = rows_of(words.offsets)
-    return np.concatenate([rows, *(rows[at] for at in places)]), np.concatenate([words.hashes, *hashes])
+    return np.append(rows, rows[np.concatenate(places)]), np.concatenate([words.hashes, *hashes])
 
 
 def _present(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row and index of a feature in it, once. A bitmap spares most words the search."""
     rows, hashes = _occurrences(texts)
     possible = np.zeros(1 << _FILTER_BITS, bool)
-    possible[features >> 64 - _FILTER_BITS] = True
-    likely = np.flatnonzero(possible[hashes >> 64 - _FILTER_BITS])
+    possible[features >> (64 - _FILTER_BITS)] = True
+    likely = np.flatnonzero(possible[hashes >> (64 - _FILTER_BITS)])
     found, indices = find(features, hashes[likely])
-    return np.divmod(np.unique(rows[likely[found]] * len(features) + indices), max(len(features), 1))
+    return np.divmod(np.unique(rows[likely[found]] * len(features) + indices), len(features))
 
 
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
@@ -124,9 +125,9 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
         for rows, texts in row_slices(batches):
             row, hashes = _occurrences(texts)
             once = np.unique(hashes + row.view(np.uint64) * GOLDEN, return_index=True)[1]
-            features, feature, both = np.unique(hashes[once], return_inverse=True, return_counts=True)
+            features, feature = np.unique(hashes[once], return_inverse=True)
             known = rows["label"].to_numpy(zero_copy_only=False)[row[once]]
-            toxic = np.bincount(feature[known], minlength=len(features))
+            toxic, both = np.bincount(feature[known], minlength=len(features)), np.bincount(feature)
             yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "all": both})
 
     def log_likelihood(hits: Column, tries: int) -> Column:
@@ -153,17 +154,19 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
 
 
 def risk_slopes(margins: np.ndarray, known: np.ndarray, prior: float) -> np.ndarray:
-    """The direction to move each example's margin against, under the logistic loss.
+    """The direction to move each example's margin against, under the sigmoid loss.
 
     That is the gradient of ``prior * R_toxic + R_clean``, where ``R_clean`` is the loss of calling
     the unlabelled clean, less ``prior`` times that of calling the ``known`` ones clean. If
     ``R_clean`` is negative, it is the gradient that brings ``R_clean`` back up.
     """
-    as_clean = np.where(known, -prior / known.sum(), 1 / (~known).sum())
-    clean_slopes = as_clean * sigmoid(margins)
-    if as_clean @ np.logaddexp(0, margins) < 0:
-        return -clean_slopes
-    return clean_slopes - known * prior / known.sum() * sigmoid(-margins)
+    as_toxic = known * prior / known.sum()
+    as_clean = ~known / (~known).sum() - as_toxic
+    loss_as_clean = sigmoid(margins)
+    steepness = loss_as_clean * (1 - loss_as_clean)
+    if as_clean @ loss_as_clean < 0:
+        return -as_clean * steepness
+    return (as_clean - as_toxic) * steepness
 
 
 def _train(
