@@ -185,7 +185,7 @@ def sketch_length(size: int, contained: int, hits: int, miss_rate: float) -> int
 
 
 def _matches(index: _Index, texts: Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A text's row, items that it contains, and the exact number of shingles it shares with each."""
+    """A text's row, items that it contains, and exactly how many shingles of each it holds."""
     shingles, offsets = _sets(texts, index.shingle_words)
     for partition in index.partitions:
         for row, items in _candidates(partition, shingles, offsets):

@@ -125,7 +125,7 @@ def dropout_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The model that the folder's quality labels teach about ``docs``, but for the held-out fold."""
+    """The model that the folder's quality labels, less the held-out fold, teach on ``docs``."""
     return quality.fit_quality(docs, _training_labels(spark, data_dir, "quality"))
 
 

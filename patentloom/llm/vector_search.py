@@ -68,7 +68,8 @@ def top_inner_products(
     empty table gives an empty result. A block holds about ``block_values`` components.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)]
+    measures = F.count("*"), F.max(F.size("vector"))
+    sizes = [side.agg(*measures).first() for side in (queries, candidates)]
     width = max(1, *(longest or 0 for _, longest in sizes))
     query_blocks, blocks = (max(1, math.ceil(rows * width / block_values)) for rows, _ in sizes)
     rotation = _singular_vectors(candidates, width)

@@ -52,8 +52,8 @@ def test_every_link_is_found_whatever_the_block_size(spark, threshold, width, bl
 def test_odd_rows(spark):
     long = prose(random.Random(2), 150_000)
     rows = [
-        *[(1, None), (2, ""), (3, " \t\n"), (4, "Two Words"), (5, "two\nwords"), (6, "É"), (7, "é")],
-        *[(8, "a b c d e f g"), (9, "a b c d e f g h"), (10, "c d e f g h i")],
+        *[(1, None), (2, ""), (3, " \t\n"), (4, "Two Words"), (5, "two\nwords")],
+        *[(6, "É"), (7, "é"), (8, "a b c d e f g"), (9, "a b c d e f g h"), (10, "c d e f g h i")],
         *[(11, long), (12, long + " more")],
     ]
     table = documents(spark, [*rows, (None, "two words"), (6, "É"), (8, "a")])

@@ -72,7 +72,7 @@ def test_spans_are_exact_even_when_crowded_keys_are_split(spark, length, crowd):
     texts = [f"{prose(rng, rng.randint(1, 70))}{passage}{prose(rng, 60)}" for _ in range(60)]
     texts += [edited(rng, base, rng.randint(0, 6)) for _ in range(30)]
     texts += [prose(rng, 100) for _ in range(10)] + [texts[0]] * 50
-    texts += ["spam " * 700, "x" * length, "y" * (length + 1), "z" * (length - 1), "z" * (length - 1)]
+    texts += ["spam " * 700, "x" * length, "y" * (length + 1), *["z" * (length - 1)] * 2]
     for spare in (-1, 0, 1):
         shared = prose(rng, length)[: length + spare]
         texts += [f"<{shared}>", f"[{shared}]"]

@@ -27,7 +27,8 @@ def brute_force(queries, candidates, k):
 def uneven_vectors(count, width=16):
     """Lengths and singular values both fall off, as they do in trained embeddings."""
     rng = np.random.default_rng(8)
-    spread = rng.normal(size=(count, width)) * 0.7 ** np.arange(width) * rng.lognormal(size=(count, 1))
+    spread = rng.normal(size=(count, width)) * 0.7 ** np.arange(width)
+    spread *= rng.lognormal(size=(count, 1))
     return (spread @ rng.normal(size=(width, width)) * 300).astype(int)
 
 
@@ -36,9 +37,9 @@ def test_results_are_exact_with_ties_in_any_number_of_blocks(spark, block_values
     matrix = uneven_vectors(900)
     matrix[::3], matrix[10] = matrix[0] * 3, 0
     rows = list(enumerate(matrix.tolist()))
-    queries = rows[::10]
-    found = top_inner_products(vectors(spark, queries), vectors(spark, rows), 10, True, block_values)
-    assert_rows(found, brute_force(queries, rows, 10))
+    table = vectors(spark, rows)
+    found = top_inner_products(table.where("vec_id % 10 = 0"), table, 10, True, block_values)
+    assert_rows(found, brute_force(rows[::10], rows, 10))
 
 
 def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
@@ -64,9 +65,9 @@ def test_most_pairs_are_never_scored(monkeypatch):
 
 
 def test_odd_rows(spark):
-    rows = [(0, [1.0, -0.5]), (1, None), (2, [None, 1.0]), (3, [math.nan, 1.0]), (4, [math.inf, 0.0])]
+    rows = [(0, [1.0, -0.5]), (1, None), (2, [None, 1.0]), (3, [math.nan, 1.0])]
     rows += [(5, [1e30, 0.0]), (None, [1.0, 1.0]), (6, []), (7, [0.5]), (7, [0.5]), (7, [0.25])]
-    rows += [(8, [-0.0001, 0.0, 9.0])]
+    rows += [(4, [math.inf, 0.0]), (8, [-0.0001, 0.0, 9.0])]
     floats = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     table = with_clashing_columns(floats.withColumn("vector", quantize(F.col("embedding"))))
     found = top_inner_products(table.where("vec_id < 6"), table, skip_own_id=True)
