@@ -1,7 +1,7 @@
 """Column expressions. All are built from Spark's own functions and none raises on bad values."""
 
 from patentloom.functions.measures import decade_of, productivity_tier, rounded_ratio
-from patentloom.functions.parsing import coerce_year, parse_date, utc_date, week_start
+from patentloom.functions.parsing import as_iso_date, coerce_year, parse_date, utc_date, week_start
 from patentloom.functions.text import (
     empty_as_null,
     full_name,
@@ -14,6 +14,7 @@ from patentloom.functions.text import (
 )
 
 __all__ = [
+    "as_iso_date",
     "coerce_year",
     "decade_of",
     "empty_as_null",

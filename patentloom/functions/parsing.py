@@ -18,7 +18,14 @@ def parse_date(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     """The real date written exactly ``yyyy-MM-dd``, or in one of ``formats``; else null."""
     text = as_column(text)
     iso = F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
-    return F.coalesce(iso, *[F.try_to_date(text, pattern) for pattern in formats])
+    others = (F.try_to_date(text, pattern) for pattern in formats)
+    return F.coalesce(iso, *[F.when(F.year(day).between(1, 9999), day) for day in others])
+
+
+def as_iso_date(text: ColumnOrName, formats: Sequence[str]) -> Column:
+    """A real date in one of ``formats`` rewritten as ``yyyy-MM-dd``; any other text as it is."""
+    text = as_column(text)
+    return F.coalesce(parse_date(text, formats).cast("string"), text) if formats else text
 
 
 def coerce_year(text: ColumnOrName) -> Column:

@@ -54,5 +54,6 @@ def normalize_country(country: ColumnOrName) -> Column:
 
 
 def words(text: ColumnOrName) -> Column:
-    """All runs of letters and digits in the text, in lower case; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """All runs of letters and decimal digits in the text, each in lower case; none for null."""
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.transform(runs, lambda run: F.lower(run))

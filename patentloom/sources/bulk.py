@@ -1,15 +1,38 @@
-"""A folder of the eight bulk sources, as archives or as staged Parquet tables.
+"""The eight bulk sources, as archives or as staged Parquet tables.
 
-The source ``cpc`` is the staged table ``bulk_cpc.parquet``, the folder of archives ``bulk_cpc``
-or the single archive ``bulk_cpc.tsv.zip``; the other sources are named likewise.
+Jobs take a folder, or a mapping from each source to its archives, whatever their names. In a
+folder, the source ``cpc`` is the archive or folder of archives ``bulk_cpc[.tsv.zip]``, the archive
+under its delivered name, or the staged table ``bulk_cpc.parquet``; the others are named likewise.
 """
 
+import logging
+from collections.abc import Mapping
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.model import SOURCE_SCHEMAS, BulkSources
+from patentloom.session import for_each
 from patentloom.sources import files
-from patentloom.sources.archives import archive_header, scan_zipped_tsv
-from patentloom.sources.headers import HeaderRule, named, resolve_headers
+from patentloom.sources.headers import HeaderRule
+from patentloom.sources.tsv import LineReport, Paths, scan_by_rules
+
+log = logging.getLogger(__name__)
+
+Sources = str | Mapping[str, Paths]
+Form = Literal["archives", "staged"]
+
+# The file names under which the patent office delivers the sources.
+DELIVERED_NAMES = {
+    "cpc": "g_cpc_current.tsv.zip",
+    "patents": "g_patent.tsv.zip",
+    "abstracts": "g_patent_abstract.tsv.zip",
+    "patent_inventors": "g_inventor_not_disambiguated.tsv.zip",
+    "patent_assignees": "g_assignee_not_disambiguated.tsv.zip",
+    "inventors": "g_inventor_disambiguated.tsv.zip",
+    "assignees": "g_assignee_disambiguated.tsv.zip",
+    "locations": "g_location_not_disambiguated.tsv.zip",
+}
 
 _PATENT_ID = HeaderRule("patent_id")
 
@@ -41,18 +64,40 @@ HEADER_RULES = {
     "locations": {"location_id": HeaderRule("location_id"), "country": HeaderRule("country")},
 }
 
+# The keywords of the columns that only staging keeps, for the analyses of all technologies.
+FURTHER_HEADER_RULES = {
+    "cpc": {"cpc_sequence": HeaderRule("sequence"), "cpc_subclass": HeaderRule("subclass")},
+    "patents": {"patent_type": HeaderRule("type"), "delivered_at": HeaderRule("delivered")},
+    "assignees": {"name_first": HeaderRule("first"), "name_last": HeaderRule("last")},
+    "locations": {"city": HeaderRule("city")},
+}
+
 
 def staged_path(folder: str, source: str) -> str:
     """Where a source's Parquet table lies."""
     return files.join(folder, f"bulk_{source}.parquet")
 
 
-def archives_path(spark: SparkSession, folder: str, source: str) -> str:
-    """Where a source's archive or archives lie."""
-    several = files.join(folder, f"bulk_{source}")
-    if files.exists(spark, several):
-        return several
-    return files.require(spark, f"{several}.tsv.zip", f"Deliver it, or a folder {several}.")
+def archive_paths(spark: SparkSession, sources: Sources, source: str) -> Paths:
+    """Where a source's archives lie. In a folder, all that go by one of its names count."""
+    if not isinstance(sources, str):
+        if unknown := sources.keys() - SOURCE_SCHEMAS.keys():
+            raise ValueError(f"Unknown sources {sorted(unknown)}; use {list(SOURCE_SCHEMAS)}.")
+        if not sources.get(source):
+            raise files.MissingInputError(f"No archive is given for the source {source}.")
+        return sources[source]
+    if paths := _archives_in(spark, sources, source):
+        return paths
+    raise files.MissingInputError(f"{sources} has none of {_archive_names(source)}. Deliver one.")
+
+
+def _archive_names(source: str) -> list[str]:
+    return [f"bulk_{source}", f"bulk_{source}.tsv.zip", DELIVERED_NAMES[source]]
+
+
+def _archives_in(spark: SparkSession, folder: str, source: str) -> list[str]:
+    paths = (files.join(folder, name) for name in _archive_names(source))
+    return [path for path in paths if files.exists(spark, path)]
 
 
 def read_source(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -65,20 +110,39 @@ def read_sources(spark: SparkSession, folder: str, *sources: str) -> list[DataFr
     return [read_source(spark, folder, source) for source in sources]
 
 
-def open_sources(spark: SparkSession, folder: str, member_suffix: str | None = None) -> BulkSources:
-    """All eight sources under their standard column names, staged tables being preferred.
+def open_sources(
+    spark: SparkSession,
+    sources: Sources,
+    member_suffix: str | None = None,
+    use: Form | None = None,
+    report: LineReport | None = None,
+) -> BulkSources:
+    """All eight sources under their standard column names; a column not offered is absent.
 
-    Archives are read by :data:`HEADER_RULES`; a column that a header does not offer is absent.
+    If a folder holds a source both as archives and as a staged table, either may be out of date.
+    It is then refused, unless the caller says which to ``use``.
     """
 
+    def is_staged(source: str) -> bool:
+        if use or not isinstance(sources, str):
+            return use == "staged" and isinstance(sources, str)
+        staged = files.exists(spark, staged_path(sources, source))
+        if staged and _archives_in(spark, sources, source):
+            raise ValueError(f"{sources} holds {source} as archives and staged; say which to use.")
+        return staged
+
     def open_source(source: str) -> DataFrame:
-        if files.exists(spark, staged_path(folder, source)):
-            return read_source(spark, folder, source)
-        path = archives_path(spark, folder, source)
-        found = resolve_headers(archive_header(spark, path, member_suffix), HEADER_RULES[source])
-        table = scan_zipped_tsv(
-            spark, path, columns=sorted(set(found.values())), member_suffix=member_suffix
-        )
-        return table.select([named(header).alias(column) for column, header in found.items()])
-
-    return BulkSources(*map(open_source, BulkSources._fields))
+        if is_staged(source):
+            path = files.require(spark, staged_path(sources, source), "Stage the archives first.")
+            return spark.read.parquet(path)
+        paths = archive_paths(spark, sources, source)
+        return scan_by_rules(spark, paths, HEADER_RULES[source], member_suffix, report)
+
+    return BulkSources(**for_each(spark, BulkSources._fields, open_source))
+
+
+def log_lines(report: LineReport) -> None:
+    """Log what was read from each archive, as a warning if any of its lines was damaged."""
+    for archive, counts in report.counts().items():
+        level = logging.WARNING if counts.total() > counts["rows"] else logging.INFO
+        log.log(level, "%s: %s", archive, dict(counts))

@@ -1,4 +1,4 @@
-"""Headed CSV and TSV text, read and written without altering a value.
+"""Headed CSV text, read and written without altering a value.
 
 A path names one file or a folder of parts that share a header. Fields are double-quoted where
 needed, with inner quotes doubled; a backslash is an ordinary character.
@@ -6,33 +6,28 @@ needed, with inner quotes doubled; a backslash is an ordinary character.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patentloom.model import text_schema
 from patentloom.sources import files
-from patentloom.sources.headers import conform_schema, named, normalize_headers
+from patentloom.sources.headers import conform_schema, normalize_headers
+from patentloom.sources.splitting import has_one_record_per_line, split_bytes
 
 # Text with quoted line breaks is read one file per task, so written parts are kept small.
 ROWS_PER_FILE = 500_000
 
-_UNEVEN_LINE = "_uneven_line"
-_QUOTED_TSV_FIELD = r'(\A|\t)"(?:[^"]++|"")*+"'
 
+def scan_as_written(spark: SparkSession, path: str) -> DataFrame:
+    """All records as text under the header's own names; no columns if there is no text at all.
 
-def _reader(spark: SparkSession, separator: str) -> DataFrameReader:
-    """Without ``enforceSchema``, a part with another header fails instead of being misread."""
-    return spark.read.options(
-        sep=separator, header=True, escape='"', multiLine=True, enforceSchema=False
-    )
-
-
-def scan_as_written(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """All records as text under the header's own names; no columns if there is no text at all."""
-    if files.size_in_bytes(spark, path) == 0:
+    A large file is read by many tasks unless it has quoted line breaks. A part with another header
+    fails instead of being misread.
+    """
+    largest = max(files.file_sizes(spark, path), default=0)
+    if not largest:
         return spark.range(0).select()
-    return _reader(spark, separator).csv(path)
+    by_line = largest > split_bytes(spark) and has_one_record_per_line(spark, path, ",")
+    return spark.read.csv(path, header=True, escape='"', multiLine=not by_line, enforceSchema=False)
 
 
 def scan_csv(
@@ -65,28 +60,3 @@ def sink_csv(df: DataFrame, path: str) -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path)
-
-
-def scan_tsv_tolerant(
-    spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Read damaged TSV: skip lines with more fields than the header, pad shorter ones with nulls.
-
-    A line is judged by its number of fields alone, whichever ``columns`` are asked for. Spark's
-    reader flags long and short lines alike, so the fields of flagged lines are counted.
-    """
-    header = scan_as_written(spark, path, "\t").columns
-    lines = (
-        _reader(spark, "\t")
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_UNEVEN_LINE, columnPruning=False)
-        .schema(text_schema(*header, _UNEVEN_LINE))
-        .csv(path)
-    )
-    uneven = F.col(_UNEVEN_LINE)
-    is_short = named(header[-1]).isNull() & (_field_count(uneven) < len(header))
-    kept = lines.where(uneven.isNull() | is_short).drop(_UNEVEN_LINE)
-    return conform_schema(normalize_headers(kept), schema, columns)
-
-
-def _field_count(line: Column) -> Column:
-    return F.regexp_count(F.regexp_replace(line, _QUOTED_TSV_FIELD, "$1"), F.lit("\t")) + 1

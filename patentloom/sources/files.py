@@ -3,6 +3,8 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class MissingInputError(FileNotFoundError):
     """A job cannot start because an input is absent, empty or only half written."""
@@ -48,7 +50,7 @@ def children(spark: SparkSession, location: str) -> list[str]:
     if not file_system.exists(path):
         return []
     entries = (status.getPath().toString() for status in file_system.listStatus(path))
-    return sorted(entry for entry in entries if not name_of(entry).startswith(("_", ".")))
+    return sorted(entry for entry in entries if not name_of(entry).startswith(_HIDDEN))
 
 
 def name_of(location: str) -> str:
@@ -56,10 +58,26 @@ def name_of(location: str) -> str:
     return location.rstrip("/").rpartition("/")[2]
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def file_sizes(spark: SparkSession, location: str) -> list[int]:
+    """The size of a file, or of each file that a reader would see below a folder.
+
+    What an unfinished write has left in hidden folders does not count.
+    """
     file_system, path = locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
+
+    def sizes(status: JavaObject) -> list[int]:
+        if status.isFile():
+            return [status.getLen()]
+        entries = file_system.listStatus(status.getPath())
+        visible = (entry for entry in entries if not entry.getPath().getName().startswith(_HIDDEN))
+        return [size for entry in visible for size in sizes(entry)]
+
+    return sizes(file_system.getFileStatus(path))
+
+
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The sum of the :func:`file_sizes`."""
+    return sum(file_sizes(spark, location))
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

@@ -30,16 +30,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _supplied(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables at the smallest scale."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """The supplied tables at a scale large enough to assess estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")

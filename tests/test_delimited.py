@@ -1,14 +1,14 @@
-"""CSV and TSV text."""
+"""CSV text."""
 
 import random
 from datetime import date
 
 import pytest
-from pyspark.sql.types import IntegerType
 
 from patentloom.model import STORE_SCHEMAS, text_schema
-from patentloom.sources.delimited import scan_csv, scan_tsv_tolerant, sink_csv
+from patentloom.sources.delimited import scan_csv, sink_csv
 from tests.compare import assert_rows
+from tests.settings import using_settings
 from tests.tables import delimited_text, frame, read_csv_output
 
 ABC = text_schema("a", "b", "c")
@@ -72,41 +72,29 @@ def test_parts_with_different_headers_are_refused_rather_than_misread(spark, tmp
         scan_csv(spark, str(tmp_path), ABC).collect()
 
 
-# Lines damaged on purpose for the test.
-DAMAGED_TSV = (
-    "a\tb\tc\n"
-    "whole\t1\tx\n"
-    "short\t2\n"
-    "shortest\n"
-    "long\t3\tx\ty\n"
-    "long with gaps\t4\t\t\ty\n"
-    "long by an empty field\t5\t\t\n"
-    '"short\twith ""quoted""\ttabs\nand a break"\t6\n'
-    'long with a stray " quote\t7\t\tand " another\n'
-    "bad number\tseven\t\n"
-    "\t\t\n"
-    f'"{"very long " * 200_000}"\t8\t\tx\n'
-    f'"{"very\tshort " * 200_000}"\t9'
-)
-
-SURVIVORS = [
-    ("whole", 1, "x"),
-    ("short", 2, None),
-    ("shortest", None, None),
-    ('short\twith "quoted"\ttabs\nand a break', 6, None),
-    ("bad number", None, None),
-    (None, None, None),
-    ("very\tshort " * 200_000, 9, None),
-]
-
-TYPED_ABC = text_schema("a", "b", "c", b=IntegerType())
-
-
-def test_long_lines_are_skipped_and_short_ones_padded_whatever_is_selected(spark, tmp_path):
-    path = tmp_path / "in.tsv"
-    path.write_text(DAMAGED_TSV)
-    assert_rows(scan_tsv_tolerant(spark, str(path), TYPED_ABC), SURVIVORS)
-    assert_rows(
-        scan_tsv_tolerant(spark, str(path), TYPED_ABC, ["b"]), [(b,) for _, b, _ in SURVIVORS]
-    )
-    assert scan_tsv_tolerant(spark, str(path), TYPED_ABC).count() == len(SURVIVORS)
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"}
+
+
+def rows_on_one_line_each():
+    rows = ((f"id{n}", b, c) for n, (_, b, c) in enumerate(hostile_rows()[:-2]))
+    return [row for row in rows if not set("".join(row)) & set("\r\n")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_end):
+    rows = [*rows_on_one_line_each(), ("a", "b", "c")] * 5
+    text = delimited_text(ABC.names, rows, ",").replace("\n", line_end)
+    (tmp_path / "in.csv").write_bytes(f"\ufeff{text}".encode())
+    with using_settings(spark, SMALL_SPLITS):
+        table = scan_csv(spark, str(tmp_path / "in.csv"), ABC)
+        assert table.rdd.getNumPartitions() > 5
+        assert_rows(table, without_empties(rows))
+
+
+@pytest.mark.parametrize("last_row", [("a\nquoted", "line", "break"), (" ",), ("\ufeff", "b", "c")])
+def test_a_large_file_is_not_split_where_that_would_change_its_rows(spark, tmp_path, last_row):
+    rows = [*rows_on_one_line_each(), *[last_row] * 2_000]
+    (tmp_path / "in.csv").write_bytes(delimited_text(ABC.names, rows, ",").encode())
+    whole = scan_csv(spark, str(tmp_path / "in.csv")).collect()
+    with using_settings(spark, SMALL_SPLITS):
+        assert_rows(scan_csv(spark, str(tmp_path / "in.csv")), whole)
