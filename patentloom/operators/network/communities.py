@@ -1,88 +1,132 @@
 """Closely knit research groups within the network."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import counted_join, skew_join
-from patentloom.operators.network.graph import CoInventorGraph, build_graph, name_groups
+from patentloom.operators.network.graph import (
+    CoInventorGraph,
+    build_graph,
+    count_co_inventors,
+    name_groups,
+)
 from patentloom.operators.pairs import LARGE_TEAM
-from patentloom.scratch import materialize
+from patentloom.scratch import materialize, release
+
+# A smaller rise of modularity than this is none.
+_TOLERANCE = 1e-7
+
+_CANDIDATE = ("node", "group", "volume")
 
 
-def research_communities(
-    relationships: DataFrame,
-    max_passes: int = 10,
-    settled: float = 0.02,
-    large_team: int = LARGE_TEAM,
-) -> DataFrame:
+def research_communities(relationships: DataFrame, large_team: int = LARGE_TEAM) -> DataFrame:
     """The ``community_id``, its smallest id, and ``community_size`` of all who have co-inventors.
 
     Label propagation that climbs modularity (Barber and Clark, 2009): in each pass everyone joins
     the adjacent community to which they have most ties beyond those expected by chance. That
-    correction keeps a hub from pulling the whole network into one community. Passes end when
-    under the ``settled`` fraction still moves. Labels only travel along ties, so unconnected
-    inventors never share one.
+    correction keeps a hub from pulling the whole network into one community. Passes go on until
+    one fails to raise modularity, and the best grouping seen is returned. Labels only travel along
+    ties, so unconnected inventors never share one. ``large_team`` never changes the result.
     """
     graph = build_graph(relationships, large_team)
-    units, ties = _units_and_ties(graph)
-    strengths = materialize(ties.groupBy("target").agg(F.sum("weight").alias("strength")))
-    unit_count, total_strength = strengths.agg(F.count("*"), F.sum("strength")).first()
-    ties = materialize(counted_join(ties, strengths, unit_count, "target"))
+    alone = count_co_inventors(graph).toDF("node", "strength").withColumn("group", F.col("node"))
+    state = best = materialize(alone)
+    people, ends = state.agg(F.count("*"), F.sum("strength")).first()
 
-    state = strengths.toDF("unit", "strength").withColumn("group", F.col("unit"))
-    for _ in range(max_passes if unit_count else 0):
-        state = materialize(_choose_groups(state, ties, unit_count, total_strength))
-        if state.where("moved").count() < settled * unit_count:
-            break
-    return name_groups(skew_join(units, state, "unit"), "community_id", "community_size")
+    best_modularity, converged = -math.inf, not people
+    while not converged:
+        following, modularity = _one_pass(graph, state, people, ends)
+        converged = modularity - best_modularity < _TOLERANCE * ends**2
+        finished = {best, state}
+        if modularity > best_modularity:
+            best, best_modularity = state, modularity
+        release(*finished - {best})
+        state = following
+    return name_groups(graph.nodes.join(best, "node"), "community_id", "community_size")
 
 
-def _units_and_ties(graph: CoInventorGraph) -> tuple[DataFrame, DataFrame]:
-    """Each inventor's ``unit``, and the co-inventor pairs between units as their ``weight``.
+def _one_pass(
+    graph: CoInventorGraph, state: DataFrame, people: int, ends: int
+) -> tuple[DataFrame, int]:
+    """Everyone's next group, and the modularity of the present ones times ``ends`` squared.
 
-    The members of a cohort all know each other, so they move as one unit.
+    Everyone also votes once for their own group, or two neighbours would swap forever.
     """
-    edges = graph.edges.withColumn("weight", F.lit(1.0))
-    if graph.cohorts is None:
-        return graph.nodes.withColumnRenamed("node", "unit"), edges
-
-    def by_unit(df: DataFrame, column: str) -> DataFrame:
-        cohorts = graph.cohorts.select(F.col("node").alias(column), "cohort")
-        found = skew_join(df, cohorts, column, "left")
-        return found.withColumn(column, F.coalesce("cohort", column)).drop("cohort")
+    volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
+    placed = counted_join(state, volumes, people, "group")
+    votes = counted_join(_votes(graph, placed, people, ends), state.drop("group"), people, "node")
 
-    sizes = graph.cohorts.where(F.col("node") == F.col("cohort")).select("cohort", "cohort_size")
-    links = graph.cohort_links.withColumn("weight", F.lit(1.0))
-    for end in ("source", "target"):
-        edges = by_unit(edges, end)
-        links = skew_join(links, sizes.toDF(end, "size"), end)
-        links = links.withColumn("weight", F.col("weight") * F.col("size")).drop("size")
-    ties = edges.unionByName(links).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    return by_unit(graph.nodes, "node").withColumnRenamed("node", "unit"), materialize(ties)
+    exact = F.col("strength").cast("decimal(19)")
+    surplus = (F.col("votes").cast("decimal(19)") - 1) * ends - exact * F.col("volume")
+    modularity = Observation()
+    following = materialize(
+        votes.groupBy("node", "strength")
+        .agg(_favourite(ends), F.sum(F.when(F.col("is_own"), surplus)).alias("surplus"))
+        .observe(modularity, F.sum("surplus").alias("scaled"))
+        .select("node", "strength", "favourite.group")
+    )
+    return following, int(modularity.get["scaled"])
 
 
-def _choose_groups(
-    state: DataFrame, ties: DataFrame, unit_count: int, total_strength: float
-) -> DataFrame:
-    """One pass. A unit also votes once for its own group, or two neighbours would swap forever.
+def _favourite(ends: int) -> Column:
+    """The group with most ``votes`` beyond chance.
 
     Ties expected by chance are counted in whole numbers. Equal votes then go to the lowest label
     for everyone alike, where tiny differences would send teammates different ways.
     """
-    volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
-    placed = counted_join(state, volumes, unit_count, "group")
-    sources = placed.select(F.col("unit").alias("source"), "group", "volume")
-    offers = counted_join(ties, sources, unit_count, "source").select(
-        F.col("target").alias("unit"), "strength", "group", "volume", "weight"
+    by_chance = F.rint(F.col("strength").cast("double") * F.col("volume") / ends)
+    return F.min(F.struct(by_chance - F.col("votes"), "group", "volume")).alias("favourite")
+
+
+def _votes(graph: CoInventorGraph, placed: DataFrame, people: int, ends: int) -> DataFrame:
+    """``node, group, volume, votes, is_own`` for each node's own group and all that could win."""
+
+    def offers(rows: DataFrame, node: str, votes: Column, is_own: bool = False) -> DataFrame:
+        return rows.select(node, "group", "volume", votes, F.lit(is_own))
+
+    def tally(rows: DataFrame) -> DataFrame:
+        by_group = rows.toDF("node", "group", "volume", "vote", "own").groupBy(*_CANDIDATE)
+        return by_group.agg(F.sum("vote").alias("votes"), F.bool_or("own").alias("is_own"))
+
+    senders = placed.withColumnRenamed("node", "source")
+    along_edges = offers(counted_join(graph.edges, senders, people, "source"), "target", F.lit(1))
+    if graph.cohorts is None:
+        return tally(along_edges.union(offers(placed, "node", F.lit(1), is_own=True)))
+
+    # A cohort's count of a label includes the member who reads it, which is that member's own vote.
+    cohorts = graph.cohorts.select("node", "cohort")
+    placed = placed.join(cohorts, "node", "left")
+    members = placed.where(F.isnotnull("cohort"))
+    around = _labels_around_cohorts(graph, members)
+    candidates = tally(
+        along_edges.union(offers(placed, "node", F.isnull("cohort").cast("int"), is_own=True))
+        .union(offers(_cohort_favourites(members, around, ends), "node", F.lit(0)))
     )
-    own_votes = placed.select("unit", "strength", "group", "volume", F.lit(1.0).alias("weight"))
-    gain = F.sum("weight") - F.rint(F.col("strength") * F.col("volume") / total_strength)
+    candidates = skew_join(candidates, cohorts, "node", "left")
+    further = around.select("cohort", "group", F.col("votes").alias("further"))
+    counted = skew_join(candidates, further, ["cohort", "group"], "left")
+    return counted.withColumn("votes", F.col("votes") + F.zeroifnull("further"))
+
+
+def _labels_around_cohorts(graph: CoInventorGraph, members: DataFrame) -> DataFrame:
+    """The ``votes`` for each group from everyone who shares a large team with a ``cohort``."""
+    within = members.groupBy(F.col("cohort").alias("source"), "group", "volume").count()
     return (
-        offers.withColumn("moved", F.lit(True))
-        .unionByName(own_votes.withColumn("moved", F.lit(False)))
-        .groupBy("unit", "strength", "group", "volume")
-        .agg(gain.alias("gain"), F.bool_and("moved").alias("moved"))
-        .groupBy("unit", "strength")
-        .agg(F.min(F.struct(-F.col("gain"), "group", "moved")).alias("best"))
-        .select("unit", "strength", "best.group", "best.moved")
+        skew_join(within, graph.cohort_links, "source")
+        .groupBy(F.col("target").alias("cohort"), "group", "volume")
+        .agg(F.sum("count").alias("votes"))
     )
+
+
+def _cohort_favourites(members: DataFrame, around: DataFrame, ends: int) -> DataFrame:
+    """The group that each member would choose on the votes of large teams alone.
+
+    That depends only on the member's cohort and strength, and of groups with equal votes and
+    volume only the lowest can win. So members and labels meet by kind, never one by one.
+    """
+    rivals = around.groupBy("cohort", "votes", "volume").agg(F.min("group").alias("group"))
+    kinds = members.select("cohort", "strength").distinct()
+    chosen = skew_join(rivals, kinds, "cohort").groupBy("cohort", "strength").agg(_favourite(ends))
+    return skew_join(members, chosen, ["cohort", "strength"]).select("node", "favourite.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.joins import distinct_keys, skew_join
 from patentloom.operators.network.graph import name_groups
-from patentloom.scratch import materialize
+from patentloom.scratch import materialize, release
 
 # A task merges this many Arrow batches of pairs at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 100
@@ -36,7 +36,7 @@ def inventor_networks(relationships: DataFrame) -> DataFrame:
     return name_groups(materialize(grouped), "network_id", "network_size")
 
 
-def connected_components(pairs: DataFrame, level: int = 0) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that the 64-bit pairs ``a, b`` join to another.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the lowest hash
@@ -44,8 +44,15 @@ def connected_components(pairs: DataFrame, level: int = 0) -> DataFrame:
     A constant fraction of the nodes goes at each level, so even a long chain takes only
     logarithmically many. ``xxhash64`` is one-to-one on 64-bit integers, so hashes never collide.
     """
+    return _contract(_distinct_edges(pairs), level=0)
+
+
+def _distinct_edges(pairs: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = materialize(pairs.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return materialize(pairs.where(F.col("a") != F.col("b")).select(*ends).distinct())
+
+
+def _contract(pairs: DataFrame, level: int) -> DataFrame:
     if pairs.isEmpty():
         return pairs.limit(0).select(
             F.col("a").alias("node"), _label(level, "a").alias("component")
@@ -53,11 +60,14 @@ def connected_components(pairs: DataFrame, level: int = 0) -> DataFrame:
 
     sightings = _lowest_hash_seen(pairs)
     merges = materialize(sightings.groupBy("node").agg(F.min("hash").alias("merged")))
+    merged = pairs
     for end in ("a", "b"):
-        pairs = skew_join(pairs, merges.toDF(end, "merged"), end)
-        pairs = pairs.drop(end).withColumnRenamed("merged", end)
+        merged = skew_join(merged, merges.toDF(end, "merged"), end)
+        merged = merged.drop(end).withColumnRenamed("merged", end)
+    merged = _distinct_edges(merged)
+    release(pairs)
 
-    upper = connected_components(pairs, level + 1).withColumnRenamed("node", "merged")
+    upper = _contract(merged, level + 1).withColumnRenamed("node", "merged")
     return skew_join(merges, upper, "merged", "left").select(
         "node", F.coalesce("component", _label(level, "merged")).alias("component")
     )

@@ -1,56 +1,96 @@
 """Co-inventor steps from one inventor to everyone they can reach."""
 
+from contextlib import closing
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import counted_join
+from patentloom.operators.joins import counted_join, skew_join
 from patentloom.operators.ordering import first_rows, stack
 from patentloom.operators.teams import memberships
-from patentloom.scratch import checkpoint, counted_checkpoint, materialize
+from patentloom.scratch import checkpoint, counted_checkpoint, materialize, release
 
 # Finished layers are merged into one table this often, so that the result's plan stays small.
 _LAYERS_PER_MERGE = 32
 
+# An inventor or a patent with more memberships than this is kept out of the fixed layouts.
+HUB = 100_000
+
+# The memberships are laid out anew once the search has passed half of their inventors, and at
+# least this many: fewer are not worth the shuffles.
+FEWEST_TO_DROP = 100_000
+
 
 def collaboration_distance(relationships: DataFrame, origin: str | None = None) -> DataFrame:
     """The fewest steps, as ``distance``, from ``origin`` to each reachable inventor.
 
     The default origin has the most patents; ties go to the smallest id. The search has no depth
-    limit. It alternates between inventors and their patents, so a team costs one row per member.
+    limit. It goes from inventors to their patents and on to their teams, so a team costs one row
+    per member, and a step shuffles only what it reaches.
     """
     members = materialize(memberships(relationships))
     candidates = members if origin is None else members.where(F.col("inventor_id") == origin)
     start = first_rows(
         candidates.groupBy("inventor_id").count(), [F.desc("count"), "inventor_id"], 1
     )
+    layer, size = counted_checkpoint(start.select("inventor_id", F.lit(0).alias("distance")))
+    layers, last_two, distance = [layer], [layer], 0
 
-    people, patents, distance = _Layer(start.select("inventor_id")), None, 0
-    layers = [people.at(distance)]
-    while people.size:
-        patents = people.step(members, previous=patents)
-        people = patents.step(members, previous=people)
-        distance += 1
-        layers.append(people.at(distance))
-        if len(layers) == _LAYERS_PER_MERGE:
-            layers = [checkpoint(stack(layers))]
+    while size:
+        with (
+            closing(_Layout(members, "inventor_id")) as by_inventor,
+            closing(_Layout(members, "patent_id")) as by_patent,
+        ):
+            passed = 0
+            while size and passed < max(by_inventor.keys / 2, FEWEST_TO_DROP):
+                distance, passed = distance + 1, passed + size
+                reached = by_patent.partners(by_inventor.partners(layer).distinct())
+                layer, size = counted_checkpoint(_newcomers(reached, last_two, distance))
+                layers, last_two = [*layers, layer], [last_two[-1], layer]
+                if len(layers) == _LAYERS_PER_MERGE:
+                    layers = [checkpoint(stack(layers))]
+        earlier = members
+        if size:
+            behind = stack(layers).where(F.col("distance") < distance)
+            members = materialize(skew_join(members, behind, "inventor_id", "left_anti"))
+        release(earlier)
     return stack(layers)
 
 
-class _Layer:
-    """The inventors, or the patents, first reached by one step of the search."""
+def _newcomers(reached: DataFrame, last_two: list[DataFrame], distance: int) -> DataFrame:
+    """Whoever is reached from a layer and is not new lies in that layer or in the one before."""
+    sightings = stack([reached.withColumn("distance", F.lit(distance)), *last_two])
+    nearest = sightings.groupBy("inventor_id").agg(F.min("distance").alias("distance"))
+    return nearest.where(F.col("distance") == distance)
 
-    def __init__(self, ids: DataFrame):
-        self.ids, self.size = counted_checkpoint(ids)
-        self.column = ids.columns[0]
 
-    def at(self, distance: int) -> DataFrame:
-        """The ids with their ``distance``."""
-        return self.ids.withColumn("distance", F.lit(distance))
+class _Layout:
+    """The memberships shuffled and sorted once by one of their ids, which has ``keys`` values.
+
+    The layout is cached, and a lost part of it is rebuilt from the written table.
+    """
+
+    def __init__(self, members: DataFrame, key: str):
+        self._key, self._of_hubs = key, None
+        sizes = members.groupBy(key).count()
+        self.keys, hubs = sizes.agg(F.count("*"), F.count_if(F.col("count") > HUB)).first()
+        if hubs:
+            hub_ids = checkpoint(sizes.where(F.col("count") > HUB).select(key))
+            self._of_hubs = checkpoint(counted_join(members, hub_ids, hubs, key, "left_semi"))
+            members = counted_join(members, hub_ids, hubs, key, "left_anti")
+        partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._rows = members.repartition(partitions, key).sortWithinPartitions(key)
+        self._rows.persist(StorageLevel.DISK_ONLY).count()
 
-    def step(self, members: DataFrame, previous: "_Layer | None") -> "_Layer":
-        """The next layer. Whatever is adjacent and not new lies in the previous layer."""
-        reached = self._join(members, "left_semi").drop(self.column).distinct()
-        return _Layer(previous._join(reached, "left_anti") if previous else reached)
+    def partners(self, ids: DataFrame) -> DataFrame:
+        """The other id of every membership that has one of ``ids``."""
+        ids = ids.select(self._key)
+        found = self._rows.join(ids.hint("merge"), self._key, "left_semi")
+        if self._of_hubs is not None:
+            found = found.unionByName(skew_join(self._of_hubs, ids, self._key, "left_semi"))
+        return found.drop(self._key)
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return counted_join(rows, self.ids, self.size, self.column, how)
+    def close(self) -> None:
+        """Free the cache."""
+        self._rows.unpersist()

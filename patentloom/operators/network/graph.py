@@ -79,6 +79,26 @@ def _cohorts(large_members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cohorts, materialize(both_ways(sharing).unionByName(itself))
 
 
+def count_co_inventors(graph: CoInventorGraph) -> DataFrame:
+    """The distinct ``co_inventors`` of each ``node`` that has any."""
+    counts = graph.edges.select(F.col("source").alias("node"), F.lit(1).alias("people"))
+    if graph.cohorts is not None:
+        around = sum_around_cohorts(graph, graph.cohorts.withColumn("share", F.lit(1)))
+        counts = counts.unionByName(around.select("node", (F.col("around") - 1).alias("people")))
+    return counts.groupBy("node").agg(F.sum("people").alias("co_inventors"))
+
+
+def sum_around_cohorts(graph: CoInventorGraph, members: DataFrame) -> DataFrame:
+    """Add ``around``: the sum of ``share`` over everyone in linked cohorts, oneself included."""
+    totals = members.groupBy(F.col("cohort").alias("source")).agg(F.sum("share").alias("total"))
+    around = (
+        skew_join(graph.cohort_links, totals, "source")
+        .groupBy(F.col("target").alias("cohort"))
+        .agg(F.sum("total").alias("around"))
+    )
+    return skew_join(members, around, "cohort")
+
+
 def name_groups(grouped: DataFrame, id_column: str, size_column: str) -> DataFrame:
     """Give each ``inventor_id`` the smallest id and the size of their ``group``."""
     groups = grouped.groupBy("group").agg(

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import counted_join, skew_join
-from patentloom.operators.network.graph import CoInventorGraph, build_graph
+from patentloom.operators.network.graph import (
+    CoInventorGraph,
+    build_graph,
+    count_co_inventors,
+    sum_around_cohorts,
+)
 from patentloom.operators.pairs import LARGE_TEAM
-from patentloom.scratch import checkpoint, materialize
+from patentloom.scratch import materialize, release
 
 # Iterations planned together share one shuffle of the graph; then the lineage is cut.
 _ITERATIONS_PER_PLAN = 5
@@ -30,7 +35,7 @@ def inventor_influence(
     Everyone starts equal, and the values sum to 1 after every iteration.
     """
     graph = build_graph(relationships, large_team)
-    degrees = materialize(_degrees(graph))
+    degrees = materialize(count_co_inventors(graph))
     population, hubs = degrees.agg(F.count("*"), F.count_if(F.col("co_inventors") > HUB)).first()
     even_share = 1 / max(population, 1)
     list_number = F.pmod(F.xxhash64("target"), F.ceil(F.col("co_inventors") / _LIST_LENGTH))
@@ -43,6 +48,7 @@ def inventor_influence(
     share = (F.col("influence") / F.col("co_inventors")).alias("share")
     influence = ((1 - damping) * even_share + damping * F.sum("share")).alias("influence")
     ranks = degrees.select("node", F.lit(even_share).alias("influence"))
+    written: list[DataFrame] = []
     for iteration in range(1, iterations + 1):
         senders = skew_join(lists, ranks, "node") if hubs else lists.join(ranks, "node")
         received = senders.select(F.explode("targets").alias("node"), share)
@@ -50,33 +56,14 @@ def inventor_influence(
             shares = ranks.join(degrees, "node").select("node", share)
             received = received.unionByName(_shares_through_cohorts(graph, shares))
         ranks = received.groupBy("node").agg(influence)
-        if graph.cohorts is not None:
+        if graph.cohorts is not None or iteration % _ITERATIONS_PER_PLAN == 0:
             ranks = materialize(ranks)
-        elif iteration % _ITERATIONS_PER_PLAN == 0:
-            ranks = checkpoint(ranks)
+            release(*written)
+            written = [ranks]
     named = graph.nodes.join(degrees, "node").join(ranks, "node")
     return named.select("inventor_id", "co_inventors", "influence")
 
 
-def _degrees(graph: CoInventorGraph) -> DataFrame:
-    counts = graph.edges.select(F.col("source").alias("node"), F.lit(1).alias("people"))
-    if graph.cohorts is not None:
-        around = _sum_around_cohorts(graph, graph.cohorts.withColumn("share", F.lit(1)))
-        counts = counts.unionByName(around.select("node", (F.col("around") - 1).alias("people")))
-    return counts.groupBy("node").agg(F.sum("people").alias("co_inventors"))
-
-
 def _shares_through_cohorts(graph: CoInventorGraph, shares: DataFrame) -> DataFrame:
-    members = _sum_around_cohorts(graph, graph.cohorts.join(shares, "node"))
+    members = sum_around_cohorts(graph, graph.cohorts.join(shares, "node"))
     return members.select("node", (F.col("around") - F.col("share")).alias("share"))
-
-
-def _sum_around_cohorts(graph: CoInventorGraph, members: DataFrame) -> DataFrame:
-    """Add ``around``: the sum of ``share`` over everyone in linked cohorts, oneself included."""
-    totals = members.groupBy(F.col("cohort").alias("source")).agg(F.sum("share").alias("total"))
-    around = (
-        skew_join(graph.cohort_links, totals, "source")
-        .groupBy(F.col("target").alias("cohort"))
-        .agg(F.sum("total").alias("around"))
-    )
-    return skew_join(members, around, "cohort")

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ from patentloom.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,8 +61,12 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = files.locate(spark, folder)
-        file_system.delete(path, True)
+        _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -84,4 +90,12 @@ def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
     spark = df.sparkSession
     folder = _make_folder_in(spark, within or shared_folder(spark), "table")
     df.write.parquet(folder, "append")
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and nothing will read again."""
+    for table in tables:
+        _remove_own(table.sparkSession, _table_folders.pop(table))

@@ -130,6 +130,8 @@ def test_influence_is_the_same_whichever_teams_count_as_large(spark, large_team)
 
 def test_results_are_the_same_with_hubs_and_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(network.influence, "HUB", 3)
+    monkeypatch.setattr(network.distance, "HUB", 3)
+    monkeypatch.setattr(network.distance, "FEWEST_TO_DROP", 1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     links, expected = relationships(spark, odd_links()), BruteForce(odd_links())
     assert_rows(network.inventor_influence(links, 3), expected.influence(3))
@@ -145,6 +147,24 @@ def test_cliques_joined_in_a_ring_become_one_community_each(spark, large_team):
     assert_rows(found, [(f"i{c}{n}", f"i{c}0", 4 + c) for c in range(8) for n in range(4 + c)])
 
 
+@pytest.mark.parametrize("large_team", [5, 128, 10**9])
+def test_a_large_team_across_three_groups_does_not_fuse_them(spark, large_team):
+    groups = {name: [f"{name}{n:03}" for n in range(283)] for name in "abc"}
+    links = [("across", member) for members in groups.values() for member in members[:43]]
+    for name, members in groups.items():
+        for first in range(43, 283, 80):
+            team = members[:43] + members[first : first + 80]
+            links += [(f"{name}-{first}", member) for member in team]
+    found = network.research_communities(relationships(spark, links), large_team)
+    assert_rows(found, [(member, f"{name}000", 283) for name in groups for member in groups[name]])
+
+
+def test_communities_are_the_same_whichever_teams_count_as_large(spark):
+    links = relationships(spark, odd_links())
+    by_pairs = network.research_communities(links).collect()
+    assert_rows(network.research_communities(links, large_team=2), by_pairs)
+
+
 def test_a_hub_does_not_swallow_the_communities(spark):
     links = [
         (f"clique{c}", member)
