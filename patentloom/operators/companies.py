@@ -21,7 +21,7 @@ def company_patent_counts(companies: DataFrame, relationships: DataFrame) -> Dat
     A shared patent counts in full for each owner, and an id with two names appears for each.
     """
     names = companies.select("company_id", "name").distinct()
-    return skew_join(names, patents_per(relationships, "company_id"), "company_id")
+    return names.join(patents_per(relationships, "company_id"), "company_id")
 
 
 def top_companies(counts: DataFrame, limit: int | None = 20) -> DataFrame:

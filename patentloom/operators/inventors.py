@@ -40,7 +40,7 @@ def inventor_patent_counts(inventors: DataFrame, relationships: DataFrame) -> Da
     Namesakes stay apart. An id with two names or countries appears for each, with its full count.
     """
     people = inventors.select("inventor_id", "name", tidy_country("country").alias("country"))
-    return skew_join(people.distinct(), patents_per(relationships, "inventor_id"), "inventor_id")
+    return people.distinct().join(patents_per(relationships, "inventor_id"), "inventor_id")
 
 
 def top_inventors(counts: DataFrame, limit: int | None = 20) -> DataFrame:

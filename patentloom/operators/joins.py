@@ -18,6 +18,7 @@ BROADCAST_ROWS = 1_000_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 _LINKS_TRIED_FIRST = 1_000
+_HOT_DETAILS = 10_000
 
 
 def skew_join(
@@ -66,7 +67,10 @@ def attach_all(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
     """A left join in which ``details`` may have hot keys too.
 
     Spark cannot split the right side of a left join, but it can split both sides of an inner one.
+    That form reads both tables twice, so the keys are counted first to see whether it is needed.
     """
+    if details.groupBy(on).count().where(F.col("count") > _HOT_DETAILS).isEmpty():
+        return skew_join(rows, details, on, "left")
     unmatched = skew_join(rows, distinct_keys(details, on), on, "left_anti")
     return skew_join(rows, details, on).unionByName(unmatched, allowMissingColumns=True)
 

@@ -4,15 +4,15 @@ A link appears once for each combination of its patent's, inventor's and company
 repeats multiply. Lists run from the newest year down, then by the three ids, then by the texts.
 """
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions import tidy_country
 from patentloom.model import LINK_COLUMNS, PatentTables
 from patentloom.operators.filters import year_range
-from patentloom.operators.joins import counted_join, filter_by_keys, skew_join
-from patentloom.operators.ordering import ascending, first_rows, numbered, stack_named
-from patentloom.scratch import checkpoint
+from patentloom.operators.joins import BROADCAST_ROWS, filter_by_keys, skew_join
+from patentloom.operators.ordering import ascending, first_rows, numbered, stack_named, top_list
 
 # The listing that the dashboard offers for browsing.
 BROWSE_SINCE = 2015
@@ -76,19 +76,50 @@ def newest_listing(
     """
     dated = year_range(tables.patents, since).select("patent_id", "year")
     tried = limit * _TRIED_PER_WANTED_ROW
-    newest = first_rows(dated, _newest_first("patent_id"), tried).distinct()
-    links = counted_join(tables.relationships, newest, tried, "patent_id")
+    newest = _Few(first_rows(dated, _newest_first("patent_id"), tried).distinct())
+    links = newest.join_to(tables.relationships, ["patent_id"])
     listing = _first_rows_of(links, tables, company_required, tried)
 
     # A cut may have taken rows from the last link only, so all rows before that link are certain.
-    certain_rows = listing.agg(F.max("rows_before_link")).first()[0] or 0
-    if certain_rows < limit:
+    if (listing.bounds("rows_before_link")[1] or 0) < limit:
         links = skew_join(tables.relationships, dated.distinct(), "patent_id")
         links = filter_by_keys(links, tables.inventors, "inventor_id")
         if company_required:
             links = filter_by_keys(links, tables.companies, "company_id")
         listing = _first_rows_of(links, tables, company_required, limit)
-    return first_rows(listing, ["position"], limit).select("position", *_COLUMNS)
+    return first_rows(listing.rows, ["position"], limit).select("position", *_COLUMNS)
+
+
+class _Few:
+    """The computed ``rows`` of a top-k list, whose bounds let scans skip most of a table."""
+
+    def __init__(self, top_k: DataFrame):
+        self._table = top_k.toArrow()
+        self.rows = top_k.sparkSession.createDataFrame(self._table).coalesce(1)
+
+    def bounds(self, column: str) -> tuple:
+        """The lowest and the highest value; None if there is none."""
+        return tuple(pc.min_max(self._table[column]).as_py().values())
+
+    def join_to(self, table: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+        """The rows of ``table`` that match, with these rows' columns or else their ``aggregates``.
+
+        Null years match each other, and null ids nothing.
+        """
+        ours = self.rows.groupBy(keys).agg(*aggregates) if aggregates else self.rows
+        for key in keys:
+            within = F.col(key).between(*self.bounds(key))
+            table = table.where(within | F.isnull(key) if self._table[key].null_count else within)
+        return _join(table, F.broadcast(ours) if len(self._table) <= BROADCAST_ROWS else ours, keys)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    theirs = {key: f"their_{key}" for key in keys}
+    matches = [
+        F.equal_null(key, other) if key == "year" else F.col(key) == F.col(other)
+        for key, other in theirs.items()
+    ]
+    return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def _newest_first(*ids: str) -> list[Column]:
@@ -97,31 +128,27 @@ def _newest_first(*ids: str) -> list[Column]:
 
 def _first_rows_of(
     links: DataFrame, tables: PatentTables, company_required: bool, kept: int
-) -> DataFrame:
+) -> _Few:
     """Look up the texts of the first ``kept`` links, cutting to ``kept`` rows after every join.
 
-    The cuts keep repeats in several tables from multiplying out.
+    The cuts keep repeats in several tables from multiplying out. A lookup is itself a top-k: each
+    version of an id gives at least one row, so only the first ``kept`` versions can be needed.
     """
     order = _newest_first(*LINK_COLUMNS)
     rows_before_link = F.rank().over(Window.orderBy(*order)) - 1
-    # A patent and one of its years as a single key, under which null years match too.
-    dated_patent = F.struct("patent_id", "year").alias("dated_patent")
-    rows = links = checkpoint(first_rows(links, order, kept).select("*", dated_patent))
-    for key, lookup, how in [
-        ("dated_patent", tables.patents.select(dated_patent, "title"), "inner"),
-        ("inventor_id", _people(tables), "inner"),
-        ("company_id", _owners(tables), "inner" if company_required else "left"),
+    listing = _Few(top_list(links, order, kept))
+    for keys, lookup, how in [
+        (["patent_id", "year"], tables.patents.select("patent_id", "year", "title"), "inner"),
+        (["inventor_id"], _people(tables), "inner"),
+        (["company_id"], _owners(tables), "inner" if company_required else "left"),
     ]:
-        by_text = ascending(*lookup.columns[1:])
-        versions = (
-            counted_join(lookup, links, kept, key, "left_semi")
-            .withColumn("version", F.row_number().over(Window.partitionBy(key).orderBy(*by_text)))
-            .where(F.col("version") <= kept)
-            .drop("version")
-        )
+        by_text = ascending(*lookup.columns[len(keys) :])
+        wanted = listing.join_to(lookup, keys, F.min("position").alias("first_use"))
+        versions = first_rows(wanted, ["first_use", *by_text], kept).drop("first_use")
         order = order + by_text
-        rows = first_rows(counted_join(rows, versions, kept * kept, key, how), order, kept)
-    return checkpoint(numbered(rows, order).withColumn("rows_before_link", rows_before_link))
+        rows = top_list(_join(listing.rows, versions.hint("merge"), keys, how), order, kept)
+        listing = _Few(rows.withColumn("rows_before_link", rows_before_link))
+    return listing
 
 
 def browse_recent(

@@ -27,6 +27,25 @@ def first_rows(df: DataFrame, order: Order, limit: int | None) -> DataFrame:
     return ordered if limit is None else ordered.limit(limit)
 
 
+def gathered(df: DataFrame, order: Order, limit: int) -> DataFrame:
+    """:func:`first_rows`, computed now. Spark then knows their true size, and reuse is free."""
+    return df.sparkSession.createDataFrame(first_rows(df, order, limit).toArrow()).coalesce(1)
+
+
+def first_of_each(df: DataFrame, group: str, order: Order, limit: int) -> DataFrame:
+    """Each group's first ``limit`` rows with their ``position``, however large one group is.
+
+    The rows that each task holds are cut first, so a group meets only as its tasks' best.
+    """
+
+    def cut(rows: DataFrame, *keys: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+    best_of_tasks = cut(df.withColumn("task", F.spark_partition_id()), group, "task")
+    return cut(best_of_tasks.drop("task"), group)
+
+
 def preview_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
     """The same ``n`` rows on every run: the lowest by ``order_by``, by default by all columns."""
     return first_rows(df, ascending(*(order_by or df.columns)), n)

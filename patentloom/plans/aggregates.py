@@ -18,6 +18,10 @@ _AGGREGATES = {
         t.patents, t.inventors, t.relationships
     ),
     "ownership": lambda t: companies.corporate_vs_independent(t.relationships),
+}
+
+# Listings come computed already.
+_LISTINGS = {
     "details": listings.patent_details,
     "recent": listings.recent_patents,
     "browsable": listings.browsable_listing,
@@ -42,12 +46,14 @@ class OpenStore:
 
     def aggregates(self, *names: str) -> list[DataFrame]:
         """The named aggregates; those not known yet are computed side by side."""
-        self._kept |= for_each(
-            self.tables.patents.sparkSession,
-            [name for name in names if name not in self._kept],
-            lambda name: checkpoint(_AGGREGATES[name](self.tables)),
-        )
+        unknown = [name for name in names if name not in self._kept]
+        self._kept |= for_each(self.tables.patents.sparkSession, unknown, self._compute)
         return [self._kept[name] for name in names]
 
+    def _compute(self, name: str) -> DataFrame:
+        if name in _LISTINGS:
+            return _LISTINGS[name](self.tables)
+        return checkpoint(_AGGREGATES[name](self.tables))
+
 
 Store = str | OpenStore

@@ -7,7 +7,7 @@ from patentloom.operators import listings
 from patentloom.operators.ordering import stack_named
 from patentloom.plans.exports import export_patent_details
 from patentloom.queries.sql_parts import INVENTORS, PATENTS
-from patentloom.scratch import checkpoint, new_folder
+from patentloom.scratch import new_folder
 from patentloom.sources.store import open_store
 
 _LISTING_ORDER = """year DESC NULLS LAST, patent_id, inventor_id, r.company_id NULLS LAST,
@@ -24,7 +24,7 @@ def _recent_sql(since: int, limit: int) -> str:
 
 
 def _browsable_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(listings.browsable_listing(open_store(spark, data_dir)))
+    return listings.browsable_listing(open_store(spark, data_dir))
 
 
 def patent_details_export(spark: SparkSession, data_dir: str) -> DataFrame:

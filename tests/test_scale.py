@@ -22,16 +22,22 @@ MINIATURE_CLUSTER = {
 # These iterate or write, so the plan that they return is only that of reading their result.
 RUN_WHEN_CALLED = {
     "analysis_report",
+    "browse_recent",
     "category_analysis",
     "chart_datasets",
     "chemistry_theme_keywords",
     "chemistry_themes",
     "collaboration_distance",
     "dashboard_snapshot",
+    "facet_values",
+    "harmonize_company_names",
     "inventor_influence",
     "inventor_networks",
+    "patent_details",
     "patent_details_export",
     "predict_patent_section",
+    "prior_art_candidates",
+    "recent_patents",
     "research_communities",
     "run_query_suite",
     "summary_report",
@@ -99,6 +105,28 @@ def test_no_cross_join_and_no_python_in_the_plan(spark, sample_dir, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|MapInArrow", plan)
 
 
+def test_listings_push_their_bounds_into_every_scan(spark, sample_dir, tmp_path, monkeypatch):
+    for name, table in open_store(spark, sample_dir)._asdict().items():
+        write_table(table, str(tmp_path), name)
+    plans, compute = [], listings._Few.__init__
+
+    def compute_and_note(few, top_k):
+        plans.append(plan_of(top_k))
+        compute(few, top_k)
+
+    monkeypatch.setattr(listings._Few, "__init__", compute_and_note)
+    with using_settings(spark, MINIATURE_CLUSTER | {"spark.sql.maxMetadataStringLength": "1000"}):
+        listings.recent_patents(open_store(spark, str(tmp_path)), limit=1_000)
+    *_, titles, people, owners = plans
+    for plan, key in [(titles, "year"), (titles, "patent_id"), (people, "inventor_id")]:
+        assert f"GreaterThanOrEqual({key}," in plan and f"LessThanOrEqual({key}," in plan
+    assert "LessThanOrEqual(company_id," in owners
+    for plan in (titles, people, owners):
+        assert not re.search("hashpartitioning|Cartesian|NestedLoop|Python", plan)
+        [broadcast] = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+        assert not re.search("title|inventor#|company#", broadcast)
+
+
 def test_class_prefixes_and_years_are_pushed_into_the_scan(spark, sample_dir, tmp_path):
     with using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(all_queries()["topic_trial_selection"](spark, sample_dir))
