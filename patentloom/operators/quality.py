@@ -17,7 +17,7 @@ from patentloom.operators.extract import (
     topic_patent_ids,
 )
 from patentloom.operators.filters import drop_incomplete
-from patentloom.operators.joins import distinct_keys, filter_by_keys
+from patentloom.operators.joins import distinct_keys, filter_by_keys, skew_join
 from patentloom.operators.ordering import stack, stack_named
 
 _DIGEST_LENGTH = 64
@@ -100,6 +100,21 @@ def cleaning_audit(counted: DataFrame, table: str) -> DataFrame:
     )
 
 
+def daily_counts(patents: DataFrame, relationships: DataFrame) -> DataFrame:
+    """The distinct patents of each ``filing_date``, and the inventors and companies on them."""
+    dated = distinct_keys(patents, "patent_id", "filing_date")
+    linked = (
+        skew_join(relationships, dated, "patent_id")
+        .groupBy("filing_date")
+        .agg(
+            F.count_distinct("inventor_id").alias("inventor_count"),
+            F.count_distinct("company_id").alias("company_count"),
+        )
+    )
+    days = dated.groupBy("filing_date").agg(F.count("*").alias("patent_count"))
+    return days.join(linked, "filing_date", "left").fillna(0)
+
+
 def conflicting_versions(table: DataFrame, id_column: str) -> DataFrame:
     """The ids whose rows disagree, with their number of rows and the ``columns`` that differ.
 

@@ -49,8 +49,14 @@ def check_inputs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, _FINDINGS))
 
 
-def require_all_good(findings: DataFrame) -> None:
-    """Raise :class:`MissingInputError` unless :func:`check_inputs` found all four files good."""
-    if faulty := findings.where("status != 'good'").take(len(RAW_INPUTS)):
-        faults = ", ".join(f"{row.input_name} is {row.status}" for row in faulty)
+def require_all_good(spark: SparkSession, raw_dir: str) -> None:
+    """Raise :class:`MissingInputError` unless all four files are good. It reads a row of each."""
+
+    def fault(name: str) -> str | None:
+        path = csv_path(raw_dir, name)
+        if not files.exists(spark, path):
+            return f"{name} is missing"
+        return f"{name} is empty" if scan_as_written(spark, path).isEmpty() else None
+
+    if faults := ", ".join(filter(None, for_each(spark, RAW_INPUTS, fault).values())):
         raise files.MissingInputError(f"{faults}. Run the extract job again.")

@@ -1,15 +1,17 @@
 """Turn the four raw CSV files into clean ones, with profiles and an account of the rows lost."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions import as_iso_date
 from patentloom.model import RAW_SCHEMAS, TABLE_NAMES, PatentTables
 from patentloom.operators import clean
 from patentloom.operators.filters import count_copies
-from patentloom.operators.ordering import ascending, stack_named, top_list
-from patentloom.operators.quality import cleaning_audit, profile_table
+from patentloom.operators.ordering import ascending, gathered, numbered, stack_named
+from patentloom.operators.quality import cleaning_audit
 from patentloom.plans.outputs import csv_path
 from patentloom.scratch import checkpoint, materialize, working_folder
 from patentloom.session import for_each
@@ -23,13 +25,18 @@ SAMPLE_ROWS = 3
 
 
 def clean_files(
-    spark: SparkSession, raw_dir: str, output_dir: str, keep_unassigned: bool = False
+    spark: SparkSession,
+    raw_dir: str,
+    output_dir: str,
+    keep_unassigned: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``clean_<table>.csv`` and ``<table>_profile.json`` for each table, replacing old ones.
 
     Returns the audit: each table's raw, distinct and complete rows, and the clean rows found by
     reading the output back. Each raw file is parsed once; its distinct rows then serve the
-    cleaning of every table and the audit.
+    cleaning of every table and the audit. Dates are written ``yyyy-MM-dd``, and may also come in
+    any of ``date_formats``.
     """
     inputs = {
         name: files.require(spark, csv_path(raw_dir, f"raw_{name}"), "Run the extract job first.")
@@ -41,6 +48,8 @@ def clean_files(
             return materialize(count_copies(scan_csv(spark, inputs[name], RAW_SCHEMAS[name])), work)
 
         distinct = PatentTables(**for_each(spark, TABLE_NAMES, distinct_rows))
+        dates = as_iso_date("filing_date", date_formats)
+        distinct = distinct._replace(patents=distinct.patents.withColumn("filing_date", dates))
         cleaned = _clean_tables(distinct, keep_unassigned)
 
         def save(name: str) -> DataFrame:
@@ -67,15 +76,21 @@ def _clean_tables(distinct: PatentTables, keep_unassigned: bool) -> PatentTables
 
 
 def write_profile(table: DataFrame, path: str) -> int:
-    """Write a table's rows, columns, nulls per column and a sample as JSON; return its rows."""
-    columns = profile_table(table).take(len(table.columns))
-    sample = top_list(table, ascending(*table.columns), SAMPLE_ROWS)
+    """Write a table's rows, columns, nulls per column and a sample as JSON; return its rows.
+
+    The values are counted during the scan that picks the sample.
+    """
+    seen, order = Observation(), ascending(*table.columns)
+    counts = [F.count(name).alias(name) for name in table.columns]
+    counted = table.observe(seen, F.count("*").alias("*"), *counts)
+    sample = numbered(gathered(counted, order, SAMPLE_ROWS), order)
+    filled = seen.get
     write_document(
         table.sparkSession,
         path,
-        rows=F.lit(columns[0].row_count),
-        columns=F.lit(len(columns)),
-        nulls=F.struct([F.lit(row.missing_count).alias(row.column_name) for row in columns]),
+        rows=F.lit(filled["*"]),
+        columns=F.lit(len(table.columns)),
+        nulls=F.struct([F.lit(filled["*"] - filled[name]).alias(name) for name in table.columns]),
         sample=ordered_list(sample, F.struct(*table.columns)),
     )
-    return columns[0].row_count
+    return filled["*"]

@@ -7,7 +7,7 @@ from patentloom.operators.clean import rejected_links
 from patentloom.operators.extract import TOPICS, Topic
 from patentloom.operators.listings import all_patent_details
 from patentloom.operators.technology import category_analysis
-from patentloom.plans.outputs import csv_path
+from patentloom.plans.outputs import csv_path, save_table
 from patentloom.scratch import checkpoint
 from patentloom.sources import files
 from patentloom.sources.bulk import read_sources
@@ -28,12 +28,9 @@ def export_patent_details(spark: SparkSession, store: str, output_dir: str) -> D
     return spark.read.schema(details.schema).parquet(path).select(details.columns)
 
 
-def quarantine_links(spark: SparkSession, raw: PatentTables, output_dir: str) -> DataFrame:
+def quarantine_links(raw: PatentTables, output_dir: str) -> DataFrame:
     """Set aside the links that cleaning drops as ``quarantined_links.parquet``; read them back."""
-    path = files.join(output_dir, "quarantined_links.parquet")
-    rejected = rejected_links(raw)
-    rejected.write.parquet(path, "overwrite")
-    return spark.read.schema(rejected.schema).parquet(path)
+    return save_table(rejected_links(raw), output_dir, "quarantined_links")
 
 
 def export_category_analysis(

@@ -1,8 +1,12 @@
 """Extract one technology topic from the bulk sources into the four raw CSV files."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions import as_iso_date
 from patentloom.model import TABLE_NAMES, BulkSources, PatentTables
 from patentloom.operators import extract
 from patentloom.operators.extract import TOPICS, Topic
@@ -10,41 +14,64 @@ from patentloom.operators.ordering import stack_named
 from patentloom.plans.outputs import save_csv
 from patentloom.scratch import materialize, working_folder
 from patentloom.session import for_each
-from patentloom.sources.bulk import open_sources
+from patentloom.sources.bulk import Form, Sources, log_lines, open_sources
+from patentloom.sources.tsv import LineReport
 
 
 def extract_by_class(
     spark: SparkSession,
-    source_dir: str,
+    sources: Sources,
     output_dir: str,
     prefix: str = TOPICS["chemistry"].prefix,
     cap: int | None = None,
     keep_unassigned: bool = False,
+    date_formats: Sequence[str] = (),
+    use: Form | None = None,
 ) -> DataFrame:
     """Extract the patents of a class prefix, with the inventors and companies on them.
 
-    ``cap`` makes a trial extract of that many patents. Returns each written table's rows and
-    distinct ids, read back.
+    ``cap`` makes a trial extract of that many patents. ``date_formats`` are accepted besides
+    ``yyyy-MM-dd``, and ``use`` chooses between a folder's archives and staged tables. Returns each
+    written table's rows and distinct ids, read back.
     """
-    sources, topic = open_sources(spark, source_dir), Topic.of_class(prefix)
-    return _extract(spark, sources, topic, output_dir, cap, keep_unassigned, linked_only=True)
+    topic = Topic.of_class(prefix)
+    with _reading(spark, sources, None, date_formats, use) as tables:
+        return _extract(spark, tables, topic, output_dir, cap, keep_unassigned, linked_only=True)
 
 
 def extract_named_topic(
     spark: SparkSession,
-    source_dir: str,
+    sources: Sources,
     output_dir: str,
     name: str,
     cap: int | None = None,
     keep_unassigned: bool = False,
+    date_formats: Sequence[str] = (),
+    use: Form | None = None,
 ) -> DataFrame:
     """Extract a named topic by full class code, keeping all inventors and companies.
 
     Each archive's first ``.tsv`` member is read, so archives may start with other files.
     """
     topic = Topic(extract.topic_named(name).prefix, "cpc_group")
-    sources = open_sources(spark, source_dir, member_suffix=".tsv")
-    return _extract(spark, sources, topic, output_dir, cap, keep_unassigned, linked_only=False)
+    with _reading(spark, sources, ".tsv", date_formats, use) as tables:
+        return _extract(spark, tables, topic, output_dir, cap, keep_unassigned, linked_only=False)
+
+
+@contextmanager
+def _reading(
+    spark: SparkSession,
+    sources: Sources,
+    member_suffix: str | None,
+    date_formats: Sequence[str],
+    use: Form | None,
+) -> Iterator[BulkSources]:
+    """The sources with dates in one format. What their archives held is logged afterwards."""
+    report = LineReport(spark)
+    tables = open_sources(spark, sources, member_suffix, use, report)
+    dates = as_iso_date("patent_date", date_formats)
+    yield tables._replace(patents=tables.patents.withColumn("patent_date", dates))
+    log_lines(report)
 
 
 def _extract(

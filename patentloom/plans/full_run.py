@@ -6,17 +6,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patentloom.operators.extract import TOPICS
+from patentloom.model import STORE_SCHEMAS
+from patentloom.operators.extract import TOPICS, topic_named
+from patentloom.operators.quality import daily_counts
 from patentloom.plans import reports
 from patentloom.plans.aggregates import OpenStore
 from patentloom.plans.charts import chart_datasets
-from patentloom.plans.checking import check_inputs, require_all_good
+from patentloom.plans.checking import require_all_good
 from patentloom.plans.cleaning import clean_files
-from patentloom.plans.extraction import extract_by_class
+from patentloom.plans.extraction import extract_by_class, extract_named_topic
 from patentloom.plans.loading import load_tables
 from patentloom.plans.outputs import csv_path
 from patentloom.plans.query_suite import run_query_suite
+from patentloom.plans.staging import stage_archives
 from patentloom.sources import files
+from patentloom.sources.bulk import Form, Sources
 from patentloom.sources.delimited import scan_csv
 
 log = logging.getLogger(__name__)
@@ -39,33 +43,43 @@ def _log_step(step: str) -> None:
 
 
 class ProjectRun:
-    """One topic's way from ``source_dir`` to the subfolders of ``output_dir``.
+    """One topic's way from its ``sources`` to the subfolders of ``output_dir``.
 
     Every stage leaves its output in storage (``raw``, ``clean``, ``store``, ``queries``,
     ``summary``, ``charts``, ``analysis``) and is then entered in ``progress.json``. Starting a
     stage strikes it and all that depends on it from that record, so stale or half-written output is
     never taken for finished. ``on_step`` hears of each stage, and of each table of the load as
     ``load:<table>``, before it starts, and may raise to stop the run.
+
+    A named ``topic`` takes the place of ``prefix``, and is extracted with all inventors and
+    companies. The other settings are those of the extract job.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        source_dir: str,
+        sources: Sources,
         output_dir: str,
         prefix: str = TOPICS["chemistry"].prefix,
         cap: int | None = None,
         keep_unassigned: bool = False,
         on_step: Callable[[str], None] = _log_step,
+        topic: str | None = None,
+        date_formats: Sequence[str] = (),
+        use: Form | None = None,
     ):
         self.spark = spark
         self.output_dir = output_dir
         self.on_step = on_step
+        self.topic = topic
+        self.prefix = prefix if topic is None else topic_named(topic).prefix
         self.selection = {
-            "source_dir": source_dir,
-            "prefix": prefix,
+            "sources": sources if isinstance(sources, str) else dict(sources),
+            **({"prefix": prefix} if topic is None else {"name": topic}),
             "cap": cap,
             "keep_unassigned": keep_unassigned,
+            "date_formats": date_formats,
+            "use": use,
         }
         self._store: OpenStore | None = None
 
@@ -93,7 +107,8 @@ class ProjectRun:
             progress = json.loads(files.read_text(self.spark, self.folder("progress.json")) or "")
         except json.JSONDecodeError:
             return []
-        return progress["finished"] if progress["selection"] == self.selection else []
+        is_same = progress["selection"] == json.loads(json.dumps(self.selection))
+        return progress["finished"] if is_same else []
 
     def folder(self, name: str) -> str:
         """The location of one of the run's outputs."""
@@ -111,9 +126,10 @@ class ProjectRun:
         spark, raw, clean = self.spark, self.folder("raw"), self.folder("clean")
         match stage:
             case "extract":
-                extract_by_class(spark, output_dir=raw, **self.selection)
+                extract = extract_named_topic if self.topic else extract_by_class
+                extract(spark, output_dir=raw, **self.selection)
             case "clean":
-                require_all_good(check_inputs(spark, raw))
+                require_all_good(spark, raw)
                 clean_files(spark, raw, clean, self.selection["keep_unassigned"])
             case "load":
                 load_tables(spark, clean, self.folder("store"), before_table=self._announce_table)
@@ -137,9 +153,11 @@ class ProjectRun:
         return self._store
 
     def _headings(self, **neutral: str) -> dict[str, str]:
-        """The reports' default headings speak of chemistry; other classes get neutral ones."""
-        prefix = self.selection["prefix"]
-        return {} if prefix == TOPICS["chemistry"].prefix else {"topic": f"CPC {prefix}", **neutral}
+        """The reports' default headings speak of chemistry; other topics get their own."""
+        if self.prefix == TOPICS["chemistry"].prefix:
+            return {}
+        code = f"CPC {self.prefix}"
+        return {"topic": f"{self.topic.title()} ({code})" if self.topic else code, **neutral}
 
 
 def _builds_on(stage: str | None, other: str) -> bool:
@@ -148,16 +166,53 @@ def _builds_on(stage: str | None, other: str) -> bool:
 
 def run_project(
     spark: SparkSession,
-    source_dir: str,
+    sources: Sources,
     output_dir: str,
     prefix: str = TOPICS["chemistry"].prefix,
     cap: int | None = None,
     keep_unassigned: bool = False,
     resume: bool = False,
+    **reading: object,
 ) -> DataFrame:
     """Run all stages for a class prefix and return the saved country ranking, read back."""
-    project = ProjectRun(spark, source_dir, output_dir, prefix, cap, keep_unassigned)
+    project = ProjectRun(spark, sources, output_dir, prefix, cap, keep_unassigned, **reading)
     project.run(resume=resume)
     ranking = project.answer("country_trends")
     counts = [ranking[name].cast("bigint") for name in ("patent_count", "inventor_count")]
     return ranking.select("country", *counts)
+
+
+def run_topic(
+    spark: SparkSession,
+    name: str,
+    sources: Sources,
+    output_dir: str,
+    resume: bool = False,
+    **settings: object,
+) -> DataFrame:
+    """Run all stages for a named topic and return the written summary, read back as rows."""
+    ProjectRun(spark, sources, output_dir, topic=name, **settings).run(resume=resume)
+    return reports.summary_as_rows(reports.read_summary(spark, output_dir))
+
+
+def ingest_release(
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str,
+    prefix: str = TOPICS["chemistry"].prefix,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Take in a release whatever its names, headers and date formats: stage, extract and clean.
+
+    Replaces the subfolders ``staged``, ``raw`` and ``clean``. Returns the patents, inventors and
+    companies of each filing date in the clean files, where a lost date format shows as a gap.
+    """
+    staged, raw, clean = (files.join(output_dir, name) for name in ("staged", "raw", "clean"))
+    stage_archives(spark, sources, staged)
+    extract_by_class(spark, staged, raw, prefix, date_formats=date_formats, use="staged")
+    clean_files(spark, raw, clean, date_formats=date_formats)
+    patents, links = (
+        scan_csv(spark, csv_path(clean, f"clean_{name}"), STORE_SCHEMAS[name])
+        for name in ("patents", "relationships")
+    )
+    return daily_counts(patents, links)

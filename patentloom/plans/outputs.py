@@ -1,4 +1,4 @@
-"""Saving a job's results as named CSV outputs, each checked by reading it back."""
+"""Saving a job's results as named outputs."""
 
 import logging
 from collections.abc import Mapping
@@ -18,12 +18,11 @@ def csv_path(folder: str, name: str) -> str:
 
 
 def save_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace one output, log the rows and bytes found in it, and return it read back as text."""
+    """Replace one output, log its size, and return it read back as text."""
     spark, path = df.sparkSession, csv_path(folder, name)
     sink_csv(df, path)
-    written = scan_csv(spark, path)
-    log.info("%s: %d rows, %d bytes", path, written.count(), files.size_in_bytes(spark, path))
-    return written
+    log.info("%s: %d bytes", path, files.size_in_bytes(spark, path))
+    return scan_csv(spark, path)
 
 
 def save_csvs(
@@ -31,3 +30,10 @@ def save_csvs(
 ) -> dict[str, DataFrame]:
     """:func:`save_csv` for several results at once."""
     return for_each(spark, results, lambda name: save_csv(results[name], folder, name))
+
+
+def save_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the Parquet table ``<name>.parquet`` and return it read back."""
+    path = files.join(folder, f"{name}.parquet")
+    df.write.parquet(path, "overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,6 +18,16 @@ ANALYSIS_TOPIC = "Chemistry Patents — Advanced Analysis"
 
 LEADERS = 10
 
+_SUMMARY_FILE = "patent_report.json"
+_SUMMARY_SCHEMA = """
+    report_title string, topic string,
+    total_patents long, total_inventors long, total_companies long,
+    top_inventors array<struct<rank int, name string, country string, patents long>>,
+    top_companies array<struct<rank int, name string, patents long>>,
+    top_countries array<struct<country string, patents long, inventors long, share double>>,
+    yearly_trends array<struct<year int, patents long>>
+"""
+
 
 def summary_report(
     spark: SparkSession,
@@ -57,7 +67,7 @@ def summary_report(
     }
     return write_document(
         spark,
-        files.join(folder, "patent_report.json"),
+        files.join(folder, _SUMMARY_FILE),
         report_title=F.lit(title),
         topic=F.lit(topic),
         **totals,
@@ -68,6 +78,12 @@ def summary_report(
     )
 
 
+def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The document that :func:`summary_report` has left in ``output_dir``."""
+    path = files.join(output_dir, "summary", _SUMMARY_FILE)
+    return spark.read.schema(_SUMMARY_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
+
+
 def analysis_report(
     spark: SparkSession, store: Store, output_dir: str, topic: str = ANALYSIS_TOPIC
 ) -> DataFrame:

@@ -8,38 +8,47 @@ from pyspark.sql.types import StructType
 from patentloom.model import SOURCE_SCHEMAS
 from patentloom.operators.ordering import stack_named
 from patentloom.operators.quality import measure_columns
+from patentloom.plans.outputs import save_csv
 from patentloom.session import for_each
-from patentloom.sources.archives import archive_header, scan_zipped_tsv
-from patentloom.sources.bulk import archives_path, staged_path
-
-# Stamped by whoever receives a delivery, so an archive need not hold it.
-_OPTIONAL_COLUMNS = {"delivered_at"}
+from patentloom.sources import bulk
+from patentloom.sources.headers import conform_schema
+from patentloom.sources.tsv import LineReport, scan_by_rules
 
 
 def stage_archives(
     spark: SparkSession,
-    source_dir: str,
+    sources: bulk.Sources,
     output_dir: str,
     member_suffix: str | None = None,
     columns: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Store each of the eight sources as a table, replacing an earlier run's.
 
+    Columns are found by keyword in each archive's own header and stored under their usual names.
     Every row and value survives; only empty text becomes null. ``columns`` narrows the sources it
-    names. Returns the rows, nulls, distinct values and characters of each stored text column, to
-    reconcile with the sender.
+    names. ``archive_report.csv`` lists each archive's rows and damaged lines. Returns the rows,
+    nulls, distinct values and characters of each stored text column, to reconcile with the sender.
     """
-    paths = {source: archives_path(spark, source_dir, source) for source in SOURCE_SCHEMAS}
+    report = LineReport(spark)
+
+    def read(source: str) -> DataFrame:
+        rules = bulk.HEADER_RULES[source] | bulk.FURTHER_HEADER_RULES.get(source, {})
+        wanted = (columns or {}).get(source, SOURCE_SCHEMAS[source].names)
+        rules = {column: rules[column] for column in wanted}
+        paths = bulk.archive_paths(spark, sources, source)
+        texts = scan_by_rules(spark, paths, rules, member_suffix, report)
+        return conform_schema(texts, SOURCE_SCHEMAS[source], texts.columns)
+
+    tables = for_each(spark, SOURCE_SCHEMAS, read)
 
     def stage(source: str) -> DataFrame:
-        declared = SOURCE_SCHEMAS[source]
-        absent = _OPTIONAL_COLUMNS - set(archive_header(spark, paths[source], member_suffix))
-        wanted = (columns or {}).get(source, [n for n in declared.names if n not in absent])
-        table = scan_zipped_tsv(spark, paths[source], declared, wanted, member_suffix)
-        table.write.parquet(staged_path(output_dir, source), "overwrite")
-        texts = StructType([declared[name] for name, kind in table.dtypes if kind == "string"])
-        return measure_columns(spark.read.schema(texts).parquet(staged_path(output_dir, source)))
+        table, path = tables[source], bulk.staged_path(output_dir, source)
+        table.write.parquet(path, "overwrite")
+        texts = StructType([table.schema[name] for name, kind in table.dtypes if kind == "string"])
+        return measure_columns(spark.read.schema(texts).parquet(path))
 
     measures = for_each(spark, SOURCE_SCHEMAS, stage)
+    bulk.log_lines(report)
+    save_csv(report.table().coalesce(1), output_dir, "archive_report")
     named = {f"bulk_{source}": rows for source, rows in measures.items()}
     return stack_named("source", named).drop("position", "data_type")

@@ -141,9 +141,7 @@ SELECT DISTINCT * FROM raw_relationships WHERE {_HAS_PATENT} AND {_HAS_INVENTOR}
 
 def quarantine_bad_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that cleaning drops, each with its reason, set aside in a table."""
-    return quarantine_links(
-        spark, read_raw_tables(spark, data_dir), new_folder(spark, "quarantine")
-    )
+    return quarantine_links(read_raw_tables(spark, data_dir), new_folder(spark, "quarantine"))
 
 
 QUARANTINE_BAD_LINKS_SQL = f"""

@@ -4,7 +4,7 @@ import csv
 import io
 import random
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -95,11 +95,12 @@ def write_zip(path: Path, members: dict[str, str]) -> str:
     return str(path)
 
 
-def write_archives(folder: Path, **rows: Rows) -> str:
+def write_archives(folder: Path, names: Mapping[str, str] | None = None, **rows: Rows) -> str:
     """A source folder with one archive for each of the eight sources."""
     for source, schema in SOURCE_SCHEMAS.items():
         text = delimited_text(schema.names, rows.get(f"bulk_{source}", []))
-        write_zip(folder / f"bulk_{source}.tsv.zip", {f"{source}.tsv": text})
+        name = names[source] if names else f"bulk_{source}.tsv.zip"
+        write_zip(folder / name, {f"{source}.tsv": text})
     return str(folder)
 
 

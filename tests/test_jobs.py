@@ -75,6 +75,23 @@ def test_extraction_writes_the_four_raw_files(spark, tmp_path, staged):
     assert records(tmp_path / "raw_inventors.csv") == [["a", "ada king", " us"], ["b", "Bo", "NA"]]
 
 
+def test_a_new_archive_beside_a_staged_table_is_never_ignored(spark, tmp_path, caplog):
+    sources = write_archives(tmp_path / "sources", **SMALL_SOURCES)
+    stage_archives(spark, sources, sources)
+    # A later archive with headers of its own, and one line deliberately too long.
+    later = {"rows.tsv": "raw_organization\tfinal_assignee_id\nAcme Two\tx\na\tb\tc\n"}
+    write_zip(tmp_path / "sources" / "bulk_assignees" / "later.zip", later)
+    with pytest.raises(ValueError, match="say which to use"):
+        extract_by_class(spark, sources, str(tmp_path))
+
+    extract_by_class(spark, sources, str(tmp_path), use="archives")
+    assert records(tmp_path / "raw_companies.csv") == [["x", "ACME llc"], ["x", "Acme Two"]]
+    [noted] = [record for record in caplog.records if "later.zip" in record.message]
+    assert noted.levelno == logging.WARNING and "'skipped': 1" in noted.message
+    extract_by_class(spark, sources, str(tmp_path), use="staged")
+    assert records(tmp_path / "raw_companies.csv") == [["x", "ACME llc"]]
+
+
 def test_named_topic_keeps_everyone_and_skips_other_members(spark, tmp_path):
     sources = write_archives(tmp_path / "sources", **SMALL_SOURCES)
     members = {"read me.txt": "notes", "codes.tsv": "Patent_ID\tsymbol\n4\tF21V3/04\n1\tC07D1/00\n"}
@@ -117,7 +134,15 @@ def test_check_counts_records_and_reports_faults_without_failing(spark, tmp_path
         ("raw_relationships", "missing", None, None, None, False),
     ]
     with pytest.raises(MissingInputError, match="raw_relationships is missing"):
-        require_all_good(findings)
+        require_all_good(spark, folder)
+
+
+def test_what_a_killed_extract_left_behind_is_empty(spark, tmp_path):
+    folder = write_csvs(tmp_path, **{name: RAW[name] for name in RAW if name != "raw_patents"})
+    write_csvs(tmp_path / "raw_patents.csv" / "_temporary" / "0", **RAW)
+    assert rows_of(check_inputs(spark, folder))[0] == ("raw_patents", "empty", 0, "", 0, False)
+    with pytest.raises(MissingInputError, match="raw_patents is empty"):
+        require_all_good(spark, folder)
 
 
 def test_cleaning_writes_files_profiles_and_an_audit(spark, tmp_path, caplog):
