@@ -25,7 +25,7 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, location: str) -> i
     table = current_patents(spark, location)
     version = F.struct(*_PRECEDENCE)
     offered = delivery.groupBy("patent_id").agg(F.max(version).alias("offered"))
-    stored = table.read().join(offered, "patent_id", "left_semi")
+    stored = table.lookup(offered)
     changes, changed_rows = counted_checkpoint(
         offered.join(stored.select("patent_id", version.alias("stored")), "patent_id", "left")
         .where(F.isnull("stored") | (F.col("offered") > F.col("stored")))

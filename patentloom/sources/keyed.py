@@ -1,20 +1,27 @@
 """A Parquet table with one row per key, kept current by upserts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patentloom.sources import files
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _SNAPSHOT, _SINCE = "changes", "snapshot", "since-"
+
+# A lookup narrows its scan to at most this many ranges of keys.
+_KEY_RANGES = 64
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 class KeyedTable:
-    """A folder of numbered writes, of which the last snapshot and the changes after it are live.
+    """A folder of numbered writes, each sorted by ``key``; the latest row of a key counts.
 
-    An upsert writes only its own rows, so it costs the size of the batch, not of the table. A
-    write counts once Spark has marked it ``_SUCCESS`` and is never touched again: a stop at any
-    moment leaves the last complete state. One process writes at a time.
+    An upsert writes only its own rows, and a lookup reads only the parts near its keys. A write
+    counts once Spark has marked it ``_SUCCESS`` and is never touched again, so readers and a stop
+    at any moment see the last complete state. One process writes at a time.
     """
 
     def __init__(
@@ -22,41 +29,50 @@ class KeyedTable:
         spark: SparkSession,
         location: str,
         schema: StructType,
-        key: str,
+        *key: str,
         max_changes: int = 32,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self.key = key
+        self.key = list(key)
         self.max_changes = max_changes
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written yet."""
-        live = self._live_writes()
-        if not live:
-            return self.spark.createDataFrame([], self.schema)
-        base = self.spark.read.schema(self.schema).parquet(live[0])
-        if len(live) == 1:
-            return base
-        latest = (
-            self.spark.read.schema(self.schema)
-            .parquet(*live[1:])
-            .select(F.struct("*").alias("row"), F.col("_metadata.file_path").alias("write"))
-            .groupBy(F.col("row")[self.key])
-            .agg(F.max_by("row", "write").alias("row"))
-            .select("row.*")
-        )
-        return latest.unionByName(base.join(latest, self.key, "left_anti"))
+        return self._latest(self._live_writes(), F.lit(True))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key column has a value that it has in ``wanted``.
+
+        The wanted values are summed up as ranges, by which Parquet skips row groups and pages.
+        """
+        live, column = self._live_writes(), self.key[0]
+        ids = wanted.select(column)
+        near = _within_ranges(ids, column) if live else F.lit(False)
+        return self._latest(live, near).join(ids, column, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key once.
+        """Insert or replace ``rows``, which hold each key once. Sorting reads them twice.
 
-        After ``max_changes`` upserts the table is folded into a new snapshot, to keep reads cheap.
+        Beyond ``max_changes`` live writes, the newest are folded into one. An older write joins
+        them only if it is not much larger than they are together, so a row is rewritten only
+        logarithmically often, and small deliveries never rewrite a large table.
         """
         self._write(rows, _CHANGES)
-        if len(self._live_writes()) > self.max_changes:
-            self._write(self.read(), _SNAPSHOT)
+        live = self._live_writes()
+        if len(live) <= self.max_changes:
+            return
+        sizes = [files.size_in_bytes(self.spark, write) for write in live]
+        first = len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        folded = self._latest(live[first:], F.lit(True))
+        self._write(folded, f"{_SINCE}{_number(live[first])}" if first else _SNAPSHOT)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, in one step."""
+        self._write(rows, _SNAPSHOT)
 
     def superseded(self) -> list[str]:
         """The folders that no longer matter, which the table's owner may archive or remove."""
@@ -64,18 +80,56 @@ class KeyedTable:
         older = [write for write in files.children(self.spark, self.location) if write not in live]
         return [write for write in older if live and write < live[-1]]
 
+    def _latest(self, writes: list[str], wanted: Column) -> DataFrame:
+        if not writes:
+            return self.spark.createDataFrame([], self.schema)
+        base = self.spark.read.schema(self.schema).parquet(writes[0]).where(wanted)
+        if len(writes) == 1:
+            return base
+        latest = (
+            self.spark.read.schema(self.schema)
+            .parquet(*writes[1:])
+            .where(wanted)
+            .groupBy(self.key)
+            .agg(F.max_by(F.struct("*"), "_metadata.file_path").alias("row"))
+            .select("row.*")
+        )
+        return latest.unionByName(base.join(latest, self.key, "left_anti"))
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         earlier = files.children(self.spark, self.location)
-        number = int(files.name_of(earlier[-1]).partition("-")[0]) + 1 if earlier else 0
+        number = _number(earlier[-1]) + 1 if earlier else 0
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+            "parquet.block.size": _ROW_GROUP_BYTES,
+        }
         folder = files.join(self.location, f"{number:010d}-{kind}")
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.select(self.schema.names).write.options(**marked).parquet(folder)
+        rows.select(self.schema.names).orderBy(self.key).write.options(**options).parquet(folder)
 
     def _live_writes(self) -> list[str]:
-        live: list[str] = []
+        live, folded_from = [], None
         for write in reversed(files.children(self.spark, self.location)):
+            if folded_from is not None and _number(write) >= folded_from:
+                continue
             if files.exists(self.spark, files.join(write, "_SUCCESS")):
                 live.insert(0, write)
                 if write.endswith(_SNAPSHOT):
                     break
+                if since := files.name_of(write).partition(_SINCE)[2]:
+                    folded_from = int(since)
         return live
+
+
+def _number(write: str) -> int:
+    return int(files.name_of(write).partition("-")[0])
+
+
+def _within_ranges(ids: DataFrame, column: str) -> Column:
+    """A filter that all ``ids`` pass, and that is exact if they are few."""
+    ranges = (
+        ids.repartitionByRange(_KEY_RANGES, column)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(column), F.max(column))
+        .take(_KEY_RANGES)
+    )
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))

@@ -17,6 +17,8 @@ from patentloom.streaming.patents import (
     start_topic_extract,
     start_weekly_delivery_check,
     start_yearly_trends,
+    weekly_deliveries_table,
+    yearly_trends_table,
 )
 
 __all__ = [
@@ -29,4 +31,6 @@ __all__ = [
     "start_weekly_delivery_check",
     "start_yearly_trends",
     "table_path",
+    "weekly_deliveries_table",
+    "yearly_trends_table",
 ]

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from patentloom.session import defaults_applied, is_local
 from patentloom.sources import files
+from patentloom.sources.keyed import KeyedTable
 
 BYTES_PER_BATCH = 8 * 1024**3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,13 +47,43 @@ def append_rows(rows: DataFrame, folder: str, every: str | None) -> StreamingQue
     return _start(rows.sparkSession, writer, folder, every)
 
 
-def rewrite_totals(totals: DataFrame, folder: str, every: str | None) -> StreamingQuery:
-    """Rewrite a small aggregate, such as one row per week, after each batch."""
+def publish_totals(
+    totals: DataFrame, table: KeyedTable, folder: str, every: str | None
+) -> StreamingQuery:
+    """After each batch, publish a new version of a small aggregate, such as one row per week.
+
+    The version before stays readable until the new one is complete.
+    """
+
+    def publish(batch: DataFrame, _number: int) -> None:
+        table.replace(batch.sparkSession.createDataFrame(batch.toArrow()).coalesce(1))
+
+    return write_batches(totals, "complete", publish, folder, every)
+
 
-    def rewrite(batch: DataFrame, _number: int) -> None:
-        batch.write.parquet(table_path(folder), "overwrite")
+def fixed_setting(
+    spark: SparkSession, folder: str, name: str, asked: int | None, default: int
+) -> int:
+    """A setting that a job's state depends on: stored at its first start, checked ever after."""
+    path = files.join(folder, f"{name}.txt")
+    stored = files.read_text(spark, path)
+    if not stored:
+        files.write_text(spark, path, str(asked or default))
+        return asked or default
+    if asked not in (None, int(stored)):
+        raise ValueError(f"The job in {folder} was started with {name}={stored} for good.")
+    return int(stored)
 
-    return write_batches(totals, "complete", rewrite, folder, every)
+
+def state_partitions(spark: SparkSession) -> int:
+    """The number of state partitions that a new job gets.
+
+    Spark cannot adapt it, and on one machine its default of 200 would make every batch take a
+    minute. There the default is one per core.
+    """
+    if spark.conf.get(_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def write_batches(
@@ -69,14 +101,9 @@ def write_batches(
 def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
 ) -> StreamingQuery:
-    """Poll at an interval such as ``10 minutes``; without one, catch up and stop.
-
-    Spark cannot adapt the number of state partitions, and on one machine its default of 200 would
-    make every batch take a minute. There the default is one per core.
-    """
+    """Poll at an interval such as ``10 minutes``; without one, catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with defaults_applied(spark, one_per_core if is_local(spark) else {}):
+    with defaults_applied(spark, {_PARTITIONS: str(state_partitions(spark))}):
         return writer.trigger(**trigger).start(checkpointLocation=files.join(folder, "progress"))
 
 

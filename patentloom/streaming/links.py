@@ -4,6 +4,7 @@ A repeat must be recognised however late it comes, so these jobs remember every
 That state lives on disk, and is keyed by whole links so that it spreads evenly over executors.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +23,14 @@ from patentloom.scratch import materialize, working_folder
 from patentloom.session import for_each
 from patentloom.sources import files
 from patentloom.sources.keyed import KeyedTable
-from patentloom.streaming.arrivals import append_rows, state_on_disk, table_path, write_batches
+from patentloom.streaming.arrivals import (
+    append_rows,
+    fixed_setting,
+    state_on_disk,
+    state_partitions,
+    table_path,
+    write_batches,
+)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
@@ -75,19 +83,23 @@ def start_bridge(
     assignee_links: DataFrame,
     folder: str,
     every: str | None = None,
-    salts: int = 4,
+    salts: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct link as soon as both its inventor link and assignee link have come.
 
     A patent's inventors are spread over ``salts`` state keys and its few owners are repeated under
-    each, so a huge team does not land in one partition. Keep ``salts`` fixed across restarts.
+    each, so a huge team does not land in one partition. More salts spread a team further but store
+    every owner more often; the default is the square root of twice the state partitions. The number
+    is stored with the job, and a restart with another one is refused.
     """
+    spark = inventor_links.sparkSession
+    salts = fixed_setting(spark, folder, "salts", salts, math.isqrt(2 * state_partitions(spark)))
     people = first_sightings(inventor_side(inventor_links))
     people = people.withColumn("salt", F.pmod(F.hash("inventor_id"), F.lit(salts)))
     owners = first_sightings(company_side(assignee_links))
     owners = owners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     bridge = people.join(owners, ["patent_id", "salt"]).select(*LINK_COLUMNS)
-    with state_on_disk(bridge.sparkSession):
+    with state_on_disk(spark):
         return append_rows(bridge, folder, every)
 
 
@@ -109,5 +121,10 @@ def start_inventor_tiers(links: DataFrame, folder: str, every: str | None = None
         .agg(F.count("*").alias("patent_count"))
         .withColumn("tier", productivity_tier("patent_count"))
     )
+
+    def upsert(batch: DataFrame, _number: int) -> None:
+        with working_folder(batch.sparkSession, "tiers") as work:
+            table.upsert(materialize(batch, work))
+
     with state_on_disk(links.sparkSession):
-        return write_batches(tiers, "update", lambda batch, _: table.upsert(batch), folder, every)
+        return write_batches(tiers, "update", upsert, folder, every)

@@ -1,8 +1,9 @@
 """Streaming jobs over arriving patent records. Their state is at most one row per week."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from patentloom.functions import utc_date, week_start
 from patentloom.model import STORE_SCHEMAS
@@ -10,7 +11,8 @@ from patentloom.operators.extract import Topic, patent_records, topic_patent_ids
 from patentloom.operators.trends import count_per_year
 from patentloom.scratch import materialize
 from patentloom.sources.headers import conform_schema
-from patentloom.streaming.arrivals import append_rows, rewrite_totals
+from patentloom.sources.keyed import KeyedTable
+from patentloom.streaming.arrivals import append_rows, publish_totals, table_path
 
 
 def start_topic_extract(
@@ -25,12 +27,19 @@ def start_topic_extract(
     return append_rows(patent_records(in_topic, "delivered_at"), folder, every)
 
 
+def yearly_trends_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that :func:`start_yearly_trends` keeps current in ``folder``."""
+    schema = StructType.fromDDL("year int, patent_count long")
+    return KeyedTable(spark, table_path(folder), schema, "year")
+
+
 def start_yearly_trends(
     patents: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the patents per year current as raw or clean patent rows arrive."""
     typed = conform_schema(patents, STORE_SCHEMAS["patents"], ["patent_id", "year"])
-    return rewrite_totals(count_per_year(typed), folder, every)
+    table = yearly_trends_table(patents.sparkSession, folder)
+    return publish_totals(count_per_year(typed), table, folder, every)
 
 
 def weekly_deliveries(records: DataFrame) -> DataFrame:
@@ -50,8 +59,15 @@ def weekly_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def weekly_deliveries_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table that :func:`start_weekly_delivery_check` keeps current in ``folder``."""
+    columns = "week_start date, row_count long, incomplete_rows long, max_delay_days int"
+    return KeyedTable(spark, table_path(folder), StructType.fromDDL(columns), "week_start")
+
+
 def start_weekly_delivery_check(
     records: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`weekly_deliveries` current as source records arrive."""
-    return rewrite_totals(weekly_deliveries(records), folder, every)
+    table = weekly_deliveries_table(records.sparkSession, folder)
+    return publish_totals(weekly_deliveries(records), table, folder, every)

@@ -12,8 +12,10 @@ from patentloom import streaming
 from patentloom.model import text_schema
 from patentloom.operators.extract import TOPICS
 from patentloom.plans.deliveries import current_patents, merge_delivery
+from patentloom.sources import keyed
 from patentloom.sources.keyed import KeyedTable
 from tests.compare import assert_rows
+from tests.settings import using_settings
 from tests.tables import SCHEMAS, arrow_table, frame, raw_tables
 
 SUNDAY_NIGHT = datetime(2021, 3, 7, 23, 59, tzinfo=UTC)
@@ -67,19 +69,23 @@ def test_topic_extract_keeps_repeats_but_not_replays(spark, tmp_path):
 
 def test_yearly_trend_is_stored_after_every_batch(spark, tmp_path):
     job = Job(spark, tmp_path, streaming.start_yearly_trends, ["raw_patents"])
+    trend = streaming.yearly_trends_table(spark, str(tmp_path))
     query = job.start(every="100 milliseconds")
     try:
         job.deliver([("1", "T", None, "2020.0"), (None, "T", None, "2020"), ("2", "T", None, "x")])
         query.processAllAvailable()
-        assert_rows(job.result(), [(2020, 1)])
+        assert_rows(trend.read(), [(2020, 1)])
         job.deliver([("1", "T", None, "2020")])
         query.processAllAvailable()
-        assert_rows(job.result(), [(2020, 2)])
+        assert_rows(trend.read(), [(2020, 2)])
     finally:
         query.stop()
+    # As if the job had died in the middle of its next write.
+    (tmp_path / "table" / "0000000009-snapshot" / "_temporary").mkdir(parents=True)
+    assert_rows(trend.read(), [(2020, 2)])
     job.lose_last_commit()
     job.run([("3", "T", None, "1976"), ("4", "T", None, "1975")])
-    assert_rows(job.result(), [(1976, 1), (2020, 2)])
+    assert_rows(trend.read(), [(1976, 1), (2020, 2)])
 
 
 def test_no_delivery_is_too_late_for_its_week(spark, tmp_path):
@@ -90,7 +96,7 @@ def test_no_delivery_is_too_late_for_its_week(spark, tmp_path):
     job.lose_last_commit()
     job.run([("3", None, "2021-03-01", "", SUNDAY_NIGHT), ("4", None, "soon", "T", MONDAY)])
     assert_rows(
-        job.result(),
+        streaming.weekly_deliveries_table(spark, str(tmp_path)).read(),
         [(date(2021, 3, 1), 1, 1, 6), (date(2021, 3, 8), 2, 1, -2), (date(2027, 3, 8), 1, 1, None)],
     )
 
@@ -130,6 +136,18 @@ def test_either_side_of_the_bridge_may_come_first(spark, tmp_path):
     assert_rows(job.result(), expected)
 
 
+def test_the_bridge_keeps_the_salts_it_was_started_with(spark, tmp_path):
+    job = Job(
+        spark, tmp_path, streaming.start_bridge, ["bulk_patent_inventors", "bulk_patent_assignees"]
+    )
+    job.deliver([("1", f"i{n}") for n in range(20)], [])
+    job.start(salts=9).awaitTermination()
+    with pytest.raises(ValueError, match="salts=9"):
+        job.start(salts=2)
+    job.run([], [("1", "x")])
+    assert job.result().count() == 20
+
+
 def test_a_returning_patent_counts_once_towards_a_tier(spark, tmp_path):
     job = Job(spark, tmp_path, streaming.start_inventor_tiers, ["raw_relationships"])
     tiers = streaming.inventor_tiers_table(spark, str(tmp_path))
@@ -190,3 +208,22 @@ def test_keyed_table_folds_changes_and_ignores_unfinished_writes(spark, tmp_path
         table.upsert(frame(spark, schema, rows))
     assert_rows(table.read(), [("a", None), ("b", "1"), ("c", "4")])
     assert len(table.superseded()) == 4
+
+
+def test_small_upserts_neither_read_nor_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_ROW_GROUP_BYTES", 50_000)
+    schema = text_schema("key", "value")
+    table = KeyedTable(spark, str(tmp_path), schema, "key", max_changes=3)
+    table.upsert(spark.range(200_000).selectExpr("string(id) AS key", "md5(key) AS value"))
+
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(frame(spark, schema, [("10",), ("150000",), ("99",), ("new",)]))
+        assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
+
+    for number in range(6):
+        table.upsert(frame(spark, schema, [("7", str(number)), (f"new{number}", None)]))
+    assert table.superseded() and not any("0000000000" in write for write in table.superseded())
+    assert table.read().count() == 200_006
+    assert_rows(table.lookup(frame(spark, schema, [("7",)])), [("7", "5")])
