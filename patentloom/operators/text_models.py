@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from patentloom.functions import words
 from patentloom.operators.extract import Topic, patent_records, topic_patent_ids
 from patentloom.operators.joins import filter_by_keys, skew_join
+from patentloom.operators.ordering import stack
 from patentloom.operators.technology import MAIN_SECTIONS
-from patentloom.scratch import materialize
+from patentloom.scratch import checkpoint, materialize
 
 # Words are hashed to this many terms, which bounds the set that any one patent can have.
 _TERMS = 2**20
@@ -19,8 +20,11 @@ _TERMS = 2**20
 # A patent with more titles and abstracts than this has its terms gathered one at a time.
 _FEW_TEXTS = 32
 
+_PATENTS_PER_CLUSTERING_TASK = 5_000
 
-def _texts(patents: DataFrame, abstracts: DataFrame) -> DataFrame:
+
+def patent_texts(patents: DataFrame, abstracts: DataFrame) -> DataFrame:
+    """``patent_id, text`` for every title and every abstract."""
     titles = patents.select("patent_id", F.col("patent_title").alias("text"))
     return titles.union(abstracts.select("patent_id", "patent_abstract"))
 
@@ -31,7 +35,7 @@ def patent_terms(patents: DataFrame, abstracts: DataFrame, chosen: DataFrame) ->
     The few texts of an ordinary patent are merged as arrays. Those of a patent with very many are
     broken into single terms first, so that what is gathered never outgrows the vocabulary.
     """
-    texts = _texts(patents, abstracts)
+    texts = patent_texts(patents, abstracts)
     counted = chosen.join(texts.groupBy("patent_id").count(), "patent_id")
     terms = F.transform(words("text"), lambda word: F.pmod(F.hash(word), F.lit(_TERMS)))
     pieces = F.when(F.col("count") <= _FEW_TEXTS, F.array(terms)).otherwise(
@@ -107,12 +111,13 @@ def patent_themes(
 
     A ``theme`` depends only on the set of words in the patent's texts. Patents without a telling
     word have no direction to compare and go to theme 0. Class codes play no part;
-    ``main_subclass`` is returned to help in reading the themes.
+    ``main_subclass`` is returned to help in reading the themes. Themes are numbered by size, and
+    the same patents give the same themes however their tables are partitioned.
     """
     members = filter_by_keys(topic_patent_ids(cpc, topic), patents, "patent_id")
     terms = materialize(patent_terms(patents, abstracts, members))
     hashing = HashingTF(inputCol="terms", outputCol="used", numFeatures=features, binary=True)
-    k_means = KMeans(k=themes, distanceMeasure="cosine", seed=seed, predictionCol="theme")
+    k_means = KMeans(k=themes, distanceMeasure="cosine", seed=seed, predictionCol="cluster")
     themed = _cluster(hashing.transform(terms), k_means).select("patent_id", "theme")
     return themed.join(main_codes(cpc, "cpc_subclass", "main_subclass"), "patent_id", "left")
 
@@ -128,8 +133,14 @@ def _cluster(used: DataFrame, k_means: KMeans) -> DataFrame:
     telling = vectors.where("is_telling")
     if not _differ(telling, "features"):
         return _in_theme_zero(vectors)
-    clustered = k_means.fit(telling).transform(telling)
-    return clustered.unionByName(_in_theme_zero(vectors.where("not is_telling")))
+    # Starting centres are drawn partition by partition, so the layout must follow from the ids.
+    tasks = 1 + telling.count() // _PATENTS_PER_CLUSTERING_TASK
+    telling = checkpoint(telling.repartition(tasks, "patent_id").sortWithinPartitions("patent_id"))
+    clustered = materialize(k_means.fit(telling).transform(telling).select("patent_id", "cluster"))
+    largest_first = Window.orderBy(F.count("*").desc(), F.min("patent_id"))
+    numbers = clustered.groupBy("cluster").agg(F.row_number().over(largest_first).alias("place"))
+    themed = clustered.join(F.broadcast(numbers), "cluster").withColumn("theme", F.col("place") - 1)
+    return stack([themed, _in_theme_zero(vectors.where("not is_telling"))])
 
 
 def _in_theme_zero(patents: DataFrame) -> DataFrame:
@@ -152,7 +163,7 @@ def theme_keywords(
     sizes = themed.groupBy("theme").agg(F.count("*").alias("size"))
     sizes = sizes.withColumn("everyone", F.sum("size").over(Window.partitionBy()))
     uses = (
-        skew_join(_texts(patents, abstracts), themed, "patent_id")
+        skew_join(patent_texts(patents, abstracts), themed, "patent_id")
         .select("theme", "patent_id", F.explode(F.array_distinct(words("text"))).alias("word"))
         .groupBy("theme", "word")
         .agg(F.count_distinct("patent_id").alias("patents"))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.operators import text_models
 from patentloom.operators.extract import TOPICS
+from patentloom.plans.themes import map_themes
+from patentloom.scratch import new_folder
 from patentloom.sources.bulk import read_sources
 
 
@@ -21,5 +23,4 @@ def chemistry_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chemistry_theme_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that best name each chemistry theme, as a legend for the map."""
-    texts = read_sources(spark, data_dir, "patents", "abstracts")
-    return text_models.theme_keywords(*texts, chemistry_themes(spark, data_dir))
+    return map_themes(spark, data_dir, new_folder(spark, "themes"))

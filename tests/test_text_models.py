@@ -6,8 +6,10 @@ from math import log
 
 from patentloom.operators import text_models
 from patentloom.operators.extract import TOPICS
+from patentloom.plans.themes import map_themes
 from patentloom.queries import text_models as queries
 from tests.compare import assert_rows
+from tests.settings import using_settings
 from tests.tables import frame
 
 VOCABULARY = {
@@ -101,6 +103,19 @@ def test_themes_of_the_supplied_patents_line_up_with_their_subclasses(spark, lar
     assert commonest / sum(counts.total() for counts in subclasses.values()) >= 0.45
 
 
+def test_the_stored_map_has_the_same_themes_under_another_partitioning(
+    spark, larger_sample_dir, tmp_path
+):
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with using_settings(spark, settings):
+        map_themes(spark, larger_sample_dir, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "themes.parquet"))
+    assert_rows(queries.chemistry_themes(spark, larger_sample_dir), stored.collect())
+
+
 def test_keywords_are_common_in_their_theme_and_rare_elsewhere(spark):
     patents = [("1", NEW, "the Acid acid"), ("1", NEW, "the acid"), ("2", NEW, "the acid")]
     patents += [("3", NEW, "the diode"), ("4", NEW, None), ("other topic", NEW, "diode")]
