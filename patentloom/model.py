@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -105,3 +106,11 @@ SOURCE_SCHEMAS = {
     "assignees": text_schema("assignee_id", "name_first", "name_last", "organization"),
     "locations": text_schema("location_id", "city", "country"),
 }
+
+# Owners as they were registered, where one firm may have many ids. These ids are numbers.
+REGISTRY_SCHEMAS = {
+    "companies": text_schema("company_id", "name", company_id=LongType()),
+    "patent_owners": text_schema(
+        "patent_id", "company_id", patent_id=LongType(), company_id=LongType()
+    ),
+}

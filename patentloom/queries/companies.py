@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.operators import companies
+from patentloom.plans.harmonizing import harmonize_companies
 from patentloom.queries.sql_parts import INVENTORS, KNOWN_COUNTRY, PATENTS
-from patentloom.sources.store import read_tables
+from patentloom.scratch import new_folder
+from patentloom.sources.store import read_registry, read_tables
 
 COMPANY_ORDER = "patent_count DESC, company_id, name NULLS LAST"
 
@@ -99,3 +101,8 @@ SELECT inventor_id, year, lag(year) OVER career AS previous_year,
 FROM main WINDOW career AS (PARTITION BY inventor_id ORDER BY year)
 QUALIFY from_company <> to_company
 """
+
+
+def harmonize_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered company with the firm that it is one spelling of, and that firm's patents."""
+    return harmonize_companies(*read_registry(spark, data_dir), new_folder(spark, "firms"))

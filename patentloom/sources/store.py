@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patentloom.model import RAW_SCHEMAS, STORE_SCHEMAS, TABLE_NAMES, PatentTables
+from patentloom.model import RAW_SCHEMAS, REGISTRY_SCHEMAS, STORE_SCHEMAS, TABLE_NAMES, PatentTables
 from patentloom.sources import files
 from patentloom.sources.headers import conform_schema
 
@@ -31,6 +31,14 @@ def read_raw_tables(spark: SparkSession, folder: str) -> PatentTables:
     return PatentTables(*[read_raw_table(spark, folder, name) for name in TABLE_NAMES])
 
 
+def read_registry(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """A folder's registered companies, and the patents that name them."""
+    return [
+        spark.read.schema(schema).parquet(_table_path(folder, f"registry_{name}"))
+        for name, schema in REGISTRY_SCHEMAS.items()
+    ]
+
+
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """One typed table of the store."""
     path = _table_path(store, name)
