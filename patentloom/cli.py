@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from patentloom import streaming
 from patentloom.model import ID_COLUMNS, RAW_SCHEMAS, SOURCE_SCHEMAS
 from patentloom.operators.extract import topic_named
-from patentloom.plans import checking, dashboard, deliveries, exports, extraction, reports
+from patentloom.plans import checking, dashboard, deliveries, exports, extraction, history, reports
 from patentloom.plans.charts import chart_datasets
 from patentloom.plans.cleaning import clean_files
-from patentloom.plans.full_run import run_project
+from patentloom.plans.full_run import ingest_release, run_project, run_topic
+from patentloom.plans.harmonizing import harmonize_companies
 from patentloom.plans.loading import load_classifications, load_tables
 from patentloom.plans.query_suite import run_query_suite, run_sql
+from patentloom.plans.search import build_index, search
 from patentloom.plans.staging import stage_archives
+from patentloom.plans.themes import map_themes
 from patentloom.queries.catalog import all_queries
 from patentloom.session import build_session
-from patentloom.sources.bulk import read_source
+from patentloom.sources.bulk import Sources, archive_paths, read_source, read_sources
 from patentloom.sources.files import MissingInputError
-from patentloom.sources.store import read_raw_table
+from patentloom.sources.store import read_raw_table, read_registry
 
-PAGES = ("overview", "inventors", "companies", "countries", "trend", "trend_summary", "recent")
+PAGES = (
+    "overview",
+    "inventors",
+    "companies",
+    "countries",
+    "year_bounds",
+    "trend",
+    "trend_summary",
+    "facets",
+    "recent",
+)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -35,7 +49,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("patentloom").setLevel(logging.INFO)
     try:
-        result = job(spark or build_session(), **options)
+        spark = spark or build_session()
+        if "source" in options:
+            options["sources"] = _with_given_paths(spark, options["sources"], options.pop("source"))
+        result = job(spark, **options)
     except (AnalysisException, MissingInputError, ValueError) as problem:
         print(f"patentloom: {str(problem).strip().splitlines()[0]}", file=sys.stderr)
         return 1
@@ -59,9 +76,33 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(positional)
         return sub
 
+    def from_archives(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument(
+            "--source",
+            action="append",
+            metavar="SOURCE=PATH",
+            help="read a source from this archive or folder instead; may be repeated",
+        )
+        return sub
+
+    def reading_dates(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument(
+            "--date-format",
+            action="append",
+            dest="date_formats",
+            metavar="PATTERN",
+            help="also accept dates written like this, such as MM/dd/yyyy; may be repeated",
+        )
+        return sub
+
     def selecting(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub.add_argument("--cap", type=int, help="make a trial extract of this many patents")
-        return keeping_unassigned(sub)
+        sub.add_argument("--use", choices=("archives", "staged"), help="if the folder holds both")
+        return from_archives(reading_dates(keeping_unassigned(sub)))
+
+    def resumable(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+        return selecting(sub)
 
     def keeping_unassigned(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub.add_argument("--keep-unassigned", action="store_true", help="keep ownerless patents")
@@ -71,16 +112,18 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--prefix", help="a section such as C (the default) or a code such as F21")
         return sub
 
-    run = by_class(selecting(command("run", run_project, "source_dir", "output_dir")))
-    run.add_argument("--resume", action="store_true", help="skip the stages that have finished")
-    stage = command("stage", stage_archives, "source_dir", "output_dir")
+    by_class(resumable(command("run", run_project, "sources", "output_dir")))
+    resumable(command("run-topic", run_topic, "name", "sources", "output_dir"))
+    ingest = command("ingest", ingest_release, "sources", "output_dir")
+    by_class(from_archives(reading_dates(ingest)))
+    stage = from_archives(command("stage", stage_archives, "sources", "output_dir"))
     stage.add_argument("--member-suffix", help="read each archive's first member ending in this")
-    by_class(selecting(command("extract", extraction.extract_by_class, "source_dir", "output_dir")))
+    by_class(selecting(command("extract", extraction.extract_by_class, "sources", "output_dir")))
     selecting(
-        command("extract-topic", extraction.extract_named_topic, "name", "source_dir", "output_dir")
+        command("extract-topic", extraction.extract_named_topic, "name", "sources", "output_dir")
     )
     command("check", _check, "raw_dir")
-    keeping_unassigned(command("clean", clean_files, "raw_dir", "output_dir"))
+    reading_dates(keeping_unassigned(command("clean", clean_files, "raw_dir", "output_dir")))
     load = command("load", load_tables, "csv_dir", "store")
     load.add_argument("--file-prefix", help="what the files' names start with; clean_ by default")
     command("load-classes", load_classifications, "source_dir", "store")
@@ -105,7 +148,16 @@ def build_parser() -> argparse.ArgumentParser:
     by_class(command("categories", exports.export_category_analysis, "source_dir", "output_dir"))
     command("questions", _questions)
     command("ask", _ask, "name", "data_dir").add_argument("--output", help="save as Parquet")
+    by_class(command("themes", map_themes, "source_dir", "output_dir"))
+    command("firms", _firms, "registry_dir", "output_dir")
+    command("index", _index, "source_dir", "index_dir")
+    finding = command("search", search, "index_dir")
+    finding.add_argument("searches", nargs="+")
+    finding.add_argument("--hits", type=int, help="hits per search; 100 by default")
     command("merge", _merge, "delivery", "table")
+    command("history", _history, "delivery", "table")
+    as_of = command("as-of", history.patents_as_of, "location")
+    as_of.add_argument("instant", type=_instant, help="such as 2021-03-08T12:00; UTC by default")
 
     for name, job, *inputs in [
         ("stream-topic", _stream_topic, "topic", "inbox", "source_dir"),
@@ -124,11 +176,26 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("``", "").replace("%", " percent")
 
 
+def _with_given_paths(spark: SparkSession, folder: str, assignments: Sequence[str]) -> Sources:
+    """The paths given as ``SOURCE=PATH``, and the folder's archives for the other sources."""
+    given: dict[str, list[str]] = {}
+    for source, _, path in (assignment.partition("=") for assignment in assignments):
+        if not path:
+            raise ValueError(f"Write --source {source} as SOURCE=PATH.")
+        given.setdefault(source, []).append(path)
+    others = (source for source in SOURCE_SCHEMAS if source not in given)
+    return given | {source: archive_paths(spark, folder, source) for source in others}
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _check(spark: SparkSession, raw_dir: str) -> None:
     """Say whether the four raw files are present and hold rows; fail if not."""
-    findings = checking.check_inputs(spark, raw_dir)
-    findings.show(truncate=False)
-    checking.require_all_good(findings)
+    checking.check_inputs(spark, raw_dir).show(truncate=False)
+    checking.require_all_good(spark, raw_dir)
 
 
 def _summary_report(spark: SparkSession, **options: str) -> DataFrame:
@@ -177,6 +244,22 @@ def _merge(spark: SparkSession, delivery: str, table: str) -> None:
     print(f"{deliveries.merge_delivery(spark, records, table)} patents inserted or updated")
 
 
+def _history(spark: SparkSession, delivery: str, table: str) -> None:
+    """Merge a Parquet delivery of patent records into the history of all their versions."""
+    records = spark.read.schema(SOURCE_SCHEMAS["patents"]).parquet(delivery)
+    print(f"{history.merge_into_history(spark, records, table)} history rows inserted or updated")
+
+
+def _firms(spark: SparkSession, registry_dir: str, output_dir: str) -> DataFrame:
+    """Group registered companies into firms by their names, and rank the firms."""
+    return harmonize_companies(*read_registry(spark, registry_dir), output_dir)
+
+
+def _index(spark: SparkSession, source_dir: str, index_dir: str) -> None:
+    """Make the staged titles and abstracts searchable."""
+    build_index(*read_sources(spark, source_dir, "patents", "abstracts"), index_dir)
+
+
 def _stream_topic(
     spark: SparkSession, topic: str, inbox: str, source_dir: str, **sink: str
 ) -> None:

@@ -1,9 +1,19 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from patentloom.cli import main
-from tests.tables import SMALL_SOURCES, write_archives, write_tables
+from patentloom.sources.bulk import DELIVERED_NAMES
+from tests.tables import (
+    SMALL_SOURCES,
+    read_csv_output,
+    write_archives,
+    write_csvs,
+    write_tables,
+    write_zip,
+)
 
 
 @pytest.fixture
@@ -29,6 +39,60 @@ def test_stage_by_stage_from_archives_to_a_page(run, tmp_path):
     run("snapshot", "@store", "@snapshot")
     assert "Ada King" in run("page", "@snapshot", "inventors", "--top", "5")
     assert "no filter year" in run("page", "@snapshot", "inventors", "--year", "2020", status=1)
+    assert "US" in run("page", "@snapshot", "facets")
+    assert "1999" in run("page", "@snapshot", "year_bounds")
+
+
+def test_a_named_topic_runs_from_delivered_names_and_resumes(run, tmp_path):
+    write_archives(tmp_path / "sources", DELIVERED_NAMES, **SMALL_SOURCES)
+    assert "Lamps Ltd" in run("run-topic", "lighting", "@sources", "@output")
+    report = tmp_path / "output" / "summary" / "patent_report.json"
+    summary, written = json.loads(report.read_text()), report.stat().st_mtime_ns
+    assert (summary["topic"], summary["total_inventors"]) == ("Lighting (CPC F21)", 1)
+    assert len(read_csv_output(tmp_path / "output" / "raw" / "raw_inventors.csv")[1:]) == 3
+
+    assert "Lamps Ltd" in run("run-topic", "lighting", "@sources", "@output", "--resume")
+    assert report.stat().st_mtime_ns == written
+    assert "Lamps Ltd" not in run("run-topic", "chemistry", "@sources", "@output", "--resume")
+    assert "Unknown topic" in run("run-topic", "optics", "@sources", "@output", status=1)
+
+
+def test_a_release_with_other_names_headers_and_dates_is_taken_in(run, tmp_path):
+    write_archives(tmp_path / "sources", **SMALL_SOURCES)
+    header = "RAW_TITLE\tRAW_DATE\tRAW_PATENT_ID\n"
+    write_zip(tmp_path / "a.zip", {"a.tsv": f"{header}an acid\t02/03/2021\t1\nshort\n"})
+    write_zip(tmp_path / "b.zip", {"b.tsv": "patent_id\tdate\ttitle\n3\t08.07.2021\ta glue\n"})
+    options = "--source patents=@a.zip --source patents=@b.zip"
+    options += " --date-format MM/dd/yyyy --date-format dd.MM.yyyy"
+    assert "2021-07-08" in run("ingest", "@sources", "@output", *options.split())
+    clean = read_csv_output(tmp_path / "output" / "clean" / "clean_patents.csv")[1:]
+    assert sorted(row[:3] for row in clean) == [
+        ["1", "An Acid", "2021-02-03"],
+        ["3", "A Glue", "2021-07-08"],
+    ]
+    report = read_csv_output(tmp_path / "output" / "staged" / "archive_report.csv")
+    assert [row[1:] for row in report if row[0].endswith("/a.zip")] == [["2", "1", "0", "0"]]
+    assert "Unknown sources" in run("stage", "@sources", "@x", "--source", "p=@a.zip", status=1)
+
+
+def test_cleaning_takes_other_date_formats_only_if_written_exactly(run, tmp_path):
+    dates = ["02/03/2021", "2/3/2021", "02/30/2021", "02/03/2021 ", "02/03/0000"]
+    patents = [(str(n), "t", day, "2021", "a") for n, day in enumerate(dates)]
+    others = {"raw_inventors": [], "raw_companies": [], "raw_relationships": []}
+    write_csvs(tmp_path / "raw", raw_patents=patents, **others)
+    run("clean", "@raw", "@clean", "--date-format", "MM/dd/yyyy")
+    kept = read_csv_output(tmp_path / "clean" / "clean_patents.csv")[1:]
+    assert kept == [["0", "T", "2021-02-03", "2021", "a"]]
+
+
+def test_search_history_and_firms(run, tmp_path, sample_dir):
+    write_tables(tmp_path, **SMALL_SOURCES)
+    assert "Build it first" in run("search", "@index", "acid", status=1)
+    run("index", "@", "@index")
+    assert run("search", "@index", "a bright lamp", "--hits", "2").count("a bright lamp") == 2
+    assert "history rows" in run("history", f"{sample_dir}/bulk_patents.parquet", "@history")
+    assert "utility" in run("as-of", "@history", "2020-01-01")
+    assert "firm_patents" in run("firms", sample_dir, "@firms")
 
 
 @pytest.mark.parametrize(
@@ -36,6 +100,7 @@ def test_stage_by_stage_from_archives_to_a_page(run, tmp_path):
     [
         ("load-classes @tables @output", "cpc_section"),
         ("categories @tables @output --prefix F21", "F21V"),
+        ("themes @tables @output", "resin"),
         ("summary @tables @output --title T", "total_patents"),
         ("merge @tables/bulk_patents.parquet @output", "4 patents inserted"),
     ],
