@@ -28,7 +28,7 @@ def merge_units(
     ``symbols`` holds each character's own piece and ``keys`` a random 64-bit number for its place.
     """
     apart = np.ones(len(symbols) + 1, bool)
-    apart[1:-1] = vocabulary.neighbours.get(symbols[:-1], symbols[1:]) == vocabulary.size
+    apart[1:-1] = vocabulary.apart(symbols)
     bounds = np.flatnonzero(apart)
     starts, lengths = bounds[:-1], np.diff(bounds)
     limit = round(dropout * 2**32)
@@ -42,7 +42,7 @@ def merge_units(
     long = np.flatnonzero(octaves > _PLACE_BITS)
     if len(long):
         entries = vocabulary.merges.entries
-        merges = dict(zip((entries >> 20).tolist(), (entries & (1 << 20) - 1).tolist()))
+        merges = dict(zip((entries >> 20).tolist(), (entries % (1 << 20)).tolist()))
         for unit in (slice(bounds[index], bounds[index + 1]) for index in long):
             pieces[unit] = _merge_alone(pieces[unit], keys[unit], merges, vocabulary.ranks, limit)
     return pieces
@@ -78,7 +78,7 @@ def _merge_side_by_side(
         unit = np.flatnonzero(best < idle)
         if not len(unit):
             break
-        place = (best[unit] & (1 << _PLACE_BITS) - 1).astype(np.int64)
+        place = (best[unit] & ((1 << _PLACE_BITS) - 1)).astype(np.int64)
         cell = (place + 1) * count + unit
         piece = offer[cell]
         turn[cell] = idle
@@ -94,7 +94,7 @@ def _merge_side_by_side(
         offer[cell] = formed = vocabulary.merges.get(piece, symbol[right])
         turn[cell] = priorities[formed] | place
         offer[left] = formed = vocabulary.merges.get(symbol[left], piece)
-        turn[left] = priorities[formed] | left // count - 1
+        turn[left] = priorities[formed] | (left // count - 1)
     pieces[source] = grid[1:-1][inside]
 
 

@@ -1,6 +1,7 @@
 """SentencePiece encoding with seeded merge dropout, and its exact inverse."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from patentloom.llm.texts import SLICE_BYTES, Texts, row_slices
 from patentloom.llm.vocabulary import Vocabulary
 
 _SPACE = ord(" ")
+_STRETCH_BYTES = 2 * SLICE_BYTES
+_LOOK_AHEAD = 1_024
 
 
 def encode(
@@ -98,29 +101,59 @@ def encode_texts(
     filled = np.flatnonzero(np.diff(texts.offsets))
     prefix = 1 + vocabulary.leading_space
     data = np.insert(texts.data, np.repeat(texts.offsets[filled], prefix), _SPACE)
-    byte_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    firsts = np.searchsorted(byte_offsets, texts.offsets[filled] + prefix * np.arange(len(filled)))
-    code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-    symbols = vocabulary.character_ids(code_points)
-    symbols[firsts] = vocabulary.size
+    separators = texts.offsets[filled] + prefix * np.arange(len(filled))
+
+    parts, counts = [np.empty(0, np.int32)], np.zeros(len(keys), np.int64)
+    for start, end in pairwise(_safe_cuts(data, vocabulary)):
+        ids, added = _encode(data[start:end], separators - start, keys[filled], vocabulary, dropout)
+        parts.append(ids)
+        counts[filled] += added
+    return np.concatenate(parts), offsets_of(counts)
+
 
-    lengths = np.diff(firsts, append=len(symbols))
-    place_keys = mix(ranges(keys[filled].view(np.int64), lengths).view(np.uint64))
-    pieces = merge_units(symbols, place_keys, vocabulary, dropout)
-    pieces[firsts] = -1
+def _characters(data: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Each character's own piece, and the offsets of their bytes."""
+    code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    return vocabulary.character_ids(code_points), offsets
+
+
+def _safe_cuts(data: np.ndarray, vocabulary: Vocabulary) -> Iterator[int]:
+    """Both ends, and places between that no piece can span, so a long text needs little memory."""
+    yield 0
+    for near in range(_STRETCH_BYTES, len(data) - _LOOK_AHEAD, _STRETCH_BYTES):
+        starts = near + np.flatnonzero(data[near : near + _LOOK_AHEAD] & 0xC0 != 0x80)
+        apart = vocabulary.apart(_characters(data[starts[0] : starts[-1]], vocabulary)[0])
+        if apart.any():
+            yield starts[1 + apart.argmax()]
+    yield len(data)
+
+
+def _encode(
+    data: np.ndarray,
+    separators: np.ndarray,
+    keys: np.ndarray,
+    vocabulary: Vocabulary,
+    dropout: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a stretch, and how many belong to each text. Separators may lie outside it."""
+    symbols, places = _characters(data, vocabulary)
+    bounds = np.append(np.searchsorted(places[:-1], separators), len(symbols))
+    hidden = bounds[:-1][(separators >= 0) & (separators < len(data))]
+    symbols[hidden] = vocabulary.size
+    place_keys = np.repeat(keys.view(np.int64) - separators, np.diff(bounds)) + places[:-1]
+    pieces = merge_units(symbols, mix(place_keys.view(np.uint64)), vocabulary, dropout)
+    pieces[hidden] = -1
 
     starts = np.flatnonzero(pieces >= 0)
     pieces = pieces[starts]
     unknown = np.flatnonzero(pieces == vocabulary.size)
-    first_bytes = byte_offsets[starts[unknown]]
+    first_bytes = places[starts[unknown]]
     widths = np.ones(len(pieces), np.int64)
-    widths[unknown] = byte_offsets[starts[unknown] + 1] - first_bytes
+    widths[unknown] = places[starts[unknown] + 1] - first_bytes
     ids = np.repeat(pieces, widths)
     ids[ids == vocabulary.size] = vocabulary.byte_ids[data[ranges(first_bytes, widths[unknown])]]
-
-    counts = np.zeros(len(keys), np.int64)
-    counts[filled] = row_sums(widths, np.searchsorted(starts, np.append(firsts, len(symbols))))
-    return ids, offsets_of(counts)
+    return ids, row_sums(widths, np.searchsorted(starts, bounds))
 
 
 def decode_ids(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> Texts:

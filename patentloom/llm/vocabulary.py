@@ -80,6 +80,10 @@ class Vocabulary(NamedTuple):
         """The piece of each character alone."""
         return self.characters.take(code_points, mode="clip")
 
+    def apart(self, characters: np.ndarray) -> np.ndarray:
+        """Whether no piece holds both a character, given as its id, and the next one."""
+        return self.neighbours.get(characters[:-1], characters[1:]) == self.size
+
 
 def default_model_path() -> str:
     """The 32k byte-fallback model in the folder that ``TOKENIZER_DIR`` names."""

@@ -10,7 +10,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patentloom.llm import merging
+from patentloom.llm import merging, tokenization
 from patentloom.llm.texts import texts_of
 from patentloom.llm.tokenization import decode, decode_ids, encode, encode_texts
 from patentloom.llm.vocabulary import default_model_path, load_vocabulary
@@ -55,6 +55,13 @@ def test_both_agendas_skip_the_same_merges(vocabulary, monkeypatch):
     assert ids_of(texts, vocabulary, 0.2) == side_by_side
 
 
+def test_cutting_long_texts_into_stretches_changes_no_id(vocabulary, monkeypatch):
+    texts = ["a", prose(random.Random(27), 3_000, "aé漢🦜nt"), "", "b" * 5_000, "the end " * 900]
+    at_once = ids_of(texts, vocabulary, 0.2)
+    monkeypatch.setattr(tokenization, "_STRETCH_BYTES", 1_100)
+    assert ids_of(texts, vocabulary, 0.2) == at_once
+
+
 def test_a_merge_is_skipped_at_the_rate_asked_for(vocabulary):
     # Between line feeds, the two letters have a single merge to offer.
     (ids,) = ids_of(["\nin" * 20_000], vocabulary, 0.1)
