@@ -18,7 +18,6 @@ from patentloom.llm.documents import id_and_text, labelled_sample
 from patentloom.llm.learning import Adam
 from patentloom.llm.recurrent import PAD, Network, gradients, label_positions, new_network
 from patentloom.llm.texts import SLICE_BYTES, Texts, row_slices, texts_of
-from patentloom.operators.joins import skew_join
 
 UNDETERMINED = "und"
 
@@ -52,11 +51,10 @@ def fit_languages(
     first. A model that had nothing to learn from calls everything undetermined.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    labels = skew_join(labels, labels.groupBy("label").count(), "label")
     spare = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     start = (F.pmod(F.xxhash64("text"), spare + 1) + 1).cast("int")
     sample = (
-        labelled_sample(docs, labels, max_documents, seed, rarity=1 / F.col("count"))
+        labelled_sample(docs, labels, max_documents, seed, balanced=True)
         .where(_has_letter())
         .select("label", F.col("text").substr(start, F.lit(excerpt_chars)).alias("text"))
         .toArrow()
