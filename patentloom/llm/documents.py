@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.llm.texts import Texts, text_slices
@@ -12,9 +12,22 @@ from patentloom.operators.joins import BROADCAST_ROWS, counted_join
 from patentloom.scratch import counted_checkpoint, materialize
 from patentloom.sources.headers import named
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand text to Python in small batches from now on, unless the session has chosen a size.
+
+    At Spark's default, the JVM and every Python worker each keep buffers for several batches of
+    64 MB. Plans read the setting only when they run, so it cannot be restored here.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column's name can clash with a working one."""
+    _limit_arrow_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
@@ -65,21 +78,20 @@ def attach(docs: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, size: int, seed: int, balanced: bool = False
+    docs: DataFrame, labels: DataFrame, size: int, seed: int, rarity: Column | None = None
 ) -> DataFrame:
     """``text, label`` for a repeatable draw of at most ``size`` rows of ``doc_id, label``.
 
-    If ``balanced``, rare labels get as many rows as common ones. Null labels and null texts are
-    left out, and a text counts once per label however many copies it has.
+    A row's chance is proportional to its ``rarity``, if that is given. Null labels and null texts
+    are left out, and a text counts once per label however many copies it has.
     """
-    labels = labels.select("doc_id", "label").dropna()
-    if balanced:
-        labels = counted_join(labels, *counted_checkpoint(labels.groupBy("label").count()), "label")
-    else:
-        labels = labels.withColumn("count", F.lit(labels.count()))
-    # A row's expected place in the draw lets every task discard nearly all of its rows unsorted.
-    place = (F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5) * F.col("count")
-    chosen = labels.where(place < 2 * size).orderBy(place, "label").limit(size).drop("count")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
+    chosen = (
+        labels.where(F.isnotnull("doc_id") & F.isnotnull("label"))
+        .orderBy(draw if rarity is None else draw / rarity, "label")
+        .limit(size)
+        .select("doc_id", "label")
+    )
     drawn = id_and_text(docs).where(F.isnotnull("text")).join(F.broadcast(chosen), "doc_id")
     one_each = drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return one_each.select("text", "label").distinct()
@@ -92,4 +104,5 @@ def score_column(score: Callable[[Texts], np.ndarray]) -> Column:
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.empty(0), *map(score, text_slices(texts))]))
 
+    _limit_arrow_batches(SparkSession.active())
     return scores.asNondeterministic()(F.col("text").cast("string"))
