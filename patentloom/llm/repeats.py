@@ -61,51 +61,53 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROW
     document or another. Spans are the maximal covered runs, as ``start, end`` in ascending order.
     """
     docs = one_row_per_id(id_and_text(docs))
-    text = F.coalesce("text", F.lit(""))
-    return attach(docs, _spans(docs, min_length, crowd)).select(
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    return attach(texts, _spans(docs, min_length, crowd)).select(
         "doc_id",
-        F.octet_length(text).cast("long").alias("n_bytes"),
+        F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        _outside_spans(text, whole_characters=False).alias("kept"),
+        _outside_spans(whole_characters=False).alias("kept"),
     )
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """The documents with the spans of :func:`cut_repeats` taken out of their ``text``.
 
-    A character that a span splits goes with it, and a document that loses all its text is dropped.
+    A character that a span splits goes with it, and a document that is all one span is dropped.
     Other documents and all other columns, whatever their names, are unchanged.
     """
     docs = one_row_per_id(docs)
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    marked = attach(rows, _spans(id_and_text(docs), min_length, CROWD))
-    touched = F.isnotnull("spans")
-    rest = _outside_spans(F.when(touched, F.col("row.text")), whole_characters=True)
-    text = F.when(touched, F.col("rest").cast("string")).otherwise(F.col("row.text"))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("data"), others)
+    is_emptied = F.exists("spans", lambda span: span["end"] - span["start"] == F.length("data"))
+    text = _outside_spans(whole_characters=True).cast("string")
     return (
-        marked.withColumn("rest", rest)
-        .where(~touched | (F.length("rest") > 0))
+        attach(rows, _spans(id_and_text(docs), min_length, CROWD))
+        .where(F.isnull("spans") | ~is_emptied)
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
 
 
-def _outside_spans(text: Column, whole_characters: bool) -> Column:
-    def outside(data: bytes, spans: list[dict[str, int]]) -> bytes:
-        starts = [0, *(span["end"] for span in spans)]
-        ends = [*(span["start"] for span in spans), len(data)]
-        parts = [data[start:end] for start, end in zip(starts, ends)]
-        if whole_characters:
-            parts = [part.decode(errors="ignore").encode() for part in parts]
-        return b"".join(parts)
+def _outside_spans(whole_characters: bool) -> Column:
+    """The bytes of ``data`` before, between and after its ``spans``."""
+    data, spans = F.col("data"), F.col("spans")
 
-    @F.arrow_udf("binary")
-    def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts, spans)
-        kept = (outside(data.as_py() or b"", found.as_py() or []) for data, found in rows)
-        return pa.array(kept, pa.binary(), size=len(texts))
+    def between(start: Column, end: Column) -> Column:
+        return data.substr((start + 1).cast("int"), (end - start).cast("int"))
 
-    return cut_out(text.cast("binary"), "spans")
+    def border(place: Column, direction: int) -> Column:
+        """The nearest place in ``direction`` that is not inside a character of up to four bytes."""
+        places = [place + direction * step for step in range(4 if whole_characters else 0)]
+        outside = (F.when(~between(at, at + 1).between(b"\x80", b"\xbf"), at) for at in places)
+        return F.coalesce(*outside, place)
+
+    def gap(start: Column, end: Column) -> Column:
+        return between(border(start, 1), border(end, -1)).cast("string")
+
+    starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+    ends = F.array_append(spans["start"], F.length(data).cast("long"))
+    return F.coalesce(F.array_join(F.zip_with(starts, ends, gap), "").cast("binary"), data)
 
 
 def _spans(docs: DataFrame, min_length: int, crowd: int) -> DataFrame:
