@@ -17,11 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.arrays import ranges, run_starts
 from patentloom.llm.documents import attach, id_and_text, one_row_per_id
+from patentloom.llm.extension import bytes_between, joined_runs, maximal_groups
 from patentloom.llm.suffix_array import Repeats, maximal_repeats, window_keys
 from patentloom.llm.texts import Texts, row_slices, texts_of
 from patentloom.operators.joins import counted_join, skew_join
@@ -45,13 +46,15 @@ class _Report(NamedTuple):
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROWD) -> DataFrame:
-    """Every occurrence of every maximal repeat: ``doc_id, start, length, group_id``.
+    """Maximal repeats with all their occurrences: ``doc_id, start, length, group_id``.
 
-    The group id is a hash of the repeated bytes, and ``start`` counts bytes from 0. A repeat that
-    is longer than a piece is reported as a chain of overlapping groups.
+    ``start`` counts bytes from 0. No group can be extended at either end, and together they cover
+    every repeated byte. A long repeat may be left out if each of its pieces belongs to a group with
+    more occurrences, and in a long periodic run occurrences are counted piece by piece.
     """
     report = _Report(("start", "length", "group_id"), _all_occurrences)
-    return _search_documents(one_row_per_id(id_and_text(docs)), min_length, crowd, report)
+    docs = one_row_per_id(id_and_text(docs))
+    return maximal_groups(_search_documents(docs, min_length, crowd, report), docs)
 
 
 def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROWD) -> DataFrame:
@@ -93,17 +96,14 @@ def _outside_spans(whole_characters: bool) -> Column:
     """The bytes of ``data`` before, between and after its ``spans``."""
     data, spans = F.col("data"), F.col("spans")
 
-    def between(start: Column, end: Column) -> Column:
-        return data.substr((start + 1).cast("int"), (end - start).cast("int"))
-
     def border(place: Column, direction: int) -> Column:
         """The nearest place in ``direction`` that is not inside a character of up to four bytes."""
         places = [place + direction * step for step in range(4 if whole_characters else 0)]
-        outside = (F.when(~between(at, at + 1).between(b"\x80", b"\xbf"), at) for at in places)
-        return F.coalesce(*outside, place)
+        inside = (bytes_between(data, at, at + 1).between(b"\x80", b"\xbf") for at in places)
+        return F.coalesce(*(F.when(~within, at) for within, at in zip(inside, places)), place)
 
     def gap(start: Column, end: Column) -> Column:
-        return between(border(start, 1), border(end, -1)).cast("string")
+        return bytes_between(data, border(start, 1), border(end, -1)).cast("string")
 
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], F.length(data).cast("long"))
@@ -113,17 +113,8 @@ def _outside_spans(whole_characters: bool) -> Column:
 def _spans(docs: DataFrame, min_length: int, crowd: int) -> DataFrame:
     """``doc_id, spans`` for the documents that have any."""
     runs = _search_documents(docs, min_length, crowd, _Report(("start", "length"), _covered_runs))
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        runs.withColumn("end", F.col("start") + F.col("length"))
-        .withColumn("opens", F.col("start") > reach)
-        .withColumn("span", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
+    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    return joined_runs(runs, "doc_id").groupBy("doc_id").agg(spans)
 
 
 def _search_documents(docs: DataFrame, min_length: int, crowd: int, report: _Report) -> DataFrame:
@@ -238,7 +229,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
     def fill(piece: Column) -> Column:
-        text = F.col("text").substr((piece["start"] + 1).cast("int"), piece["length"].cast("int"))
+        text = bytes_between(F.col("text"), piece["start"], piece["start"] + piece["length"])
         fields = (piece[name].alias(name) for name in ("piece", "key", "copied"))
         return F.struct(*fields, text.alias("text"))
 

@@ -98,6 +98,26 @@ def test_a_group_lists_all_its_occurrences(spark):
     assert groups.select("group_id").distinct().count() == 1
 
 
+def test_groups_are_maximal_and_complete_across_pieces(spark):
+    rng = random.Random(28)
+    passage, base = prose(rng, 1_000), prose(rng, 400)
+    texts = [f"A{passage}B", f"CD{passage}E", f"F{passage[:2_000]}G", passage[3_000:5_000]]
+    texts += [edited(rng, base, 3) for _ in range(6)]
+    groups, covered = defaultdict(set), [set() for _ in texts]
+    for doc_id, start, length, group in repeat_groups(documents(spark, enumerate(texts))).collect():
+        groups[group, texts[doc_id][start : start + length]].add((doc_id, start))
+        covered[doc_id] |= set(range(start, start + length))
+
+    assert len({group for group, _ in groups}) == len({text for _, text in groups}) == len(groups)
+    assert {passage, passage[:2_000], passage[3_000:5_000]} < {text for _, text in groups}
+    for (_, text), places in groups.items():
+        assert places == {(n, whole.find(text)) for n, whole in enumerate(texts) if text in whole}
+        assert len({texts[n][at - 1] if at else n for n, at in places}) > 1
+        assert len({texts[n][at + len(text) :][:1] or n for n, at in places}) > 1
+    removed = [size - len(kept) for _, size, _, kept in brute_force(enumerate(texts), 400)]
+    assert list(map(len, covered)) == removed
+
+
 def test_removal_keeps_whole_characters_and_all_columns(spark):
     # The two accented letters begin with the same byte, so the repeat ends inside them.
     rows = [(1, "a 12345678é x"), (2, "b 12345678è y"), (3, " 12345678"), (4, None), (5, "other")]
