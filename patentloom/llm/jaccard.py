@@ -5,12 +5,13 @@ needs an overlap of at least ``threshold * n``, and that bound shrinks the produ
 
 1. Equal rows are merged, and rows that share too little with the whole corpus are dropped.
 2. Columns with one entry are dropped, and equal columns are merged into one with a weight.
+   Rows that are now equal, as texts filled in from one template are, are merged too.
 3. Rows are put in blocks. Two blocks form a tile only if they share one of their rows' rarest
    columns, and only if their sizes allow a link.
 4. Each tile accumulates its overlaps, and reports link counts and connected sets, never pairs.
 
-No step can lose a link. The work on a family of m different near-copies is quadratic in m, since
-each of its links is counted, but it is spread over tiles of bounded size.
+No step can lose a link. A family that still has m different rows costs work quadratic in m, since
+each of its links is counted, but that is spread over tiles of bounded size.
 """
 
 import math
@@ -76,9 +77,8 @@ def jaccard_components(
     candidates, count = counted_checkpoint(_screen(docs, originals, total, share, shingle_words))
     texts = counted_join(docs, candidates.select("doc_id"), count, "doc_id", "left_semi")
     rows = materialize(_matrix_rows(texts, candidates, share, shingle_words))
-    links = materialize(_multiply(_tiles(rows, share, block_rows), share))
 
-    results = originals.join(_components(links), "doc_id", "left").select(
+    results = originals.join(_link_rows(rows, share, block_rows), "doc_id", "left").select(
         *same_set,
         F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -234,11 +234,37 @@ def _matrix_rows(texts: DataFrame, candidates: DataFrame, share: Fraction, width
             F.collect_list(F.struct("column", "weight")).alias("entries"),
             F.collect_list(F.when(F.col("leads"), F.col("column"))).alias("leading"),
             F.min(F.when(F.col("leads"), F.col("first_id"))).alias("anchor"),
+            F.sum("weight").alias("shared"),
+            F.bit_xor(F.xxhash64("column")).alias("shape"),
         )
         .where(F.isnotnull("anchor"))
     )
 
 
+def _link_rows(rows: DataFrame, share: Fraction, block_rows: int) -> DataFrame:
+    """The ``links`` of each row to other rows' documents, and its ``component_id`` if it has any.
+
+    Rows of one size and with the same entries are twins. They have the same partners, so only the
+    first is multiplied, and either all of them are linked with each other or none is.
+    """
+    alike = ["anchor", "n_shingles", "shape"]
+    twins = materialize(
+        rows.groupBy(alike).agg(F.min("doc_id").alias("first"), F.sum("copies").alias("together"))
+    )
+    firsts = twins.select(F.col("first").alias("doc_id"), F.col("together").alias("copies"))
+    distinct = materialize(rows.drop("copies").join(firsts, "doc_id"))
+    links = materialize(_multiply(_tiles(distinct, share, block_rows), share))
+    twins = twins.join(_components(links).withColumnRenamed("doc_id", "first"), "first", "left")
+
+    mutual = _reaches(F.col("shared"), 2 * F.col("n_shingles") - F.col("shared"), share)
+    among_twins = F.when(mutual, F.col("together") - F.col("copies")).otherwise(0)
+    return skew_join(rows, twins, alike).select(
+        "doc_id",
+        F.coalesce("component_id", F.when(mutual, F.col("first"))).alias("component_id"),
+        (F.zeroifnull("links") + among_twins).alias("links"),
+    )
+
+
 def _tiles(rows: DataFrame, share: Fraction, block_rows: int) -> DataFrame:
     """The pairs of blocks, ``left`` and ``right``, that can hold a link; each pair once."""
     room = F.sum(F.ceil(F.size("entries") / _ENTRIES_PER_ROW))

@@ -38,6 +38,10 @@ def tangled_corpus():
         texts.append(edited(rng, texts[-1] if len(texts[-1]) > 500 else prose(rng, 100), 2))
     passage = prose(rng, 70)
     texts += [f"{prose(rng, rng.randint(1, 25))} {passage}" for _ in range(60)]
+    # Filled-in templates: linked with each other, only through the bare template, or not at all.
+    for filling, bare in [(2, 0), (12, 1), (12, 0)]:
+        template = prose(rng, 50)
+        texts += [f"{template} {prose(rng, filling)}" for _ in range(8)] * 2 + [template] * bare
     texts += [texts[0]] * 100 + [" ".join(rng.choices("ab", k=40)) for _ in range(30)]
     return list(zip(rng.sample(range(-1_000, 2**62), len(texts)), texts))
 
