@@ -37,7 +37,7 @@ def country_links(inventors: DataFrame, relationships: DataFrame) -> DataFrame:
 def country_totals(inventors: DataFrame, relationships: DataFrame) -> DataFrame:
     """Distinct patents and distinct inventors of every country."""
     return (
-        country_links(inventors, relationships)
+        country_links(inventors, distinct_keys(relationships, "inventor_id", "patent_id"))
         .groupBy("country")
         .agg(
             F.count_distinct("patent_id").alias("patent_count"),
