@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.joins import distinct_keys, skew_join
 from patentloom.operators.network.graph import name_groups
-from patentloom.scratch import materialize, release
+from patentloom.scratch import compact, materialize, release
 
 # A task merges this many Arrow batches of pairs at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 100
@@ -36,35 +36,37 @@ def inventor_networks(relationships: DataFrame) -> DataFrame:
     return name_groups(materialize(grouped), "network_id", "network_size")
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, most_pairs: int | None = None) -> DataFrame:
     """A ``component`` label for each ``node`` that the 64-bit pairs ``a, b`` join to another.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the lowest hash
     that it is seen to be connected to, and the smaller graph that results is solved the same way.
     A constant fraction of the nodes goes at each level, so even a long chain takes only
     logarithmically many. ``xxhash64`` is one-to-one on 64-bit integers, so hashes never collide.
+    ``most_pairs`` only helps to size the first table.
     """
-    return _contract(_distinct_edges(pairs), level=0)
+    return _contract(_distinct_edges(pairs, most_pairs), level=0)
 
 
-def _distinct_edges(pairs: DataFrame) -> DataFrame:
+def _distinct_edges(pairs: DataFrame, most_pairs: int | None) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(pairs.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return compact(pairs.where(F.col("a") != F.col("b")).select(*ends).distinct(), most_pairs)
 
 
 def _contract(pairs: DataFrame, level: int) -> DataFrame:
-    if pairs.isEmpty():
+    count = pairs.count()
+    if not count:
         return pairs.limit(0).select(
             F.col("a").alias("node"), _label(level, "a").alias("component")
         )
 
     sightings = _lowest_hash_seen(pairs)
-    merges = materialize(sightings.groupBy("node").agg(F.min("hash").alias("merged")))
+    merges = compact(sightings.groupBy("node").agg(F.min("hash").alias("merged")), 2 * count)
     merged = pairs
     for end in ("a", "b"):
         merged = skew_join(merged, merges.toDF(end, "merged"), end)
         merged = merged.drop(end).withColumnRenamed("merged", end)
-    merged = _distinct_edges(merged)
+    merged = _distinct_edges(merged, count)
     release(pairs)
 
     upper = _contract(merged, level + 1).withColumnRenamed("node", "merged")

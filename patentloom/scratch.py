@@ -95,6 +95,16 @@ def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
     return table
 
 
+def compact(df: DataFrame, rows: int | None, rows_per_file: int = 200_000) -> DataFrame:
+    """:func:`materialize` a table of roughly so many ``rows``, if known, without many tiny files.
+
+    Rows are dealt anew only where the shuffle partitions would give at least twice the files.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = partitions if rows is None else 1 + rows // rows_per_file
+    return materialize(df.repartition(needed) if 2 * needed <= partitions else df)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`materialize` returned and nothing will read again."""
     for table in tables:
