@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.texts import Texts, text_slices
 from patentloom.operators.joins import BROADCAST_ROWS, counted_join
-from patentloom.scratch import counted_checkpoint, materialize
+from patentloom.scratch import compact, counted_checkpoint
 from patentloom.sources.headers import named
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
@@ -64,12 +64,13 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return counted_join(docs, ids, count, "doc_id", "left_anti").select(*map(named, docs.columns))
 
 
-def attach(docs: DataFrame, details: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, details: DataFrame, findings: int | None = None) -> DataFrame:
     """Left-join wide ``details``, which hold each ``doc_id`` at most once.
 
     While the details' ids are few enough to broadcast, documents without any stay where they are.
+    The number of ``findings`` that the details list, if it is roughly known, sizes their table.
     """
-    details = materialize(details)
+    details = compact(details, findings)
     if details.count() > BROADCAST_ROWS:
         return docs.join(details, "doc_id", "left")
     ids = F.broadcast(details.select("doc_id"))
@@ -78,20 +79,21 @@ def attach(docs: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, size: int, seed: int, rarity: Column | None = None
+    docs: DataFrame, labels: DataFrame, size: int, seed: int, balanced: bool = False
 ) -> DataFrame:
     """``text, label`` for a repeatable draw of at most ``size`` rows of ``doc_id, label``.
 
-    A row's chance is proportional to its ``rarity``, if that is given. Null labels and null texts
-    are left out, and a text counts once per label however many copies it has.
+    If ``balanced``, rare labels get as many rows as common ones. Null labels and null texts are
+    left out, and a text counts once per label however many copies it has.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
-    chosen = (
-        labels.where(F.isnotnull("doc_id") & F.isnotnull("label"))
-        .orderBy(draw if rarity is None else draw / rarity, "label")
-        .limit(size)
-        .select("doc_id", "label")
-    )
+    labels = labels.select("doc_id", "label").dropna()
+    if balanced:
+        labels = counted_join(labels, *counted_checkpoint(labels.groupBy("label").count()), "label")
+    else:
+        labels = labels.withColumn("count", F.lit(labels.count()))
+    # A row's expected place in the draw lets every task discard nearly all of its rows unsorted.
+    place = (F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5) * F.col("count")
+    chosen = labels.where(place < 2 * size).orderBy(place, "label").limit(size).drop("count")
     drawn = id_and_text(docs).where(F.isnotnull("text")).join(F.broadcast(chosen), "doc_id")
     one_each = drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     return one_each.select("text", "label").distinct()

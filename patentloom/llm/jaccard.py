@@ -37,7 +37,7 @@ from patentloom.llm.texts import row_slices, shingle_sets, texts_of, words_of
 from patentloom.llm.tiles import block_of, tile_links
 from patentloom.operators.joins import counted_join, skew_join
 from patentloom.operators.network.components import connected_components
-from patentloom.scratch import counted_checkpoint, materialize
+from patentloom.scratch import compact, materialize
 
 # Screening looks far enough into a set to meet one in this many of the shingles a link needs.
 _SCREENED_PART = 5
@@ -46,6 +46,7 @@ _SLICES_PER_PARCEL = 16
 _ENTRIES_PER_COLUMN_BLOCK = 250_000
 # A row with more entries than this takes up the room of several in its block.
 _ENTRIES_PER_ROW = 256
+_MATRIX_ROWS_PER_FILE = 5_000
 
 
 def jaccard_components(
@@ -68,15 +69,18 @@ def jaccard_components(
 
     sets = materialize(_describe_sets(docs, shingle_words))
     same_set = ["n_shingles", "sum", "mixed_sum"]
-    originals = materialize(
+    documents, total = sets.agg(F.count("*"), F.zeroifnull(F.sum("n_shingles"))).first()
+    originals = compact(
         sets.where("n_shingles > 0")
         .groupBy(same_set)
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+        documents,
     )
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    candidates, count = counted_checkpoint(_screen(docs, originals, total, share, shingle_words))
+    candidates = compact(_screen(docs, originals, total, share, shingle_words), documents)
+    count = candidates.count()
     texts = counted_join(docs, candidates.select("doc_id"), count, "doc_id", "left_semi")
-    rows = materialize(_matrix_rows(texts, candidates, share, shingle_words))
+    rows = _matrix_rows(texts, candidates, share, shingle_words)
+    rows = compact(rows, count, _MATRIX_ROWS_PER_FILE)
 
     results = originals.join(_link_rows(rows, share, block_rows), "doc_id", "left").select(
         *same_set,
@@ -247,13 +251,12 @@ def _link_rows(rows: DataFrame, share: Fraction, block_rows: int) -> DataFrame:
     Rows of one size and with the same entries are twins. They have the same partners, so only the
     first is multiplied, and either all of them are linked with each other or none is.
     """
-    alike = ["anchor", "n_shingles", "shape"]
-    twins = materialize(
-        rows.groupBy(alike).agg(F.min("doc_id").alias("first"), F.sum("copies").alias("together"))
-    )
+    alike, count = ["anchor", "n_shingles", "shape"], rows.count()
+    first, together = F.min("doc_id").alias("first"), F.sum("copies").alias("together")
+    twins = compact(rows.groupBy(alike).agg(first, together), count)
     firsts = twins.select(F.col("first").alias("doc_id"), F.col("together").alias("copies"))
-    distinct = materialize(rows.drop("copies").join(firsts, "doc_id"))
-    links = materialize(_multiply(_tiles(distinct, share, block_rows), share))
+    distinct = compact(rows.drop("copies").join(firsts, "doc_id"), count, _MATRIX_ROWS_PER_FILE)
+    links = compact(_multiply(_tiles(distinct, count, share, block_rows), share), count)
     twins = twins.join(_components(links).withColumnRenamed("doc_id", "first"), "first", "left")
 
     mutual = _reaches(F.col("shared"), 2 * F.col("n_shingles") - F.col("shared"), share)
@@ -265,12 +268,12 @@ def _link_rows(rows: DataFrame, share: Fraction, block_rows: int) -> DataFrame:
     )
 
 
-def _tiles(rows: DataFrame, share: Fraction, block_rows: int) -> DataFrame:
+def _tiles(rows: DataFrame, count: int, share: Fraction, block_rows: int) -> DataFrame:
     """The pairs of blocks, ``left`` and ``right``, that can hold a link; each pair once."""
     room = F.sum(F.ceil(F.size("entries") / _ENTRIES_PER_ROW))
     parts = rows.groupBy("anchor").agg(F.ceil(room / block_rows).alias("parts"))
     row = F.struct("doc_id", "n_shingles", "copies", "entries")
-    blocks = materialize(
+    blocks = compact(
         skew_join(rows, parts, "anchor")
         .groupBy("anchor", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"))
         .agg(
@@ -278,7 +281,9 @@ def _tiles(rows: DataFrame, share: Fraction, block_rows: int) -> DataFrame:
             F.min("n_shingles").alias("smallest"),
             F.max("n_shingles").alias("largest"),
         )
-        .select("anchor", F.struct("part", "rows", "smallest", "largest").alias("block"))
+        .select("anchor", F.struct("part", "rows", "smallest", "largest").alias("block")),
+        count,
+        _MATRIX_ROWS_PER_FILE,
     )
     leading = rows.select(F.explode("leading").alias("column"), "anchor").distinct()
     meetings = (
@@ -312,7 +317,8 @@ def _multiply(tiles: DataFrame, share: Fraction) -> DataFrame:
 
 def _components(links: DataFrame) -> DataFrame:
     """The ``component_id`` and total ``links`` of every id that a tile reported."""
-    members = materialize(connected_components(links.select("doc_id", "root").toDF("a", "b")))
+    pairs, count = links.select("doc_id", "root").toDF("a", "b"), links.count()
+    members = compact(connected_components(pairs, count), count)
     smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
     named = skew_join(members, smallest, "component").withColumnRenamed("node", "doc_id")
     return links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(named, "doc_id")

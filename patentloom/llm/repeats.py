@@ -26,7 +26,7 @@ from patentloom.llm.extension import bytes_between, joined_runs, maximal_groups
 from patentloom.llm.suffix_array import Repeats, maximal_repeats, window_keys
 from patentloom.llm.texts import Texts, row_slices, texts_of
 from patentloom.operators.joins import counted_join, skew_join
-from patentloom.scratch import counted_checkpoint, materialize, working_folder
+from patentloom.scratch import compact, materialize, release
 
 MIN_LENGTH = 400
 
@@ -65,7 +65,7 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = CROW
     """
     docs = one_row_per_id(id_and_text(docs))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    return attach(texts, _spans(docs, min_length, crowd)).select(
+    return attach(texts, _spans(docs, min_length, crowd), docs.count()).select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -85,7 +85,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     is_emptied = F.exists("spans", lambda span: span["end"] - span["start"] == F.length("data"))
     text = _outside_spans(whole_characters=True).cast("string")
     return (
-        attach(rows, _spans(id_and_text(docs), min_length, CROWD))
+        attach(rows, _spans(id_and_text(docs), min_length, CROWD), docs.count())
         .where(F.isnull("spans") | ~is_emptied)
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
@@ -131,20 +131,25 @@ def _search(
 
     Fewer choices give shorter pieces and more selective keys. With one, a key is a whole window.
     """
-    with working_folder(texts.sparkSession, "pieces") as folder:
-        places = materialize(_cut(texts, min_length, min_length - choices + 1), folder)
-        several = (F.count("*") > 1) | F.bool_or("copied")
-        repeats = (several | F.bool_or("periodic")).alias("repeats")
-        keys = places.groupBy("key").agg(repeats).where("repeats").select("key")
-        places = materialize(skew_join(places, keys, "key", "left_semi"))
-    pieces = materialize(
+    everywhere = materialize(_cut(texts, min_length, min_length - choices + 1))
+    several = (F.count("*") > 1) | F.bool_or("copied")
+    repeats = (several | F.bool_or("periodic")).alias("repeats")
+    keys = everywhere.groupBy("key").agg(repeats).where("repeats").select("key")
+    places = compact(skew_join(everywhere, keys, "key", "left_semi"), everywhere.count())
+    release(everywhere)
+
+    # Sorting makes the numbers repeatable, so a task that runs again gives out the same ones.
+    count = places.count()
+    pieces = compact(
         places.groupBy("key", "digest", "length")
         .agg(several.alias("copied"), F.min(F.struct("doc_id", "start")).alias("place"))
-        .withColumn("piece", F.monotonically_increasing_id())
-    )
-    crowded_keys, crowded = counted_checkpoint(
-        pieces.groupBy("key").count().where(F.col("count") > crowd).select("key")
+        .sortWithinPartitions("key", "digest", "length")
+        .withColumn("piece", F.monotonically_increasing_id()),
+        count,
     )
+    sizes = pieces.groupBy("key").count()
+    crowded_keys = compact(sizes.where(F.col("count") > crowd).select("key"), count // crowd)
+    crowded = crowded_keys.count()
 
     filled = _with_bytes(pieces, texts)
     if crowded and choices > 1:
@@ -233,7 +238,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
         fields = (piece[name].alias(name) for name in ("piece", "key", "copied"))
         return F.struct(*fields, text.alias("text"))
 
-    sources = attach(texts, wanted).where(F.isnotnull("wanted"))
+    sources = attach(texts, wanted, pieces.count()).where(F.isnotnull("wanted"))
     return sources.select(F.inline(F.transform("wanted", fill)))
 
 
