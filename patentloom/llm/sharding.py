@@ -18,6 +18,9 @@ from patentloom.sources.headers import named
 
 BUCKET_BYTES = 16 << 20
 
+# Every task gets the buckets' starting positions, so beyond this many, buckets grow instead.
+_MOST_BUCKETS = 1 << 22
+
 _ROW_OVERHEAD = 32
 _PLACE_COLUMNS = ("shard", "slot")
 
@@ -54,8 +57,9 @@ def shuffle_into_shards(
         F.xxhash64(F.lit(seed), row_hash(records)).alias("draw"),
         sum(map(F.zeroifnull, widths), F.lit(_ROW_OVERHEAD).cast("long")).alias("bytes"),
     )
-    buckets = max(math.ceil((rows.agg(F.sum("bytes")).first()[0] or 0) / bucket_bytes), shards)
-    bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
+    size = rows.agg(F.sum("bytes")).first()[0] or 0
+    buckets = min(max(math.ceil(size / bucket_bytes), shards), _MOST_BUCKETS)
+    bucket = F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
     counts, sizes = _bucket_sizes(rows, bucket, buckets)
     overfull = np.flatnonzero((sizes > 2 * sizes.mean()) & (counts > 2 * counts.mean() + 8))
     if len(overfull):
@@ -81,7 +85,8 @@ def shuffle_into_shards(
         )
 
     schema = rows.select("record").schema.add("slot", "long").add("shard", "integer")
-    shuffled = rows.select(bucket, "draw", "record").groupBy("bucket").applyInArrow(shuffle, schema)
+    one_per_task = rows.select(bucket, "draw", "record").repartitionById(buckets, "bucket")
+    shuffled = one_per_task.groupBy("bucket").applyInArrow(shuffle, schema)
     return shuffled.select("record.*", "slot", "shard")
 
 
@@ -95,7 +100,7 @@ def fisher_yates(count: int, random: np.random.Generator) -> list[int]:
 
 
 def _bucket_sizes(rows: DataFrame, bucket: Column, buckets: int) -> np.ndarray:
-    """The rows and the bytes of each bucket: two numbers for every ``bucket_bytes`` of data."""
+    """The rows and the bytes of each bucket."""
     numbers, *totals = rows.groupBy(bucket).agg(F.count("*"), F.sum("bytes")).toArrow().columns
     sizes = np.zeros((2, buckets), np.int64)
     sizes[:, numbers.to_numpy()] = [total.to_numpy() for total in totals]
