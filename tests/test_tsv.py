@@ -99,7 +99,7 @@ def test_an_unclosed_quote_costs_no_other_line(spark, scan, monkeypatch, later,
 
 def test_one_large_file_is_parsed_by_many_tasks(spark, scan, monkeypatch):
     monkeypatch.setattr(tsv_records, "BLOCK_BYTES", 1_000)
-    rows = rows_on_one_line_each() * 20
+    rows = [(str(n), *row[1:]) for n, row in enumerate(rows_on_one_line_each() * 20)]
     with using_settings(spark, SMALL_SPLITS):
         table = scan(delimited_text("abc", [*rows, ("short",), "long"]).rstrip(), ABC)
         assert table.selectExpr("spark_partition_id()").distinct().count() > 5
