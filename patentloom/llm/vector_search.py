@@ -96,15 +96,15 @@ def top_inner_products(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """The distinct rows that take part. A null component makes the sum of squares null."""
+    """The rows that take part. A null component makes the sum of squares null."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.isnotnull("vec_id") & (squares < _LONGEST_SQUARED)).distinct()
+    return rows.where(F.isnotnull("vec_id") & (squares < _LONGEST_SQUARED))
 
 
 def _dealt(vectors: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in its ``own`` block, once for every block of the other side."""
-    return vectors.select(
+    """Each distinct row in its ``own`` block, once for every block of the other side."""
+    return vectors.distinct().select(
         F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
         F.col("vec_id").alias("id"),
