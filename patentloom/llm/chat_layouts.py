@@ -124,7 +124,9 @@ def convert_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         for texts in batches:
             yield pa.array([convert(text, chosen) for text in texts.to_pylist()], _CONVERSION)
 
-    result = converted(F.make_valid_utf8(F.col("record").cast("string"))).alias("result")
+    # Otherwise Spark copies the call into any filter on its result, and parses every record twice.
+    once = converted.asNondeterministic()
+    result = once(F.make_valid_utf8(F.col("record").cast("string"))).alias("result")
     rows = records.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), result)
     return rows.select("conv_id", "turn", "result.*")
 

@@ -103,5 +103,11 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark):
     assert max(map(len, parts)) < 6_000 and table.select("section").distinct().count() == 4
 
 
+def test_a_record_is_parsed_once(spark):
+    table = spark.range(3).selectExpr("id AS conv_id", "0 AS turn", "string(id) AS record")
+    plan = canonical_turns(convert_records(table))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("ArrowEvalPython") == 1
+
+
 def test_empty_table(spark):
     assert format_conversations(canonical_turns(convert_records(records(spark, [])))).count() == 0
