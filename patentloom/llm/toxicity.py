@@ -22,7 +22,9 @@ from patentloom.scratch import materialize
 
 # Besides whole words, their first so many bytes are features, which covers inflected forms.
 _STEM_LENGTHS = (4, 5, 6, 7)
-# A feature is kept if its likelihood-ratio statistic exceeds this, as 1 in 2,000 does by chance.
+# Abuse tends to recur within a text, and a chance word does not. A feature counts up to so often.
+_MOST_COUNTED = 3
+# A feature is kept if its likelihood-ratio statistic exceeds this, chi-squared's 0.1% point.
 _SIGNIFICANT = 10.8
 _FILTER_BITS = 18
 
@@ -33,7 +35,7 @@ _SPARSITY = 0.02
 
 
 class ToxicityModel(NamedTuple):
-    """Ascending feature hashes, the weight that the presence of each adds, and the bias."""
+    """Ascending feature hashes, the weight that an occurrence of each adds, and the bias."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -87,9 +89,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every row, repeated or not.
 
-    A feature counts once wherever it stands, so a long text cannot dilute an insult. A null or
-    empty text scores like any other without features. Null ids are passed through, other columns
-    are ignored, and an empty table gives an empty result.
+    A feature counts up to three times wherever it stands, so a long text can neither dilute an
+    insult nor pile up a harmless word. A null or empty text scores like any other without features.
+    Null ids are passed through, other columns are ignored, and an empty table gives an empty result.
     """
 
     def score(texts: Texts) -> np.ndarray:
@@ -109,13 +111,21 @@ def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _present(texts: Texts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row and index of a feature in it, once. A bitmap spares most words the search."""
+    """The row and feature index of each occurrence that counts. A bitmap spares most searches."""
     rows, hashes = _occurrences(texts)
     possible = np.zeros(1 << _FILTER_BITS, bool)
     possible[features >> (64 - _FILTER_BITS)] = True
     likely = np.flatnonzero(possible[hashes >> (64 - _FILTER_BITS)])
     found, indices = find(features, hashes[likely])
-    return np.divmod(np.unique(rows[likely[found]] * len(features) + indices), len(features))
+    rows = rows[likely[found]]
+    counted = _counted(rows * len(features) + indices)
+    return rows[counted], indices[counted]
+
+
+def _counted(keys: np.ndarray) -> np.ndarray:
+    """An index of each distinct key in ascending order, as many times as that key counts."""
+    _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+    return np.repeat(firsts, np.minimum(counts, _MOST_COUNTED))
 
 
 def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
@@ -124,13 +134,14 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_slices(batches):
             row, hashes = _occurrences(texts)
-            once = np.unique(hashes + row.view(np.uint64) * GOLDEN, return_index=True)[1]
-            features, feature = np.unique(hashes[once], return_inverse=True)
-            known = rows["label"].to_numpy(zero_copy_only=False)[row[once]]
+            counted = _counted(hashes + row.view(np.uint64) * GOLDEN)
+            features, feature = np.unique(hashes[counted], return_inverse=True)
+            known = rows["label"].to_numpy(zero_copy_only=False)[row[counted]]
             toxic, both = np.bincount(feature[known], minlength=len(features)), np.bincount(feature)
             yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "all": both})
 
-    def log_likelihood(hits: Column, tries: int) -> Column:
+    def log_likelihood(hits: Column, documents: int) -> Column:
+        tries = documents * _MOST_COUNTED
         return sum(F.when(n > 0, n * F.log(n / tries)).otherwise(0) for n in (hits, tries - hits))
 
     known, total = sample.agg(F.count_if("label"), F.count("*")).first()

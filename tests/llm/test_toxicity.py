@@ -60,6 +60,11 @@ def test_odd_rows(spark, model):
     assert null == empty and max(empty, clean) < 0.5 < min(toxic) and len(toxic) == 3
 
 
+def test_a_repeated_insult_weighs_more_up_to_three_times(spark, model):
+    once, twice, thrice, often = scores(spark, [(n, "fwovx " * n) for n in (1, 2, 3, 500)], model)
+    assert once < twice < thrice == often
+
+
 def test_without_examples_everything_gets_the_prior(spark):
     none = documents(spark, [])
     assert scores(spark, [], fit_toxicity(none, none, 0.0)) == []
