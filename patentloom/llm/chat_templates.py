@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+SECTION_TURNS = 256
+
 _CHARS_PER_BATCH = 1 << 21
 _CHARS_PER_ROW = 32
 
@@ -79,14 +81,15 @@ class ChatTemplate(NamedTuple):
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    section_turns: int = 256,
+    section_turns: int = SECTION_TURNS,
     part_chars: int = 1 << 20,
 ) -> DataFrame:
     """``conv_id, section, part, formatted, loss_spans`` from ``conv_id, turn, step, role, text``.
 
     An ordinary conversation is one row. A huge one is several, to be joined in order of section
     and part: each ``section_turns`` turn numbers are a section, which any task may take, and a
-    section's text is cut after the turn at which it passes ``part_chars``.
+    section's text is cut after the turn at which it passes ``part_chars``. A section's parts follow
+    each other in one partition, so they can be read on without another shuffle.
 
     Turns are ordered by ``turn``, nulls last, then by ``step``, role and text. A null role or text
     is empty, a repeated row is said again, and the rows without a ``conv_id`` are one conversation.
