@@ -1,7 +1,7 @@
 """Turning prompt, instruction and message records of many layouts into canonical turns.
 
 A record's *fingerprint* is a hash of the paths of its fields, such as ``messages[].role``. Records
-with one fingerprint have one shape, so a layout is chosen once per fingerprint. Layouts are plain
+with one fingerprint have one shape, so layouts are matched once per fingerprint. Layouts are plain
 data: a new source needs another :class:`Layout`, not more code.
 """
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 _REMEMBERED_FINGERPRINTS = 10_000
 
@@ -98,13 +99,16 @@ LAYOUTS = (
 def convert_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """``conv_id, turn, fingerprint, layout, turns`` for each row of ``conv_id, turn, record``.
 
-    ``record`` is JSON text that holds a whole conversation or any part of one, and ``turn`` orders
-    a conversation's records. A null role or text within a message is empty. A record that fits no
-    layout has a null layout and no turns; one that is null or not JSON has no fingerprint either.
-    Every row gives one row, repeated or not, and other columns are ignored.
+    ``record`` is JSON text, a struct or a map that holds a whole conversation or any part of one,
+    and ``turn`` orders a conversation's records. A record from a merged schema has the fields of
+    several layouts; it takes the first whose required fields hold a value.
+
+    A null role or text within a message is empty. A record that fits no layout has a null layout
+    and no turns; one that is null or not JSON has no fingerprint either. Every row gives one row,
+    repeated or not, other columns are ignored, and an empty table gives an empty result.
     """
 
-    def convert(text: str | None, chosen: dict[str, Layout | None]) -> tuple:
+    def convert(text: str | None, chosen: dict[str, list[Layout]]) -> tuple:
         try:
             record = json.loads(text or "")
             paths = set(field_paths(record))
@@ -114,19 +118,22 @@ def convert_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         if shape not in chosen:
             if len(chosen) >= _REMEMBERED_FINGERPRINTS:
                 chosen.clear()
-            chosen[shape] = next((one for one in layouts if paths >= set(one.requires)), None)
-        layout = chosen[shape]
-        return (shape, layout.name, list(_turns(record, layout))) if layout else (shape, None, [])
+            chosen[shape] = [one for one in layouts if paths >= set(one.requires)]
+        if not chosen[shape]:
+            return shape, None, []
+        layout = _first_filled(record, chosen[shape])
+        return shape, layout.name, list(_turns(record, layout))
 
     @F.arrow_udf("fingerprint string, layout string, turns array<struct<role string, text string>>")
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        chosen: dict[str, Layout | None] = {}
+        chosen: dict[str, list[Layout]] = {}
         for texts in batches:
             yield pa.array([convert(text, chosen) for text in texts.to_pylist()], _CONVERSION)
 
-    # Otherwise Spark copies the call into any filter on its result, and parses every record twice.
-    once = converted.asNondeterministic()
-    result = once(F.make_valid_utf8(F.col("record").cast("string"))).alias("result")
+    nested = isinstance(records.select("record").schema[0].dataType, StructType | MapType)
+    as_json = F.to_json("record") if nested else F.col("record").cast("string")
+    # Spark would copy a deterministic call into any filter on its result, and parse records twice.
+    result = converted.asNondeterministic()(F.make_valid_utf8(as_json)).alias("result")
     rows = records.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), result)
     return rows.select("conv_id", "turn", "result.*")
 
@@ -172,6 +179,15 @@ def _texts_at(value: object, path: str) -> list[str]:
     ]
 
 
+def _first_filled(record: object, fitting: Sequence[Layout]) -> Layout:
+    if len(fitting) > 1:
+        for layout in fitting:
+            values = (_values_at(record, path) for path in layout.requires)
+            if all(any(one is not None for one in found) for found in values):
+                return layout
+    return fitting[0]
+
+
 def _turns(record: object, layout: Layout) -> Iterator[tuple[str, str]]:
     for part in layout.parts:
         if isinstance(part, Field):

@@ -5,6 +5,7 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from patentloom.llm.chat_layouts import Field, Layout, canonical_turns, convert_records
 from patentloom.llm.chat_templates import ChatTemplate, format_conversations
@@ -103,6 +104,19 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark):
     assert max(map(len, parts)) < 6_000 and table.select("section").distinct().count() == 4
 
 
+@pytest.mark.parametrize("form", ["record", "to_json(record, map('ignoreNullFields', 'false'))"])
+def test_records_of_a_merged_schema_take_the_layout_that_they_fill(spark, form):
+    # Made-up exchanges, each with the fields of two layouts.
+    rows = [(1, 0, ("add", "3", None, None)), (2, 0, (None, None, "hi", "hello"))]
+    record = "struct<instruction string, output string, prompt string, completion string>"
+    table = spark.createDataFrame(rows, f"conv_id long, turn long, record {record}")
+    converted = convert_records(table.withColumn("record", F.expr(form))).orderBy("conv_id")
+    assert [(row.layout, list(map(tuple, row.turns))) for row in converted.collect()] == [
+        ("instruction", [("user", "add"), ("assistant", "3")]),
+        ("prompt", [("user", "hi"), ("assistant", "hello")]),
+    ]
+
+
 def test_a_record_is_parsed_once(spark):
     table = spark.range(3).selectExpr("id AS conv_id", "0 AS turn", "string(id) AS record")
     plan = canonical_turns(convert_records(table))._jdf.queryExecution().executedPlan()
