@@ -32,8 +32,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def row_hash(df: DataFrame) -> Column:
-    """A 64-bit hash of all columns, whatever their types."""
-    return F.xxhash64(*(named(column).cast("string") for column in df.columns))
+    """A 64-bit hash of all columns, whatever their types.
+
+    Spark's hash skips nulls, so flags tell apart rows that hold one value in different columns.
+    """
+    columns = list(map(named, df.columns))
+    return F.xxhash64(*(column.cast("string") for column in columns), *map(F.isnull, columns))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
