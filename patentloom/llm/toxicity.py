@@ -91,7 +91,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A feature counts up to three times wherever it stands, so a long text can neither dilute an
     insult nor pile up a harmless word. A null or empty text scores like any other without features.
-    Null ids are passed through, other columns are ignored, and an empty table gives an empty result.
+    Null ids pass through, other columns are ignored, and an empty table gives an empty result.
     """
 
     def score(texts: Texts) -> np.ndarray:
