@@ -5,6 +5,9 @@ candidates are visited by descending length, as in LEMP (Teflioudi and others, 2
 products are summed along the singular vectors of the whole table, as in FEXIPRO (Li and others,
 2017), so that most of each sum comes first. A pair is dropped once its partial sum plus the product
 of the two remaining lengths cannot reach the query's k-th score. The others are scored in integers.
+
+The table's longest vectors are searched before all others. That gives each query a floor, from
+which every task starts, and candidates too short to reach any query's floor are never shuffled.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.llm.arrays import ranges, run_starts
+from patentloom.scratch import materialize
 
 # Inner products of vectors with a smaller squared length than this fit into 64 bits.
 _LONGEST_SQUARED = 2.0**62
@@ -25,6 +29,8 @@ _ROUNDING = 1e-9
 # Partial sums are tested after these shares of the dimensions, until few pairs are left.
 _STOPS = (0.25, 0.5, 0.75, 0.875, 1.0)
 _FEW_LEFT = 0.01
+# The longest vectors, which set the floors, fill this share of a block.
+_LONGEST_SHARE = 0.125
 _PANEL_ROWS = 256
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
@@ -67,16 +73,19 @@ def top_inner_products(
     padded with zeros. Where an id is repeated, a pair of ids counts once, with its best score. An
     empty table gives an empty result. A block holds about ``block_values`` components.
     """
-    queries, candidates = _usable(queries), _usable(candidates)
+    queries, candidates = materialize(_usable(queries)), _usable(candidates)
     measures = F.count("*"), F.max(F.size("vector"))
     sizes = [side.agg(*measures).first() for side in (queries, candidates)]
     width = max(1, *(longest or 0 for _, longest in sizes))
     query_blocks, blocks = (max(1, math.ceil(rows * width / block_values)) for rows, _ in sizes)
     rotation = _singular_vectors(candidates, width)
+    longest = _longest(candidates, max(k + 1, int(_LONGEST_SHARE * block_values / width)), rotation)
+    queries = materialize(_with_floors(queries, longest, rotation, k, skip_own_id))
+    candidates = _long_enough(candidates, queries)
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         asked, offered = _prepare(query_rows, rotation), _prepare(candidate_rows, rotation)
-        ids, scores = _search_tile(asked, offered, k, skip_own_id)
+        ids, scores = _search_tile(asked, offered, k, skip_own_id, query_rows["floor"].to_numpy())
         found = scores != _NO_SCORE
         query_ids = np.repeat(asked.ids, found.sum(axis=1))
         return pa.table({"query_id": query_ids, "vec_id": ids[found], "score": scores[found]})
@@ -98,17 +107,48 @@ def top_inner_products(
 def _usable(vectors: DataFrame) -> DataFrame:
     """The rows that take part. A null component makes the sum of squares null."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.isnotnull("vec_id") & (squares < _LONGEST_SQUARED))
+    return rows.where(F.isnotnull("vec_id") & (_squared_length() < _LONGEST_SQUARED))
+
+
+def _squared_length() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+
+
+def _longest(vectors: DataFrame, count: int, rotation: np.ndarray) -> _Vectors:
+    rows = vectors.select("*", _squared_length()).toDF("id", "values", "squared")
+    return _prepare(rows.orderBy(F.desc("squared"), "id").limit(count).toArrow(), rotation)
+
+
+def _with_floors(
+    queries: DataFrame, longest: _Vectors, rotation: np.ndarray, k: int, skip_own_id: bool
+) -> DataFrame:
+    """Add each query's ``floor``: its k-th score among the ``longest``, which all results reach."""
+
+    def add_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked = _prepare(pa.table(batch.columns, names=["id", "values"]), rotation)
+            _, scores = _search_tile(asked, longest, k, skip_own_id)
+            yield batch.append_column("floor", pa.array(scores[:, -1]))
+
+    return queries.mapInArrow(add_floors, "vec_id long, vector array<long>, floor long")
+
+
+def _long_enough(candidates: DataFrame, queries: DataFrame) -> DataFrame:
+    """The candidates whose length, times some query's, reaches that query's floor."""
+    needed = F.zeroifnull(F.try_divide("floor", F.sqrt(_squared_length())))
+    shortest = queries.agg(F.min(needed)).first()[0] or 0
+    if shortest <= 0:
+        return candidates
+    return candidates.where(F.sqrt(_squared_length()) * (1 + _ROUNDING) >= shortest)
 
 
 def _dealt(vectors: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
     """Each distinct row in its ``own`` block, once for every block of the other side."""
-    return vectors.distinct().select(
-        F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int").alias(own),
+    rows = vectors.distinct().withColumnsRenamed({"vec_id": "id", "vector": "values"})
+    return rows.select(
+        F.pmod(F.xxhash64("id", "values"), F.lit(blocks)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-        F.col("vec_id").alias("id"),
-        F.col("vector").alias("values"),
+        "*",
     )
 
 
@@ -150,9 +190,17 @@ def _prepare(rows: pa.Table, rotation: np.ndarray) -> _Vectors:
 
 
 def _search_tile(
-    queries: _Vectors, candidates: _Vectors, k: int, skip_own_id: bool
+    queries: _Vectors,
+    candidates: _Vectors,
+    k: int,
+    skip_own_id: bool,
+    floors: np.ndarray | int = _NO_SCORE,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and scores of each query's best candidates, as two matrices of ``k`` columns."""
+    """The ids and scores of each query's best candidates, as two matrices of ``k`` columns.
+
+    Candidates that score less than the query's floor may be left out.
+    """
+    floors = np.broadcast_to(floors, len(queries.ids))
     candidates = candidates.take(np.argsort(-candidates.lengths))
     ids = np.zeros((len(queries.ids), k), np.int64)
     scores = np.full_like(ids, _NO_SCORE)
@@ -161,10 +209,11 @@ def _search_tile(
         for start in range(0, len(candidates.ids), _PANEL_ROWS):
             panel = candidates.take(slice(start, start + _PANEL_ROWS))
             reach = queries.lengths[active] * panel.lengths[0] * (1 + _ROUNDING)
-            active = active[reach >= scores[active, -1]]
+            to_beat = np.maximum(scores[active, -1], floors[active])
+            active, to_beat = active[reach >= to_beat], to_beat[reach >= to_beat]
             if not len(active):
                 break
-            query, candidate = _surviving_pairs(queries.take(active), panel, scores[active, -1])
+            query, candidate = _surviving_pairs(queries.take(active), panel, to_beat)
             query = active[query]
             if skip_own_id:
                 others = queries.ids[query] != panel.ids[candidate]

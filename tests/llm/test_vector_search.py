@@ -64,6 +64,20 @@ def test_most_pairs_are_never_scored(monkeypatch):
     assert sum(scored) < 0.02 * 50 * len(matrix)
 
 
+def test_candidates_too_short_for_every_query_are_not_shuffled(spark, monkeypatch):
+    rows, dealt, deal = list(enumerate(uneven_vectors(3_000).tolist())), {}, vector_search._dealt
+
+    def counting(side, own, *blocks):
+        dealt[own] = side.count()
+        return deal(side, own, *blocks)
+
+    monkeypatch.setattr(vector_search, "_dealt", counting)
+    table = vectors(spark, rows)
+    found = top_inner_products(table.where("vec_id % 100 = 0"), table, 10, True, 16_000)
+    assert_rows(found, brute_force(rows[::100], rows, 10))
+    assert dealt["block"] < len(rows) / 4
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, -0.5]), (1, None), (2, [None, 1.0]), (3, [math.nan, 1.0])]
     rows += [(5, [1e30, 0.0]), (None, [1.0, 1.0]), (6, []), (7, [0.5]), (7, [0.5]), (7, [0.25])]
