@@ -68,5 +68,19 @@ def test_prior_art_is_exact_and_close_to_the_best(spark, request, tables, block_
     assert max(served.values()) == 5 and len(served) >= 0.99 * cosines.any(axis=1).sum()
 
 
+@pytest.mark.parametrize(
+    "tables, block_size",
+    [("awkward_dir", 1), ("larger_sample_dir", 64), ("larger_sample_dir", 512)],
+)
+def test_prior_art_is_every_patents_best_five(spark, request, tables, block_size):
+    texts = read_sources(spark, request.getfixturevalue(tables), "patents", "abstracts")
+    ids, cosines = all_similarities(*texts)
+    found = defaultdict(list)
+    for patent, _, similarity in prior_art_candidates(*texts, block_size=block_size).collect():
+        found[patent].append(similarity)
+    for patent, best in zip(ids, np.sort(cosines)[:, -5:]):
+        assert sorted(found[patent]) == pytest.approx(best[best > 0].tolist(), abs=1e-12)
+
+
 def test_prior_art_of_no_patents(spark):
     assert prior_art_candidates(*sources(spark, [])[:2]).isEmpty()
