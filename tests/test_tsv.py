@@ -106,6 +106,19 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, scan, monkeypatch):
         assert_rows(table, without_empties([*rows, ("short", "", "")]))
 
 
+def test_a_damaged_plain_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [(str(n), "x\ty\n" * (900 if n == 70 else n % 4), 'say "z"') for n in range(300)]
+    # Damage made up for the test: a quote that never closes, a blank line and a long one.
+    damage = '\nq\t"open\ty\n  \n1\t2\t3\t4\n200\t'
+    (tmp_path / "in.tsv").write_text(delimited_text("abc", rows).replace("\n200\t", damage))
+    report = LineReport(spark)
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = scan_tsv_tolerant(spark, str(tmp_path), ABC, report=report)
+        assert_rows(table, without_empties([*rows, ("q", '"open', "y"), ("  ", "", "")]))
+    assert_rows(report.table().drop("file"), [(302, 1, 1, 1)])
+    assert sum(step == "cut" for _, step, _ in report.by_task.value) > 5
+
+
 def test_gzipped_text(spark, tmp_path):
     (tmp_path / "in.tsv.gz").write_bytes(gzip.compress(DAMAGED_TSV.encode()))
     assert_rows(scan_tsv_tolerant(spark, str(tmp_path), TYPED_ABC), SURVIVORS)
