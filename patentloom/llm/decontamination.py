@@ -8,15 +8,20 @@ that share, however long the document is.
 Items are partitioned by size. Each partition has its own sketch length, the shortest that misses a
 contained item with a probability below ``miss_rate``, and its own hash ceiling, above which a
 document's shingles need no look-up. Every candidate is then verified on all shingles.
+
+An item with too few words for a shingle is one shorter shingle. Such items have a partition for
+each number of words, which is probed with the documents' shingles of that width.
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,7 @@ from patentloom.llm.documents import id_and_text, score_column
 from patentloom.llm.texts import (
     SPLIT_AT_PUNCTUATION,
     Texts,
+    Words,
     row_slices,
     shingle_sets,
     texts_of,
@@ -38,6 +44,15 @@ INDEX_BYTES = 16 << 20
 # A pair is a candidate once the document holds this many hashes of the item's sketch.
 _HITS = 2
 
+_NON_ASCII_SEPARATOR = r"[^\x00-\x7f\P{P}]|[^\x00-\x7f\P{Z}]|[\x{85}\x{200b}]"
+
+# These scripts put no space between words, so each of their characters counts as a word.
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan "
+    "Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese Buginese Batak"
+).split()
+_UNSPACED_CHARACTER = "[%s]" % "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
+
 _MATCH_SCHEMA = "doc_id long, item_id long, shared long, item_shingles long"
 
 
@@ -48,6 +63,7 @@ class _Partition(NamedTuple):
     items: np.ndarray
     hits: int
     least_overlap: int
+    shingle_words: int
 
 
 class _Index(NamedTuple):
@@ -58,7 +74,6 @@ class _Index(NamedTuple):
     offsets: np.ndarray
     needs: np.ndarray
     partitions: list[_Partition]
-    shingle_words: int
 
 
 def find_contamination(
@@ -72,12 +87,14 @@ def find_contamination(
     """A row for each document row and each item ``item_id, text`` that it contains.
 
     Returns ``doc_id, item_id, shared, item_shingles, containment``, where containment is exact and
-    at least ``threshold``. ASCII case, punctuation and white space are ignored.
-
-    Null and wordless texts match nothing. An item with too few words for a shingle matches only a
-    document of just those words. Repeated document rows give repeated results, repeated items
-    count once, null ids are passed through, and other columns are ignored. A benchmark of more
-    than ``index_bytes`` is searched in blocks, each with one scan of the documents and no shuffle.
+    at least ``threshold``. Punctuation, white space and the case of ASCII letters are ignored. In
+    scripts written without spaces, such as Chinese, Japanese and Thai, each character is a word.
+
+    Null and wordless texts match nothing. An item with too few words for a shingle matches every
+    document that has those words in a row, however common they are. Repeated document rows give
+    repeated results, repeated items count once, null ids are passed through, and other columns are
+    ignored. A benchmark of more than ``index_bytes`` is searched in blocks, each with one scan of
+    the documents and no shuffle.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "contamination")
@@ -140,24 +157,44 @@ def _indexes(
     for block in range(blocks):
         in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
         table = items.where(in_block & F.isnotnull("text")).distinct().toArrow()
-        shingles, offsets = _sets(texts_of(table["text"]), width)
+        shingles, offsets, widths = _item_sets(_words(texts_of(table["text"])), width)
         needs = -(-np.diff(offsets) * share.numerator // share.denominator)
-        partitions = list(_partitions(shingles, offsets, needs, miss_rate))
-        yield _Index(table["item_id"].combine_chunks(), shingles, offsets, needs, partitions, width)
+        partitions = list(_partitions(shingles, offsets, widths, needs, miss_rate))
+        yield _Index(table["item_id"].combine_chunks(), shingles, offsets, needs, partitions)
+
+
+def _words(texts: Texts) -> Words:
+    if texts.data.max(initial=0) > 0x7F:
+        buffers = [None, pa.py_buffer(texts.offsets), pa.py_buffer(texts.data)]
+        column = pa.Array.from_buffers(pa.large_string(), len(texts.offsets) - 1, buffers)
+        column = pc.replace_substring_regex(column, _NON_ASCII_SEPARATOR, " ")
+        texts = texts_of(pc.replace_substring_regex(column, _UNSPACED_CHARACTER, r" \0 "))
+    return words_of(texts, SPLIT_AT_PUNCTUATION)
 
 
-def _sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_sets(words_of(texts, SPLIT_AT_PUNCTUATION), width)
+def _item_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items' shingle sets and offsets, and how many words make a shingle of each item."""
+    shingles, offsets = shingle_sets(words, width)
+    widths = np.minimum(np.diff(words.offsets), width)
+    for shorter in np.setdiff1d(widths, [0, width]).tolist():
+        items = np.flatnonzero(widths == shorter)
+        narrow, starts = shingle_sets(words, shorter)
+        shingles[offsets[items]] = narrow[starts[items]]
+    return shingles, offsets, widths
 
 
 def _partitions(
-    shingles: np.ndarray, offsets: np.ndarray, needs: np.ndarray, miss_rate: float
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    widths: np.ndarray,
+    needs: np.ndarray,
+    miss_rate: float,
 ) -> Iterator[_Partition]:
-    """Sizes within a partition differ by less than a factor of two."""
+    """In order of shingle width. Sizes within a partition differ by less than a factor of two."""
     sizes = np.diff(offsets)
     octaves = np.frexp(sizes)[1]
-    for octave in np.unique(octaves[sizes > 0]):
-        items = np.flatnonzero(octaves == octave)
+    for width, octave in sorted(set(zip(widths[sizes > 0].tolist(), octaves[sizes > 0].tolist()))):
+        items = np.flatnonzero((widths == width) & (octaves == octave))
         least_overlap = int(needs[items].min())
         hits = min(_HITS, least_overlap)
         cases = set(zip(sizes[items].tolist(), needs[items].tolist()))
@@ -165,7 +202,8 @@ def _partitions(
         lengths = np.minimum(sizes[items], length)
         hashes = shingles[ranges(offsets[items], lengths)]
         order = np.argsort(hashes)
-        yield _Partition(hashes[order], np.repeat(items, lengths)[order], hits, least_overlap)
+        owners = np.repeat(items, lengths)
+        yield _Partition(hashes[order], owners[order], hits, least_overlap, width)
 
 
 def sketch_length(size: int, contained: int, hits: int, miss_rate: float) -> int:
@@ -186,17 +224,19 @@ def sketch_length(size: int, contained: int, hits: int, miss_rate: float) -> int
 
 def _matches(index: _Index, texts: Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """A text's row, items that it contains, and exactly how many shingles of each it holds."""
-    shingles, offsets = _sets(texts, index.shingle_words)
-    for partition in index.partitions:
-        for row, items in _candidates(partition, shingles, offsets):
-            sizes = index.offsets[items + 1] - index.offsets[items]
-            wanted = index.shingles[ranges(index.offsets[items], sizes)]
-            present = np.zeros(len(wanted), bool)
-            present[find(shingles[offsets[row] : offsets[row + 1]], wanted)[0]] = True
-            overlaps = row_sums(present, offsets_of(sizes))
-            contained = overlaps >= index.needs[items]
-            if contained.any():
-                yield row, items[contained], overlaps[contained]
+    words = _words(texts)
+    for width, partitions in groupby(index.partitions, lambda partition: partition.shingle_words):
+        shingles, offsets = shingle_sets(words, width)
+        for partition in partitions:
+            for row, items in _candidates(partition, shingles, offsets):
+                sizes = index.offsets[items + 1] - index.offsets[items]
+                wanted = index.shingles[ranges(index.offsets[items], sizes)]
+                present = np.zeros(len(wanted), bool)
+                present[find(shingles[offsets[row] : offsets[row + 1]], wanted)[0]] = True
+                overlaps = row_sums(present, offsets_of(sizes))
+                contained = overlaps >= index.needs[items]
+                if contained.any():
+                    yield row, items[contained], overlaps[contained]
 
 
 def _candidates(

@@ -52,10 +52,31 @@ def test_odd_rows(spark):
     quote = "a b c d e f g"
     items = [(1, f"{quote} h"), (1, f"{quote} h"), (2, None), (3, ""), (None, "too short")]
     rows = [(1, None), (2, ""), (3, quote), (3, quote), (None, "Too short!"), (4, "not too short")]
+    rows.append((5, "short too"))
     docs, wanted = with_clashing_columns(documents(spark, rows)), benchmark(spark, items)
     expected = [(3, 1, 3, 4, 0.75), (3, 1, 3, 4, 0.75), (None, None, 1, 1, 1.0)]
+    expected.append((4, None, 1, 1, 1.0))
     assert_rows(find_contamination(docs, with_clashing_columns(wanted)), expected)
-    assert_rows(decontaminate(docs, wanted), docs.where("doc_id != 3").collect())
+    assert_rows(decontaminate(docs, wanted), docs.where("doc_id IN (1, 2, 5)").collect())
+
+
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = list(enumerate(["w", "x y", "p q r", "b c d f", "g h j l v"]))
+    rng = random.Random(7)
+    quotes = [(n, f"{prose(rng, 50)} “{item.upper()}” {prose(rng, 50)}") for n, item in items]
+    clean = [(5, "ww y x p q z r b c d"), (6, "f x"), (7, "y")]
+    docs, wanted = documents(spark, quotes + clean), benchmark(spark, items)
+    assert_rows(find_contamination(docs, wanted), [(n, n, 1, 1, 1.0) for n, _ in items])
+    assert_rows(decontaminate(docs, wanted), clean)
+
+
+def test_items_are_found_in_scripts_without_spaces(spark):
+    # Questions and documents made up for the test.
+    items = [(1, "哪一种金属在室温下是液体？"), (2, "แมวกินปลา"), (3, "ねこ")]
+    rows = [(1, "他问哪一种金属在室温下是液体呢"), (2, "วันนี้แมวกินปลาทู"), (3, "あのねこだ")]
+    docs = documents(spark, [*rows, (4, "哪一种金属最重"), (5, None)])
+    expected = [(1, 1, 8, 8, 1.0), (2, 2, 5, 5, 1.0), (3, 3, 1, 1, 1.0)]
+    assert_rows(find_contamination(docs, benchmark(spark, items)), expected)
 
 
 def test_empty_tables(spark):
