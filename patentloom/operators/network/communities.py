@@ -1,6 +1,7 @@
 """Closely knit research groups within the network."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,9 +19,23 @@ from patentloom.scratch import materialize, release
 # A smaller rise of modularity than this is none.
 _TOLERANCE = 1e-7
 
+# With more co-inventors than this, someone's votes are added up by many tasks.
+HUB = 500_000
+
+# While more than this share of people change groups, nearly everyone has a neighbour who did.
+_UNREST = 0.1
+
 _CANDIDATE = ("node", "group", "volume")
 
 
+class _Totals(NamedTuple):
+    """The network's ``people``, the ``ends`` of its edges, and the most that one person has."""
+
+    people: int
+    ends: int
+    strongest: int
+
+
 def research_communities(relationships: DataFrame, large_team: int = LARGE_TEAM) -> DataFrame:
     """The ``community_id``, its smallest id, and ``community_size`` of all who have co-inventors.
 
@@ -33,12 +48,12 @@ def research_communities(relationships: DataFrame, large_team: int = LARGE_TEAM)
     graph = build_graph(relationships, large_team)
     alone = count_co_inventors(graph).toDF("node", "strength").withColumn("group", F.col("node"))
     state = best = materialize(alone)
-    people, ends = state.agg(F.count("*"), F.sum("strength")).first()
+    totals = _Totals(*state.agg(F.count("*"), F.sum("strength"), F.max("strength")).first())
 
-    best_modularity, converged = -math.inf, not people
+    best_modularity, converged, moves = -math.inf, not totals.people, totals.people
     while not converged:
-        following, modularity = _one_pass(graph, state, people, ends)
-        converged = modularity - best_modularity < _TOLERANCE * ends**2
+        following, modularity, moves = _one_pass(graph, state, totals, moves)
+        converged = modularity - best_modularity < _TOLERANCE * totals.ends**2
         finished = {best, state}
         if modularity > best_modularity:
             best, best_modularity = state, modularity
@@ -48,26 +63,90 @@ def research_communities(relationships: DataFrame, large_team: int = LARGE_TEAM)
 
 
 def _one_pass(
-    graph: CoInventorGraph, state: DataFrame, people: int, ends: int
-) -> tuple[DataFrame, int]:
-    """Everyone's next group, and the modularity of the present ones times ``ends`` squared.
+    graph: CoInventorGraph, state: DataFrame, totals: _Totals, moves: int
+) -> tuple[DataFrame, int, int]:
+    """Everyone's next group, the present groups' modularity times ends squared, and the moves made.
 
-    Everyone also votes once for their own group, or two neighbours would swap forever.
+    Everyone also votes once for their own group, or two neighbours would swap forever. After a pass
+    with few ``moves``, votes are counted anew only for those whose choice could change.
     """
-    volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
-    placed = counted_join(state, volumes, people, "group")
-    votes = counted_join(_votes(graph, placed, people, ends), state.drop("group"), people, "node")
-
-    exact = F.col("strength").cast("decimal(19)")
-    surplus = (F.col("votes").cast("decimal(19)") - 1) * ends - exact * F.col("volume")
-    modularity = Observation()
-    following = materialize(
+    volumes, volume_rows, squares = _telling_volumes(state, totals)
+    placed = counted_join(state, volumes, volume_rows, "group", "left").fillna(0, "volume")
+    if moves > _UNREST * totals.people:
+        scratch = [volumes]
+        choices = _choices(graph, placed, placed, totals)
+    else:
+        voters = materialize(_unsettled(graph, placed, totals, moves))
+        scratch, count = [volumes, voters], voters.count()
+        inward = counted_join(graph.edges, voters.toDF("target"), count, "target", "left_semi")
+        voting = counted_join(placed, voters, count, "node", "left_semi")
+        settled = counted_join(state, voters, count, "node", "left_anti")
+        choices = _choices(graph._replace(edges=inward), placed, voting, totals)
+        choices = choices.unionByName(settled).coalesce(_shuffle_partitions(state))
+
+    following = materialize(choices)
+    inner, moves = following.agg(F.sum("inner"), F.count_if("moved")).first()
+    release(*scratch)
+    return following, inner * totals.ends - squares, moves
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _telling_volumes(state: DataFrame, totals: _Totals) -> tuple[DataFrame, int, int]:
+    """The volumes large enough for anyone to expect a tie, their number, and the sum of squares."""
+    volume, seen = F.col("volume").cast("decimal(19)"), Observation()
+    tells = _by_chance(F.lit(totals.strongest), totals.ends) > 0
+    volumes = materialize(
+        state.groupBy("group")
+        .agg(F.sum("strength").alias("volume"))
+        .observe(seen, F.count_if(tells).alias("rows"), F.sum(volume * volume).alias("squares"))
+        .where(tells)
+    )
+    return volumes, seen.get["rows"], int(seen.get["squares"])
+
+
+def _unsettled(graph: CoInventorGraph, placed: DataFrame, totals: _Totals, moves: int) -> DataFrame:
+    """Each ``node`` whose votes may have changed, or whose group's ``lead`` chance could undo."""
+    movers = placed.where("moved").select(F.col("node").alias("source"))
+    stirred = counted_join(graph.edges, movers, moves, "source", "left_semi").select("target")
+    is_close = F.col("lead") <= _by_chance(F.col("strength"), totals.ends)
+    nodes = placed.where(F.col("moved") | is_close).select("node").union(stirred)
+    if graph.cohorts is not None:
+        nodes = nodes.union(graph.cohorts.select("node"))
+    return nodes.distinct()
+
+
+def _choices(
+    graph: CoInventorGraph, placed: DataFrame, voting: DataFrame, totals: _Totals
+) -> DataFrame:
+    """The next ``group`` of all who are ``voting``, and whether they ``moved`` to get there.
+
+    ``inner`` counts their ties to the present group, and ``lead`` its votes beyond any other's.
+    """
+    votes, strengths = _votes(graph, placed, voting, totals), voting.select("node", "strength")
+    if totals.strongest > HUB:
+        votes = counted_join(votes, strengths, totals.people, "node")
+    else:
+        votes = votes.join(strengths, "node")
+    is_own = F.col("is_own")
+    own, rival = (F.max(F.when(test, F.col("votes"))) for test in (is_own, ~is_own))
+    return (
         votes.groupBy("node", "strength")
-        .agg(_favourite(ends), F.sum(F.when(F.col("is_own"), surplus)).alias("surplus"))
-        .observe(modularity, F.sum("surplus").alias("scaled"))
-        .select("node", "strength", "favourite.group")
+        .agg(
+            _favourite(totals.ends),
+            F.max(F.when(is_own, F.col("group"))).alias("present"),
+            (own - 1).alias("inner"),
+            (own - rival).alias("lead"),
+        )
+        .withColumn("moved", F.col("favourite.group") != F.col("present"))
+        .select("node", "strength", "favourite.group", "moved", "inner", "lead")
     )
-    return following, int(modularity.get["scaled"])
+
+
+def _by_chance(strength: Column, ends: int) -> Column:
+    return F.rint(strength.cast("double") * F.col("volume") / ends)
 
 
 def _favourite(ends: int) -> Column:
@@ -76,32 +155,37 @@ def _favourite(ends: int) -> Column:
     Ties expected by chance are counted in whole numbers. Equal votes then go to the lowest label
     for everyone alike, where tiny differences would send teammates different ways.
     """
-    by_chance = F.rint(F.col("strength").cast("double") * F.col("volume") / ends)
+    by_chance = _by_chance(F.col("strength"), ends)
     return F.min(F.struct(by_chance - F.col("votes"), "group", "volume")).alias("favourite")
 
 
-def _votes(graph: CoInventorGraph, placed: DataFrame, people: int, ends: int) -> DataFrame:
-    """``node, group, volume, votes, is_own`` for each node's own group and all that could win."""
+def _votes(
+    graph: CoInventorGraph, placed: DataFrame, voting: DataFrame, totals: _Totals
+) -> DataFrame:
+    """``node, group, volume, votes, is_own`` for each voter's own group and all that could win."""
+    people, ends, strongest = totals
 
     def offers(rows: DataFrame, node: str, votes: Column, is_own: bool = False) -> DataFrame:
         return rows.select(node, "group", "volume", votes, F.lit(is_own))
 
     def tally(rows: DataFrame) -> DataFrame:
-        by_group = rows.toDF("node", "group", "volume", "vote", "own").groupBy(*_CANDIDATE)
+        rows = rows.toDF("node", "group", "volume", "vote", "own")
+        # Without a hub, one shuffle serves both the count and the choice that follows it.
+        by_group = (rows if strongest > HUB else rows.repartition("node")).groupBy(*_CANDIDATE)
         return by_group.agg(F.sum("vote").alias("votes"), F.bool_or("own").alias("is_own"))
 
     senders = placed.withColumnRenamed("node", "source")
     along_edges = offers(counted_join(graph.edges, senders, people, "source"), "target", F.lit(1))
     if graph.cohorts is None:
-        return tally(along_edges.union(offers(placed, "node", F.lit(1), is_own=True)))
+        return tally(along_edges.union(offers(voting, "node", F.lit(1), is_own=True)))
 
     # A cohort's count of a label includes the member who reads it, which is that member's own vote.
     cohorts = graph.cohorts.select("node", "cohort")
-    placed = placed.join(cohorts, "node", "left")
-    members = placed.where(F.isnotnull("cohort"))
+    voting = voting.join(cohorts, "node", "left")
+    members = voting.where(F.isnotnull("cohort"))
     around = _labels_around_cohorts(graph, members)
     candidates = tally(
-        along_edges.union(offers(placed, "node", F.isnull("cohort").cast("int"), is_own=True))
+        along_edges.union(offers(voting, "node", F.isnull("cohort").cast("int"), is_own=True))
         .union(offers(_cohort_favourites(members, around, ends), "node", F.lit(0)))
     )
     candidates = skew_join(candidates, cohorts, "node", "left")

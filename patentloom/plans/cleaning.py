@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions import as_iso_date
-from patentloom.model import RAW_SCHEMAS, TABLE_NAMES, PatentTables
+from patentloom.model import LINK_COLUMNS, RAW_SCHEMAS, TABLE_NAMES, PatentTables
 from patentloom.operators import clean
 from patentloom.operators.filters import count_copies
-from patentloom.operators.ordering import ascending, gathered, numbered, stack_named
+from patentloom.operators.joins import distinct_keys
+from patentloom.operators.ordering import ascending, gathered, numbered, stack, stack_named
 from patentloom.operators.quality import cleaning_audit
+from patentloom.operators.sieve import build_sieve, count_copies_in_place, flag_caught
 from patentloom.plans.outputs import csv_path
 from patentloom.scratch import checkpoint, materialize, working_folder
 from patentloom.session import for_each
@@ -23,6 +25,9 @@ log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 3
 
+# Up to this size, shuffling a whole file is quicker than finding out which of its rows need it.
+LARGE_FILE_BYTES = 32 * 2**20
+
 
 def clean_files(
     spark: SparkSession,
@@ -42,15 +47,19 @@ def clean_files(
         name: files.require(spark, csv_path(raw_dir, f"raw_{name}"), "Run the extract job first.")
         for name in TABLE_NAMES
     }
+    large = {name for name in inputs if files.size_in_bytes(spark, inputs[name]) > LARGE_FILE_BYTES}
     with working_folder(spark, "clean") as work:
 
         def distinct_rows(name: str) -> DataFrame:
-            return materialize(count_copies(scan_csv(spark, inputs[name], RAW_SCHEMAS[name])), work)
+            raw = scan_csv(spark, inputs[name], RAW_SCHEMAS[name])
+            if name in large:
+                return count_copies_in_place(raw, work)
+            return materialize(count_copies(raw), work)
 
         distinct = PatentTables(**for_each(spark, TABLE_NAMES, distinct_rows))
         dates = as_iso_date("filing_date", date_formats)
         distinct = distinct._replace(patents=distinct.patents.withColumn("filing_date", dates))
-        cleaned = _clean_tables(distinct, keep_unassigned)
+        cleaned = _clean_tables(distinct, keep_unassigned, "relationships" in large, work)
 
         def save(name: str) -> DataFrame:
             path = csv_path(output_dir, f"clean_{name}")
@@ -64,17 +73,45 @@ def clean_files(
         return stack_named("table_name", for_each(spark, TABLE_NAMES, save))
 
 
-def _clean_tables(distinct: PatentTables, keep_unassigned: bool) -> PatentTables:
+def _clean_tables(
+    distinct: PatentTables, keep_unassigned: bool, many_links: bool, work: str
+) -> PatentTables:
     links = distinct.relationships.drop("copies")
     ids = clean.surviving_ids(distinct.patents, distinct.inventors, distinct.companies)
+    named, valid, doubtful = links, links.limit(0), links
+    if many_links:
+        named, valid, doubtful = _sift_links(links, ids, work)
     return PatentTables(
         patents=clean.tidy_patents(distinct.patents),
-        inventors=clean.tidy_inventors(clean.kept_entities(distinct.inventors, "inventors", links)),
-        companies=clean.tidy_companies(clean.kept_entities(distinct.companies, "companies", links)),
-        relationships=clean.enforce_references(links, *ids, keep_unassigned),
+        inventors=clean.tidy_inventors(clean.kept_entities(distinct.inventors, "inventors", named)),
+        companies=clean.tidy_companies(clean.kept_entities(distinct.companies, "companies", named)),
+        relationships=valid.unionByName(clean.enforce_references(doubtful, *ids, keep_unassigned)),
     )
 
 
+def _sift_links(
+    links: DataFrame, ids: Sequence[DataFrame], work: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each id that the links name, the links whose three ids surely exist, and the other links.
+
+    Only distinct ids are shuffled to find the missing ones, and not every link once for each id.
+    """
+    existing = {table.columns[0]: table for table in ids}
+
+    def survey(column: str) -> tuple[DataFrame, DataFrame]:
+        named = materialize(distinct_keys(links, column), work)
+        missing = named.join(distinct_keys(existing[column], column), column, "left_anti")
+        return named, build_sieve(missing, F.xxhash64(column), work)
+
+    named, sieves = zip(*for_each(links.sparkSession, LINK_COLUMNS, survey).values())
+    flagged, in_doubt = links, F.lit(False)
+    for column, sieve in zip(LINK_COLUMNS, sieves):
+        flagged = flag_caught(flagged, F.xxhash64(column), sieve, f"caught_{column}")
+        in_doubt |= F.isnull(column) | F.col(f"caught_{column}")
+    valid, doubtful = (flagged.where(test).select(links.columns) for test in (~in_doubt, in_doubt))
+    return stack(named), valid, doubtful
+
+
 def write_profile(table: DataFrame, path: str) -> int:
     """Write a table's rows, columns, nulls per column and a sample as JSON; return its rows.
 

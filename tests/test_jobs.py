@@ -3,11 +3,13 @@
 import json
 import logging
 from datetime import date
+from hashlib import sha256
 
 import pytest
 
 from patentloom import MissingInputError, open_store
-from patentloom.plans import reports
+from patentloom.operators import sieve
+from patentloom.plans import cleaning, reports
 from patentloom.plans.checking import check_inputs, require_all_good
 from patentloom.plans.cleaning import clean_files
 from patentloom.plans.dashboard import Dashboard, take_snapshot
@@ -30,6 +32,7 @@ from tests.tables import (
     write_tables,
     write_zip,
 )
+from tests.traffic import with_shuffled_bytes
 
 RAW = {
     "raw_patents": [("1", "an acid,\nstrong", "2021-02-03", "2021.0", None)] * 2
@@ -173,6 +176,35 @@ def test_cleaning_warns_if_no_inventor_is_on_a_link(spark, tmp_path, caplog):
     assert warnings == ["No inventor_id is on a link, so all rows are kept."]
 
 
+def cleaned_records(spark, raw, output, keep_unassigned=False):
+    audit = rows_of(clean_files(spark, raw, str(output), keep_unassigned))
+    return audit, [records(output / f"clean_{name}.csv") for name, *_ in audit]
+
+
+@pytest.mark.parametrize("slots, keep_unassigned", [(1, False), (sieve.SLOTS, True)])
+def test_large_files_are_cleaned_like_small_ones(
+    spark, tmp_path, monkeypatch, slots, keep_unassigned
+):
+    raw = write_csvs(tmp_path / "raw", **awkward_rows())
+    expected = cleaned_records(spark, raw, tmp_path / "small", keep_unassigned)
+    monkeypatch.setattr(cleaning, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(sieve, "SLOTS", slots)
+    assert cleaned_records(spark, raw, tmp_path / "large", keep_unassigned) == expected
+
+
+def test_cleaning_large_files_shuffles_only_doubtful_rows(spark, tmp_path, monkeypatch):
+    ids = [sha256(bytes([n])).hexdigest() for n in range(25)]
+    links = [(patent, inventor, company) for patent in ids for inventor in ids for company in ids]
+    tables = {name: [(key, *RAW[name][0][1:]) for key in ids] for name in RAW}
+    tables["raw_relationships"] = [*links, links[0], (ids[0], "nobody", ids[0])]
+    raw = write_csvs(tmp_path / "raw", **tables)
+    monkeypatch.setattr(cleaning, "LARGE_FILE_BYTES", 2**20, raising=False)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        audit, size = with_shuffled_bytes(spark, lambda: clean_files(spark, raw, str(tmp_path)))
+    assert rows_of(audit)[-1] == ("relationships", 15_627, 15_626, 15_626, 15_625)
+    assert size < 20 * len(links)
+
+
 def test_loading_types_keeps_every_row_and_replaces(spark, tmp_path):
     store = str(tmp_path / "store")
     load_tables(spark, write_csvs(tmp_path / "old", "clean_", **awkward_rows()), store)

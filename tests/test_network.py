@@ -12,6 +12,7 @@ from patentloom.sources.store import read_raw_table
 from tests.compare import assert_rows, rows_of
 from tests.settings import using_settings
 from tests.tables import frame
+from tests.traffic import with_shuffled_bytes
 
 
 class BruteForce:
@@ -165,6 +166,41 @@ def test_communities_are_the_same_whichever_teams_count_as_large(spark):
     assert_rows(network.research_communities(links, large_team=2), by_pairs)
 
 
+def overlapping_teams(people):
+    draw = random.Random(3)
+    return [
+        (f"p{team}", f"i{(team + draw.randrange(12 if team % 9 else people)) % people:05}")
+        for team in range(people)
+        for _ in range(3)
+    ]
+
+
+def test_communities_are_the_same_if_everyone_votes_in_every_pass(spark, monkeypatch):
+    links = relationships(spark, overlapping_teams(120))
+    monkeypatch.setattr(network.communities, "_UNREST", 0.99)
+    by_the_unsettled = network.research_communities(links).collect()
+    monkeypatch.setattr(network.communities, "_UNREST", -1)
+    monkeypatch.setattr(network.communities, "HUB", 3)
+    assert_rows(network.research_communities(links), by_the_unsettled)
+
+
+def test_settled_communities_are_not_shuffled_in_every_pass(spark, monkeypatch):
+    links = [(f"team{n // 60}", f"member{n:05}") for n in range(6_000)] + overlapping_teams(24)
+    sizes, one_pass = [], network.communities._one_pass
+
+    def measured_pass(*arguments):
+        result, size = with_shuffled_bytes(spark, lambda: one_pass(*arguments))
+        sizes.append(size)
+        return result
+
+    monkeypatch.setattr(network.communities, "_one_pass", measured_pass)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1_000)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = network.research_communities(relationships(spark, links))
+    assert found.where("community_size = 60").count() == 6_000
+    assert sizes[-1] < sizes[0] / 10
+
+
 def test_a_hub_does_not_swallow_the_communities(spark):
     links = [
         (f"clique{c}", member)

@@ -1,5 +1,6 @@
 """Keyword search and prior art, against scores worked out in plain Python on made-up texts."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from contextlib import suppress
@@ -14,6 +15,7 @@ from patentloom.plans.search import build_index, search
 from patentloom.sources.bulk import read_sources
 from tests.compare import assert_rows
 from tests.test_text_models import sources
+from tests.traffic import with_shuffled_bytes
 
 
 def test_hits_are_ranked_by_bm25_from_the_latest_index(spark, tmp_path):
@@ -82,5 +84,21 @@ def test_prior_art_is_every_patents_best_five(spark, request, tables, block_size
         assert sorted(found[patent]) == pytest.approx(best[best > 0].tolist(), abs=1e-12)
 
 
+def test_prior_art_shuffles_no_more_for_having_more_parts(spark):
+    draw = random.Random(7)
+    titles = [" ".join(f"w{int(900 ** draw.random())}" for _ in range(40)) for _ in range(400)]
+    patents = [(str(n), f"{1900 + n % 97}-01-01", draw.choice(titles)) for n in range(500)]
+    texts = sources(spark, patents)[:2]
+    best = np.sort(all_similarities(*texts)[1])[:, -5:]
+
+    def shuffled(block_size):
+        found = prior_art_candidates(*texts, block_size=block_size)
+        rows, size = with_shuffled_bytes(spark, found.collect)
+        assert sorted(row.similarity for row in rows) == pytest.approx(sorted(best[best > 0]))
+        return size
+
+    assert shuffled(block_size=1) < 2 * shuffled(block_size=4)
+
+
 def test_prior_art_of_no_patents(spark):
     assert prior_art_candidates(*sources(spark, [])[:2]).isEmpty()
