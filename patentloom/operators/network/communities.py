@@ -1,11 +1,15 @@
 """Closely knit research groups within the network."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from patentloom.operators import joins
 from patentloom.operators.joins import counted_join, skew_join
 from patentloom.operators.network.graph import (
     CoInventorGraph,
@@ -51,17 +55,36 @@ def research_communities(relationships: DataFrame, large_team: int = LARGE_TEAM)
     totals = _Totals(*state.agg(F.count("*"), F.sum("strength"), F.max("strength")).first())
 
     best_modularity, converged, moves = -math.inf, not totals.people, totals.people
-    while not converged:
-        following, modularity, moves = _one_pass(graph, state, totals, moves)
-        converged = modularity - best_modularity < _TOLERANCE * totals.ends**2
-        finished = {best, state}
-        if modularity > best_modularity:
-            best, best_modularity = state, modularity
-        release(*finished - {best})
-        state = following
+    with _laid_out(graph, totals) as graph:
+        while not converged:
+            following, modularity, moves = _one_pass(graph, state, totals, moves)
+            converged = modularity - best_modularity < _TOLERANCE * totals.ends**2
+            finished = {best, state}
+            if modularity > best_modularity:
+                best, best_modularity = state, modularity
+            release(*finished - {best})
+            state = following
     return name_groups(graph.nodes.join(best, "node"), "community_id", "community_size")
 
 
+@contextmanager
+def _laid_out(graph: CoInventorGraph, totals: _Totals) -> Iterator[CoInventorGraph]:
+    """The graph with its edges shuffled by source once, where every pass would do so again.
+
+    The edges of a hub would all lie in one partition, so a graph that has one is left as it is.
+    """
+    if totals.people <= joins.BROADCAST_ROWS or totals.strongest > HUB:
+        yield graph
+        return
+    edges = graph.edges.repartition(_shuffle_partitions(graph.edges), "source")
+    edges = edges.sortWithinPartitions("source").persist(StorageLevel.DISK_ONLY)
+    try:
+        edges.count()
+        yield graph._replace(edges=edges)
+    finally:
+        edges.unpersist()
+
+
 def _one_pass(
     graph: CoInventorGraph, state: DataFrame, totals: _Totals, moves: int
 ) -> tuple[DataFrame, int, int]:
@@ -72,16 +95,18 @@ def _one_pass(
     """
     volumes, volume_rows, squares = _telling_volumes(state, totals)
     placed = counted_join(state, volumes, volume_rows, "group", "left").fillna(0, "volume")
+    senders = placed.withColumnRenamed("node", "source")
     if moves > _UNREST * totals.people:
         scratch = [volumes]
-        choices = _choices(graph, placed, placed, totals)
+        ties = counted_join(graph.edges, senders, totals.people, "source")
+        choices = _choices(graph, ties, placed, totals)
     else:
         voters = materialize(_unsettled(graph, placed, totals, moves))
         scratch, count = [volumes, voters], voters.count()
         inward = counted_join(graph.edges, voters.toDF("target"), count, "target", "left_semi")
         voting = counted_join(placed, voters, count, "node", "left_semi")
         settled = counted_join(state, voters, count, "node", "left_anti")
-        choices = _choices(graph._replace(edges=inward), placed, voting, totals)
+        choices = _choices(graph, _ties_of_few(inward, senders, voting, totals), voting, totals)
         choices = choices.unionByName(settled).coalesce(_shuffle_partitions(state))
 
     following = materialize(choices)
@@ -118,14 +143,25 @@ def _unsettled(graph: CoInventorGraph, placed: DataFrame, totals: _Totals, moves
     return nodes.distinct()
 
 
+def _ties_of_few(
+    inward: DataFrame, senders: DataFrame, voting: DataFrame, totals: _Totals
+) -> DataFrame:
+    """The voters' edges with each source's group, broadcasting whichever side is small enough."""
+    if totals.people > joins.BROADCAST_ROWS:
+        most_edges = voting.agg(F.zeroifnull(F.sum("strength"))).first()[0]
+        if most_edges <= joins.BROADCAST_ROWS:
+            return senders.join(F.broadcast(inward), "source")
+    return counted_join(inward, senders, totals.people, "source")
+
+
 def _choices(
-    graph: CoInventorGraph, placed: DataFrame, voting: DataFrame, totals: _Totals
+    graph: CoInventorGraph, ties: DataFrame, voting: DataFrame, totals: _Totals
 ) -> DataFrame:
     """The next ``group`` of all who are ``voting``, and whether they ``moved`` to get there.
 
     ``inner`` counts their ties to the present group, and ``lead`` its votes beyond any other's.
     """
-    votes, strengths = _votes(graph, placed, voting, totals), voting.select("node", "strength")
+    votes, strengths = _votes(graph, ties, voting, totals), voting.select("node", "strength")
     if totals.strongest > HUB:
         votes = counted_join(votes, strengths, totals.people, "node")
     else:
@@ -160,10 +196,10 @@ def _favourite(ends: int) -> Column:
 
 
 def _votes(
-    graph: CoInventorGraph, placed: DataFrame, voting: DataFrame, totals: _Totals
+    graph: CoInventorGraph, ties: DataFrame, voting: DataFrame, totals: _Totals
 ) -> DataFrame:
     """``node, group, volume, votes, is_own`` for each voter's own group and all that could win."""
-    people, ends, strongest = totals
+    _, ends, strongest = totals
 
     def offers(rows: DataFrame, node: str, votes: Column, is_own: bool = False) -> DataFrame:
         return rows.select(node, "group", "volume", votes, F.lit(is_own))
@@ -174,8 +210,7 @@ def _votes(
         by_group = (rows if strongest > HUB else rows.repartition("node")).groupBy(*_CANDIDATE)
         return by_group.agg(F.sum("vote").alias("votes"), F.bool_or("own").alias("is_own"))
 
-    senders = placed.withColumnRenamed("node", "source")
-    along_edges = offers(counted_join(graph.edges, senders, people, "source"), "target", F.lit(1))
+    along_edges = offers(ties, "target", F.lit(1))
     if graph.cohorts is None:
         return tally(along_edges.union(offers(voting, "node", F.lit(1), is_own=True)))
 

@@ -201,6 +201,24 @@ def test_settled_communities_are_not_shuffled_in_every_pass(spark, monkeypatch):
     assert sizes[-1] < sizes[0] / 10
 
 
+def test_communities_are_the_same_if_people_are_too_many_to_broadcast(spark, monkeypatch):
+    couples = [(f"couple{n // 2}", f"member{n:05}") for n in range(2_000)]
+    links = relationships(spark, couples + overlapping_teams(24))
+    expected = network.research_communities(links).collect()
+    sizes, ties_of_few = [], network.communities._ties_of_few
+
+    def measured_ties(*arguments):
+        ties = ties_of_few(*arguments)
+        sizes.append(with_shuffled_bytes(spark, ties.collect)[1])
+        return ties
+
+    monkeypatch.setattr(network.communities, "_ties_of_few", measured_ties)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1_500)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(network.research_communities(links), expected)
+    assert sizes[-1] == 0
+
+
 def test_a_hub_does_not_swallow_the_communities(spark):
     links = [
         (f"clique{c}", member)
