@@ -10,12 +10,14 @@ from math import log
 import numpy as np
 import pytest
 
+from patentloom.operators import joins
 from patentloom.operators.prior_art import prior_art_candidates
 from patentloom.plans.search import build_index, search
 from patentloom.sources.bulk import read_sources
 from tests.compare import assert_rows
+from tests.settings import using_settings
 from tests.test_text_models import sources
-from tests.traffic import with_shuffled_bytes
+from tests.traffic import with_all_shuffled_bytes, with_shuffled_bytes
 
 
 def test_hits_are_ranked_by_bm25_from_the_latest_index(spark, tmp_path):
@@ -100,5 +102,27 @@ def test_prior_art_shuffles_no_more_for_having_more_parts(spark):
     assert shuffled(block_size=1) < 2 * shuffled(block_size=4)
 
 
+def test_prior_art_shuffles_no_weight_for_each_use_of_a_word(spark, monkeypatch):
+    draw = random.Random(11)
+    titles = [" ".join(f"w{word}" for word in draw.sample(range(1500), 80)) for _ in range(2000)]
+    patents = [(str(n), f"{1900 + n % 97}-01-01", title) for n, title in enumerate(titles)]
+    texts = sources(spark, patents)[:2]
+    best = np.sort(all_similarities(*texts)[1])[:, -5:]
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows, size = with_all_shuffled_bytes(spark, lambda: prior_art_candidates(*texts).collect())
+    assert sorted(row.similarity for row in rows) == pytest.approx(sorted(best[best > 0]))
+    assert size < 25 * 80 * len(patents)
+
+
+def test_prior_art_merges_very_many_texts_and_skips_lone_words(spark):
+    patents = [("1", "2001-01-01", "acid"), ("2", "2002-01-01", None), ("3", None, "acid glue")]
+    patents += [(f"lone {n}", "2003-01-01", f"only{n}" if n % 2 else None) for n in range(60)]
+    abstracts = [("2", f"acid resin w{n % 50}") for n in range(200)] + [("no such patent", "acid")]
+    texts = sources(spark, patents, abstracts)[:2]
+    expected = all_similarities(*texts)[1].max()
+    assert_rows(prior_art_candidates(*texts, block_size=1), [("2", "1", float(expected))])
+
+
 def test_prior_art_of_no_patents(spark):
     assert prior_art_candidates(*sources(spark, [])[:2]).isEmpty()

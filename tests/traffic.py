@@ -1,6 +1,7 @@
 """Measuring how much a piece of work shuffles."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
 
@@ -23,3 +24,16 @@ def with_shuffled_bytes[Result](
     """What ``action`` returns, and the size of the shuffle files that it leaves behind."""
     earlier, result = _shuffle_files(spark), action()
     return result, sum(size for file, size in _shuffle_files(spark).items() if file not in earlier)
+
+
+def with_all_shuffled_bytes[Result](
+    spark: SparkSession, action: Callable[[], Result]
+) -> tuple[Result, int]:
+    """As :func:`with_shuffled_bytes`, counting also the files that Spark clears away meanwhile."""
+    earlier, seen = _shuffle_files(spark), {}
+    with ThreadPoolExecutor() as pool:
+        call = pool.submit(action)
+        while wait([call], timeout=0.05).not_done:
+            seen |= _shuffle_files(spark)
+    seen |= _shuffle_files(spark)
+    return call.result(), sum(size for file, size in seen.items() if file not in earlier)
