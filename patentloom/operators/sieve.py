@@ -1,5 +1,7 @@
 """Setting aside the few rows that need a shuffle, so that all others can stay where they are."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,26 +11,30 @@ from patentloom.scratch import materialize
 # A sieve has at most so many rows of 64 bits, so it can be broadcast however much it holds.
 SLOTS = 2**19
 
+# A fingerprint sets so many bits of its slot. With one, a well-filled sieve catches many others.
+_MARKS = 5
+
 
 def _slot(fingerprint: Column) -> Column:
-    return F.pmod(F.shiftright(fingerprint, 6), F.lit(SLOTS))
+    return F.pmod(F.shiftright(fingerprint, 6 * _MARKS), F.lit(SLOTS))
 
 
-def _bit(fingerprint: Column) -> Column:
-    place = fingerprint.bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+def _marks(fingerprint: Column) -> Column:
+    places = (F.shiftright(fingerprint, 6 * n).bitwiseAND(63).cast("int") for n in range(_MARKS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda marks, bit: marks.bitwiseOR(bit), bits)
 
 
 def build_sieve(wanted: DataFrame, fingerprint: Column, within: str) -> DataFrame:
     """A bitmap of the 64-bit fingerprints of the ``wanted`` rows, kept ``within`` a folder."""
     slots = wanted.groupBy(_slot(fingerprint).alias("slot"))
-    return materialize(slots.agg(F.bit_or(_bit(fingerprint)).alias("bits")), within)
+    return materialize(slots.agg(F.bit_or(_marks(fingerprint)).alias("bits")), within)
 
 
 def flag_caught(df: DataFrame, fingerprint: Column, sieve: DataFrame, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: true for all that the sieve wants, and for a few others."""
     slotted = df.withColumn("slot", _slot(fingerprint)).join(F.broadcast(sieve), "slot", "left")
-    caught = F.zeroifnull("bits").bitwiseAND(_bit(fingerprint)) != 0
+    caught = F.bitwise_not(F.zeroifnull("bits")).bitwiseAND(_marks(fingerprint)) == 0
     return slotted.select(*df.columns, caught.alias(flag))
 
 

@@ -10,7 +10,6 @@ from patentloom.functions import as_iso_date
 from patentloom.model import LINK_COLUMNS, RAW_SCHEMAS, TABLE_NAMES, PatentTables
 from patentloom.operators import clean
 from patentloom.operators.filters import count_copies
-from patentloom.operators.joins import distinct_keys
 from patentloom.operators.ordering import ascending, gathered, numbered, stack, stack_named
 from patentloom.operators.quality import cleaning_audit
 from patentloom.operators.sieve import build_sieve, count_copies_in_place, flag_caught
@@ -18,7 +17,7 @@ from patentloom.plans.outputs import csv_path
 from patentloom.scratch import checkpoint, materialize, working_folder
 from patentloom.session import for_each
 from patentloom.sources import files
-from patentloom.sources.delimited import scan_csv, sink_csv
+from patentloom.sources.delimited import scan_csv, sink_csv, text_bytes
 from patentloom.sources.documents import ordered_list, write_document
 
 log = logging.getLogger(__name__)
@@ -41,13 +40,13 @@ def clean_files(
     Returns the audit: each table's raw, distinct and complete rows, and the clean rows found by
     reading the output back. Each raw file is parsed once; its distinct rows then serve the
     cleaning of every table and the audit. Dates are written ``yyyy-MM-dd``, and may also come in
-    any of ``date_formats``.
+    any of ``date_formats``. The parts of a raw table may be compressed.
     """
     inputs = {
         name: files.require(spark, csv_path(raw_dir, f"raw_{name}"), "Run the extract job first.")
         for name in TABLE_NAMES
     }
-    large = {name for name in inputs if files.size_in_bytes(spark, inputs[name]) > LARGE_FILE_BYTES}
+    large = {name for name in inputs if text_bytes(spark, inputs[name]) > LARGE_FILE_BYTES}
     with working_folder(spark, "clean") as work:
 
         def distinct_rows(name: str) -> DataFrame:
@@ -94,14 +93,17 @@ def _sift_links(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each id that the links name, the links whose three ids surely exist, and the other links.
 
-    Only distinct ids are shuffled to find the missing ones, and not every link once for each id.
+    Only distinct ids are shuffled to find the missing ones, once, and not every link for each id.
     """
     existing = {table.columns[0]: table for table in ids}
 
     def survey(column: str) -> tuple[DataFrame, DataFrame]:
-        named = materialize(distinct_keys(links, column), work)
-        missing = named.join(distinct_keys(existing[column], column), column, "left_anti")
-        return named, build_sieve(missing, F.xxhash64(column), work)
+        mentions = links.select(column, F.lit(True).alias("on_link")).union(
+            existing[column].withColumn("on_link", F.lit(False))
+        )
+        places = F.bool_or("on_link").alias("named"), F.bool_and("on_link").alias("missing")
+        named = materialize(mentions.dropna().groupBy(column).agg(*places).where("named"), work)
+        return named.select(column), build_sieve(named.where("missing"), F.xxhash64(column), work)
 
     named, sieves = zip(*for_each(links.sparkSession, LINK_COLUMNS, survey).values())
     flagged, in_doubt = links, F.lit(False)

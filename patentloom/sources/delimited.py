@@ -16,6 +16,17 @@ from patentloom.sources.splitting import has_one_record_per_line, split_bytes
 # Text with quoted line breaks is read one file per task, so written parts are kept small.
 ROWS_PER_FILE = 500_000
 
+_COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+_USUAL_COMPRESSION = 4
+
+
+def text_bytes(spark: SparkSession, path: str) -> int:
+    """About how much text a file or a folder of parts holds, once it is decompressed."""
+    return sum(
+        files.size_in_bytes(spark, part) * (_USUAL_COMPRESSION if part.endswith(_COMPRESSED) else 1)
+        for part in files.children(spark, path)
+    )
+
 
 def scan_as_written(spark: SparkSession, path: str) -> DataFrame:
     """All records as text under the header's own names; no columns if there is no text at all.
@@ -47,11 +58,11 @@ def scan_csv(
     return conform_schema(table, schema) if schema else table
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
+def sink_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
     """Write a folder of headed CSV parts, replacing an earlier one.
 
     Sorted rows keep their order across the parts taken by name. An empty table is written as its
-    header.
+    header. Parts written with a ``compression``, such as ``gzip``, are read like plain ones.
     """
     df.write.mode("overwrite").options(
         header=True,
@@ -59,4 +70,4 @@ def sink_csv(df: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path)
+    ).csv(path, compression=compression)

@@ -6,6 +6,7 @@ from datetime import date
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from patentloom import MissingInputError, open_store
 from patentloom.operators import sieve
@@ -21,6 +22,7 @@ from patentloom.plans.staging import stage_archives
 from patentloom.queries.inventors import INVENTOR_PRODUCTIVITY_SQL
 from patentloom.queries.listings import PATENT_DETAILS_SQL
 from patentloom.sources.bulk import read_source
+from patentloom.sources.delimited import scan_csv, sink_csv, text_bytes
 from tests.compare import assert_rows, duckdb_over, rows_of
 from tests.settings import using_settings
 from tests.tables import (
@@ -205,6 +207,25 @@ def test_cleaning_large_files_shuffles_only_doubtful_rows(spark, tmp_path, monke
     assert size < 20 * len(links)
 
 
+def test_a_well_filled_sieve_catches_few_other_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "SLOTS", 256)
+    rows, fingerprint = spark.range(50_000), F.xxhash64("id")
+    filled = sieve.build_sieve(rows.where("id < 1000"), fingerprint, str(tmp_path))
+    caught = sieve.flag_caught(rows, fingerprint, filled, "caught").where("caught")
+    assert caught.where("id < 1000").count() == 1000
+    assert caught.where("id >= 1000").count() < 490
+
+
+def test_compressed_files_are_cleaned_like_plain_ones(spark, tmp_path):
+    plain, packed = write_csvs(tmp_path / "raw", **awkward_rows()), tmp_path / "packed"
+    for name in RAW:
+        sink_csv(scan_csv(spark, f"{plain}/{name}.csv"), f"{packed}/{name}.csv", "gzip")
+    stored = sum(part.stat().st_size for part in packed.glob("raw_patents.csv/part-*.gz"))
+    assert text_bytes(spark, f"{packed}/raw_patents.csv") > stored > 0
+    expected = cleaned_records(spark, plain, tmp_path / "from plain")
+    assert cleaned_records(spark, str(packed), tmp_path / "from packed") == expected
+
+
 def test_loading_types_keeps_every_row_and_replaces(spark, tmp_path):
     store = str(tmp_path / "store")
     load_tables(spark, write_csvs(tmp_path / "old", "clean_", **awkward_rows()), store)
