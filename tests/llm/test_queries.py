@@ -1,6 +1,7 @@
 """The ready-made corpus queries on the supplied tables."""
 
 import hashlib
+import random
 import zlib
 
 import duckdb
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from patentloom.llm import queries
 from tests.compare import assert_rows, rows_of
 from tests.llm import test_decontamination, test_repeats, test_sharding
+from tests.llm.corpora import documents, prose
 
 
 def texts(spark, data_dir, table="documents", key="doc_id"):
@@ -35,13 +37,32 @@ def test_benchmark_leaks(spark, larger_sample_dir):
 
 
 def test_repeated_passages(spark, sample_dir):
+    in_words = {
+        doc_id: (sum(end - start for start, end in spans), len(spans))
+        for doc_id, spans in test_repeats.brute_force_words(texts(spark, sample_dir), 51)
+    }
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + in_words[doc_id]
         for doc_id, size, spans, kept in test_repeats.brute_force(texts(spark, sample_dir), 400)
     ]
     assert_rows(queries.repeated_passages(spark, sample_dir), expected)
 
 
+def test_a_passage_of_many_short_words_is_reported_but_not_removed(spark, tmp_path):
+    # The texts are made up for the test. Both passages are far shorter than 400 bytes.
+    rng = random.Random(51)
+    over_fifty, fifty = " ".join(map(str, range(51))), " ".join(map(str, range(100, 150)))
+    shared = [over_fifty, over_fifty, fifty, fifty]
+    rows = [(n, f"{prose(rng, 80)} {part} {prose(rng, 80)}") for n, part in enumerate(shared)]
+    documents(spark, [*rows, (4, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert_rows(
+        found.select("doc_id", "n_removed", "n_repeated_words", "n_word_spans"),
+        [(0, 0, 51, 1), (1, 0, 51, 1), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 0)],
+    )
+
+
 def test_dropout_tokens(spark, sample_dir):
     lossless = queries.dropout_tokens(spark, sample_dir).where("lossless")
     assert lossless.count() == len(texts(spark, sample_dir))

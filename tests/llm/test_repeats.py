@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patentloom.llm import documents as document_steps
-from patentloom.llm.repeats import cut_repeats, remove_repeats, repeat_groups
+from patentloom.llm.repeats import cut_repeats, remove_repeats, repeat_groups, repeated_words
 from patentloom.llm.suffix_array import maximal_repeats
 from patentloom.llm.texts import texts_of
 from tests.compare import assert_rows
@@ -35,6 +35,21 @@ def brute_force(rows, length):
         yield doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept
 
 
+def brute_force_words(rows, length):
+    windows = {}
+    for doc_id, text in rows:
+        words = tuple((text or "").encode().lower().split())
+        windows[doc_id] = [words[at : at + length] for at in range(len(words) - length + 1)]
+    seen = Counter(window for own in windows.values() for window in own)
+    for doc_id, own in windows.items():
+        spans = []
+        for at, window in enumerate(own):
+            if seen[window] > 1:
+                start = spans.pop()[0] if spans and at <= spans[-1][1] else at
+                spans.append((start, at + length))
+        yield doc_id, spans
+
+
 def assert_cut(found, rows, length):
     actual = [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found.collect()]
     assert sorted(actual) == sorted(brute_force(rows, length))
@@ -90,6 +105,23 @@ def test_odd_rows_and_too_many_findings_to_broadcast(spark, monkeypatch):
     assert_cut(cut_repeats(table), rows, 400)
 
 
+@pytest.mark.parametrize("length, crowd", [(51, 1_024), (5, 3)])
+def test_word_spans_are_exact_whatever_the_lengths_of_the_words(spark, length, crowd):
+    rng = random.Random(length)
+    passage, base = prose(rng, length, "aeéñk"), prose(rng, 300)
+    texts = [f"{prose(rng, rng.randint(1, 70))} {passage} {prose(rng, 60)}" for _ in range(100)]
+    texts += [edited(rng, base, rng.randint(0, 6)) for _ in range(30)]
+    texts += [None, "", " \n", "spam " * 700, "x " * length, "y " * (length + 1), prose(rng, 200)]
+    for spare in (-1, 0, 1):
+        shared = prose(rng, length + spare)
+        texts += [f"< {shared} >", f"[ {shared} ]".upper().replace(" ", "\t\n")]
+    rows = list(enumerate(texts))
+    table = with_clashing_columns(documents(spark, [*rows, *rows[-7:], (None, texts[-7])]))
+    found = repeated_words(table, length, crowd).collect()
+    expected = [(doc_id, spans) for doc_id, spans in brute_force_words(rows, length) if spans]
+    assert sorted((doc_id, list(map(tuple, spans))) for doc_id, spans in found) == expected
+
+
 def test_a_group_lists_all_its_occurrences(spark):
     passage = "0123456789abcdefghij"
     rows = [(1, f"A{passage}B{passage}C"), (2, f"DE{passage}"), (3, passage), (4, passage[1:])]
@@ -130,3 +162,8 @@ def test_removal_keeps_whole_characters_and_all_columns(spark):
 
 def test_empty_table(spark):
     assert cut_repeats(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " ")]])
+def test_a_table_without_words_has_no_word_spans(spark, rows):
+    assert repeated_words(documents(spark, rows)).count() == 0
